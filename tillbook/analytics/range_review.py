@@ -1,0 +1,54 @@
+"""Client segments against product classes: who buys the core range, and who would miss the tail."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillbook.analytics.assortment import abc_xyz
+from tillbook.analytics.rfm import rfm_scores, segment
+from tillbook.functions.calendar import purchase_date
+from tillbook.functions.money import money_sum, share
+from tillbook.operators.skew import Lookup
+from tillbook.params import Period
+
+
+def segments_by_product_class(purchases: DataFrame) -> DataFrame:
+    """Purchases, buyers and revenue per RFM segment and product class, such as 'AZ' or 'none'."""
+    label = F.concat("abc_total_price", "xyz_category").alias("product_class")
+    classes = Lookup(abc_xyz(purchases).select("product_id", label), ["product_id"])
+    classed = classes.join(purchases.select("id", "client_id", "product_id", "total_price"), "left")
+    # A client has at most ten rows from here on, so the join on clients cannot be skewed.
+    spending = classed.groupBy("client_id", F.coalesce("product_class", F.lit("none")).alias("product_class")).agg(
+        F.count("*").alias("row_count"), money_sum("total_price").alias("revenue")
+    )
+    segments = rfm_scores(purchases).select("client_id", segment().alias("segment"))
+    cells = spending.join(segments, "client_id").groupBy("segment", "product_class")
+    cells = cells.agg(
+        F.sum("row_count").alias("row_count"), F.count("*").alias("client_count"), money_sum("revenue").alias("revenue")
+    )
+    return cells.withColumn("segment_share", share("revenue", F.sum("revenue").over(Window.partitionBy("segment"))))
+
+
+def delisting_candidates(purchases: DataFrame, period: Period) -> DataFrame:
+    """Products that are C, C and Z, or sold in a single month, with their buyers and their best buyers.
+
+    The best buyers are those who score 1 in all of R, F and M.
+    """
+    purchases = period.filter(purchases)
+    weak = (F.concat("abc_quantity", "abc_total_price", "xyz_category") == "CCZ").alias("weak")
+    classes = Lookup(abc_xyz(purchases).select("product_id", weak), ["product_id"])
+    sales = purchases.select("id", "client_id", "product_id", "total_price", purchase_date().alias("day"))
+    reason = F.expr("CASE WHEN weak IS NULL THEN 'single_month' WHEN weak THEN 'ccz' END")
+    candidates = classes.join(sales, "left").withColumn("reason", reason).where("reason IS NOT NULL")
+
+    best = rfm_scores(purchases).where(segment() == "111").select("client_id", F.lit(True).alias("is_best"))
+    buyers = Lookup(best, ["client_id"]).join(candidates, "left").groupBy("product_id", "reason", "client_id", "is_best")
+    buyers = buyers.agg(money_sum("total_price").alias("revenue"), F.max("day").alias("day"))
+    return buyers.groupBy("product_id", "reason").agg(
+        money_sum("revenue").alias("revenue"),
+        F.max("day").alias("last_sale_date"),
+        F.datediff(F.lit(period.end), F.max("day")).alias("idle_days"),
+        F.count("*").alias("buyers"),
+        F.count("is_best").alias("top_buyers"),
+    )
