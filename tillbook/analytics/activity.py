@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import period_start, purchase_date, purchase_month
-from tillbook.functions.money import money_sum
+from tillbook.functions.money import amount_sum
 
 
 def sales_days(purchases: DataFrame, owner: str) -> DataFrame:
@@ -23,7 +23,7 @@ def sales_days(purchases: DataFrame, owner: str) -> DataFrame:
     `previous_day` is the owner's last such day before it. A client's rows are their orders.
     """
     days = purchases.groupBy(owner, purchase_date().alias("day")).agg(
-        F.sum("quantity").alias("quantity"), money_sum("total_price").alias("revenue")
+        F.sum("quantity").alias("quantity"), amount_sum("total_price").alias("revenue")
     )
     return days.withColumn("previous_day", F.lag("day").over(Window.partitionBy(owner).orderBy("day")))
 
@@ -45,7 +45,7 @@ def client_months(purchases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.min(day).alias("first_date"),
         F.max(day).alias("last_date"),
         F.bit_count(day_bits).alias("order_count"),
-        money_sum("total_price").alias("revenue"),
+        amount_sum("total_price").alias("revenue"),
     )
 
 
@@ -56,8 +56,8 @@ def product_periods(purchases: DataFrame, scale: str | Column, by: Sequence[str]
     """
     return purchases.groupBy(*by, "product_id", period_start(purchase_date(), scale).alias("period_start")).agg(
         F.sum("quantity").alias("quantity"),
-        money_sum("discount_per_item").alias("discount"),
-        money_sum("total_price").alias("revenue"),
+        amount_sum("discount_per_item").alias("discount"),
+        amount_sum("total_price").alias("revenue"),
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import money_sum
+from tillbook.functions.money import amount_sum, money_sum
 from tillbook.operators.baskets import Baskets
 from tillbook.operators.components import connected_components
 from tillbook.operators.itemsets import frequent_sets
@@ -59,9 +59,9 @@ def families(purchases: DataFrame, least_together: int = 3, least_percent: int =
     strong = f"together * 100 >= greatest(checkouts_a, checkouts_b) * {least_percent}"
     links = pair_affinity(purchases, least_together).where(strong).selectExpr("product_a AS a", "product_b AS b")
     linked = connected_components(links).withColumnRenamed("node", "product_id")
-    products = purchases.groupBy("product_id").agg(money_sum("total_price").alias("revenue"))
-    products = products.join(linked, "product_id", "left").withColumn("component", F.coalesce("component", "product_id"))
-    products = Lookup(products, ["product_id"])
+    products = purchases.groupBy("product_id").agg(amount_sum("total_price").alias("revenue"))
+    products = products.join(linked, "product_id", "left")
+    products = Lookup(products.withColumn("component", F.coalesce("component", "product_id")), ["product_id"])
     totals = products.frame.groupBy("component").agg(
         F.min("product_id").alias("family_id"),
         F.count("*").alias("family_size"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.analytics.activity import client_months, orders
 from tillbook.functions.calendar import date_literal, month_from_number, month_number, purchase_date
-from tillbook.functions.money import average, money_or_zero, money_sum, or_zero, share
+from tillbook.functions.money import amount_sum, average, money_or_zero, money_sum, or_zero, share
 from tillbook.operators.skew import Lookup
 from tillbook.scratch import checkpoint_and_measure
 
@@ -112,7 +112,8 @@ def second_order_survival(purchases: DataFrame) -> DataFrame:
     A client who hasn't come back by the last purchase date is censored there, not counted as lost.
     """
     second = F.expr("min(day) FILTER (WHERE previous_day IS NOT NULL)").alias("second")
-    clients = orders(purchases).groupBy("client_id").agg(F.min("day").alias("first"), second, F.max("day").alias("last"))
+    order_days = F.min("day").alias("first"), second, F.max("day").alias("last")
+    clients = orders(purchases).groupBy("client_id").agg(*order_days)
     starts = clients.groupBy("first", "second").agg(F.count("*").alias("clients"), F.max("last").alias("last"))
     starts, span = checkpoint_and_measure(starts, last=F.max("last"))
     wait = F.datediff(F.coalesce("second", date_literal(span["last"])), "first")
@@ -159,6 +160,6 @@ def product_summary(purchases: DataFrame) -> DataFrame:
         # The calendar bounds this set, and unlike a distinct count it needs no second shuffle.
         F.size(F.collect_set(purchase_date())).cast("long").alias("purchase_days"),
         F.sum("quantity").alias("quantity"),
-        money_sum("total_price").alias("revenue"),
+        amount_sum("total_price").alias("revenue"),
         F.max_by("price_per_item", F.struct("purchase_datetime", "id")).alias("last_price"),
     )

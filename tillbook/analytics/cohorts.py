@@ -19,14 +19,14 @@ def first_purchases(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy("client_id").agg(F.min(purchase_date()).alias("purchase_min_date"))
 
 
-def cohort_rows(purchases: DataFrame, ordered: bool = False) -> DataFrame:
+def cohort_rows(purchases: DataFrame, firsts: DataFrame | None = None, ordered: bool = False) -> DataFrame:
     """One row per purchase: its client, that client's first purchase date, and its own date.
 
-    `ordered` sorts by client and date. The id then ends the sort key, which lets one client's busy
-    day span several tasks.
+    `firsts` saves a scan if the caller has the `first_purchases` already. `ordered` sorts by client
+    and date. The id then ends the sort key, which lets one client's busy day span several tasks.
     """
     rows = purchases.select("client_id", purchase_date().alias("purchase_date"), "id")
-    tagged = Lookup(first_purchases(purchases), ["client_id"]).join(rows)
+    tagged = Lookup(first_purchases(purchases) if firsts is None else firsts, ["client_id"]).join(rows)
     if ordered:
         tagged = tagged.orderBy("client_id", "purchase_date", "id")
     return tagged.select("client_id", "purchase_min_date", "purchase_date")
@@ -38,12 +38,13 @@ def with_cohort(months: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def ltv(purchases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The LTV dataset: revenue, active clients and revenue per active client, per cohort and month.
+    """The LTV dataset: revenue, active clients and revenue per active client, per cohort and month."""
+    return ltv_from_months(client_months(purchases, by), by)
 
-    A client has one row per month before the last step, so clients are counted without a distinct.
-    """
-    months = with_cohort(client_months(purchases, by), by)
-    cells = months.groupBy(*by, "cohort", "month").agg(
+
+def ltv_from_months(months: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """`ltv` from `client_months`. A client has one row per month, so clients are counted without a distinct."""
+    cells = with_cohort(months, by).groupBy(*by, "cohort", "month").agg(
         money_sum("revenue").alias("revenue"), F.count("*").alias("unique_clients_count")
     )
     return cells.withColumn("avg_revenue", average("revenue", "unique_clients_count"))

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.analytics import assortment, cohorts, rfm
+from tillbook.analytics.activity import client_months
 from tillbook.functions.money import MONEY, money_sum
+from tillbook.scratch import temporary_table
 from tillbook.sources.store import Store
 
 # For each dataset, the label under which its rows are totalled and its revenue column, as SQL.
@@ -21,12 +23,24 @@ _CONTROLS = {
 
 
 def publish(store: Store, purchases: DataFrame, scale: str = "month") -> None:
-    """Rebuild the four datasets from `purchases`. Readers see the old ones until all four are complete."""
-    with store.transaction():
+    """Rebuild the four datasets from `purchases`. Readers see the old ones until all four are complete.
+
+    The three datasets about clients share one aggregation of the purchases.
+    """
+    with store.transaction(), temporary_table(client_months(purchases)) as months:
         store.replace("abc_xyz", assortment.abc_xyz(purchases, scale))
-        store.replace("rfm_scores", rfm.rfm_scores(purchases))
-        store.replace("cohort_rows", cohorts.cohort_rows(purchases))
-        store.replace("ltv_by_cohort", cohorts.ltv(purchases))
+        scores = store.replace("rfm_scores", rfm.scores_from_months(months))
+        firsts = scores.selectExpr("client_id", "first_order_date AS purchase_min_date")
+        store.replace("cohort_rows", cohorts.cohort_rows(purchases, firsts))
+        store.replace("ltv_by_cohort", cohorts.ltv_from_months(months))
+
+
+def create_views(store: Store, database: str) -> None:
+    """Point a view in the catalog's `database` at each published dataset, for BI tools to query by name."""
+    for name in _CONTROLS:
+        [folder] = store.folders(name)
+        view = f"{_quoted(database)}.{name}"
+        store.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{_quoted(folder)}")
 
 
 def control_totals(store: Store) -> DataFrame:
@@ -37,3 +51,7 @@ def control_totals(store: Store) -> DataFrame:
     ]
     rows = reduce(DataFrame.union, labelled)
     return rows.groupBy("dataset", "label").agg(F.count("*").alias("row_count"), money_sum("revenue").alias("revenue"))
+
+
+def _quoted(identifier: str) -> str:
+    return f"`{identifier.replace('`', '``')}`"

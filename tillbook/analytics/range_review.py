@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.analytics.assortment import abc_xyz
 from tillbook.analytics.rfm import rfm_scores, segment
 from tillbook.functions.calendar import purchase_date
-from tillbook.functions.money import money_sum, share
+from tillbook.functions.money import amount_sum, money_sum, share
 from tillbook.operators.skew import Lookup
 from tillbook.params import Period
 
@@ -20,7 +20,7 @@ def segments_by_product_class(purchases: DataFrame) -> DataFrame:
     classed = classes.join(purchases.select("id", "client_id", "product_id", "total_price"), "left")
     # A client has at most ten rows from here on, so the join on clients cannot be skewed.
     spending = classed.groupBy("client_id", F.coalesce("product_class", F.lit("none")).alias("product_class")).agg(
-        F.count("*").alias("row_count"), money_sum("total_price").alias("revenue")
+        F.count("*").alias("row_count"), amount_sum("total_price").alias("revenue")
     )
     segments = rfm_scores(purchases).select("client_id", segment().alias("segment"))
     cells = spending.join(segments, "client_id").groupBy("segment", "product_class")
@@ -43,8 +43,10 @@ def delisting_candidates(purchases: DataFrame, period: Period) -> DataFrame:
     candidates = classes.join(sales, "left").withColumn("reason", reason).where("reason IS NOT NULL")
 
     best = rfm_scores(purchases).where(segment() == "111").select("client_id", F.lit(True).alias("is_best"))
-    buyers = Lookup(best, ["client_id"]).join(candidates, "left").groupBy("product_id", "reason", "client_id", "is_best")
-    buyers = buyers.agg(money_sum("total_price").alias("revenue"), F.max("day").alias("day"))
+    marked = Lookup(best, ["client_id"]).join(candidates, "left")
+    buyers = marked.groupBy("product_id", "reason", "client_id", "is_best").agg(
+        amount_sum("total_price").alias("revenue"), F.max("day").alias("day")
+    )
     return buyers.groupBy("product_id", "reason").agg(
         money_sum("revenue").alias("revenue"),
         F.max("day").alias("last_sale_date"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillbook.analytics.activity import client_months
 from tillbook.functions.calendar import month_from_number, month_number
-from tillbook.functions.money import cents, money_or_zero, money_sum, share
+from tillbook.functions.money import cents, money_or_zero, money_sum, prorated, share
 from tillbook.operators.ranking import ntiles
 from tillbook.operators.running import with_cumulative_share
 from tillbook.params import Period
@@ -56,7 +56,12 @@ def segment() -> Column:
 
 def rfm_scores(purchases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The RFM dataset: each client's first order date and scores."""
-    return score(client_figures(purchases, by), by).select(*by, "client_id", "first_order_date", *SCORES)
+    return scores_from_months(client_months(purchases, by), by)
+
+
+def scores_from_months(months: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """`rfm_scores` from `client_months`."""
+    return score(figures_from_months(months, by), by).select(*by, "client_id", "first_order_date", *SCORES)
 
 
 def rfm_base(purchases: DataFrame, today: date) -> DataFrame:
@@ -66,6 +71,30 @@ def rfm_base(purchases: DataFrame, today: date) -> DataFrame:
     return figures.select("client_id", "first_order_date", recency, "frequency", "monetary", "monetary_cumulative")
 
 
+def overdue_clients(purchases: DataFrame, today: date, least_orders: int = 3, pauses: int = 3) -> DataFrame:
+    """The clients with the best money score who have been silent for over `pauses` of their mean pauses.
+
+    The R score compares a client with all others; this compares them with their own habit, known
+    from at least `least_orders` orders. `missed_revenue` is what they would have spent during the
+    silence at their usual pace and order value.
+    """
+    if least_orders < 2:
+        raise ValueError("a pause between orders takes at least two orders")
+    best = score(client_figures(Period.until(today).filter(purchases))).where(f"M = 1 AND frequency >= {least_orders}")
+    silent, active = F.datediff(F.lit(today), "last_order_date"), F.datediff("last_order_date", "first_order_date")
+    frequency = F.col("frequency")
+    return best.where(silent * (frequency - 1) > active * pauses).select(
+        "client_id",
+        segment().alias("segment"),
+        "last_order_date",
+        "frequency",
+        "monetary",
+        silent.alias("silent_days"),
+        share(active, frequency - 1).alias("usual_pause_days"),
+        prorated(F.col("monetary"), silent * (frequency - 1), active * frequency).alias("missed_revenue"),
+    )
+
+
 def segment_summary(purchases: DataFrame, period: Period) -> DataFrame:
     """Each segment's clients, revenue, mean frequency and mean recency at the end of `period`."""
     scored = score(client_figures(period.filter(purchases)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.analytics.activity import product_periods, sales_days
 from tillbook.functions.calendar import SCALES, at_scales, month_from_number, month_number, period_start, purchase_month
-from tillbook.functions.money import average, cents, money_or_zero, money_sum, or_zero, prorated, share
+from tillbook.functions.money import amount_sum, average, cents, money_or_zero, money_sum, or_zero, prorated, share
 from tillbook.scratch import checkpoint_and_measure
 
 ALL = "all"
@@ -76,7 +76,7 @@ def by_gender_and_time(purchases: DataFrame) -> DataFrame:
         return frame
 
     who, keys = ["gender_group", "weekday"], ["gender_group", "weekday", "hour_of_day"]
-    cells = rows.groupBy(*who, "hour").agg(F.count("*").alias("row_count"), money_sum("total_price").alias("revenue"))
+    cells = rows.groupBy(*who, "hour").agg(F.count("*").alias("row_count"), amount_sum("total_price").alias("revenue"))
     cells = with_subtotals(cells.withColumn("hour_of_day", F.format_string("%02d", "hour")), *keys)
     sums = cells.groupBy(*keys).agg(F.sum("row_count").alias("row_count"), money_sum("revenue").alias("revenue"))
 
@@ -99,7 +99,7 @@ def discount_depth(purchases: DataFrame) -> DataFrame:
         F.count("*").alias("row_count"),
         F.sum("quantity").alias("quantity"),
         money_sum(F.expr("price_per_item * quantity")).alias("list_value"),
-        money_sum("total_price").alias("revenue"),
+        amount_sum("total_price").alias("revenue"),
         money_or_zero(F.expr("sum(discount_per_item * quantity)")).alias("discount_given"),
     )
 

@@ -17,6 +17,11 @@ def money_sum(amount: Column | str) -> Column:
     return F.sum(amount).cast(MONEY)
 
 
+def amount_sum(amount: str) -> Column:
+    """`money_sum` for a column of single purchases: Spark adds whole cents faster than wide decimals."""
+    return F.expr(f"CAST(sum(BIGINT({amount} * 100)) * 0.01 AS {MONEY})")
+
+
 def money_or_zero(amount: Column | str) -> Column:
     return F.coalesce(amount, F.lit(0)).cast(MONEY)
 

@@ -8,12 +8,14 @@ calendar. Those spans are then merged with the client's stored sessions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillbook.functions.calendar import minute_number
-from tillbook.functions.money import money_sum
+from tillbook.functions.calendar import date_literal, minute_number
+from tillbook.functions.money import amount_sum, money_sum
 from tillbook.operators.skew import Lookup
 from tillbook.scratch import checkpoint, checkpoint_and_measure
 from tillbook.sources.keyed import KeyedTable
@@ -21,7 +23,8 @@ from tillbook.sources.store import Store
 
 PAUSE_MINUTES = 30
 
-_KEY = ["client_id", "session_start"]
+# Time comes first, so that the files of a rewritten table cover stretches of time.
+_KEY = ["session_start", "client_id"]
 _SESSIONS = """client_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, row_count bigint,
                product_count bigint, revenue decimal(20,2)"""
 _PRODUCTS = "client_id bigint, session_start timestamp_ntz, product_id bigint"
@@ -31,7 +34,8 @@ class SessionTable:
     """The sessions, and beside them a list of each session's distinct products.
 
     A late row can extend a session backwards or join two. The result starts earlier, so it has a
-    new key; the sessions that it swallowed are deleted.
+    new key; the sessions that it swallowed are deleted. A batch reads only the stretch of both
+    tables that it can touch.
     """
 
     def __init__(self, store: Store) -> None:
@@ -45,8 +49,8 @@ class SessionTable:
         slot = F.floor(minute_number(F.col("purchase_datetime")) / PAUSE_MINUTES)
         purchases = purchases.withColumn("slot", slot)
         with self._store.transaction():
-            spans, found = checkpoint_and_measure(self._changed_spans(purchases), rows=F.count("*"))
-            products = checkpoint(self._products(purchases, spans, found["rows"]))
+            spans, found = checkpoint_and_measure(self._changed_spans(purchases), rows=F.count("*"), since=_first_day())
+            products = checkpoint(self._products(purchases, spans, found["rows"], found["since"]))
             listed = products.where("NOT listed").selectExpr("client_id", "merged_start AS session_start", "product_id")
             self._store.append("session_products", listed)
 
@@ -57,7 +61,7 @@ class SessionTable:
                 F.count("product_id").alias("product_count"),
                 money_sum("revenue").alias("revenue"),
             )
-            swallowed = spans.where("slot IS NULL AND session_start != merged_start").select(*_KEY)
+            swallowed = spans.where("slot IS NULL AND session_start != merged_start").select(*_KEY, "session_end")
             changes = merged.unionByName(swallowed, allowMissingColumns=True)
             self._sessions.merge(changes, delete_where=F.isnull("row_count"))
 
@@ -70,9 +74,11 @@ class SessionTable:
             F.min("purchase_datetime").alias("session_start"),
             F.max("purchase_datetime").alias("session_end"),
             F.count("*").alias("row_count"),
-            money_sum("total_price").alias("revenue"),
+            amount_sum("total_price").alias("revenue"),
         )
-        stored = self._sessions.read(matching=purchases.select("client_id")).drop("product_count")
+        slots, found = checkpoint_and_measure(slots, since=_first_day())
+        within_reach = F.to_date("session_end") >= F.date_sub(date_literal(found["since"]), 1)
+        stored = self._sessions.read(matching=slots.select("client_id"), where=within_reach).drop("product_count")
         in_order = Window.partitionBy("client_id").orderBy("session_start", "slot")
         reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         opening = F.expr(f"IF(session_start <= reached + INTERVAL {PAUSE_MINUTES} MINUTES, NULL, session_start)")
@@ -84,7 +90,7 @@ class SessionTable:
         )
         return spans.where("new_slots > 0").drop("reached", "new_slots")
 
-    def _products(self, purchases: DataFrame, spans: DataFrame, span_count: int) -> DataFrame:
+    def _products(self, purchases: DataFrame, spans: DataFrame, span_count: int, since: date | None) -> DataFrame:
         """The distinct products of the changed sessions, and whether each is `listed` under its key already."""
         columns = ["client_id", "merged_start", "product_id"]
         slots = spans.where("slot IS NOT NULL").select("client_id", "slot", "merged_start")
@@ -92,6 +98,11 @@ class SessionTable:
         arrived = Lookup(slots, ["client_id", "slot"], span_count).join(bought).selectExpr(*columns, "false AS listed")
 
         touched = Lookup(spans.where("slot IS NULL").select(*_KEY, "merged_start"), _KEY, span_count)
-        known = touched.join(self._store.read("session_products", T.StructType.fromDDL(_PRODUCTS)))
+        stored = self._store.read("session_products", T.StructType.fromDDL(_PRODUCTS))
+        known = touched.join(stored.where(F.to_date("session_start") >= date_literal(since)))
         known = known.selectExpr(*columns, "session_start = merged_start AS listed")
         return arrived.union(known).groupBy(*columns).agg(F.max("listed").alias("listed"))
+
+
+def _first_day() -> Column:
+    return F.to_date(F.min("session_start"))

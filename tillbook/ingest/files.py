@@ -12,7 +12,7 @@ from tillbook.ingest.records import accepted, validate
 from tillbook.operators.running import running_totals
 from tillbook.operators.skew import Lookup
 from tillbook.schema import RECORD_FIELDS
-from tillbook.scratch import scratch_table
+from tillbook.scratch import checkpoint
 from tillbook.sources.store import Store
 
 FILE_KEY = ("request_date", "file_id")
@@ -91,29 +91,42 @@ def audit_files(day_files: DataFrame) -> DataFrame:
     )
 
 
-class FileBatch:
-    """Day files that were parsed and validated once, with their records numbered in arrival order.
+def judged_records(day_files: DataFrame) -> DataFrame:
+    """`inspected_records`, validated. Only the rejected ones keep their text, which the quarantine needs."""
+    return validate(inspected_records(day_files)).withColumn("raw", F.expr("IF(accepted, NULL, raw)"))
 
-    Numbers continue after `last_id` in the order of request date, file and position. As with a
-    database sequence, a rejected record uses up its number. Only the files are put in order; a
-    record's number is its file's offset plus its position.
+
+def file_totals(judged: DataFrame) -> DataFrame:
+    """One row per file of `judged_records`: its status, the records read and stored, and their revenue."""
+    return judged.groupBy(*_FILE_COLUMNS, "status", "missing_fields", "unreadable_body").agg(
+        F.count("position").alias("read_count"),
+        F.count_if("accepted").alias("stored_count"),
+        money_or_zero(F.expr("sum(total_price) FILTER (WHERE accepted)")).alias("revenue"),
+    )
+
+
+class SerialNumbers:
+    """Numbers for the records of `files`, each of which has a `read_count`, continuing after `last_id`.
+
+    They follow the order of request date, file and position. As with a database sequence, a rejected
+    record uses up its number. Only the files are put in order; a record's number is its file's
+    offset plus its position.
     """
 
-    def __init__(self, day_files: DataFrame, last_id: int) -> None:
-        rows = validate(inspected_records(day_files))
-        rows = scratch_table(rows.withColumn("raw", F.expr("IF(accepted, NULL, raw)")))
-        files = rows.groupBy(*_FILE_COLUMNS, "status", "missing_fields", "unreadable_body").agg(
-            F.count("position").alias("read_count"),
-            F.count_if("accepted").alias("stored_count"),
-            money_or_zero(F.expr("sum(total_price) FILTER (WHERE accepted)")).alias("revenue"),
-        )
+    def __init__(self, files: DataFrame, last_id: int) -> None:
         self.files, totals = running_totals(files, FILE_KEY, {"read_so_far": F.col("read_count")})
-        self.records = rows.where("position IS NOT NULL").drop("status", "missing_fields", "unreadable_body")
         self.file_count: int = totals["rows"]
         self.last_id: int = last_id + totals["read_so_far"]
-        self._offsets = self.files.selectExpr(*FILE_KEY, f"{last_id}L + read_so_far - read_count AS offset")
+        offsets = self.files.selectExpr(*FILE_KEY, f"{last_id}L + read_so_far - read_count AS offset")
+        self._offsets = Lookup(offsets, FILE_KEY, self.file_count)
+
+    def assign(self, records: DataFrame) -> DataFrame:
+        """Add `id` to records of those files."""
+        return self._offsets.join(records).withColumn("id", F.expr("offset + position")).drop("offset")
+
 
-    def purchases(self) -> DataFrame:
-        """The accepted records, typed, with their `id`."""
-        numbered = Lookup(self._offsets, FILE_KEY, self.file_count).join(accepted(self.records))
-        return numbered.withColumn("id", F.expr("offset + position")).drop("offset")
+def purchase_ids(day_files: DataFrame, last_id: int) -> DataFrame:
+    """The `id` that a load gives each accepted record, with the file and position that it came from."""
+    verdicts = checkpoint(validate(file_records(day_files)).select(*FILE_KEY, "position", "accepted"))
+    numbers = SerialNumbers(verdicts.groupBy(*FILE_KEY).agg(F.count("*").alias("read_count")), last_id)
+    return numbers.assign(accepted(verdicts)).select("id", *FILE_KEY, "position")

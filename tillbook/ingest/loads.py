@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import money_or_zero, or_zero
-from tillbook.ingest.files import FILE_KEY, FileBatch
-from tillbook.ingest.records import latest_fetch, rejected
+from tillbook.ingest.files import FILE_KEY, SerialNumbers, file_totals, judged_records
+from tillbook.ingest.records import accepted, latest_fetch, rejected
 from tillbook.operators.skew import Lookup
 from tillbook.params import Period
-from tillbook.scratch import checkpoint_and_measure
+from tillbook.scratch import checkpoint_and_measure, temporary_table
 from tillbook.sources.purchase_store import PurchaseStore
 
 log = logging.getLogger(__name__)
@@ -32,18 +32,19 @@ def load_files(store: PurchaseStore, day_files: DataFrame) -> DataFrame:
     unreadable or lacks a field doesn't stop the load; it is listed as such in `loaded_files`. The
     report is also appended to the table `load_report`.
     """
-    with store.transaction():
-        batch = FileBatch(_not_loaded(store, day_files), store.last_id)
-        report = daily_report(batch.files)
-        if batch.file_count == 0:
+    with store.transaction(), temporary_table(judged_records(_not_loaded(store, day_files))) as judged:
+        numbers = SerialNumbers(file_totals(judged), store.last_id)
+        report = daily_report(numbers.files)
+        if numbers.file_count == 0:
             log.info("No new files to load into %s", store.root)
             return report
-        store.add_purchases(batch.purchases())
-        store.add_to_quarantine(rejected(batch.records))
-        store.add_loaded_files(batch.files)
+        records = judged.where("position IS NOT NULL")
+        store.add_purchases(numbers.assign(accepted(records)))
+        store.add_to_quarantine(rejected(records))
+        store.add_loaded_files(numbers.files)
         totals = Observation()
         store.append("load_report", report.observe(totals, *(F.sum(name).alias(name) for name in _REPORTED)))
-        store.last_id = batch.last_id
+        store.last_id = numbers.last_id
     counts = totals.get
     level = logging.WARNING if counts["unreadable_files"] or counts["schema_errors"] else logging.INFO
     log.log(level, "Loaded into %s: %s", store.root, ", ".join(f"{name}={counts[name]}" for name in _REPORTED))
@@ -84,7 +85,7 @@ def missing_days(purchases: DataFrame, period: Period) -> DataFrame:
     """The days of `period` without a purchase, each with the start and length of its gap."""
     calendar = purchases.sparkSession.range(period.days).selectExpr(f"DATE '{period.start}' + INT(id) AS day")
     sold = period.filter(purchases).selectExpr("to_date(purchase_datetime) AS day", "true AS sold").distinct()
-    # Consecutive days keep the same distance from their row number.
+    # Consecutive days keep the same distance from their row number. The window sees one row per day.
     gap = F.date_sub("day", F.row_number().over(Window.partitionBy("sold").orderBy("day")))
     days = calendar.join(sold, "day", "left").withColumn("gap", gap).where("sold IS NULL")
     return days.selectExpr(
@@ -108,7 +109,7 @@ def backfill(store: PurchaseStore, day_files: DataFrame, period: Period) -> Data
 
 def _not_loaded(store: PurchaseStore, day_files: DataFrame) -> DataFrame:
     """Drop the files that the store has taken. Only keys are matched, so the bodies stay where they are."""
-    if not store.folders("loaded_files"):
+    if not store.has("loaded_files"):
         return day_files
     known = store.loaded_files().select(*FILE_KEY).join(day_files.select(*FILE_KEY), list(FILE_KEY), "left_semi")
     return Lookup(known, FILE_KEY).join(day_files, "left_anti")

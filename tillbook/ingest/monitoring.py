@@ -8,8 +8,19 @@ from pyspark.sql import functions as F
 from tillbook import schema
 from tillbook.functions.calendar import purchase_date, purchase_month
 from tillbook.functions.checks import failed_checks
-from tillbook.functions.money import money_or_zero, money_sum, share
-from tillbook.ingest.records import validate
+from tillbook.functions.money import amount_sum, money_or_zero, money_sum, share
+from tillbook.ingest.records import valid_purchases, validate
+from tillbook.operators.skew import Lookup
+
+# Rows that the table allows, but that a reader of its reports should know about.
+NOTICES = {
+    "unknown_gender": "(gender IN ('M', 'm', 'F', 'f')) IS NOT TRUE",
+    "unknown_discount": "discount_per_item IS NULL",
+    "unknown_load_time": "created_at IS NULL",
+    "loaded_before_purchase": "created_at < purchase_datetime",
+    "paid_above_list_price": "total_price > price_per_item * quantity",
+    "given_away": "total_price = 0",
+}
 
 
 def outcome_counts(raw: DataFrame) -> DataFrame:
@@ -28,7 +39,7 @@ def field_profile(raw: DataFrame) -> DataFrame:
     texts = raw.withColumn("month", F.trunc("request_date", "month"))
     texts = texts.unpivot("month", list(schema.RECORD_FIELDS), "field", "text")
     counts = texts.groupBy("month", "field", "text").count()
-    profile = counts.groupBy("month", "field").agg(
+    return counts.groupBy("month", "field").agg(
         F.sum("count").alias("record_count"),
         F.expr("sum(IF(text IS NULL, count, 0))").alias("null_count"),
         F.expr("sum(IF(trim(text) = '', count, 0))").alias("blank_count"),
@@ -37,7 +48,6 @@ def field_profile(raw: DataFrame) -> DataFrame:
         F.expr("min_by(text, struct(-count, text)) FILTER (WHERE text IS NOT NULL)").alias("top_value"),
         F.expr("max(IF(text IS NULL, 0, count))").alias("top_count"),
     )
-    return profile
 
 
 def reconcile(source: DataFrame, stored: DataFrame) -> DataFrame:
@@ -67,7 +77,70 @@ def delay_profile(purchases: DataFrame) -> DataFrame:
     delays = (
         purchases.where("created_at IS NOT NULL")
         .groupBy(purchase_month().alias("month"), delay.alias("delay_days"))
-        .agg(F.count("*").alias("row_count"), money_sum("total_price").alias("revenue"))
+        .agg(F.count("*").alias("row_count"), amount_sum("total_price").alias("revenue"))
     )
     month, rows = Window.partitionBy("month"), F.sum("row_count")
     return delays.withColumn("loaded_share", share(rows.over(month.orderBy("delay_days")), rows.over(month)))
+
+
+def table_audit(purchases: DataFrame) -> DataFrame:
+    """Per purchase month and check, the rows that it flags. Parquet itself enforces no constraint.
+
+    The table's own checks and the uniqueness of ids have the severity 'error', the `NOTICES` 'notice'.
+    """
+    repeated = purchases.groupBy("id").agg((F.count("*") > 1).alias("id_repeats")).where("id_repeats")
+    checks = {**schema.ROW_CHECKS, "repeated_id": "id_repeats", **NOTICES}
+    flagged = [F.expr(f"count_if({condition}) AS {name}") for name, condition in checks.items()]
+    rows = Lookup(repeated, ["id"]).join(purchases, "left")
+    months = rows.groupBy(purchase_month().alias("month")).agg(F.count("*").alias("checked_rows"), *flagged)
+    findings = months.unpivot(["month", "checked_rows"], list(checks), "check_name", "flagged_rows")
+    severity = F.when(F.col("check_name").isin(list(NOTICES)), "notice").otherwise("error")
+    return findings.select("month", "check_name", severity.alias("severity"), "checked_rows", "flagged_rows")
+
+
+def refetch_changes(raw: DataFrame) -> DataFrame:
+    """For each day that was fetched again: the valid purchases that its latest fetch kept, dropped and added.
+
+    The comparison is with the day's first fetch. Equal purchases are counted, not merged, and an
+    altered one shows as one dropped and one added.
+    """
+    days = raw.groupBy("request_date").agg(
+        F.min("fetched_at").alias("first_fetch"), F.max("fetched_at").alias("latest_fetch")
+    )
+    refetched = Lookup(days.where("first_fetch < latest_fetch"), ["request_date"])
+    compared = valid_purchases(refetched.join(raw).where("fetched_at IN (first_fetch, latest_fetch)"))
+    copies = compared.groupBy("request_date", *schema.PURCHASE_VALUES).agg(
+        F.expr("count_if(fetched_at = first_fetch)").alias("before"),
+        F.expr("count_if(fetched_at = latest_fetch)").alias("after"),
+    )
+    changes = copies.groupBy("request_date").agg(
+        F.expr("sum(least(before, after))").alias("kept_rows"),
+        F.expr("sum(greatest(before - after, 0))").alias("dropped_rows"),
+        F.expr("sum(greatest(after - before, 0))").alias("added_rows"),
+        money_sum(F.expr("(after - before) * total_price")).alias("revenue_change"),
+    )
+    return refetched.frame.join(changes, "request_date", "left").fillna(0)
+
+
+def doubled_loads(purchases: DataFrame) -> DataFrame:
+    """The days of loading that stored copies of purchases, with the revenue that those copies feign.
+
+    Of rows with the same eight values, all but the one with the lowest id are copies. Rows without
+    a load time count under a null `load_date`.
+    """
+    values = list(schema.PURCHASE_VALUES)
+    stored = purchases.groupBy(*values, F.to_date("created_at").alias("load_date")).agg(
+        F.count("*").alias("row_count"), F.min("id").alias("id")
+    )
+    # However many copies a purchase has, it has at most one row per day in this window.
+    holds_original = F.col("id") == F.min("id").over(Window.partitionBy(*values))
+    stored = stored.withColumn("copies", F.col("row_count") - holds_original.cast("long"))
+    doubled_day = F.when(F.col("copies") > 0, purchase_date())
+    loads = stored.groupBy("load_date").agg(
+        F.sum("row_count").alias("loaded_rows"),
+        F.sum("copies").alias("copy_rows"),
+        money_sum(F.expr("copies * total_price")).alias("copy_revenue"),
+        F.min(doubled_day).alias("first_doubled_date"),
+        F.max(doubled_day).alias("last_doubled_date"),
+    )
+    return loads.where("copy_rows > 0").withColumn("copy_share", share("copy_rows", "loaded_rows"))

@@ -1,60 +1,90 @@
-"""Upkeep of the purchases table: moving history in, reloading, merging, recovering and cleaning."""
+"""Upkeep of the purchases table: moving history in, compacting, reloading, merging, recovering and cleaning."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook import schema
-from tillbook.functions.calendar import purchase_date, purchase_month
+from tillbook.functions.calendar import purchase_date
 from tillbook.functions.checks import failed_checks, passes
-from tillbook.functions.money import money_sum
+from tillbook.functions.money import amount_sum
 from tillbook.ingest import records
 from tillbook.operators.skew import Lookup, count_up
-from tillbook.scratch import checkpoint, checkpoint_and_measure, scratch_table
-from tillbook.sources.purchase_store import PurchaseStore
+from tillbook.scratch import checkpoint, checkpoint_and_measure, temporary_table
+from tillbook.sources.purchase_store import PurchaseStore, checkpoint_with_months
 
 
-def control_totals(purchases: DataFrame) -> DataFrame:
+def control_totals(purchases: DataFrame, *by: Column) -> DataFrame:
     """Figures per purchase date by which two copies of a table can be compared."""
-    return purchases.groupBy(purchase_date().alias("purchase_date")).agg(
+    return purchases.groupBy(*by, purchase_date().alias("purchase_date")).agg(
         F.count("*").alias("row_count"),
         F.min("id").alias("min_id"),
         F.max("id").alias("max_id"),
         F.sum("quantity").alias("quantity"),
-        money_sum("total_price").alias("revenue"),
+        amount_sum("total_price").alias("revenue"),
         F.count_if(F.isnull("gender")).alias("null_genders"),
         F.count_if(F.isnull("discount_per_item")).alias("null_discounts"),
     )
 
 
-def import_history(store: PurchaseStore, history: DataFrame) -> None:
+def verify_totals(written: DataFrame, expected: DataFrame) -> DataFrame:
+    """Return the `control_totals` of the `written` purchases, or raise if they aren't the `expected` ones."""
+    totals = checkpoint(control_totals(written))
+    unmatched = totals.union(expected).groupBy(*totals.columns).count().where("count != 2").first()
+    if unmatched:
+        raise RuntimeError(f"the stored purchases of {unmatched.purchase_date} differ from the source")
+    return totals
+
+
+def import_history(store: PurchaseStore, history: DataFrame) -> DataFrame:
     """Start the store's purchases as a copy of `history`, ids and nulls included.
 
-    Rows that fail a check are refused and go to the table `refused_rows`. A store that already has
-    purchases is left alone.
+    Rows that fail a check are refused and go to the table `refused_rows`. Returns the
+    `control_totals` of the others, as read from `history`.
     """
+    sound = passes(schema.ROW_CHECKS)
     with store.transaction():
-        if store.folders("purchases"):
-            return
-        sound = passes(schema.ROW_CHECKS)
-        last_id, refused = history.agg(F.max("id"), F.count_if(~sound)).first()
-        store.add_purchases(history.where(sound) if refused else history)
-        if refused:
+        if store.has("purchases"):
+            raise ValueError(f"the store at {store.root} has purchases already")
+        totals, found = checkpoint_and_measure(
+            control_totals(history, sound.alias("sound")), last_id=F.max("max_id"), refused=~F.bool_and("sound")
+        )
+        store.add_purchases(history.where(sound) if found["refused"] else history)
+        if found["refused"]:
             store.append("refused_rows", history.where(~sound).withColumn("reasons", failed_checks(schema.ROW_CHECKS)))
-        store.last_id = last_id or 0
+        store.last_id = found["last_id"] or 0
+    return totals.where("sound").drop("sound")
 
 
 def import_and_verify(store: PurchaseStore, history: DataFrame) -> DataFrame:
-    """Import `history` and publish it only if the written files give the source's `control_totals`."""
+    """Import `history` and publish it only if the written files give the source's `control_totals`.
+
+    The totals are kept as the table `import_totals`; a second run just returns them.
+    """
+    with store.transaction():
+        if not store.has("import_totals"):
+            expected = import_history(store, history)
+            store.append("import_totals", verify_totals(store.purchases(), expected))
+    return store.read("import_totals")
+
+
+def compact(store: PurchaseStore) -> DataFrame:
+    """Fold the folders that loads have added since the last compaction into one; return its `control_totals`.
+
+    Each load leaves small files in every month that its late rows belong to, and a reload leaves
+    rows that readers must filter out. The table's first folder and those of earlier compactions
+    aren't rewritten, so the cost follows the loads, not the history.
+    """
     with store.transaction():
-        import_history(store, history)
-        stored = checkpoint(control_totals(store.purchases()))
-        expected = control_totals(history.where(passes(schema.ROW_CHECKS)))
-        unmatched = stored.union(expected).groupBy(*stored.columns).count().where("count != 2").first()
-        if unmatched:
-            raise RuntimeError(f"the stored purchases of {unmatched.purchase_date} differ from the source")
-    return stored
+        settled = store.notes.get("settled_folders", 1)
+        recent = store.purchases(from_folder=settled)
+        if len(store.folders("purchases")) <= settled + 1:
+            return control_totals(recent.limit(0))
+        store.retire("purchases", from_folder=settled)
+        store.add_purchases(recent)
+        store.notes["settled_folders"] = settled + 1
+        return verify_totals(store.purchases(from_folder=settled), control_totals(recent))
 
 
 def reload_days(store: PurchaseStore, raw: DataFrame) -> int:
@@ -69,10 +99,10 @@ def reload_days(store: PurchaseStore, raw: DataFrame) -> int:
         newer = newer.where("stored_fetch IS NULL OR fetched_at > stored_fetch").drop("stored_fetch")
         newer, found = checkpoint_and_measure(newer, days=F.count("*"))
         if found["days"]:
-            validated = scratch_table(records.validate(records.of_fetches(raw, newer)))
             store.supersede_days(newer)
-            store.add_new_purchases(records.accepted(validated))
-            store.add_to_quarantine(records.rejected(validated))
+            with temporary_table(records.validate(records.of_fetches(raw, newer))) as validated:
+                store.add_new_purchases(records.accepted(validated))
+                store.add_to_quarantine(records.rejected(validated))
     return found["days"]
 
 
@@ -84,22 +114,20 @@ def merge_purchases(store: PurchaseStore, batch: DataFrame) -> DataFrame:
     shuffle, and of the store only the batch's months are read.
     """
     values = list(schema.PURCHASE_VALUES)
-    months = F.collect_set(purchase_month().cast("string"))
-    batch, found = checkpoint_and_measure(batch.select(*values), months=months)
+    batch, its_months = checkpoint_with_months(batch.select(*values))
     with store.transaction():
         last_id = store.last_id
-        if found["months"]:
-            stored = store.purchases().where(F.col("purchase_month").cast("string").isin(found["months"]))
-            signed = batch.withColumn("sign", F.lit(1)).union(stored.select(*values, F.lit(-1)))
-            lacking = signed.groupBy(*values).agg(F.sum("sign").alias("copies")).where("copies > 0")
-            store.add_new_purchases(count_up(lacking, "copies", "copy").select(*values))
+        stored = store.purchases().where(its_months)
+        signed = batch.withColumn("sign", F.lit(1)).union(stored.select(*values, F.lit(-1)))
+        lacking = signed.groupBy(*values).agg(F.sum("sign").alias("copies")).where("copies > 0")
+        store.add_new_purchases(count_up(lacking, "copies", "copy").select(*values))
     return store.purchases().where(F.col("id") > last_id)
 
 
 def start_quarantine(store: PurchaseStore, raw: DataFrame) -> None:
     """Start the store's quarantine with the rejected records of `raw`. An existing one is left alone."""
     with store.transaction():
-        if not store.folders("quarantine"):
+        if not store.has("quarantine"):
             store.add_to_quarantine(records.rejected(records.validate(raw)))
 
 

@@ -67,7 +67,8 @@ class ClientOutlook:
         self._horizon = horizon
         aged = orders(Period.until(cutoff + timedelta(horizon)).filter(purchases))
         aged = aged.withColumn("age", F.datediff(F.lit(cutoff), "day"))
-        clients = aged.groupBy("client_id").agg(_view("now", "age", horizon), _view("past", f"age - {horizon}", horizon))
+        now, past = _view("now", "age", horizon), _view("past", f"age - {horizon}", horizon)
+        clients = aged.groupBy("client_id").agg(now, past)
         self._clients, found = checkpoint_and_measure(
             clients.where("now.orders > 0"), order_value=F.expr("avg(now.revenue / now.orders)")
         )

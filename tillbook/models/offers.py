@@ -35,7 +35,9 @@ def recommend(purchases: DataFrame, cutoff: date, offers: int = 10) -> DataFrame
     age = F.datediff(F.lit(cutoff), F.max(purchase_date())).alias("age")
     owned = checkpoint(history.groupBy("client_id", "product_id").agg(age))
 
-    buyers = owned.groupBy("product_id").agg(F.expr(f"sum(ceil(1e6 * pow(0.5, age / {POPULARITY_HALF_LIFE}))) AS buyers"))
+    # Whole millionths add up to the same total in any order, which keeps ties the same on every run.
+    weight = F.expr(f"ceil(1e6 * pow(0.5, age / {POPULARITY_HALF_LIFE}))")
+    buyers = owned.groupBy("product_id").agg(F.sum(weight).alias("buyers"))
     order = [F.desc("buyers"), "product_id"]
     popular, totals = running_totals(buyers, order, {"place": F.lit(1), "all_buyers": F.col("buyers")})
     bonus = F.col("buyers") * (POPULARITY_WEIGHT / max(totals["all_buyers"], 1))

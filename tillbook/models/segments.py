@@ -31,7 +31,8 @@ def cluster_clients(purchases: DataFrame, segments: int = 5, seed: int = 7) -> D
         return clients.withColumn("segment", F.lit(1))
 
     points = checkpoint(_with_point(clients))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points.select(array_to_vector("point").alias("features")))
+    vectors = points.select(array_to_vector("point").alias("features"))
+    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(vectors)
     centres = [centre.tolist() for centre in model.clusterCenters()]
     while True:
         assigned = _with_nearest(points, centres)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import purchase_date
-from tillbook.functions.money import money_sum
+from tillbook.functions.money import amount_sum, money_sum
 from tillbook.operators.skew import Lookup
 from tillbook.scratch import checkpoint
 
@@ -81,7 +81,7 @@ def _counts(purchases: DataFrame) -> DataFrame:
         F.sum("quantity").alias("items"),
         F.expr("max(IF(gender IN ('M', 'm'), 1, 0))").alias("male"),
         F.expr("max(IF(gender IN ('F', 'f'), 1, 0))").alias("female"),
-        money_sum("total_price").alias("revenue"),
+        amount_sum("total_price").alias("revenue"),
     )
     return checkouts.groupBy("client_id").agg(
         F.count("*").alias("checkouts"),

@@ -66,4 +66,5 @@ class Blocks:
     def pair(self, rows: DataFrame, name: str) -> DataFrame:
         """Repeat `rows`, which derive from `lines`, for each item of their basket, given as `name`."""
         rows = spread(rows.withColumn("block", F.expr("explode(sequence(0L, blocks - 1))")), "basket", "block")
-        return rows.join(self._blocks, ["basket", "block"]).withColumn(name, F.explode("_items")).drop("block", "_items")
+        paired = rows.join(self._blocks, ["basket", "block"]).withColumn(name, F.explode("_items"))
+        return paired.drop("block", "_items")

@@ -19,6 +19,11 @@ def rfm_base(spark: SparkSession, data_dir: str, *, run_date: DateLike = RUN_DAT
     return rfm.rfm_base(read_purchases(spark, data_dir), parse_date(run_date, "run date"))
 
 
+def winback_candidates(spark: SparkSession, data_dir: str, *, run_date: DateLike = RUN_DATE) -> DataFrame:
+    """List the best-spending clients who are overdue by their own habit, with the revenue missed so far."""
+    return rfm.overdue_clients(read_purchases(spark, data_dir), parse_date(run_date, "run date"))
+
+
 def rfm_segment_summary(
     spark: SparkSession, data_dir: str, *, start: DateLike = YEAR_START, end: DateLike = YEAR_END
 ) -> DataFrame:

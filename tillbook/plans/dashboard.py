@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tillbook.analytics import assortment, cohorts, dashboard, rfm, selections, study
 from tillbook.analytics.selections import Selections
-from tillbook.ingest import loads, upkeep
+from tillbook.ingest import loads
 from tillbook.params import DateLike, Period, parse_date, parse_scale
-from tillbook.plans.defaults import HISTORY_START, RUN_DATE, YEAR, YEAR_END, YEAR_START, open_store
+from tillbook.plans.defaults import HISTORY_START, RUN_DATE, YEAR, YEAR_END, YEAR_START, open_filled_store, open_store
 from tillbook.sources.tables import read_day_files, read_purchases, read_table
 
 
@@ -53,15 +53,21 @@ def morning_refresh(
     *,
     run_date: DateLike = RUN_DATE,
     start: DateLike = HISTORY_START,
+    scale: str = "month",
     store: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
-    """Load yesterday, publish the four datasets from the start through yesterday, and return their totals."""
-    run_date = parse_date(run_date, "run date")
+    """Load yesterday, publish the four datasets from the start through yesterday, and return their totals.
+
+    If a database of the catalog is named, it gets a view of each dataset.
+    """
+    run_date, scale = parse_date(run_date, "run date"), parse_scale(scale)
     period = Period.of(start, run_date - timedelta(days=1))
-    target = open_store(spark, store)
-    upkeep.import_history(target, read_purchases(spark, data_dir))
+    target = open_filled_store(spark, data_dir, store)
     loads.load_day_before(target, read_day_files(spark, data_dir), run_date)
-    dashboard.publish(target, period.filter(target.purchases()))
+    dashboard.publish(target, period.filter(target.purchases()), scale)
+    if database is not None:
+        dashboard.create_views(target, database)
     return dashboard.control_totals(target)
 
 

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import SparkSession
 
+from tillbook.ingest.upkeep import import_history
 from tillbook.scratch import new_folder
 from tillbook.sources.purchase_store import PurchaseStore
+from tillbook.sources.tables import read_purchases
+
+log = logging.getLogger(__name__)
 
 HISTORY_START = date(2022, 1, 1)
 RUN_DATE = date(2024, 4, 2)
@@ -25,4 +30,15 @@ NEXT_YEAR_START = date(YEAR + 1, 1, 1)
 
 def open_store(spark: SparkSession, folder: str | None) -> PurchaseStore:
     """The store in `folder`, or a new one in the cluster's shared folder."""
-    return PurchaseStore(spark, folder or new_folder(spark, "store"))
+    if folder is None:
+        folder = new_folder(spark, "store")
+        log.info("No store was named; writing to %s", folder)
+    return PurchaseStore(spark, folder)
+
+
+def open_filled_store(spark: SparkSession, data_dir: str, folder: str | None) -> PurchaseStore:
+    """`open_store`; a store that has no purchases table yet starts with a copy of the data folder's."""
+    store = open_store(spark, folder)
+    if not store.has("purchases"):
+        import_history(store, read_purchases(spark, data_dir))
+    return store

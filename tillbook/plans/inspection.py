@@ -26,8 +26,7 @@ def audit_day_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_purchase_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the landed records serial ids in arrival order, after the highest id in the purchases."""
     last_id = tables.read_purchases(spark, data_dir).agg(F.max("id")).first()[0]
-    batch = files.FileBatch(tables.read_day_files(spark, data_dir), last_id or 0)
-    return batch.purchases().select("id", "request_date", "file_id", "position")
+    return files.purchase_ids(tables.read_day_files(spark, data_dir), last_id or 0)
 
 
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +56,18 @@ def reconcile_source_with_store(
 def load_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many days purchases take to be loaded, and so when a month's figures are complete."""
     return monitoring.delay_profile(tables.read_purchases(spark, data_dir))
+
+
+def audit_purchase_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the stored table month by month against its constraints, unique ids included."""
+    return monitoring.table_audit(tables.read_purchases(spark, data_dir))
+
+
+def refetch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what the source changed in the days that were fetched again, before they are reloaded."""
+    return monitoring.refetch_changes(tables.read_raw_purchases(spark, data_dir))
+
+
+def find_doubled_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the loads that stored purchases a second time, and by how much they inflate revenue."""
+    return monitoring.doubled_loads(tables.read_purchases(spark, data_dir))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.ingest import loads, records, upkeep
 from tillbook.params import DateLike, Period, parse_date
-from tillbook.plans.defaults import HISTORY_START, LAST_MONTH_END, RUN_DATE, open_store
+from tillbook.plans.defaults import HISTORY_START, LAST_MONTH_END, RUN_DATE, open_filled_store, open_store
 from tillbook.schema import PURCHASE_VALUES, RAW_PURCHASES
 from tillbook.sources.tables import read_day_files, read_purchases, read_raw_purchases
 
@@ -41,8 +41,7 @@ def load_yesterday(
 ) -> DataFrame:
     """Append the files of the day before the run date, and return the table with that day's rows marked."""
     run_date = parse_date(run_date, "run date")
-    target = open_store(spark, store)
-    upkeep.import_history(target, read_purchases(spark, data_dir))
+    target = open_filled_store(spark, data_dir, store)
     day = loads.load_day_before(target, read_day_files(spark, data_dir), run_date)
     return target.purchases().select("id", *PURCHASE_VALUES, F.col("request_date").eqNullSafe(day).alias("is_new"))
 
@@ -57,8 +56,7 @@ def backfill_missing_days(
 ) -> DataFrame:
     """Fill the days that failed loads left empty, and report each gap and what was added to it."""
     period = Period.of(start, end)
-    target = open_store(spark, store)
-    upkeep.import_history(target, read_purchases(spark, data_dir))
+    target = open_filled_store(spark, data_dir, store)
     return loads.backfill(target, read_day_files(spark, data_dir), period)
 
 
@@ -74,8 +72,7 @@ def reload_days(spark: SparkSession, data_dir: str, *, store: str | None = None)
 def merge_new_purchases(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Insert those purchases of the latest fetches that the table lacks, and return them."""
     batch = records.valid_purchases(records.latest_fetch(read_raw_purchases(spark, data_dir)))
-    target = open_store(spark, store)
-    upkeep.import_history(target, read_purchases(spark, data_dir))
+    target = open_filled_store(spark, data_dir, store)
     return upkeep.merge_purchases(target, batch).select("id", *PURCHASE_VALUES)
 
 
@@ -98,3 +95,11 @@ def replay_quarantine(spark: SparkSession, data_dir: str, *, store: str | None =
 def remove_rerun_copies(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Write the purchases without the copies that repeated loads left, and return the cleaned table."""
     return upkeep.remove_copies(read_purchases(spark, data_dir), open_store(spark, store))
+
+
+def compact_purchase_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the small files of recent loads into large ones. The data folder must be a store."""
+    target = open_store(spark, data_dir)
+    if not target.has("purchases"):
+        raise ValueError(f"{data_dir} is not a store with a purchases table")
+    return upkeep.compact(target)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.analytics import assortment, checkouts, products, range_review
+from tillbook.analytics import assortment, checkouts, products, range_review, stock
 from tillbook.params import DateLike, Period, parse_scale
 from tillbook.plans.defaults import YEAR_END, YEAR_START
 from tillbook.sources.tables import read_purchases
@@ -49,6 +49,13 @@ def delisting_candidates(
     return range_review.delisting_candidates(read_purchases(spark, data_dir), Period.of(start, end))
 
 
+def reorder_points(
+    spark: SparkSession, data_dir: str, *, start: DateLike = YEAR_START, end: DateLike = YEAR_END, lead_days: int = 14
+) -> DataFrame:
+    """Turn each product's class and daily demand into a safety stock and a level at which to reorder."""
+    return stock.reorder_points(read_purchases(spark, data_dir), Period.of(start, end), lead_days)
+
+
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each product's prices and their validity from the prices seen in purchases."""
     return products.price_history(read_purchases(spark, data_dir))

@@ -32,7 +32,7 @@ def stream_distinct_purchases(
 ) -> DataFrame:
     """Pass on each purchase once from a stream in which records repeat."""
     target = _catch_up(spark, data_dir, "raw_purchases", intake.distinct_purchases, store, files_per_batch)
-    return target.read("distinct_purchases")
+    return intake.distinct_table(target).select(*PURCHASE_VALUES)
 
 
 def stream_reject_alerts(

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tillbook.sources.filesystem import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -45,13 +49,20 @@ def checkpoint_and_measure(frame: DataFrame, **aggregates: Column) -> tuple[Data
     return checkpoint(observed), observation.get
 
 
-def scratch_table(frame: DataFrame) -> DataFrame:
-    """Write `frame` as Parquet and read it back.
+@contextmanager
+def temporary_table(frame: DataFrame, until_exit: bool = False) -> Iterator[DataFrame]:
+    """Write `frame` as Parquet and read it back. The files are removed when the block ends.
 
     Unlike a checkpoint, the result can be read column by column and tells the optimizer its true
     size, which matters for wide rows and for loops that join a table with itself.
     """
     spark = frame.sparkSession
-    path = new_folder(spark, "scratch")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    with Folder(spark, shared_folder(spark)).temporary("tillbook-scratch", until_exit) as path:
+        frame.write.mode("append").parquet(path)
+        yield spark.read.schema(frame.schema).parquet(path)
+
+
+def scratch_table(frame: DataFrame) -> DataFrame:
+    """A `temporary_table` that lasts as long as the application, for results that are read later."""
+    with temporary_table(frame, until_exit=True) as table:
+        return table

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +35,19 @@ class Folder:
         finally:
             stream.close()
 
+    @contextmanager
+    def temporary(self, label: str, until_exit: bool = False) -> Iterator[str]:
+        """Make a new folder inside this one, and remove it when the block ends or else the application does."""
+        name = f"{label}-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._child(name))
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            if until_exit:
+                self._system.deleteOnExit(self._child(name))
+            else:
+                self._system.delete(self._child(name), True)
+
     def publish_text(self, name: str, text: str) -> None:
         """Make a new file appear with all of its text at once; an existing file is an error."""
         draft = self._child(f".draft-{uuid.uuid4().hex}")

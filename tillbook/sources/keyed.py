@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from tillbook.sources.store import Store
 
-# After this many merges the table is rewritten, which bounds the stored versions of a key.
+# After this many merges the table is rewritten in key order, which bounds the stored versions of a key.
 MERGES_PER_REWRITE = 16
 
 
@@ -23,10 +23,16 @@ class KeyedTable:
         self.schema = T.StructType.fromDDL(schema)
         self.keys = list(keys)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `matching`, a frame of key columns, only those that it names."""
+    def read(self, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """The current rows; with `matching`, a frame of key columns, only those that it names.
+
+        `where` is applied in the scan, so that files can be skipped. If it holds for one version of
+        a key, it must therefore hold for the later ones too.
+        """
         stored = T.StructType([*self.schema]).add("deleted", T.BooleanType())
         rows = self.store.read(self.name, stored, with_version=True)
+        if where is not None:
+            rows = rows.where(where)
         if matching is not None:
             rows = rows.join(matching.distinct(), matching.columns, "left_semi")
         if len(self.store.folders(self.name)) > 1:
@@ -44,4 +50,4 @@ class KeyedTable:
         with self.store.transaction():
             self.store.append(self.name, changes.select(*columns, deleted.alias("deleted")))
             if len(self.store.folders(self.name)) > MERGES_PER_REWRITE:
-                self.store.replace(self.name, self.read().withColumn("deleted", F.lit(False)))
+                self.store.replace(self.name, self.read().orderBy(*self.keys).withColumn("deleted", F.lit(False)))

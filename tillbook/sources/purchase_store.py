@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillbook import schema
-from tillbook.functions.calendar import purchase_date, purchase_month
+from tillbook.functions.calendar import month_number, purchase_date, purchase_month
 from tillbook.functions.checks import passes
 from tillbook.scratch import checkpoint_and_measure
 from tillbook.sources.store import Store
@@ -26,11 +26,18 @@ def _conform(rows: DataFrame, target: T.StructType) -> DataFrame:
     present = set(rows.columns)
     columns = []
     for field in target:
-        value = F.expr(f"CAST({field.name if field.name in present else 'NULL'} AS {field.dataType.simpleString()})")
+        source = field.name if field.name in present else "NULL"
+        value = F.expr(f"CAST({source} AS {field.dataType.simpleString()})")
         columns.append(value.alias(field.name, metadata=field.metadata))
     return rows.select(*columns)
 
 
+def checkpoint_with_months(batch: DataFrame) -> tuple[DataFrame, Column]:
+    """Checkpoint a batch of purchases, and give the filter that prunes a stored table to its months."""
+    batch, found = checkpoint_and_measure(batch, months=F.collect_set(month_number(purchase_date())))
+    return batch, month_number("purchase_month").isin(found["months"])
+
+
 class PurchaseStore(Store):
     """A store that holds purchases. Every loader writes through it, so the checks always apply."""
 
@@ -43,8 +50,8 @@ class PurchaseStore(Store):
     def last_id(self, value: int) -> None:
         self.notes["last_id"] = value
 
-    def purchases(self) -> DataFrame:
-        return self._current("purchases", schema.STORED_PURCHASES)
+    def purchases(self, from_folder: int = 0) -> DataFrame:
+        return self._current("purchases", schema.STORED_PURCHASES, from_folder)
 
     def quarantine(self) -> DataFrame:
         """The rejected records as they were sent, with their reasons."""
@@ -65,22 +72,19 @@ class PurchaseStore(Store):
         The table has one folder per month, and its files cover ranges of date and client. The id
         ends the range key, so that a very busy day or client is shared among tasks.
         """
-        refusal = F.raise_error(F.concat_ws(" ", F.lit("a check of the purchases table fails for id"), "id"))
-        derived = {
-            "id": F.when(passes(schema.ROW_CHECKS), F.col("id")).otherwise(refusal),
-            "purchase_date": purchase_date(),
-            "purchase_month": purchase_month(),
-        }
+        derived = {"purchase_date": purchase_date(), "purchase_month": purchase_month()}
         if "created_at" not in rows.columns:
             derived["created_at"] = F.localtimestamp()
-        clustered = (
-            _conform(rows.withColumns(derived), schema.STORED_PURCHASES)
-            .repartitionByRange("purchase_date", "client_id", "id")
-            .sortWithinPartitions("purchase_month", "purchase_date", "client_id", "product_id")
+        # Finding the ranges reads the rows once more, so the checks come after the shuffle.
+        ranged = rows.repartitionByRange(purchase_date(), "client_id", "id").withColumns(derived)
+        refusal = F.raise_error(F.concat_ws(" ", F.lit("a check of the purchases table fails for id"), "id"))
+        checked = ranged.withColumn("id", F.when(passes(schema.ROW_CHECKS), F.col("id")).otherwise(refusal))
+        clustered = _conform(checked, schema.STORED_PURCHASES).sortWithinPartitions(
+            "purchase_month", "purchase_date", "client_id", "product_id"
         )
         with self.transaction():
             self.append("purchases", clustered, ["purchase_month"], _WRITE_OPTIONS)
-            self.notes["purchases_comment"] = schema.STORED_PURCHASES_COMMENT
+            self.describe("purchases", schema.STORED_PURCHASES_COMMENT)
 
     def add_new_purchases(self, rows: DataFrame) -> None:
         """Append rows that have no ids yet, giving them unique ones above `last_id`.
@@ -112,11 +116,11 @@ class PurchaseStore(Store):
         """Retire all that earlier versions stored for the request dates of `fetches`."""
         self.append("reloaded_days", _conform(fetches, _RELOADED_DAYS))
 
-    def _current(self, table: str, shape: T.StructType) -> DataFrame:
+    def _current(self, table: str, shape: T.StructType, from_folder: int = 0) -> DataFrame:
         """The rows of `table` without those of days that were reloaded after they were written."""
-        if not self.folders("reloaded_days"):
-            return self.read(table, shape)
-        reloads = self.read("reloaded_days", with_version=True).groupBy(F.col("request_date").alias("day"))
-        one_per_day = F.broadcast(reloads.agg(F.max("version").alias("reloaded_in")))
-        superseded = F.expr("request_date = day AND version < reloaded_in")
-        return self.read(table, shape, with_version=True).join(one_per_day, superseded, "left_anti").drop("version")
+        rows = self.read(table, shape, with_version=True, from_folder=from_folder)
+        if self.has("reloaded_days"):
+            reloads = self.read("reloaded_days", with_version=True).groupBy(F.col("request_date").alias("day"))
+            one_per_day = F.broadcast(reloads.agg(F.max("version").alias("reloaded_in")))
+            rows = rows.join(one_per_day, F.expr("request_date = day AND version < reloaded_in"), "left_anti")
+        return rows.drop("version")

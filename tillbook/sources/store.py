@@ -72,26 +72,32 @@ class Store:
             self._writing = False
             self._load()
 
+    def has(self, table: str) -> bool:
+        return table in self._tables
+
     def folders(self, table: str) -> list[str]:
-        """The Parquet folders that make up `table`; none if it was never written."""
+        """The Parquet folders that make up `table`, oldest first; none if it was never written."""
         return [f"{self.root}/{table}/{part}" for part in self._tables.get(table, {}).get("parts", [])]
 
-    def read(self, table: str, schema: T.StructType | None = None, with_version: bool = False) -> DataFrame:
+    def read(
+        self, table: str, schema: T.StructType | None = None, with_version: bool = False, from_folder: int = 0
+    ) -> DataFrame:
         """The rows of `table`. One that was never written is empty if its `schema` is given.
 
         `with_version` adds the column `version`, the version of the store that wrote the row.
+        `from_folder` skips so many of the table's oldest `folders`.
         """
-        if table in self._tables:
+        if self.has(table):
             schema = T.StructType.fromJson(self._tables[table]["schema"])
         elif schema is None:
             raise LookupError(f"the store at {self.root} has no table {table}")
         stored = T.StructType([*schema]).add("version", T.IntegerType()).add("attempt", T.StringType())
         reader = self.spark.read.schema(stored)
-        if table in self._tables:
-            rows = reader.option("basePath", f"{self.root}/{table}").parquet(*self.folders(table))
+        if folders := self.folders(table)[from_folder:]:
+            rows = reader.option("basePath", f"{self.root}/{table}").parquet(*folders)
         else:
             rows = reader.parquet().limit(0)
-        return rows.select(*schema.names, *(["version"] if with_version else []))
+        return rows.selectExpr(*schema.names, *(["version"] if with_version else []))
 
     def append(
         self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None
@@ -101,12 +107,27 @@ class Store:
             part = f"version={self.version}/attempt={uuid.uuid4().hex}"
             writer = rows.write.options(**(options or {})).partitionBy(*partition_by)
             writer.parquet(f"{self.root}/{table}/{part}")
-            earlier = self._tables.get(table, {}).get("parts", [])
-            self._tables[table] = {"schema": rows.schema.jsonValue(), "parts": [*earlier, part]}
+            entry = self._tables.setdefault(table, {"parts": []})
+            entry["schema"] = rows.schema.jsonValue()
+            entry["parts"].append(part)
 
     def replace(self, table: str, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
         """Make `rows` the whole of `table` once they are all written, and return them as stored."""
         with self.transaction():
-            self._tables.pop(table, None)
+            self.retire(table)
             self.append(table, rows, options=options)
         return self.read(table)
+
+    def retire(self, table: str, from_folder: int = 0) -> None:
+        """Take all but the oldest `from_folder` folders out of `table`. Their files stay where they are."""
+        with self.transaction():
+            if self.has(table):
+                self._tables[table]["parts"] = self._tables[table]["parts"][:from_folder]
+
+    def describe(self, table: str, comment: str) -> None:
+        """Say what `table` holds. Column comments travel with its schema."""
+        with self.transaction():
+            self._tables[table]["comment"] = comment
+
+    def comment(self, table: str) -> str | None:
+        return self._tables.get(table, {}).get("comment")

@@ -6,15 +6,17 @@ import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.functions.calendar import purchase_month
 from tillbook.functions.money import share
 from tillbook.ingest.loads import load_files
 from tillbook.ingest.records import valid_purchases, validate
 from tillbook.operators.skew import fill_cores
-from tillbook.schema import PURCHASE_VALUES
+from tillbook.schema import PURCHASE_VALUES, STORED_PURCHASES
 from tillbook.sources.keyed import KeyedTable
-from tillbook.sources.purchase_store import PurchaseStore
+from tillbook.sources.purchase_store import PurchaseStore, checkpoint_with_months
 from tillbook.sources.store import Store
 from tillbook.streaming.runner import start
 
@@ -24,27 +26,40 @@ log = logging.getLogger(__name__)
 ALERT_FACTOR = 2
 BASELINE_DAYS = 7
 
+_DISTINCT = T.StructType([STORED_PURCHASES[name] for name in (*PURCHASE_VALUES, "purchase_month")])
+_REJECT_COUNTS = "request_date date, read_count long, rejected_count long"
+
 
 def load_day_files(day_files: DataFrame, store: PurchaseStore, every: str | None = None) -> StreamingQuery:
     """Load each arriving day file once, exactly as the scheduled loads do."""
     return start(day_files, store, "day_files", lambda batch: load_files(store, fill_cores(batch, "file_id")), every)
 
 
+def distinct_table(store: Store) -> DataFrame:
+    """The purchases that `distinct_purchases` has passed on, with their `purchase_month`."""
+    return store.read("distinct_purchases", _DISTINCT)
+
+
 def distinct_purchases(records: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Append each valid purchase to the table `distinct_purchases` the first time that it is seen.
+    """Append each valid purchase to the `distinct_table` the first time that it is seen.
 
-    This counts sightings instead of calling `dropDuplicates`, which would send every copy of a
-    purchase to one task. Counts are combined before the shuffle. Each batch has one clock time, so
-    a purchase is new when its first and last sighting carry the same one.
+    A repeat is dropped however late it comes, so `dropDuplicates` would have to keep every purchase
+    in the executors' state for ever. The table is that memory already: a batch is compared with
+    just the months that it has purchases of.
     """
-    seen = valid_purchases(records).withColumn("seen_at", F.current_timestamp()).groupBy(*PURCHASE_VALUES)
-    new = seen.agg(F.expr("min(seen_at) = max(seen_at) AS is_new")).where("is_new").drop("is_new")
-    return start(new, store, "distinct_purchases", lambda batch: store.append("distinct_purchases", batch), every)
+
+    def append_new(batch: DataFrame) -> None:
+        batch, its_months = checkpoint_with_months(batch.distinct())
+        new = batch.join(distinct_table(store).where(its_months), list(PURCHASE_VALUES), "left_anti")
+        by_month = new.withColumn("purchase_month", purchase_month()).hint("rebalance", "purchase_month")
+        store.append("distinct_purchases", by_month, ["purchase_month"])
+
+    return start(valid_purchases(records).select(*PURCHASE_VALUES), store, "distinct_purchases", append_new, every)
 
 
 def reject_alerts(records: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the table `reject_alerts` current: each request date's counts and whether they are alarming."""
-    days = KeyedTable(store, "reject_counts", "request_date date, read_count long, rejected_count long", ["request_date"])
+    days = KeyedTable(store, "reject_counts", _REJECT_COUNTS, ["request_date"])
 
     def publish(changed_days: DataFrame) -> None:
         days.merge(changed_days)
@@ -63,10 +78,11 @@ def with_alerts(days: DataFrame) -> DataFrame:
     later_days = F.explode(F.sequence(F.date_add("request_date", 1), F.date_add("request_date", BASELINE_DAYS)))
     baselines = days.withColumn("request_date", later_days).groupBy("request_date")
     baselines = baselines.agg(F.sum("read_count").alias("read"), F.sum("rejected_count").alias("rejected"))
-    exceeds = f"rejected_count * CAST(read AS DECIMAL(18)) > {ALERT_FACTOR} * rejected * CAST(read_count AS DECIMAL(18))"
+    # The shares are compared cross-multiplied, so that a day exactly on the limit raises no alert.
+    own, usual = "rejected_count * CAST(read AS DECIMAL(18))", "rejected * CAST(read_count AS DECIMAL(18))"
     return days.join(baselines, "request_date", "left").select(
         *days.columns,
         share("rejected_count", "read_count").alias("reject_share"),
         share("rejected", "read").alias("baseline_share"),
-        F.expr(f"({exceeds}) IS TRUE").alias("alert"),
+        F.expr(f"({own} > {ALERT_FACTOR} * {usual}) IS TRUE").alias("alert"),
     )
