@@ -115,6 +115,13 @@ REPORT_SELECTIONS = T.StructType(
     ]
 )
 
+INPUT_TABLES = {
+    "purchases": PURCHASES,
+    "day_files": DAY_FILES,
+    "raw_purchases": RAW_PURCHASES,
+    "report_selections": REPORT_SELECTIONS,
+}
+
 # Each check's name and the condition under which a purchase fails it. As with a SQL CHECK
 # constraint, a condition that is null is no failure.
 PURCHASE_CHECKS = {

@@ -51,7 +51,10 @@ class PurchaseStore(Store):
         self.notes["last_id"] = value
 
     def purchases(self, from_folder: int = 0) -> DataFrame:
-        return self._current("purchases", schema.STORED_PURCHASES, from_folder)
+        """The stored purchases, without those of the table's oldest `from_folder` folders."""
+        rows = self._current("purchases", schema.STORED_PURCHASES, from_folder)
+        # Spark drops the comment of a partition column when it reads one.
+        return rows.withMetadata("purchase_month", schema.STORED_PURCHASES["purchase_month"].metadata)
 
     def quarantine(self) -> DataFrame:
         """The rejected records as they were sent, with their reasons."""

@@ -19,13 +19,6 @@ from tillbook.sources.store import MANIFESTS
 
 LANDING = "landing"
 
-_SCHEMAS = {
-    "purchases": schema.PURCHASES,
-    "day_files": schema.DAY_FILES,
-    "raw_purchases": schema.RAW_PURCHASES,
-    "report_selections": schema.REPORT_SELECTIONS,
-}
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the input tables; stop with a `SchemaError` if it lacks a column."""
@@ -34,7 +27,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         return PurchaseStore(spark, data_dir).purchases()
     if name == "day_files" and folder.has(LANDING):
         return _landed_files(spark.read, f"{folder.path}/{LANDING}")
-    names = _SCHEMAS[name].names
+    names = schema.INPUT_TABLES[name].names
     return schema.require_columns(spark.read.parquet(f"{folder.path}/{name}.parquet"), names, name).selectExpr(*names)
 
 
@@ -60,7 +53,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if name == "day_files" and folder.has(LANDING):
         return _landed_files(reader, f"{folder.path}/{LANDING}")
     # A file stream takes a folder or a pattern. The braces make a pattern that fits a lone file too.
-    return reader.schema(_SCHEMAS[name]).parquet(f"{folder.path}/{{{name}.parquet}}")
+    return reader.schema(schema.INPUT_TABLES[name]).parquet(f"{folder.path}/{{{name}.parquet}}")
 
 
 def _landed_files(reader: DataFrameReader | DataStreamReader, landing: str) -> DataFrame:
