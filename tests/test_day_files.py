@@ -1,4 +1,4 @@
-"""Reading of JSON answers, compared with Python's own parser. Broken bodies are made up for these tests."""
+"""Reading of JSON answers, compared with Python's own parser."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from tillbook.ingest import files
 from tillbook.schema import RECORD_FIELDS
 from tillbook.sources.store import Store
 
+# These odd and broken answers are made up for the tests.
 BODIES = [
     answer([record(), record(gender=None)]),
     " [\n]\r\n",
@@ -135,7 +136,8 @@ def test_long_values_and_long_files_are_read_whole(spark):
     assert_rows(genders, [(text, 1), (nested, 1), ("F", 20_000)])
 
 
-def test_staging_sets_unreadable_files_aside(spark, store_dir):
+def test_staging_sets_unreadable_files_aside_and_says_why(spark, store_dir):
+    reasons = {None: "no_body", " ": "no_body", "{}": "not_an_array", "[{": "cut_off", "[1]\n": "malformed"}
     store = Store(spark, store_dir)
-    assert files.stage_records(landed(spark, ["[{}]", "[{", "[]"]), store).count() == 1
-    assert_rows(store.read("unreadable_files").select("file_id", "body"), [(1, "[{")])
+    assert files.stage_records(landed(spark, ["[{}]", "[]", *reasons]), store).count() == 1
+    assert_rows(store.read("unreadable_files").select("unreadable_body", "unreadable_reason"), reasons.items())

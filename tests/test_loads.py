@@ -1,4 +1,4 @@
-"""Loads of day files: what they store, and that stops and reruns change nothing. Bad input here is made up."""
+"""Loads of day files: what they store, and that stops and reruns change nothing."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from tests.rows import answer, day_file, purchase, record, write_tables
 from tillbook.plans import dashboard, loading, streams
 from tillbook.sources.purchase_store import PurchaseStore
 
+# These answers, the error page among them, are made up for the tests.
 FILES = [
     day_file(9, "2024-03-31", [record("2024-03-31", client_id="31")]),
     day_file(1, "2024-04-01", [record(), record(quantity="0"), record()]),
@@ -39,12 +40,12 @@ def test_a_load_accounts_for_every_file_and_record(spark, data_dir, store_dir):
         [(1, 2, ["quantity_not_positive", "total_mismatch"]), (4, 1, ["gender_length"])],
     )
     assert_rows(
-        store.loaded_files().select("file_id", "status", "missing_fields", "unreadable_body"),
+        store.loaded_files().select("file_id", "status", "missing_fields", "unreadable_reason", "unreadable_body"),
         [
-            (1, "ok", [], None),
-            (2, "unreadable", [], "<html>Bad gateway</html>"),
-            (3, "empty", [], None),
-            (4, "schema_error", ["gender"], None),
+            (1, "ok", [], None, None),
+            (2, "unreadable", [], "not_an_array", "<html>Bad gateway</html>"),
+            (3, "empty", [], None, None),
+            (4, "schema_error", ["gender"], None, None),
         ],
     )
     assert_rows(store.read("load_report"), [(date(2024, 4, 1), 4, 1, 1, 4, 2, 2, 20)])

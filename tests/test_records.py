@@ -1,4 +1,4 @@
-"""Casting and checking of single records. The damaged values are made up for these tests."""
+"""Casting and checking of single records."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ from tillbook.functions.casts import strict_decimal, strict_int
 from tillbook.ingest import records
 from tillbook.schema import SchemaError
 
+# These odd and damaged values are made up for the tests.
 ACCEPTED = [
     ({"client_id": " +007\t"}, "client_id", 7),
     ({"client_id": "-2147483648"}, "client_id", -(2**31)),

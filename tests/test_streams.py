@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,11 +11,9 @@ from pyspark.errors import StreamingQueryException
 from tests import odd_tables
 from tests.compare import assert_matches_definition, assert_rows
 from tests.rows import frame, purchase, record, write_tables
-from tillbook.incremental.batches import apply_once
-from tillbook.incremental.client_summary import ClientSummary
 from tillbook.incremental.ltv_table import LtvTable
 from tillbook.incremental.sessions import SessionTable
-from tillbook.plans import streams
+from tillbook.plans import clients, streams
 from tillbook.sources.store import Store
 from tillbook.sources.tables import stream_table
 from tillbook.streaming import reports
@@ -92,11 +90,29 @@ def test_an_earlier_purchase_moves_a_client_and_empties_their_cell(spark, store_
     table.add(frame(spark, [purchase("2023-01-05", price=0)]))
     january, march = date(2023, 1, 1), date(2023, 3, 1)
     assert_rows(table.read(), [(january, january, 0, 1, 0), (january, march, 7, 1, 7)])
-    assert_rows(table.last_changes().select("cohort", "change"), [(january, "insert")] * 2 + [(march, "delete")])
+    assert_rows(table.last_restatement().select("cohort", "change"), [(january, "insert")] * 2 + [(march, "delete")])
 
 
-def test_a_batch_that_is_offered_twice_counts_once(spark, store_dir):
-    store = Store(spark, store_dir)
-    summary, batch = ClientSummary(store), frame(spark, [purchase()])
-    assert [apply_once(store, name, summary.add, batch) for name in ("a", "b", "a")] == [True, True, False]
-    assert_rows(summary.read().select("frequency", "row_count", "monetary"), [(1, 2, 20)])
+def test_each_run_of_an_upsert_takes_just_the_rows_loaded_since(spark, tmp_path, store_dir, stop_at_commit):
+    def upsert(*loaded):
+        data_dir = write_tables(tmp_path / "data", purchases=[purchase(created_at=time) for time in loaded])
+        summary = clients.upsert_client_summary(spark, data_dir, store=store_dir)
+        return summary.select("frequency", "row_count", "change")
+
+    assert_rows(upsert(None), [(1, 1, "unchanged")])
+    stop_at_commit(3)
+    with pytest.raises(InterruptedError):
+        upsert(datetime(2024, 1, 5), datetime(2024, 2, 5))
+    assert_rows(upsert(), [(1, 3, "updated")])
+    assert_rows(upsert(datetime(2024, 2, 5, microsecond=1)), [(1, 4, "updated")])
+    assert_rows(upsert(), [(1, 4, "updated")])
+
+
+def test_ltv_is_restated_only_by_rows_that_came_after_its_first_build(spark, tmp_path, store_dir):
+    def restate(*rows):
+        changes = clients.restate_ltv(spark, write_tables(tmp_path / "data", purchases=rows), store=store_dir)
+        return changes.select("change", "old_revenue", "new_revenue")
+
+    assert_rows(restate(purchase()), [])
+    assert_rows(restate(purchase(created_at=datetime(2024, 1, 1))), [("update", 10, 20)])
+    assert_rows(restate(), [("update", 10, 20)])

@@ -25,8 +25,7 @@ def pair_affinity(purchases: DataFrame, least_together: int = 3) -> DataFrame:
     pairs = pairs.selectExpr("items[0] AS product_a", "items[1] AS product_b", "baskets AS together")
     products = Lookup(baskets.items().where(F.col("baskets") >= least_together).select("item", "baskets"), ["item"])
     for side in "ab":
-        counts = products.frame.toDF(f"product_{side}", f"checkouts_{side}")
-        pairs = Lookup(counts, [f"product_{side}"], products.row_count).join(pairs)
+        pairs = products.renamed(item=f"product_{side}", baskets=f"checkouts_{side}").join(pairs)
     return pairs.selectExpr(
         "product_a",
         "product_b",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.analytics.activity import client_months, orders
+from tillbook.analytics.activity import orders
 from tillbook.functions.calendar import date_literal, month_from_number, month_number, purchase_date
 from tillbook.functions.money import amount_sum, average, money_or_zero, money_sum, or_zero, share
 from tillbook.operators.skew import Lookup
@@ -15,13 +15,13 @@ LIFECYCLE_STATUSES = ("new", "retained", "returned", "lapsed")
 ACTIVITY_WINDOWS = (1, 7, 30)
 
 
-def lifecycle(purchases: DataFrame) -> DataFrame:
+def lifecycle(months: DataFrame) -> DataFrame:
     """Each month's new, retained, returned and lapsed clients, with their revenue in it and the month before.
 
     Retained clients bought in the month before as well, returned ones only earlier, and lapsed ones
-    bought in the month before but not in this one.
+    bought in the month before but not in this one. `months` are the `client_months`.
     """
-    months = client_months(purchases).select("client_id", month_number("month").alias("month"), "revenue")
+    months = months.select("client_id", month_number("month").alias("month"), "revenue")
     in_order = "OVER (PARTITION BY client_id ORDER BY month)"
     months = months.selectExpr(
         "month",
@@ -44,7 +44,7 @@ def lifecycle(purchases: DataFrame) -> DataFrame:
     )
     # Everyone lapses in the month after the last one, which is therefore the end of the range.
     totals, span = checkpoint_and_measure(totals, first=or_zero(F.min("month")), end=or_zero(F.max("month")))
-    grid = purchases.sparkSession.range(span["first"], span["end"]).select(
+    grid = months.sparkSession.range(span["first"], span["end"]).select(
         F.col("id").cast("int").alias("month"), F.explode(F.lit(list(LIFECYCLE_STATUSES))).alias("status")
     )
     return grid.join(totals, ["month", "status"], "left").select(

@@ -50,12 +50,12 @@ def ltv_from_months(months: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return cells.withColumn("avg_revenue", average("revenue", "unique_clients_count"))
 
 
-def triangle(purchases: DataFrame) -> DataFrame:
+def triangle(months: DataFrame) -> DataFrame:
     """Each cohort's size, active clients and revenue at every `month_offset` up to the last month.
 
-    Months in which nobody of the cohort bought are there too, with zeros.
+    `months` are the `client_months`. Months in which nobody of a cohort bought get zeros.
     """
-    cells, span = checkpoint_and_measure(ltv(purchases), last=F.max(month_number("month")))
+    cells, span = checkpoint_and_measure(ltv_from_months(months), last=F.max(month_number("month")))
     cohort = month_number("cohort")
     offsets = F.explode(F.sequence(F.lit(0), F.lit(span["last"]).cast("int") - cohort))
     grid = cells.where("month = cohort").select(

@@ -95,14 +95,13 @@ def overdue_clients(purchases: DataFrame, today: date, least_orders: int = 3, pa
     )
 
 
-def segment_summary(purchases: DataFrame, period: Period) -> DataFrame:
-    """Each segment's clients, revenue, mean frequency and mean recency at the end of `period`."""
-    scored = score(client_figures(period.filter(purchases)))
-    segments = scored.groupBy(segment().alias("segment")).agg(
+def segment_summary(figures: DataFrame, today: date) -> DataFrame:
+    """Each segment's clients, revenue, mean frequency and mean recency on `today`, from `client_figures`."""
+    segments = score(figures).groupBy(segment().alias("segment")).agg(
         F.count("*").alias("client_count"),
         money_sum("monetary").alias("revenue"),
         F.avg("frequency").alias("avg_frequency"),
-        F.avg(F.datediff(F.lit(period.end), "last_order_date")).alias("avg_recency_days"),
+        F.avg(F.datediff(F.lit(today), "last_order_date")).alias("avg_recency_days"),
     )
     segments, total = checkpoint_and_measure(segments, revenue=F.sum("revenue"))
     revenue_share = share("revenue", F.lit(total["revenue"])).alias("revenue_share")

@@ -74,11 +74,16 @@ class Selections:
         tagged = Lookup(periods, ["_month"], most_rows).join(rows.withColumn("_month", month_number("day")))
         return tagged.where("day BETWEEN since AND end").drop("_month", "since")
 
+    def narrow(self, purchases: DataFrame, with_previous: bool = False) -> DataFrame:
+        """Leave the purchases before the first and after the last selected day unread."""
+        if not self._extent["usable"]:
+            return purchases.where("false")
+        extent = Period(self._extent["start"], self._extent["end"])
+        return (extent.with_previous() if with_previous else extent).filter(purchases)
+
     def tag_purchases(self, purchases: DataFrame) -> DataFrame:
-        """`tag_days` for purchases; those outside all periods aren't read."""
-        if self._extent["usable"]:
-            purchases = Period(self._extent["start"], self._extent["end"]).filter(purchases)
-        return self.tag_days(purchases.withColumn("day", purchase_date()))
+        """`tag_days` for purchases."""
+        return self.tag_days(self.narrow(purchases).withColumn("day", purchase_date()))
 
     def label(self, results: DataFrame) -> DataFrame:
         """Replace the `period_id` of `results` by each `selection_id` that asked for it."""
@@ -109,7 +114,8 @@ def ltv(purchases: DataFrame, selections: Selections) -> DataFrame:
 
 def sales_kpis(purchases: DataFrame, selections: Selections) -> DataFrame:
     """Each selection's headline figures, and the revenue of equally many days just before it."""
-    days = selections.tag_days(sales.daily_totals(purchases), with_previous=True)
+    totals = sales.daily_totals(selections.narrow(purchases, with_previous=True))
+    days = selections.tag_days(totals, with_previous=True)
     previous = money_or_zero(F.expr("sum(revenue) FILTER (WHERE day < start)")).alias("previous_revenue")
     kpis = selections.label_all(days.groupBy("period_id").agg(*sales.headline_figures("start"), previous))
     return kpis.fillna(0, [name for name in kpis.columns if name != "avg_order_value"])

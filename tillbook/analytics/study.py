@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.analytics import assortment, clients, cohorts, rfm, sales
+from tillbook.analytics.activity import client_months, product_periods
 from tillbook.params import Period
 from tillbook.scratch import checkpoint
 
@@ -31,7 +32,7 @@ FINDINGS = {
     "worst_month_for_lapses": ("lapsed_clients", "client_count", 1),
     "core_of_the_range": ("abc_xyz_matrix", "revenue_share", 1),
     "most_crowded_class": ("abc_xyz_matrix", "product_count", 1),
-    "best_product": ("top_products", "total_revenue", 1),
+    "best_product": ("top_products", "revenue", 1),
 }
 
 
@@ -83,9 +84,11 @@ def _sales(purchases: DataFrame, period: Period) -> list[DataFrame]:
 
 
 def _clients(purchases: DataFrame, period: Period) -> list[DataFrame]:
-    statuses = clients.lifecycle(purchases).where(period.holds(F.col("month")))
-    segments = rfm.segment_summary(purchases, period)
-    triangle = checkpoint(cohorts.triangle(period.filter(purchases)))
+    history = checkpoint(client_months(Period.until(period.end).filter(purchases)))
+    in_year = period.holds(F.col("month"))
+    statuses = clients.lifecycle(history).where(in_year)
+    segments = rfm.segment_summary(rfm.figures_from_months(history.where(in_year)), period.end)
+    triangle = checkpoint(cohorts.triangle(history.where(in_year)))
     cell = "format_string('%s+%02d', left(STRING(cohort), 7), month_offset)"
     return [
         _chart(statuses, "clients", "status || '_clients'", "month", "client_count", "revenue"),
@@ -96,10 +99,11 @@ def _clients(purchases: DataFrame, period: Period) -> list[DataFrame]:
 
 
 def _assortment(purchases: DataFrame) -> list[DataFrame]:
-    classes = assortment.abc_xyz(purchases)
-    cells = assortment.matrix(classes)
-    leaders = classes.orderBy(F.desc("total_revenue"), "product_id").limit(TOP_PRODUCTS)
+    months = checkpoint(product_periods(purchases, "month"))
+    cells = assortment.matrix(assortment.classify(months, require_total=False))
+    totals = months.groupBy("product_id").agg(F.sum("revenue").alias("revenue"), F.sum("quantity").alias("quantity"))
+    leaders = totals.orderBy(F.desc("revenue"), "product_id").limit(TOP_PRODUCTS)
     return [
         _chart(cells, "assortment", "'abc_xyz_matrix'", "abc_total_price || xyz_category", *cells.columns[2:]),
-        _chart(leaders, "assortment", "'top_products'", "product_id", "total_revenue", "total_quantity"),
+        _chart(leaders, "assortment", "'top_products'", "product_id", "revenue", "quantity"),
     ]

@@ -15,8 +15,8 @@ def passes(checks: Mapping[str, str]) -> Column:
 
 def failed_checks(checks: Mapping[str, str]) -> Column:
     """The sorted names of all checks that the row fails."""
-    names = ", ".join(f"CASE WHEN {checks[name]} THEN '{name}' END" for name in sorted(checks))
-    return F.expr(f"array_compact(array({names}))")
+    names = ", ".join(f"IF({checks[name]}, '{name}', '')" for name in sorted(checks))
+    return F.expr(f"array_remove(array({names}), '')")
 
 
 def computed_once(**columns: Column) -> Column:

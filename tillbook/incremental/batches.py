@@ -1,38 +1,43 @@
-"""Named batches that a stored table takes once, however often they are offered."""
+"""Feeding a stored table with the purchases that were loaded since it last took any."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.sources.store import Store
 
+# Stands for the load time of the last row taken while no row with a load time has been taken.
+_BEFORE_ALL = "-9999-01-01 00:00:00"
 
-def apply_once(store: Store, name: str, apply: Callable[[DataFrame], object], batch: DataFrame) -> bool:
-    """Call `apply` on `batch` unless the store has taken a batch of this `name`; return whether it did.
 
-    The name commits with the changes, so a stop leaves either both or neither.
+def catch_up(
+    store: Store, name: str, apply: Callable[[DataFrame], object], purchases: DataFrame, since: date, monthly: bool
+) -> None:
+    """Pass each of `purchases` to `apply` once, however often this is called for the table `name`.
+
+    The first batch of a new table is the rows that were loaded before `since` or at an unknown time.
+    The others follow in one batch, or one per month of loading. The latest load time of a batch
+    commits with its changes, and only rows loaded after it count as new from then on.
     """
-    with store.transaction():
-        applied = store.notes.get("applied_batches", [])
-        if name in applied:
-            return False
-        apply(batch)
-        store.notes["applied_batches"] = [*applied, name]
-    return True
-
-
-def split_by_load_date(purchases: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
-    """The purchases that were loaded before `day` or at an unknown time, and the others."""
-    since = F.to_date("created_at") >= day
-    return purchases.where(F.isnull("created_at") | ~since), purchases.where(since)
-
-
-def monthly_batches(purchases: DataFrame) -> list[tuple[date, DataFrame]]:
-    """The purchases of each month of loading, oldest first."""
-    loaded_on = F.to_date("created_at")
-    months = sorted(purchases.agg(F.collect_set(F.trunc(loaded_on, "month"))).first()[0])
-    return [(month, purchases.where(loaded_on.between(month, F.last_day(F.lit(month))))) for month in months]
+    note = f"{name}_loaded_through"
+    loaded_at, loaded_on = F.col("created_at"), F.to_date("created_at")
+
+    def waiting() -> DataFrame:
+        return purchases.where(loaded_at > _local_time(store.notes[note])) if note in store.notes else purchases
+
+    later_batch = F.when(loaded_on >= since, F.trunc(loaded_on, "month") if monthly else F.lit(since))
+    ends = dict(waiting().groupBy(later_batch).agg(F.max(loaded_at).cast("string")).collect())
+    if note not in store.notes:
+        ends[None] = ends.get(None) or _BEFORE_ALL
+    for batch in sorted(ends, key=lambda start: start or date.min):
+        with store.transaction():
+            apply(waiting().where(loaded_at.isNull() | (loaded_at <= _local_time(ends[batch]))))
+            store.notes[note] = ends[batch]
+
+
+def _local_time(text: str) -> Column:
+    return F.lit(text).cast("timestamp_ntz")

@@ -31,12 +31,18 @@ class LtvTable:
     def read(self) -> DataFrame:
         return self._cells.read()
 
-    def last_changes(self) -> DataFrame:
-        """The cells that the last batch inserted, updated or deleted, with their old and new figures."""
-        return self._store.read("ltv_changes")
+    def last_restatement(self) -> DataFrame:
+        """The cells that the last batch inserted, updated or deleted, with their old and new figures.
+
+        The first batch builds the table and restates nothing.
+        """
+        changes = self._store.read("ltv_changes")
+        return changes if self._store.notes["ltv_batches"] > 1 else changes.limit(0)
 
     def add(self, purchases: DataFrame) -> None:
+        """Take in a batch of purchases. Only its clients' months and the cells that change are written."""
         with self._store.transaction():
+            self._store.notes["ltv_batches"] = self._store.notes.get("ltv_batches", 0) + 1
             touched = checkpoint(self._months_before_and_after(purchases))
             changes = self._store.replace("ltv_changes", self._cell_changes(touched))
             self._months.merge(touched.where("revenue IS DISTINCT FROM old_revenue"))

@@ -18,6 +18,12 @@ from tillbook.sources.store import Store
 FILE_KEY = ("request_date", "file_id")
 _FILE_COLUMNS = (*FILE_KEY, "fetched_at")
 
+_UNREADABLE_REASON = r"""CASE WHEN status != 'unreadable' THEN NULL
+                              WHEN (unreadable_body RLIKE r'\S') IS NOT TRUE THEN 'no_body'
+                              WHEN unreadable_body NOT RLIKE r'\A\s*+\[' THEN 'not_an_array'
+                              WHEN unreadable_body NOT RLIKE r'\]\s*+\z' THEN 'cut_off'
+                              ELSE 'malformed' END AS unreadable_reason"""
+
 
 def _status(record_count: Column, missing_fields: Column) -> Column:
     return (
@@ -70,8 +76,8 @@ def stage_records(day_files: DataFrame, store: Store) -> DataFrame:
     """
     with store.transaction():
         staged = store.replace("staged_records", inspected_records(day_files))
-        unreadable = staged.where("status = 'unreadable'").selectExpr(*_FILE_COLUMNS, "unreadable_body AS body")
-        store.replace("unreadable_files", unreadable)
+        unreadable = staged.where("status = 'unreadable'")
+        store.replace("unreadable_files", unreadable.selectExpr(*_FILE_COLUMNS, _UNREADABLE_REASON, "unreadable_body"))
     return staged.where("position IS NOT NULL").select(*_FILE_COLUMNS, "position", *RECORD_FIELDS)
 
 
@@ -91,18 +97,19 @@ def audit_files(day_files: DataFrame) -> DataFrame:
     )
 
 
-def judged_records(day_files: DataFrame) -> DataFrame:
+def checked_records(day_files: DataFrame) -> DataFrame:
     """`inspected_records`, validated. Only the rejected ones keep their text, which the quarantine needs."""
     return validate(inspected_records(day_files)).withColumn("raw", F.expr("IF(accepted, NULL, raw)"))
 
 
-def file_totals(judged: DataFrame) -> DataFrame:
-    """One row per file of `judged_records`: its status, the records read and stored, and their revenue."""
-    return judged.groupBy(*_FILE_COLUMNS, "status", "missing_fields", "unreadable_body").agg(
+def file_totals(checked: DataFrame) -> DataFrame:
+    """One row per file of `checked_records`: its status, the records read and stored, and their revenue."""
+    totals = checked.groupBy(*_FILE_COLUMNS, "status", "missing_fields", "unreadable_body").agg(
         F.count("position").alias("read_count"),
         F.count_if("accepted").alias("stored_count"),
         money_or_zero(F.expr("sum(total_price) FILTER (WHERE accepted)")).alias("revenue"),
     )
+    return totals.selectExpr("*", _UNREADABLE_REASON)
 
 
 class SerialNumbers:

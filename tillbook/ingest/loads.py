@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import money_or_zero, or_zero
-from tillbook.ingest.files import FILE_KEY, SerialNumbers, file_totals, judged_records
+from tillbook.ingest.files import FILE_KEY, SerialNumbers, file_totals, checked_records
 from tillbook.ingest.records import accepted, latest_fetch, rejected
 from tillbook.operators.skew import Lookup
 from tillbook.params import Period
@@ -32,13 +32,13 @@ def load_files(store: PurchaseStore, day_files: DataFrame) -> DataFrame:
     unreadable or lacks a field doesn't stop the load; it is listed as such in `loaded_files`. The
     report is also appended to the table `load_report`.
     """
-    with store.transaction(), temporary_table(judged_records(_not_loaded(store, day_files))) as judged:
-        numbers = SerialNumbers(file_totals(judged), store.last_id)
+    with store.transaction(), temporary_table(checked_records(_not_loaded(store, day_files))) as checked:
+        numbers = SerialNumbers(file_totals(checked), store.last_id)
         report = daily_report(numbers.files)
         if numbers.file_count == 0:
             log.info("No new files to load into %s", store.root)
             return report
-        records = judged.where("position IS NOT NULL")
+        records = checked.where("position IS NOT NULL")
         store.add_purchases(numbers.assign(accepted(records)))
         store.add_to_quarantine(rejected(records))
         store.add_loaded_files(numbers.files)

@@ -85,7 +85,7 @@ def project_cohorts(purchases: DataFrame, months: int = 36) -> DataFrame:
     One power law of age is fitted to all cohorts; `decay` is its exponent. With fewer than two ages
     to fit there is no projection.
     """
-    cells = triangle(purchases).withColumn("value", share("revenue", "cohort_size"))
+    cells = triangle(client_months(purchases)).withColumn("value", share("revenue", "cohort_size"))
     # The logarithm of 0 is null, which leaves the first month and empty months out of the fit.
     y, x = F.ln("value"), F.ln("month_offset")
     fitted_age = F.when(y.isNotNull(), x)

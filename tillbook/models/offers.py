@@ -26,7 +26,6 @@ LEAST_CONFIDENCE = 0.02
 
 # Popularity is a product's share of all buyers, each halving in weight after this many days.
 POPULARITY_HALF_LIFE = 60
-POPULARITY_WEIGHT = 3.0
 
 
 def recommend(purchases: DataFrame, cutoff: date, offers: int = 10) -> DataFrame:
@@ -40,7 +39,7 @@ def recommend(purchases: DataFrame, cutoff: date, offers: int = 10) -> DataFrame
     buyers = owned.groupBy("product_id").agg(F.sum(weight).alias("buyers"))
     order = [F.desc("buyers"), "product_id"]
     popular, totals = running_totals(buyers, order, {"place": F.lit(1), "all_buyers": F.col("buyers")})
-    bonus = F.col("buyers") * (POPULARITY_WEIGHT / max(totals["all_buyers"], 1))
+    bonus = F.col("buyers") / max(totals["all_buyers"], 1)
     popular = checkpoint(popular.select("product_id", "place", bonus.alias("bonus")))
 
     rules = pair_affinity(history).selectExpr(

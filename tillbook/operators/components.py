@@ -37,5 +37,5 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _relabel(rows: DataFrame, column: str, groups: Lookup) -> DataFrame:
     """Replace the nodes in `column` by their component in `groups`, where they have one."""
-    labels = Lookup(groups.frame.selectExpr(f"node AS {column}", "component AS _label"), [column], groups.row_count)
-    return labels.join(rows, "left").withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
+    labelled = groups.renamed(node=column, component="_label").join(rows, "left")
+    return labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)

@@ -51,6 +51,11 @@ class Lookup:
         self.keys = list(keys)
         self.row_count = row_count
 
+    def renamed(self, **names: str) -> Lookup:
+        """The same table with columns, keys included, renamed from each keyword to its value."""
+        frame = self.frame.toDF(*(names.get(column, column) for column in self.frame.columns))
+        return Lookup(frame, [names.get(key, key) for key in self.keys], self.row_count)
+
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join the lookup to `rows`; `how` is inner, left, left_semi or left_anti.
 

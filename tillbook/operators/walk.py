@@ -106,7 +106,7 @@ def _partner_counts(baskets: Baskets, edges: DataFrame) -> DataFrame:
     reach = sizes.join(meeting.frame).groupBy("kind").agg(F.expr("sum(count) - 1 AS partners"))
     in_large = Lookup(reach, ["kind"], sizes.row_count).join(kinds.frame).select("item", "partners")
 
-    partner_kinds = Lookup(kinds.frame.toDF("partner", "other"), ["partner"], kinds.row_count)
+    partner_kinds = kinds.renamed(item="partner", kind="other")
     only_in_small = meeting.join(partner_kinds.join(kinds.join(edges, "left"), "left"), "left_anti")
     both = in_large.union(only_in_small.select("item", F.lit(1)))
     return both.groupBy("item").agg(F.sum("partners").alias("partners"))

@@ -63,6 +63,10 @@ class Period:
     def days(self) -> int:
         return (self.end - self.start).days + 1
 
+    def with_previous(self) -> Period:
+        """This period and equally many days before it, as far as the calendar goes."""
+        return Period(date.fromordinal(max(self.start.toordinal() - self.days, 1)), self.end)
+
     def split(self, days: int) -> list[Period]:
         """Cut the period into consecutive periods of at most `days` days."""
         if days < 1:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.analytics import clients, cohorts, range_review, rfm
-from tillbook.incremental.batches import apply_once, monthly_batches, split_by_load_date
+from tillbook.analytics import clients, cohorts, cross_analysis, rfm
+from tillbook.analytics.activity import client_months
+from tillbook.incremental.batches import catch_up
 from tillbook.incremental.client_summary import ClientSummary
 from tillbook.incremental.ltv_table import LtvTable
 from tillbook.params import DateLike, Period, parse_date
@@ -28,7 +29,8 @@ def rfm_segment_summary(
     spark: SparkSession, data_dir: str, *, start: DateLike = YEAR_START, end: DateLike = YEAR_END
 ) -> DataFrame:
     """Size up each RFM segment: its clients, how often they buy and what they bring in."""
-    return rfm.segment_summary(read_purchases(spark, data_dir), Period.of(start, end))
+    period = Period.of(start, end)
+    return rfm.segment_summary(rfm.client_figures(period.filter(read_purchases(spark, data_dir))), period.end)
 
 
 def rfm_migration(spark: SparkSession, data_dir: str, *, year: int = YEAR) -> DataFrame:
@@ -53,22 +55,22 @@ def rfm_by_abc_revenue(
     spark: SparkSession, data_dir: str, *, start: DateLike = YEAR_START, end: DateLike = YEAR_END
 ) -> DataFrame:
     """Cross client segments with product classes, to see who buys the core range and who the tail."""
-    return range_review.segments_by_product_class(Period.of(start, end).filter(read_purchases(spark, data_dir)))
+    return cross_analysis.segments_by_product_class(Period.of(start, end).filter(read_purchases(spark, data_dir)))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the share of each monthly cohort that buys in each later month."""
-    return cohorts.retention(cohorts.triangle(read_purchases(spark, data_dir)))
+    return cohorts.retention(cohorts.triangle(client_months(read_purchases(spark, data_dir))))
 
 
 def ltv_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each cohort's cumulative revenue per acquired client, month by month."""
-    return cohorts.cumulative_ltv(cohorts.triangle(read_purchases(spark, data_dir)))
+    return cohorts.cumulative_ltv(cohorts.triangle(client_months(read_purchases(spark, data_dir))))
 
 
 def client_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each month's clients into new, retained, returned and lapsed."""
-    return clients.lifecycle(read_purchases(spark, data_dir))
+    return clients.lifecycle(client_months(read_purchases(spark, data_dir)))
 
 
 def active_clients_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,12 +102,15 @@ def client_product_summary(spark: SparkSession, data_dir: str, *, store: str | N
 def upsert_client_summary(
     spark: SparkSession, data_dir: str, *, since: DateLike = NEXT_YEAR_START, store: str | None = None
 ) -> DataFrame:
-    """Build the client table from the rows loaded before a day, then upsert each later month's loads."""
-    earlier, later = split_by_load_date(read_purchases(spark, data_dir), parse_date(since, "since"))
+    """Keep a table of each client's figures up to date, upserting the new rows one month of loads at a time.
+
+    A new table is first built from the rows that were loaded before `since`. `change` compares each
+    client with that first build.
+    """
+    since = parse_date(since, "since")
     target = open_store(spark, store)
     summary = ClientSummary(target)
-    for name, batch in [("first build", earlier), *monthly_batches(later)]:
-        apply_once(target, f"client summary: {name}", summary.add, batch)
+    catch_up(target, "client_summary", summary.add, read_purchases(spark, data_dir), since, monthly=True)
     change = F.expr("CASE WHEN first_batch > 1 THEN 'inserted' WHEN last_batch > 1 THEN 'updated' ELSE 'unchanged' END")
     return summary.read().withColumn("change", change).drop("first_batch", "last_batch")
 
@@ -113,10 +118,12 @@ def upsert_client_summary(
 def restate_ltv(
     spark: SparkSession, data_dir: str, *, since: DateLike = NEXT_YEAR_START, store: str | None = None
 ) -> DataFrame:
-    """Publish LTV from the rows loaded before a day, merge the later ones, and list the changed cells."""
-    earlier, later = split_by_load_date(read_purchases(spark, data_dir), parse_date(since, "since"))
+    """Merge the newly loaded rows into the published LTV table, and list the cells that they changed.
+
+    A new table is first built from the rows that were loaded before `since`.
+    """
+    since = parse_date(since, "since")
     target = open_store(spark, store)
     table = LtvTable(target)
-    apply_once(target, "ltv: first build", table.add, earlier)
-    apply_once(target, f"ltv: since {since}", table.add, later)
-    return table.last_changes()
+    catch_up(target, "ltv", table.add, read_purchases(spark, data_dir), since, monthly=False)
+    return table.last_restatement()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.analytics import assortment, checkouts, products, range_review, stock
+from tillbook.analytics import assortment, checkouts, cross_analysis, products, stock
 from tillbook.params import DateLike, Period, parse_scale
 from tillbook.plans.defaults import YEAR_END, YEAR_START
 from tillbook.sources.tables import read_purchases
@@ -46,7 +46,7 @@ def delisting_candidates(
     spark: SparkSession, data_dir: str, *, start: DateLike = YEAR_START, end: DateLike = YEAR_END
 ) -> DataFrame:
     """List weak, unsteady products, with how many of the best clients would miss them."""
-    return range_review.delisting_candidates(read_purchases(spark, data_dir), Period.of(start, end))
+    return cross_analysis.delisting_candidates(read_purchases(spark, data_dir), Period.of(start, end))
 
 
 def reorder_points(

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT month, unnest([
         ('null_id', 'error', id IS NULL),
         ('repeated_id', 'error', id IS NOT NULL AND holders > 1),
@@ -26,4 +26,4 @@ WITH judged AS (
 )
 SELECT month, verdict[1] AS check_name, verdict[2] AS severity, count(*) AS checked_rows,
        count(*) FILTER (verdict[3]) AS flagged_rows
-FROM judged GROUP BY ALL
+FROM checked GROUP BY ALL

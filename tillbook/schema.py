@@ -102,6 +102,7 @@ LOADED_FILES = T.StructType(
         _column("read_count", T.LongType(), "Records in the file"),
         _column("stored_count", T.LongType(), "Records that became purchases"),
         _column("revenue", T.DecimalType(20, 2), "Revenue of the stored records"),
+        _column("unreadable_reason", T.StringType(), "no_body, not_an_array, cut_off or malformed"),
         _column("unreadable_body", T.StringType(), "The body, kept only if it could not be read"),
     ]
 )
