@@ -23,18 +23,19 @@ CELL_BITS = 16
 # The first pass knows no bounds yet. Its cells grow with the size of the value, by 1 part in 4096.
 _MAGNITUDE = "floor(signum(key) * log1p(abs(key)) * 4096)"
 
+# A cell is described by the lowest and highest key and tie of its rows.
+_BOUNDS = [(end, part) for part in ("key", "tie") for end in ("min", "max")]
 
-def ntiles(
-    frame: DataFrame, measures: Mapping[str, Column], tie: str, tiles: int, by: Sequence[str] = ()
-) -> DataFrame:
+
+def ntiles(frame: DataFrame, measures: Mapping[str, Column], tie: str, tiles: int, by: Sequence[str] = ()) -> DataFrame:
     """Add, for each measure, `ntile(tiles) OVER (PARTITION BY by ORDER BY measure DESC, tie)`.
 
     Measures and `tie` are integers, `tie` is unique within a group, and none of them nor `by` is null.
     """
-    positions = [f"{done} * (total DIV {tiles}) + least({done}, total % {tiles})" for done in range(1, tiles)]
-    ranked = _with_cuts(frame, measures, F.col(tie), "1L", positions, by)
-    scores = {name: _cuts_reached(name, value, F.col(tie), tiles - 1) + 1 for name, value in measures.items()}
-    return ranked.withColumns(scores).select(*frame.columns, *measures)
+    tile_starts = [f"{done} * (total DIV {tiles}) + least({done}, total % {tiles})" for done in range(1, tiles)]
+    ranked, reached = _find_cuts(frame, measures, tie, "1L", tile_starts, by)
+    scores = [f"1 + {' + '.join(f'IF({cut}, 1, 0)' for cut in reached[name])} AS {name}" for name in measures]
+    return ranked.selectExpr(*frame.columns, *scores)
 
 
 def pareto_classes(
@@ -43,89 +44,77 @@ def pareto_classes(
     """Add, for each measure, how many of `percents` the row's cumulative share exceeds.
 
     That share is the sum over the group's rows with at least this row's value, over the group's
-    total, so equal values share a class. Measures are integers, not negative. The class is null
-    where the total is 0.
+    total, so equal values share a class. Measures are integers, not negative, and percents are
+    below 100. The class is null where the total is 0.
     """
-    positions = [f"CAST(total AS DECIMAL(19,0)) * {percent} DIV 100" for percent in percents]
-    ranked = _with_cuts(frame, measures, F.lit(0), "-key", positions, by)
-    classes = {
-        name: F.when(F.isnotnull(_cut_name(name, 0, "key")), _cuts_reached(name, value, F.lit(0), len(percents)))
-        for name, value in measures.items()
-    }
-    return ranked.withColumns(classes).select(*frame.columns, *measures)
-
-
-def _cut_name(measure: str, cut: int, part: str) -> str:
-    return f"_{measure}_cut{cut}_{part}"
-
-
-def _cuts_reached(measure: str, value: Column, tie: Column, cut_count: int) -> Column:
-    """How many of the measure's cut points lie at or before the row."""
-    key, reached = -value, F.lit(0)
-    for cut in range(cut_count):
-        cut_key, cut_tie = F.col(_cut_name(measure, cut, "key")), F.col(_cut_name(measure, cut, "tie"))
-        reached += F.when((key > cut_key) | ((key == cut_key) & (tie >= cut_tie)), 1).otherwise(0)
-    return reached
-
-
-def _with_cuts(
-    frame: DataFrame,
-    measures: Mapping[str, Column],
-    tie: Column,
-    weight: str,
-    positions: Sequence[str],
-    by: Sequence[str],
-) -> DataFrame:
-    """Give each row the cut points of its group.
+    limits = [f"CAST(total AS DECIMAL(19,0)) * {percent} DIV 100" for percent in percents]
+    ranked, reached = _find_cuts(frame, measures, "0", "-key", limits, by)
+    classes = [f"{' + '.join(f'INT({cut})' for cut in reached[name])} AS {name}" for name in measures]
+    return ranked.selectExpr(*frame.columns, *classes)
+
+
+def _find_cuts(
+    frame: DataFrame, measures: Mapping[str, Column], tie: str, weight: str, positions: Sequence[str], by: Sequence[str]
+) -> tuple[DataFrame, dict[str, list[str]]]:
+    """Return `frame` with helper columns and, per measure and cut, SQL for "the row is at or past the cut".
 
-    A ranking is the rows in ascending order of (key, tie), where key is the negated measure, each
-    taking up `weight` places. A cut point is the row at one of `positions`, counted from 0, which
-    are SQL expressions of the ranking's `total` weight.
+    A ranking is a group's rows in ascending order of (key, tie), where key is the negated measure,
+    each row taking up `weight` places. A cut is the row at one of `positions`, counted from 0, which
+    are SQL expressions of the ranking's `total` weight. The SQL gives null if there is no such row.
     """
     if not positions:
         raise ValueError("a ranking needs at least two classes")
-    frame, measured = checkpoint_and_measure(frame, rows=F.count("*"))
-    keys = F.array(*(-value.cast("long") for value in measures.values()))
-    entries = frame.select(*by, F.posexplode(keys).alias("measure", "key"), tie.cast("long").alias("tie"))
-    points, most_groups = _select(entries.withColumn("weight", F.expr(weight)), by, positions, measured["rows"])
-
-    columns = {
-        _cut_name(name, cut, part): (measure, cut, f"min_{part}")
-        for measure, name in enumerate(measures)
-        for cut in range(len(positions))
-        for part in ("key", "tie")
-    }
+    keys = {f"_{name}_key": -value.cast("long") for name, value in measures.items()}
+    frame, found = checkpoint_and_measure(frame.withColumns(keys), rows=F.count("*"))
+    entries = frame.selectExpr(*by, f"posexplode(array({', '.join(keys)})) AS (measure, key)", f"BIGINT({tie}) AS tie")
+    points, most_groups = _select(entries.selectExpr("*", f"{weight} AS weight"), by, positions, found["rows"])
+
+    cut_columns: dict[str, tuple[int, int, str]] = {}
+    reached: dict[str, list[str]] = {name: [] for name in measures}
+    for measure, (name, key) in enumerate(zip(measures, keys, strict=True)):
+        for cut in range(len(positions)):
+            cut_key, cut_tie = f"_{name}_key{cut}", f"_{name}_tie{cut}"
+            cut_columns |= {cut_key: (measure, cut, "min_key"), cut_tie: (measure, cut, "min_tie")}
+            reached[name].append(f"{key} > {cut_key} OR ({key} = {cut_key} AND {tie} >= {cut_tie})")
+    return _attach(frame, points, cut_columns, by, most_groups), reached
+
+
+def _attach(
+    frame: DataFrame, points: DataFrame, columns: Mapping[str, tuple[int, int, str]], by: Sequence[str], groups: int
+) -> DataFrame:
+    """Give each row the named (measure, cut, bound) of its group's `points`; without groups, as constants."""
     if not by:
         found = {(point.measure, point.cut): point.asDict() for point in points.collect()}
-        literals = [
+        constants = [
             f"BIGINT({found.get((measure, cut), {}).get(bound, 'NULL')}) AS {name}"
             for name, (measure, cut, bound) in columns.items()
         ]
-        return frame.selectExpr("*", *literals)
+        return frame.selectExpr("*", *constants)
     pivoted = [
-        F.expr(f"max({bound}) FILTER (WHERE measure = {measure} AND cut = {cut})").alias(name)
+        F.expr(f"max({bound}) FILTER (WHERE measure = {measure} AND cut = {cut}) AS {name}")
         for name, (measure, cut, bound) in columns.items()
     ]
-    return Lookup(points.groupBy(*by).agg(*pivoted), by, most_groups).join(frame, "left")
+    return Lookup(points.groupBy(*by).agg(*pivoted), by, groups).join(frame, "left")
 
 
-def _select(
-    entries: DataFrame, by: Sequence[str], positions: Sequence[str], row_count: int
-) -> tuple[DataFrame, int]:
+def _select(entries: DataFrame, by: Sequence[str], positions: Sequence[str], row_count: int) -> tuple[DataFrame, int]:
     """One single-point cell per ranking and cut, and a bound on the number of groups among them."""
     ranking = [*by, "measure"]
     sortable = 2**CELL_BITS
     widest = most_groups = row_count
 
-    parts = ("key", "tie") if widest <= sortable else (_MAGNITUDE, "0L")
-    cells = _histogram(entries, ranking, *parts)
-    cells = cells.withColumn("total", F.sum("weight").over(Window.partitionBy(*ranking)))
+    if row_count <= sortable:
+        cells = entries.selectExpr("*", "1L AS row_count", *(f"{part} AS {end}_{part}" for end, part in _BOUNDS))
+    else:
+        cells = _histogram(entries, ranking, _MAGNITUDE)
+    total = F.sum("weight").over(Window.partitionBy(*ranking))
+    cells = _with_weight_before(cells, ranking).withColumn("total", total)
     cuts = f"posexplode(array({', '.join(positions)})) AS (cut, position)"
     cells = _cells_at_position(cells.selectExpr("*", cuts), ranking)
 
     while widest > sortable:
-        cells, measured = checkpoint_and_measure(cells, cells=F.count("*"), widest=F.max("points"))
-        most_groups, widest = measured["cells"], measured["widest"] or 0
+        cells, found = checkpoint_and_measure(cells, cells=F.count("*"), widest=F.max("points"))
+        most_groups, widest = found["cells"], found["widest"] or 0
         if widest > 1:
             cells = _narrow(entries, cells, ranking, most_groups)
     return cells, most_groups
@@ -145,19 +134,21 @@ def _narrow(entries: DataFrame, cells: DataFrame, ranking: Sequence[str], cell_c
     )
     inside = Lookup(cells, ranking, cell_count).join(entries)
     inside = inside.where("key BETWEEN min_key AND max_key AND tie BETWEEN min_tie AND max_tie")
-    parts = "shiftright(key, key_shift)", "IF(key_shift = 0, shiftright(tie, tie_shift), 0)"
-    return _cells_at_position(_histogram(inside, [*ranking, "cut", "position"], *parts), ranking)
+    in_cell = [*ranking, "cut", "position"]
+    leading_bits = "shiftright(key, key_shift)", "IF(key_shift = 0, shiftright(tie, tie_shift), 0)"
+    return _cells_at_position(_with_weight_before(_histogram(inside, in_cell, *leading_bits), in_cell), ranking)
 
 
-def _histogram(entries: DataFrame, within: Sequence[str], key_part: str, tie_part: str) -> DataFrame:
-    """Each cell's weight, bounds and rows, and the weight of the cells before it."""
-    cells = entries.groupBy(*within, F.expr(key_part).alias("key_part"), F.expr(tie_part).alias("tie_part")).agg(
-        F.count("*").alias("row_count"),
-        F.sum("weight").alias("weight"),
-        *(F.expr(f"{end}({part}) AS {end}_{part}") for part in ("key", "tie") for end in ("min", "max")),
-    )
-    in_order = Window.partitionBy(*within).orderBy("key_part", "tie_part")
-    return cells.withColumn("before", F.sum("weight").over(in_order) - F.col("weight"))
+def _histogram(entries: DataFrame, within: Sequence[str], *cell: str) -> DataFrame:
+    """The rows, weight and bounds of each cell. The `cell` expressions must not fall along the ranking."""
+    bounds = [f"{end}({part}) AS {end}_{part}" for end, part in _BOUNDS]
+    figures = map(F.expr, ["count(*) AS row_count", "sum(weight) AS weight", *bounds])
+    return entries.groupBy(*within, *map(F.expr, cell)).agg(*figures)
+
+
+def _with_weight_before(cells: DataFrame, within: Sequence[str]) -> DataFrame:
+    in_order = f"PARTITION BY {', '.join(within)} ORDER BY min_key, min_tie ROWS UNBOUNDED PRECEDING"
+    return cells.selectExpr("*", f"sum(weight) OVER ({in_order}) - weight AS before")
 
 
 def _cells_at_position(cells: DataFrame, ranking: Sequence[str]) -> DataFrame:
@@ -167,8 +158,5 @@ def _cells_at_position(cells: DataFrame, ranking: Sequence[str]) -> DataFrame:
         "cut",
         "position - before AS position",
         "IF(min_key = max_key AND min_tie = max_tie, 1, row_count) AS points",
-        "min_key",
-        "max_key",
-        "min_tie",
-        "max_tie",
+        *(f"{end}_{part}" for end, part in _BOUNDS),
     )

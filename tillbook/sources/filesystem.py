@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -14,11 +15,11 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._jvm = spark._jvm
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._child("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def _child(self, name: str):
-        return self._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+    def _child(self, name: str) -> JavaObject:
+        return self._hadoop_path(f"{self.path}/{name}")
 
     def has(self, name: str) -> bool:
         return self._system.exists(self._child(name))

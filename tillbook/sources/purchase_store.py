@@ -23,13 +23,7 @@ _RELOADED_DAYS = T.StructType([schema.RAW_PURCHASES["request_date"], schema.RAW_
 
 def _conform(rows: DataFrame, target: T.StructType) -> DataFrame:
     """Give `rows` the columns, types and comments of `target`; columns that they lack become null."""
-    present = set(rows.columns)
-    columns = []
-    for field in target:
-        source = field.name if field.name in present else "NULL"
-        value = F.expr(f"CAST({source} AS {field.dataType.simpleString()})")
-        columns.append(value.alias(field.name, metadata=field.metadata))
-    return rows.select(*columns)
+    return rows.to(target.toNullable())
 
 
 def checkpoint_with_months(batch: DataFrame) -> tuple[DataFrame, Column]:
@@ -52,9 +46,7 @@ class PurchaseStore(Store):
 
     def purchases(self, from_folder: int = 0) -> DataFrame:
         """The stored purchases, without those of the table's oldest `from_folder` folders."""
-        rows = self._current("purchases", schema.STORED_PURCHASES, from_folder)
-        # Spark drops the comment of a partition column when it reads one.
-        return rows.withMetadata("purchase_month", schema.STORED_PURCHASES["purchase_month"].metadata)
+        return self._current("purchases", schema.STORED_PURCHASES, from_folder)
 
     def quarantine(self) -> DataFrame:
         """The rejected records as they were sent, with their reasons."""

@@ -97,7 +97,8 @@ class Store:
             rows = reader.option("basePath", f"{self.root}/{table}").parquet(*folders)
         else:
             rows = reader.parquet().limit(0)
-        return rows.selectExpr(*schema.names, *(["version"] if with_version else []))
+        # A reader moves partition columns to the end and drops their comments; `to` undoes both.
+        return rows.to(stored.toNullable()).drop("attempt", *([] if with_version else ["version"]))
 
     def append(
         self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None
