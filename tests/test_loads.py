@@ -100,12 +100,25 @@ def test_a_stopped_refresh_keeps_the_old_datasets_and_loads_the_day_once(spark,
     assert_rows(spark.table("default.ltv_by_cohort").selectExpr("sum(revenue)"), [(50,)])
 
 
-def test_answers_landed_as_json_files_are_loaded_once_by_job_or_stream(spark, tmp_path, store_dir):
-    def land(day, name, text):
+@pytest.fixture
+def land(tmp_path):
+    def write(day, name, text):
         folder = tmp_path / "data" / "landing" / f"date={day}"
         folder.mkdir(parents=True, exist_ok=True)
         (folder / name).write_text(text)
 
+    return write
+
+
+def test_a_backfill_takes_all_landed_files_of_the_latest_fetch(spark, tmp_path, land):
+    for name in ("20240402T070000-1.json", "20240402T070000-2.json", "20240401T070000-1.json"):
+        land("2024-03-31", name, answer([record("2024-03-31")]))
+    data_dir = write_tables(tmp_path / "data", purchases=HISTORY)
+    report = loading.backfill_missing_days(spark, data_dir, start="2024-03-30", end="2024-03-31")
+    assert_rows(report.select("file_count", "rows_added"), [(2, 2)])
+
+
+def test_answers_landed_as_json_files_are_loaded_once_by_job_or_stream(spark, tmp_path, store_dir, land):
     data_dir = str(tmp_path / "data")
     land("2024-04-01", "a.json", answer([record(), record(client_id="2")]).replace(", ", ",\n"))
     land("2024-04-01", "b.json", "[{")

@@ -175,7 +175,7 @@ def test_chain_value_equals_a_walk_through_every_client_month(spark, request, ta
     assert_rows(learning.recency_chain_value(spark, data_dir), [(c, *s, values[s]) for c, s in current.items()])
 
 
-def test_shared_and_wholesale_accounts_are_flagged_but_a_loyal_shopper_is_not(spark):
+def test_shared_and_wholesale_accounts_are_flagged_but_loyal_or_one_time_bulk_buyers_are_not(spark):
     chance = random.Random(8)
 
     def shop(client, visits, quantities=(1, 1, 2, 3), month=None, genders="F"):
@@ -187,7 +187,7 @@ def test_shared_and_wholesale_accounts_are_flagged_but_a_loyal_shopper_is_not(sp
     loyal, wholesale, shared = 1000, 1001, 1002
     rows = [row for client in range(300) for row in shop(client, chance.randint(1, 12))]
     rows += [*shop(loyal, 80), *shop(wholesale, 10, quantities=(40, 100)), *shop(shared, 400, month=3, genders="MF")]
-    purchases = frame(spark, rows)
+    purchases = frame(spark, [*rows, purchase(client=7, quantity=300), purchase(client=999, quantity=100)])
     flags = unusual.flag_clients(purchases)
     flagged = flags.where("is_unusual").select("client_id", "reason")
     assert_rows(flagged, [(wholesale, "items_per_row"), (shared, "checkouts_per_day")])

@@ -8,7 +8,6 @@ included, works on groups that the calendar bounds.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,7 +58,3 @@ def product_periods(purchases: DataFrame, scale: str | Column, by: Sequence[str]
         amount_sum("discount_per_item").alias("discount"),
         amount_sum("total_price").alias("revenue"),
     )
-
-
-def last_purchase_date(purchases: DataFrame) -> date | None:
-    return purchases.agg(F.max(purchase_date())).first()[0]

@@ -14,6 +14,7 @@ from tillbook.operators.walk import walk_scores
 
 
 def checkouts(purchases: DataFrame) -> Baskets:
+    """The checkouts as baskets of products. The id lets a join tell copies of a row apart; see `Lookup.join`."""
     lines = purchases.select("id", "client_id", "purchase_datetime", "product_id")
     return Baskets(lines, ["client_id", "purchase_datetime"], "product_id")
 

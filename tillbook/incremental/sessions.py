@@ -46,6 +46,7 @@ class SessionTable:
         return self._sessions.read()
 
     def add(self, purchases: DataFrame) -> None:
+        """Take in a batch of purchases. Only the sessions that it opens, extends or joins are written."""
         slot = F.floor(minute_number(F.col("purchase_datetime")) / PAUSE_MINUTES)
         purchases = purchases.withColumn("slot", slot)
         with self._store.transaction():

@@ -74,7 +74,8 @@ def compact(store: PurchaseStore) -> DataFrame:
 
     Each load leaves small files in every month that its late rows belong to, and a reload leaves
     rows that readers must filter out. The table's first folder and those of earlier compactions
-    aren't rewritten, so the cost follows the loads, not the history.
+    aren't rewritten, so the cost follows the loads, not the history. The list of loaded files, which
+    every load reads, is folded too.
     """
     with store.transaction():
         settled = store.notes.get("settled_folders", 1)
@@ -83,6 +84,7 @@ def compact(store: PurchaseStore) -> DataFrame:
             return control_totals(recent.limit(0))
         store.retire("purchases", from_folder=settled)
         store.add_purchases(recent)
+        store.replace("loaded_files", store.loaded_files().hint("rebalance"))
         store.notes["settled_folders"] = settled + 1
         return verify_totals(store.purchases(from_folder=settled), control_totals(recent))
 

@@ -7,6 +7,8 @@ and the habit is named, so that a person can check the flag.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,18 +17,18 @@ from tillbook.functions.money import amount_sum, money_sum
 from tillbook.operators.skew import Lookup
 from tillbook.scratch import checkpoint
 
-# Each habit is a ratio of two of a client's counts, given as SQL, and is at least 1.
+# Each habit's value, which is at least 1, and the number of observations behind it, as SQL.
 HABITS = {
-    "checkouts_per_day": ("checkouts", "order_days"),
-    "gender_mix": ("male + female", "greatest(male, female)"),
-    "items_per_row": ("items", "row_count"),
-    "rows_per_checkout": ("row_count", "checkouts"),
+    "checkouts_per_day": ("checkouts / order_days", "order_days"),
+    "gender_mix": ("coalesce(try_divide(male + female, greatest(male, female)), 1)", "male + female"),
+    "items_per_row": ("exp(log_items / row_count)", "checkouts"),
+    "rows_per_checkout": ("row_count / checkouts", "checkouts"),
 }
 
-# Every ratio starts with this many observations at the median, so that one odd purchase proves nothing.
-PRIOR_OBSERVATIONS = 5
+# A habit seen this many times counts half, so that one odd purchase proves nothing.
+HALF_TRUST = 5
 
-# The usual spread of a log ratio is at least this, for habits in which nearly all clients are alike.
+# The usual spread of a habit's logarithm is at least this, for habits in which nearly all clients are alike.
 LEAST_SPREAD = 0.1
 
 # A normal distribution's 90th percentile, in standard deviations above its median.
@@ -38,22 +40,18 @@ def flag_clients(purchases: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Each client's habits, `anomaly_score` and flag `is_unusual`, with the habit behind it as `reason`.
 
     The score is the distance of the client's most extreme habit above the median, in robust
-    standard deviations of the log ratio.
+    standard deviations of its logarithm, discounted if it was seldom observed. `items_per_row` is a
+    geometric mean, and `gender_mix` runs from 1 for one gender to 2 for both equally often.
     """
-    counts = checkpoint(_counts(purchases))
-    habits = list(HABITS)
-    observed = counts.withColumns({name: F.expr(f"try_divide({a}, {b})") for name, (a, b) in HABITS.items()})
-    medians = observed.approxQuantile(habits, [0.5], _QUANTILE_ERROR)
-
-    shrunk = {
-        name: F.expr(f"ln(({a} + {PRIOR_OBSERVATIONS * (median or [1.0])[0]}D) / ({b} + {PRIOR_OBSERVATIONS}))")
-        for (name, (a, b)), median in zip(HABITS.items(), medians, strict=True)
-    }
-    ranges = counts.withColumns(shrunk).approxQuantile(habits, [0.5, 0.9], _QUANTILE_ERROR)
+    values = {name: F.expr(value) for name, (value, _) in HABITS.items()}
+    observed = checkpoint(_counts(purchases).withColumns(values))
+    ranges = observed.approxQuantile(list(HABITS), [0.5, 0.9], _QUANTILE_ERROR)
     distances = []
-    for name, usual in zip(habits, ranges, strict=True):
-        middle, high = usual or (0.0, 0.0)
-        distance = (shrunk[name] - middle) / max((high - middle) / _NORMAL_P90, LEAST_SPREAD)
+    for (name, (_, seen)), usual in zip(HABITS.items(), ranges, strict=True):
+        median, high = usual or (1.0, 1.0)
+        spread = max(math.log(high / median) / _NORMAL_P90, LEAST_SPREAD)
+        trust = F.expr(f"({seen}) / ({seen} + {HALF_TRUST})")
+        distance = F.ln(F.col(name) / median) / spread * trust
         distances.append(F.struct(distance.alias("score"), F.lit(name).alias("habit")))
 
     unusual = F.col("worst.score") > threshold
@@ -62,7 +60,7 @@ def flag_clients(purchases: DataFrame, threshold: float = 5.0) -> DataFrame:
         "row_count",
         "order_days",
         "revenue",
-        *habits,
+        *HABITS,
         F.col("worst.score").alias("anomaly_score"),
         unusual.alias("is_unusual"),
         F.when(unusual, F.col("worst.habit")).alias("reason"),
@@ -78,7 +76,7 @@ def _counts(purchases: DataFrame) -> DataFrame:
     """Per client, the counts behind `HABITS`. Genders are counted by checkout."""
     checkouts = purchases.groupBy("client_id", "purchase_datetime").agg(
         F.count("*").alias("row_count"),
-        F.sum("quantity").alias("items"),
+        F.sum(F.ln("quantity")).alias("log_items"),
         F.expr("max(IF(gender IN ('M', 'm'), 1, 0))").alias("male"),
         F.expr("max(IF(gender IN ('F', 'f'), 1, 0))").alias("female"),
         amount_sum("total_price").alias("revenue"),
@@ -86,6 +84,6 @@ def _counts(purchases: DataFrame) -> DataFrame:
     return checkouts.groupBy("client_id").agg(
         F.count("*").alias("checkouts"),
         F.count_distinct(purchase_date()).alias("order_days"),
-        *(F.sum(name).alias(name) for name in ("row_count", "items", "male", "female")),
+        *(F.sum(name).alias(name) for name in ("row_count", "log_items", "male", "female")),
         money_sum("revenue").alias("revenue"),
     )

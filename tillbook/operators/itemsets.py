@@ -69,4 +69,5 @@ class _LargeBaskets:
         return met.union(missed).groupBy(*keys).agg(F.sum("count").alias("count"))
 
     def keep(self, frequent: Lookup) -> None:
+        """Forget the occurrences of all sets but the `frequent` ones."""
         self._occurrences = scratch_table(frequent.join(self._occurrences, "left_semi"))

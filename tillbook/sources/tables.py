@@ -19,6 +19,8 @@ from tillbook.sources.store import MANIFESTS
 
 LANDING = "landing"
 
+_FETCH_STAMP = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the input tables; stop with a `SchemaError` if it lacks a column."""
@@ -36,6 +38,7 @@ def read_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_day_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed answers. One row is a whole file to parse, so even a few are shared among the cores."""
     return fill_cores(read_table(spark, data_dir, "day_files"), "file_id")
 
 
@@ -57,10 +60,15 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 def _landed_files(reader: DataFrameReader | DataStreamReader, landing: str) -> DataFrame:
-    """One row per landed answer. Each file is a fetch of its own, made when the file was written.
+    """One row per landed answer, identified by its day and name.
 
-    The request date is a partition column, so a filter on it skips the other days' folders.
+    The files of one fetch begin with its start, as in `20240402T070000-page7.json`. A file with any
+    other name is a fetch of its own, made when it was written. The request date is a partition
+    column, so a filter on it skips the other days' folders.
     """
+    stamp = F.regexp_extract("_metadata.file_name", _FETCH_STAMP, 0)
+    named_start = F.regexp_replace(stamp, _FETCH_STAMP, "$1-$2-$3 $4:$5:$6").try_cast("timestamp_ntz")
+    written_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
     files = reader.schema("value string, date date").options(wholetext=True, pathGlobFilter="*.json")
     return (
         files.format("text")
@@ -68,7 +76,7 @@ def _landed_files(reader: DataFrameReader | DataStreamReader, landing: str) -> D
         .select(
             F.shiftrightunsigned(F.xxhash64("date", "_metadata.file_name"), 1).alias("file_id"),
             F.col("date").alias("request_date"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
+            F.coalesce(named_start, written_at).alias("fetched_at"),
             F.col("value").alias("body"),
         )
     )

@@ -26,6 +26,7 @@ _WEEKS = "product_id long, period_start date, quantity long, discount decimal(20
 
 
 def hourly_table(store: Store) -> KeyedTable:
+    """Purchases, items, revenue and discounts per clock hour."""
     return KeyedTable(store, "hourly_sales", _HOURS, ["hour_start"])
 
 
