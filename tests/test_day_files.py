@@ -132,8 +132,9 @@ def test_long_values_and_long_files_are_read_whole(spark):
     text = 'a"' * 200_000
     nested = json.dumps([{"k": [number, "v"]} for number in range(20_000)])
     bodies = [answer([record(gender=text)]), f'[{{"gender": {nested}}}]', answer([record()] * 20_000)]
+    bodies.append(f'[{{"extra": {"[" * 5000}{"]" * 5000}, "gender": "deep"}}]')
     genders = files.file_records(landed(spark, bodies)).groupBy("gender").count()
-    assert_rows(genders, [(text, 1), (nested, 1), ("F", 20_000)])
+    assert_rows(genders, [(text, 1), (nested, 1), ("F", 20_000), ("deep", 1)])
 
 
 def test_staging_sets_unreadable_files_aside_and_says_why(spark, store_dir):

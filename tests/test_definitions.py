@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_matches_definition
@@ -11,6 +13,13 @@ from tillbook.plans.definitions import job_definitions
 DEFINED = list(job_definitions())
 ORDERED = {"abc_xyz", "rfm_scores", "cohort_rows", "ltv_by_cohort"}
 
+# Streams meet the odd tables in a test of their own, batch by batch.
+CASES = [
+    *(("sample_dir", name) for name in DEFINED),
+    *(("odd_dir", name) for name in DEFINED if not name.startswith("stream_")),
+    *(("empty_dir", name) for name in jobs() if name != "compact_purchase_table"),
+]
+
 # Jobs that join a table of clients, products or files to single rows.
 JOINING = [
     "cohort_rows",
@@ -26,28 +35,29 @@ JOINING = [
 
 
 def check(spark, data_dir: str, name: str) -> None:
-    assert_matches_definition(jobs()[name](spark, data_dir), data_dir, name, ordered=name in ORDERED)
+    """Compare a job with its definition. A job without one is run on empty tables, and must find nothing."""
+    result = jobs()[name](spark, data_dir)
+    if name in DEFINED:
+        assert_matches_definition(result, data_dir, name, ordered=name in ORDERED)
+    else:
+        assert (result.where("value != 0") if name == "yearly_sales_study" else result).isEmpty()
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_sample_tables(spark, sample_dir, name):
-    check(spark, sample_dir, name)
+@pytest.fixture(scope="class")
+def running_checks(request, spark):
+    """The selected cases, started side by side: on small tables a job mostly waits for its plans."""
+    selected = [item.callspec.params["case"] for item in request.session.items if item.parent is request.node]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {case: pool.submit(check, spark, request.getfixturevalue(case[0]), case[1]) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in DEFINED if not name.startswith("stream_")])
-def test_odd_tables(spark, odd_dir, name):
-    check(spark, odd_dir, name)
+class TestJobs:
+    @pytest.mark.parametrize("case", CASES, ids="-".join)
+    def test_result(self, running_checks, case):
+        running_checks[case].result()
 
 
 @pytest.mark.parametrize("name", JOINING)
-def test_odd_tables_with_salted_joins(spark, odd_dir, no_broadcasts, name):
+def test_result_with_salted_joins(spark, odd_dir, no_broadcasts, name):
     check(spark, odd_dir, name)
-
-
-@pytest.mark.parametrize("name", [name for name in jobs() if name != "compact_purchase_table"])
-def test_empty_tables(spark, empty_dir, name):
-    if name in DEFINED:
-        check(spark, empty_dir, name)
-    else:
-        result = jobs()[name](spark, empty_dir)
-        assert (result.where("value != 0") if name == "yearly_sales_study" else result).isEmpty()

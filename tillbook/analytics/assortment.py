@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.analytics.activity import product_periods
-from tillbook.functions.calendar import at_scales, date_literal, month_number
-from tillbook.functions.money import cents, money_or_zero, money_sum, or_zero, share
+from tillbook.functions.calendar import at_scales, date_literal, month_number, purchase_date
+from tillbook.functions.money import cents, from_cents, money_or_zero, money_sum, or_zero, share
 from tillbook.functions.variation import UNSTEADY_CLASS, XYZ_LIMITS, sums_of_squares, variation, xyz_class
 from tillbook.operators.ranking import pareto_classes
 from tillbook.operators.running import with_cumulative_share
@@ -74,12 +74,14 @@ def abc_xyz(purchases: DataFrame, scale: str = "month") -> DataFrame:
 
 def sales_at_all_scales(purchases: DataFrame) -> DataFrame:
     """Each product's sales per day, week, month, quarter and year, rolled up from its days."""
-    days = product_periods(purchases, "day").repartition("product_id")
-    periods = days.select(at_scales(F.col("period_start")), "product_id", "quantity", "discount", "revenue")
+    amounts = {"discount": cents("discount_per_item"), "revenue": cents("total_price")}
+    days = purchases.groupBy("product_id", purchase_date().alias("day")).agg(
+        F.sum("quantity").alias("quantity"), *(F.sum(amount).alias(name) for name, amount in amounts.items())
+    )
+    # Shuffling by product first lets its days be repeated for each scale without moving again.
+    periods = days.repartition("product_id").select("*", at_scales(F.col("day")))
     return periods.groupBy("scale", "product_id", "period_start").agg(
-        F.sum("quantity").alias("quantity"),
-        money_sum("discount").alias("discount"),
-        money_sum("revenue").alias("revenue"),
+        F.sum("quantity").alias("quantity"), *(from_cents(F.sum(name)).alias(name) for name in amounts)
     )
 
 

@@ -1,7 +1,8 @@
 """The dashboard's datasets for all its selected periods at once.
 
-Each purchase is tagged with the periods that hold it, and the period becomes one more grouping key.
-The purchases are therefore read once, and the plan is the same for two selections or two million.
+The purchases are read once and summed per day and client, or day and product. Only then is each day
+repeated for the periods that hold it, and the period becomes one more grouping key. What is read and
+shuffled up to the clients' or products' figures therefore doesn't grow with the number of selections.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from tillbook.analytics import assortment, cohorts, rfm, sales
 from tillbook.analytics.activity import product_periods
 from tillbook.functions.calendar import SCALES, month_number, purchase_date
 from tillbook.functions.casts import strict_date
-from tillbook.functions.money import money_or_zero
+from tillbook.functions.money import amount_sum, money_or_zero
 from tillbook.operators.skew import Lookup
 from tillbook.params import Period
 from tillbook.scratch import checkpoint_and_measure
@@ -81,9 +82,16 @@ class Selections:
         extent = Period(self._extent["start"], self._extent["end"])
         return (extent.with_previous() if with_previous else extent).filter(purchases)
 
-    def tag_purchases(self, purchases: DataFrame) -> DataFrame:
-        """`tag_days` for purchases."""
-        return self.tag_days(self.narrow(purchases).withColumn("day", purchase_date()))
+    def tag_purchases(self, purchases: DataFrame, owner: str) -> DataFrame:
+        """`tag_days` for purchases, where those of one `owner` and day stand in as a single purchase.
+
+        All rows of an owner, client_id or product_id, lie in one partition, so grouping them by owner
+        and period takes no shuffle. The calendar bounds the rows of even the busiest owner.
+        """
+        by_day = self.narrow(purchases).groupBy(owner, purchase_date().alias("day"))
+        amounts = [amount_sum(name).alias(name) for name in ("discount_per_item", "total_price")]
+        days = by_day.agg(F.sum("quantity").alias("quantity"), *amounts).repartition(owner)
+        return self.tag_days(days).withColumnRenamed("day", "purchase_datetime")
 
     def label(self, results: DataFrame) -> DataFrame:
         """Replace the `period_id` of `results` by each `selection_id` that asked for it."""
@@ -98,18 +106,18 @@ class Selections:
 def abc_xyz(purchases: DataFrame, selections: Selections) -> DataFrame:
     """The ABC/XYZ dataset of each selection, at its own scale. `selections` must be checked `with_scale`."""
     scale = F.element_at(F.lit(list(SCALES)), F.col("scale_number").cast("int"))
-    periods = product_periods(selections.tag_purchases(purchases), scale, _BY_PERIOD)
+    periods = product_periods(selections.tag_purchases(purchases, "product_id"), scale, _BY_PERIOD)
     return selections.label(assortment.classify(periods, _BY_PERIOD, require_total=False))
 
 
 def rfm_scores(purchases: DataFrame, selections: Selections) -> DataFrame:
     """The RFM dataset of each selection."""
-    return selections.label(rfm.rfm_scores(selections.tag_purchases(purchases), _BY_PERIOD))
+    return selections.label(rfm.rfm_scores(selections.tag_purchases(purchases, "client_id"), _BY_PERIOD))
 
 
 def ltv(purchases: DataFrame, selections: Selections) -> DataFrame:
     """The LTV dataset of each selection; cohorts are formed within the selection's period."""
-    return selections.label(cohorts.ltv(selections.tag_purchases(purchases), _BY_PERIOD))
+    return selections.label(cohorts.ltv(selections.tag_purchases(purchases, "client_id"), _BY_PERIOD))
 
 
 def sales_kpis(purchases: DataFrame, selections: Selections) -> DataFrame:

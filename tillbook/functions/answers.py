@@ -16,8 +16,7 @@ _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damaged",
-    "maxStringLen": str(2**31 - 1),
-    "maxNumLen": str(2**31 - 1),
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
 }
 
 _SPACE = r"[ \t\r\n]*+"

@@ -34,6 +34,10 @@ def cents(amount: Column | str) -> Column:
     return (_column(amount) * 100).cast("long")
 
 
+def from_cents(whole_cents: Column) -> Column:
+    return (whole_cents * F.expr("0.01")).cast(MONEY)
+
+
 def average(amount: Column | str, count: Column | str) -> Column:
     """`amount` over `count`, rounded half up to cents; null if `count` is 0."""
     return F.round(F.try_divide(_column(amount).cast(MONEY), count), 2).cast(MONEY)
@@ -47,7 +51,7 @@ def prorated(amount: Column, part: Column, whole: Column) -> Column:
     """
     numerator = cents(amount).cast("decimal(19,0)") * part
     nudged = numerator * 2 + F.when(numerator < 0, -whole).otherwise(whole)
-    return (F.call_function("div", nudged, whole * 2) * F.expr("0.01")).cast(MONEY)
+    return from_cents(F.call_function("div", nudged, whole * 2))
 
 
 def share(part: Column | str, whole: Column | str) -> Column:

@@ -94,6 +94,7 @@ def reload_days(store: PurchaseStore, raw: DataFrame) -> int:
 
     The new fetch takes the place of the day's purchases and quarantine even if none of its records
     passes. Other days are neither read nor rewritten, and a known or older fetch changes nothing.
+    Imported and merged rows have no request date, so no fetch replaces them.
     """
     with store.transaction():
         stored = store.latest_fetches().withColumnRenamed("fetched_at", "stored_fetch")
