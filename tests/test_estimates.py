@@ -8,6 +8,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 
 from tests.compare import query
+from tillbook.analytics import sketches
 from tillbook.plans import estimates
 from tillbook.plans.definitions import definition
 
@@ -88,3 +89,10 @@ def test_bestsellers(spark, data_dir):
         else:
             assert rows < 0.002 * quarter_rows
     assert not listed
+
+
+def test_bestsellers_stand_out_among_more_products_than_a_sketch_holds(spark):
+    product = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 300 = 1 THEN -2 WHEN id % 1200 = 2 THEN -3 ELSE id END"
+    rows = spark.range(600_000).selectExpr(f"{product} AS product_id", "DATE '2023-05-05' AS purchase_datetime")
+    listed = sketches.bestsellers(rows).select("product_id", "approx_rows")
+    assert dict(listed.collect()) == pytest.approx({-1: 200_000, -2: 2000}, abs=150)

@@ -8,6 +8,7 @@ import pytest
 
 from tests.rows import frame, purchase
 from tillbook.analytics import cohorts
+from tillbook.cli import jobs
 from tillbook.params import Period
 from tillbook.plans import dashboard, inspection
 from tillbook.sources.purchase_store import PurchaseStore
@@ -39,6 +40,20 @@ def test_a_period_prunes_the_months_of_a_store(spark, store_dir, plan):
     assert january.count() == 1
 
 
+@pytest.mark.parametrize("name", ["abc_xyz", "rfm_scores", "rfm_base", "rfm_by_selection", "product_pair_affinity"])
+def test_no_step_gathers_a_table_in_one_task_or_joins_without_keys(spark, sample_dir, plan, monkeypatch, name):
+    frame_class, steps = type(spark.range(0)), []
+    checkpoint = frame_class.checkpoint
+
+    def record_step(rows):
+        steps.append(plan(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame_class, "checkpoint", record_step)
+    last_step = plan(jobs()[name](spark, sample_dir))
+    assert steps and not re.search("SinglePartition|NestedLoop|Cartesian", "".join([*steps, last_step]))
+
+
 def test_validation_needs_neither_a_shuffle_nor_python(spark, sample_dir, plan):
     assert not re.search("Exchange|Python", plan(inspection.validate_records(spark, sample_dir)))
 

@@ -21,6 +21,9 @@ HLL_BITS = 14
 # A quantile's rank is off by at most 1 part in this many.
 QUANTILE_ACCURACY = 1000
 
+# Every scan task yields a large frequent-items sketch. This many tasks merge a quarter's before one merges theirs.
+MERGING_TASKS = 64
+
 
 def _merged_count(sketches: str) -> Column:
     return F.hll_sketch_estimate(F.hll_union_agg(sketches))
@@ -92,8 +95,13 @@ def bestsellers(purchases: DataFrame, tolerance: float = 0.001) -> DataFrame:
     less than `tolerance`. Estimates are off by at most a quarter of `tolerance` of those rows.
     """
     listed, tracked = math.ceil(1 / tolerance), math.ceil(12 / tolerance)
-    quarters = purchases.groupBy(period_start(purchase_date(), "quarter").alias("quarter")).agg(
-        F.count("*").alias("quarter_rows"), F.expr(f"approx_top_k(product_id, {listed}, {tracked})").alias("top")
+    quarter = period_start(purchase_date(), "quarter").alias("quarter")
+    parts = purchases.groupBy(quarter, F.spark_partition_id() % MERGING_TASKS).agg(
+        F.count("*").alias("row_count"), F.expr(f"approx_top_k_accumulate(product_id, {tracked})").alias("sketch")
+    )
+    quarters = parts.groupBy("quarter").agg(
+        F.sum("row_count").alias("quarter_rows"),
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {listed})").alias("top"),
     )
     products = quarters.selectExpr("quarter", "quarter_rows", "inline(top) AS (product_id, approx_rows)")
     frequent = products.where(F.col("approx_rows") >= F.col("quarter_rows") * 1.5 * tolerance)

@@ -7,7 +7,6 @@ therefore be stopped, repeated or overlapped with another kind without storing a
 from __future__ import annotations
 
 import logging
-from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -64,13 +63,6 @@ def daily_report(loaded_files: DataFrame) -> DataFrame:
     )
 
 
-def load_day_before(store: PurchaseStore, day_files: DataFrame, run_date: date) -> date:
-    """Load the files that were requested for the day before `run_date`, and return that day."""
-    day = run_date - timedelta(days=1)
-    load_files(store, day_files.where(F.col("request_date") == day))
-    return day
-
-
 def load_period(store: PurchaseStore, day_files: DataFrame, period: Period, days_per_commit: int | None = None) -> None:
     """Load the files that were requested for the days of `period`.
 

@@ -22,6 +22,8 @@ from tillbook.scratch import checkpoint
 
 # A rule's confidence is discounted as if its product had this many more checkouts without the other.
 PRIOR_CHECKOUTS = 10
+
+# Products that meet more rarely than this do so by chance, and make no rule.
 LEAST_CONFIDENCE = 0.02
 
 # Popularity is a product's share of all buyers, each halving in weight after this many days.
@@ -33,27 +35,14 @@ def recommend(purchases: DataFrame, cutoff: date, offers: int = 10) -> DataFrame
     history = Period.until(cutoff).filter(purchases)
     age = F.datediff(F.lit(cutoff), F.max(purchase_date())).alias("age")
     owned = checkpoint(history.groupBy("client_id", "product_id").agg(age))
+    popular, product_count = _popularity(owned)
 
-    # Whole millionths add up to the same total in any order, which keeps ties the same on every run.
-    weight = F.expr(f"ceil(1e6 * pow(0.5, age / {POPULARITY_HALF_LIFE}))")
-    buyers = owned.groupBy("product_id").agg(F.sum(weight).alias("buyers"))
-    order = [F.desc("buyers"), "product_id"]
-    popular, totals = running_totals(buyers, order, {"place": F.lit(1), "all_buyers": F.col("buyers")})
-    bonus = F.col("buyers") / max(totals["all_buyers"], 1)
-    popular = checkpoint(popular.select("product_id", "place", bonus.alias("bonus")))
-
-    rules = pair_affinity(history).selectExpr(
-        f"""stack(2, product_a, product_b, together / (checkouts_a + {PRIOR_CHECKOUTS}),
-                     product_b, product_a, together / (checkouts_b + {PRIOR_CHECKOUTS})
-            ) AS (owned_id, product_id, confidence)"""
-    )
-    rules = Lookup(popular.drop("place"), ["product_id"], totals["rows"]).join(
-        rules.where(F.col("confidence") >= LEAST_CONFIDENCE)
-    )
+    rules = Lookup(popular.drop("place"), ["product_id"], product_count).join(_rules(history))
     by_rule = Lookup(rules, ["owned_id"]).join(owned.selectExpr("client_id", "product_id AS owned_id"))
     depths = owned.groupBy("client_id").agg((F.count("*") + offers).alias("depth"))
-    by_popularity = Lookup(popular, ["place"], totals["rows"]).join(count_up(depths, "depth", "place"))
+    by_popularity = Lookup(popular, ["place"], product_count).join(count_up(depths, "depth", "place"))
 
+    # One aggregation adds up each product's evidence and finds out whether the client has it already.
     evidence = (
         by_rule.selectExpr("client_id", "product_id", "CAST(confidence AS DECIMAL(8,7))", "bonus", "false AS owned")
         .union(by_popularity.selectExpr("client_id", "product_id", "NULL", "bonus", "false"))
@@ -73,3 +62,24 @@ def offer_quality(offers: DataFrame, purchases: DataFrame, cutoff: date) -> Data
     return offers.join(later, ["client_id", "product_id"], "left").selectExpr(
         "count_if(offer_rank = 1) AS clients", "count(*) AS offers", "count(hit) AS hits"
     )
+
+
+def _popularity(owned: DataFrame) -> tuple[DataFrame, int]:
+    """Each product's `bonus` and its `place` by that, from 1; and the number of products."""
+    # Whole millionths add up to the same total in any order, which keeps ties the same on every run.
+    weight = F.expr(f"ceil(1e6 * pow(0.5, age / {POPULARITY_HALF_LIFE}))")
+    buyers = owned.groupBy("product_id").agg(F.sum(weight).alias("buyers"))
+    order = [F.desc("buyers"), "product_id"]
+    ranked, totals = running_totals(buyers, order, {"place": F.lit(1), "all_buyers": F.col("buyers")})
+    bonus = F.col("buyers") / max(totals["all_buyers"], 1)
+    return checkpoint(ranked.select("product_id", "place", bonus.alias("bonus"))), totals["rows"]
+
+
+def _rules(history: DataFrame) -> DataFrame:
+    """The `confidence` with which a checkout that holds `owned_id` also holds `product_id`."""
+    rules = pair_affinity(history).selectExpr(
+        f"""stack(2, product_a, product_b, together / (checkouts_a + {PRIOR_CHECKOUTS}),
+                     product_b, product_a, together / (checkouts_b + {PRIOR_CHECKOUTS})
+            ) AS (owned_id, product_id, confidence)"""
+    )
+    return rules.where(F.col("confidence") >= LEAST_CONFIDENCE)

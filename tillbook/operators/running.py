@@ -8,6 +8,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillbook.functions.money import share
 from tillbook.operators.skew import Lookup
@@ -26,7 +27,8 @@ def running_totals(
     """
     ranged = checkpoint(frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
-    ranges = ranged.groupBy("_range").agg(F.count("*").alias("rows"), *sums).collect()
+    per_range = ranged.groupBy("_range").agg(F.count("*").alias("rows"), *sums)
+    ranges = per_range.collect()
     range_count = max((row["_range"] + 1 for row in ranges), default=0)
 
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
@@ -34,7 +36,8 @@ def running_totals(
     for name, amount in amounts.items():
         in_range = {row["_range"]: row[name] for row in ranges}
         offsets = list(accumulate((in_range.get(index) or 0 for index in range(range_count)), initial=0))
-        columns[name] = F.lit(offsets)[F.col("_range")] + F.sum(amount).over(so_far)
+        earlier = _array_literal(offsets, per_range.schema[name].dataType)[F.col("_range")]
+        columns[name] = earlier + F.sum(amount).over(so_far)
         totals[name] = offsets[-1]
     return ranged.withColumns(columns).drop("_range"), totals
 
@@ -52,3 +55,8 @@ def with_cumulative_share(frame: DataFrame, value: str, name: str, rank: str | N
     if rank:
         columns.append(F.expr("_holders - _ties + 1").alias(rank))
     return Lookup(levels.select(value, *columns), [value], totals["rows"]).join(frame)
+
+
+def _array_literal(numbers: Sequence[Any], number_type: T.DataType) -> Column:
+    """`numbers` as one constant. `lit` would build an expression, and call the JVM, for each of them."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast(T.ArrayType(number_type))

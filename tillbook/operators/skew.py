@@ -45,8 +45,8 @@ class Lookup:
     def __init__(self, frame: DataFrame, keys: Sequence[str], row_count: int | None = None) -> None:
         """Checkpoint and count `frame`, unless the caller already knows a bound on its `row_count`."""
         if row_count is None:
-            frame, measured = checkpoint_and_measure(frame, rows=F.count("*"))
-            row_count = measured["rows"]
+            frame, found = checkpoint_and_measure(frame, rows=F.count("*"))
+            row_count = found["rows"]
         self.frame = frame
         self.keys = list(keys)
         self.row_count = row_count

@@ -6,6 +6,9 @@ the basket and back, which moves the same amounts as its pairs would at the cost
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +24,7 @@ def walk_scores(baskets: Baskets, damping: float = 0.85, tolerance: float = 0.00
     """Each `item` with its number of `partners` and its PageRank `score`, within `tolerance` relatively.
 
     Scores are proportional to the x that solves x = 1 + damping * (what flows in from the partners).
-    Weights are symmetric, so conjugate gradients apply and need a fraction of the steps of power
-    iteration; this is the form with one reduction per step (Chronopoulos and Gear, 1989). The
-    system's inverse has no negative entry, so the largest residual bounds every x's relative error.
+    That system's inverse has no negative entry, so the largest residual bounds every x's relative error.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
@@ -37,34 +38,50 @@ def walk_scores(baskets: Baskets, damping: float = 0.85, tolerance: float = 0.00
     edges = Lookup(items.select("item", "shards"), ["item"], found["rows"]).join(edges)
     edges = edges.withColumn("shard", F.pmod(F.xxhash64("partner"), "shards")).drop("shards")
     edges = spread(edges, "item", "shard").sortWithinPartitions("item", "shard").persist()
+
+    def with_image(state: DataFrame) -> DataFrame:
+        return _with_image(state, _flows(state, found["rows"], edges, baskets), damping)
+
     try:
-        state = items.selectExpr("*", "0D AS x", "1D AS residual", "0D AS direction", "0D AS effect")
-        last_size = step = None
-        for _ in range(MOST_STEPS):
-            state, sums = checkpoint_and_measure(
-                _with_image(state, _flows(state, found["rows"], edges, baskets), damping),
-                size=F.expr("sum(residual * residual / greatest(weight, 1))"),
-                energy=F.expr("sum(residual * image / greatest(weight, 1))"),
-                worst=F.expr("coalesce(max(abs(residual)), 0)"),
-                total=F.sum("x"),
-            )
-            # Dividing by the total can double the error.
-            if sums["worst"] <= 0.4 * tolerance:
-                return state.select("item", "partners", (F.col("x") / sums["total"]).alias("score"))
-            carry = 0.0 if last_size is None else sums["size"] / last_size
-            step = sums["size"] / (sums["energy"] - (carry * sums["size"] / step if carry else 0.0))
-            last_size = sums["size"]
-            state = state.withColumns(
-                {
-                    "direction": F.col("residual") + F.col("direction") * carry,
-                    "effect": F.col("image") + F.col("effect") * carry,
-                }
-            )
-            state = state.drop("image").withColumns(
-                {"x": F.col("x") + F.col("direction") * step, "residual": F.col("residual") - F.col("effect") * step}
-            )
+        # Dividing by the total can double the error.
+        solved, total = _solve(items, with_image, largest_residual=0.4 * tolerance)
     finally:
         edges.unpersist()
+    return solved.select("item", "partners", (F.col("x") / total).alias("score"))
+
+
+def _solve(
+    items: DataFrame, with_image: Callable[[DataFrame], DataFrame], largest_residual: float
+) -> tuple[DataFrame, float | None]:
+    """Add the solution `x` to `items`, and return its total too.
+
+    Weights are symmetric, so conjugate gradients apply and need a fraction of the steps of power
+    iteration. In this form (Chronopoulos and Gear, 1989) a step's sums are all known once its
+    checkpoint is written, so each step is one pass.
+    """
+    state = items.selectExpr("*", "0D AS x", "1D AS residual", "0D AS direction", "0D AS effect")
+    last_size = step = math.inf
+    for _ in range(MOST_STEPS):
+        state, sums = checkpoint_and_measure(
+            with_image(state),
+            size=F.expr("sum(residual * residual / greatest(weight, 1))"),
+            energy=F.expr("sum(residual * image / greatest(weight, 1))"),
+            worst=F.expr("coalesce(max(abs(residual)), 0)"),
+            total=F.sum("x"),
+        )
+        if sums["worst"] <= largest_residual:
+            return state, sums["total"]
+        carry, last_size = sums["size"] / last_size, sums["size"]
+        step = 1 / (sums["energy"] / sums["size"] - carry / step)
+        # The new direction keeps `carry` of the last one; `effect` is the matrix applied to it.
+        direction, effect = f"(residual + direction * {carry!r}D)", f"(image + effect * {carry!r}D)"
+        state = state.selectExpr(
+            *items.columns,
+            f"x + {direction} * {step!r}D AS x",
+            f"residual - {effect} * {step!r}D AS residual",
+            f"{direction} AS direction",
+            f"{effect} AS effect",
+        )
     raise RuntimeError(f"the walk did not settle within {MOST_STEPS} steps")
 
 

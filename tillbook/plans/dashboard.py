@@ -61,10 +61,10 @@ def morning_refresh(
 
     If a database of the catalog is named, it gets a view of each dataset.
     """
-    run_date, scale = parse_date(run_date, "run date"), parse_scale(scale)
-    period = Period.of(start, run_date - timedelta(days=1))
+    yesterday = parse_date(run_date, "run date") - timedelta(days=1)
+    period, scale = Period.of(start, yesterday), parse_scale(scale)
     target = open_filled_store(spark, data_dir, store)
-    loads.load_day_before(target, read_day_files(spark, data_dir), run_date)
+    loads.load_files(target, read_day_files(spark, data_dir, yesterday))
     dashboard.publish(target, period.filter(target.purchases()), scale)
     if database is not None:
         dashboard.create_views(target, database)

@@ -5,6 +5,8 @@ Those that add to an existing table start an empty store as a copy of the data f
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,9 +42,9 @@ def load_yesterday(
     spark: SparkSession, data_dir: str, *, run_date: DateLike = RUN_DATE, store: str | None = None
 ) -> DataFrame:
     """Append the files of the day before the run date, and return the table with that day's rows marked."""
-    run_date = parse_date(run_date, "run date")
+    day = parse_date(run_date, "run date") - timedelta(days=1)
     target = open_filled_store(spark, data_dir, store)
-    day = loads.load_day_before(target, read_day_files(spark, data_dir), run_date)
+    loads.load_files(target, read_day_files(spark, data_dir, day))
     return target.purchases().select("id", *PURCHASE_VALUES, F.col("request_date").eqNullSafe(day).alias("is_new"))
 
 

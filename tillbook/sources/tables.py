@@ -7,6 +7,8 @@ store that the loaders filled.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -37,9 +39,17 @@ def read_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "purchases")
 
 
-def read_day_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed answers. One row is a whole file to parse, so even a few are shared among the cores."""
-    return fill_cores(read_table(spark, data_dir, "day_files"), "file_id")
+def read_day_files(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
+    """The landed answers; given a `day`, only those requested for it, without listing the other days' files.
+
+    One row is a whole file to parse, so even a few are shared among the cores.
+    """
+    landing = Folder(spark, f"{data_dir}/{LANDING}")
+    if day is not None and landing.has(f"date={day}"):
+        files = _landed_files(spark.read.option("basePath", landing.path), f"{landing.path}/date={day}")
+    else:
+        files = read_table(spark, data_dir, "day_files")
+    return fill_cores(files if day is None else files.where(F.col("request_date") == day), "file_id")
 
 
 def read_raw_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
