@@ -140,7 +140,7 @@ def test_segments_are_tight_and_numbered_by_spending(spark, sample_dir):
     assert distances[np.arange(len(own)), own].sum() <= 0.35 * (points.to_numpy() ** 2).sum()
 
 
-@pytest.mark.parametrize("prices", [[5, 5, 5], [9, 9, 2, 1], [1] * 50 + [2, 3, 4, 1000]])
+@pytest.mark.parametrize("prices", [[0], [1, 2], [5, 5, 5], [9, 9, 2, 1], [1] * 50 + [2, 3, 4, 1000]])
 def test_there_are_fewer_segments_only_with_fewer_different_clients(spark, prices):
     rows = frame(spark, [purchase(client=client, price=price) for client, price in enumerate(prices)])
     expected = [(client, sorted(set(prices), reverse=True).index(price) + 1) for client, price in enumerate(prices)]

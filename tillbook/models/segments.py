@@ -32,7 +32,8 @@ def cluster_clients(purchases: DataFrame, segments: int = 5, seed: int = 7) -> D
 
     points = checkpoint(_with_point(clients))
     vectors = points.select(array_to_vector("point").alias("features"))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(vectors)
+    # The default solver fails if there are fewer different points than centres.
+    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row").fit(vectors)
     centres = [centre.tolist() for centre in model.clusterCenters()]
     while True:
         assigned = _with_nearest(points, centres)
