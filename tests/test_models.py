@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import date, datetime
 
 import numpy as np
 import pandas as pd
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, query
 from tests.rows import frame, purchase
 from tillbook.models import segments, unusual
+from tillbook.models.offers import recommend
 from tillbook.plans import learning
 from tillbook.sources.store import Store
 from tillbook.sources.tables import read_purchases
@@ -109,10 +110,18 @@ def test_offers_get_more_hits_than_the_most_popular_products(spark, sample_dir):
     assert hits > naive_hits
 
 
-def test_every_client_of_odd_tables_gets_all_the_offers_there_are(spark, odd_dir):
+def test_every_client_of_odd_tables_gets_all_the_offers_there_are(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("tillbook.models.offers.LONGEST_HISTORY", 20)
     check_offers(spark, odd_dir)
 
 
+def test_offers_follow_a_clients_taste_before_popularity(spark):
+    tastes = {client: [1, 2] if client < 20 else [10 + client % 4] for client in range(200)} | {200: [1]}
+    rows = [purchase(client=client, product=product) for client, products in tastes.items() for product in products]
+    offered = recommend(frame(spark, rows), date(2023, 12, 31), offers=3).where("client_id = 200")
+    assert_rows(offered.select("offer_rank", "product_id"), [(1, 2), (2, 10), (3, 11)])
+
+
 @pytest.mark.parametrize(
     "name", ["predict_churn", "predict_client_revenue", "forecast_product_demand", "recommend_products"]
 )

@@ -1,9 +1,13 @@
 """Which products to offer each client next.
 
-A product's score for a client is the sum of the confidences of the rules "bought with" that lead to
-it from the client's products, plus a bonus for being popular lately. Scoring every client against
-every product is not needed to find the best: a product that no rule leads to has only its bonus, so
-a client who owns n products needs just the rules' products and the n + 10 most popular ones.
+A client's history is their products in the order in which they first bought them. Products that
+often stand near each other in histories appeal to the same taste, which gives rules of the form "who
+has a also takes b". A product's score for a client is the sum of the confidences of the rules that
+lead to it from the client's products, plus a bonus for being popular lately.
+
+Scoring every client against every product is not needed to find the best: a product that no rule
+leads to has only its bonus, so a client who owns n products needs just the rules' products and the
+n + 10 most popular ones.
 """
 
 from __future__ import annotations
@@ -13,34 +17,48 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.analytics.checkouts import pair_affinity
 from tillbook.functions.calendar import purchase_date
 from tillbook.operators.running import running_totals
 from tillbook.operators.skew import Lookup, count_up
 from tillbook.params import Period
-from tillbook.scratch import checkpoint
+from tillbook.scratch import checkpoint, checkpoint_and_measure
 
-# A rule's confidence is discounted as if its product had this many more checkouts without the other.
-PRIOR_CHECKOUTS = 10
+# Two products are near each other if they are at most this many places apart in a history.
+REACH = 4
+
+# A history with more products than this is dealt into several, so that no task has to sort it whole.
+LONGEST_HISTORY = 100_000
+
+# A rule's confidence is discounted as if this many more buyers of its product hadn't taken the other.
+PRIOR_BUYERS = 10
 
 # Products that meet more rarely than this do so by chance, and make no rule.
-LEAST_CONFIDENCE = 0.02
+LEAST_MEETINGS = 2
+LEAST_CONFIDENCE = 0.05
 
 # Popularity is a product's share of all buyers, each halving in weight after this many days.
 POPULARITY_HALF_LIFE = 60
+POPULARITY_WEIGHT = 3.0
 
 
 def recommend(purchases: DataFrame, cutoff: date, offers: int = 10) -> DataFrame:
     """Each client's `offers` best products among those they hadn't bought, from purchases up to `cutoff`."""
-    history = Period.until(cutoff).filter(purchases)
+    if offers < 1:
+        raise ValueError("a client must get at least one offer")
+    bought = Period.until(cutoff).filter(purchases).groupBy("client_id", "product_id")
     age = F.datediff(F.lit(cutoff), F.max(purchase_date())).alias("age")
-    owned = checkpoint(history.groupBy("client_id", "product_id").agg(age))
-    popular, product_count = _popularity(owned)
+    owned = checkpoint(bought.agg(F.min("purchase_datetime").alias("first_bought"), age))
+    clients, found = checkpoint_and_measure(
+        owned.groupBy("client_id").agg(F.count("*").alias("products")),
+        too_long=F.count_if(F.col("products") > LONGEST_HISTORY),
+    )
+    too_long = Lookup(clients.where(F.col("products") > LONGEST_HISTORY), ["client_id"], found["too_long"])
+    products = _popularity(owned)
 
-    rules = Lookup(popular.drop("place"), ["product_id"], product_count).join(_rules(history))
-    by_rule = Lookup(rules, ["owned_id"]).join(owned.selectExpr("client_id", "product_id AS owned_id"))
-    depths = owned.groupBy("client_id").agg((F.count("*") + offers).alias("depth"))
-    by_popularity = Lookup(popular, ["place"], product_count).join(count_up(depths, "depth", "place"))
+    rules = Lookup(_rules(_meetings(owned, too_long), products), ["owned_id"])
+    by_rule = rules.join(owned.selectExpr("client_id", "product_id AS owned_id"))
+    places = count_up(clients.withColumn("depth", F.col("products") + offers), "depth", "place")
+    by_popularity = Lookup(products.frame, ["place"], products.row_count).join(places)
 
     # One aggregation adds up each product's evidence and finds out whether the client has it already.
     evidence = (
@@ -64,22 +82,33 @@ def offer_quality(offers: DataFrame, purchases: DataFrame, cutoff: date) -> Data
     )
 
 
-def _popularity(owned: DataFrame) -> tuple[DataFrame, int]:
-    """Each product's `bonus` and its `place` by that, from 1; and the number of products."""
+def _popularity(owned: DataFrame) -> Lookup:
+    """Each product's `buyers`, its `bonus`, and its `place` by that bonus, from 1."""
     # Whole millionths add up to the same total in any order, which keeps ties the same on every run.
     weight = F.expr(f"ceil(1e6 * pow(0.5, age / {POPULARITY_HALF_LIFE}))")
-    buyers = owned.groupBy("product_id").agg(F.sum(weight).alias("buyers"))
-    order = [F.desc("buyers"), "product_id"]
-    ranked, totals = running_totals(buyers, order, {"place": F.lit(1), "all_buyers": F.col("buyers")})
-    bonus = F.col("buyers") / max(totals["all_buyers"], 1)
-    return checkpoint(ranked.select("product_id", "place", bonus.alias("bonus"))), totals["rows"]
-
-
-def _rules(history: DataFrame) -> DataFrame:
-    """The `confidence` with which a checkout that holds `owned_id` also holds `product_id`."""
-    rules = pair_affinity(history).selectExpr(
-        f"""stack(2, product_a, product_b, together / (checkouts_a + {PRIOR_CHECKOUTS}),
-                     product_b, product_a, together / (checkouts_b + {PRIOR_CHECKOUTS})
-            ) AS (owned_id, product_id, confidence)"""
-    )
-    return rules.where(F.col("confidence") >= LEAST_CONFIDENCE)
+    products = owned.groupBy("product_id").agg(F.count("*").alias("buyers"), F.sum(weight).alias("weight"))
+    order = [F.desc("weight"), "product_id"]
+    ranked, totals = running_totals(products, order, {"place": F.lit(1), "all_weight": F.col("weight")})
+    bonus = F.col("weight") * (POPULARITY_WEIGHT / max(totals["all_weight"], 1))
+    ranked = checkpoint(ranked.select("product_id", "buyers", "place", bonus.alias("bonus")))
+    return Lookup(ranked, ["product_id"], totals["rows"])
+
+
+def _meetings(owned: DataFrame, too_long: Lookup) -> DataFrame:
+    """For products `a` below `b`, the number of `meetings`: histories in which they are near each other."""
+    part = F.pmod(F.xxhash64("product_id"), F.coalesce(F.ceil(F.col("products") / LONGEST_HISTORY), F.lit(1)))
+    history = Window.partitionBy("client_id", part).orderBy("first_bought", "product_id")
+    following = F.array(*(F.lead("product_id", places + 1).over(history) for places in range(REACH)))
+    steps = too_long.join(owned, "left").select("product_id", following.alias("following"))
+    near = steps.selectExpr("product_id", "explode(following) AS other").where("other IS NOT NULL")
+    pairs = near.selectExpr("least(product_id, other) AS a", "greatest(product_id, other) AS b")
+    return pairs.groupBy("a", "b").agg(F.count("*").alias("meetings"))
+
+
+def _rules(meetings: DataFrame, products: Lookup) -> DataFrame:
+    """The `confidence` with which a buyer of `owned_id` also takes `product_id`, and that product's `bonus`."""
+    frequent = meetings.where(F.col("meetings") >= LEAST_MEETINGS)
+    both_ways = frequent.selectExpr("stack(2, a, b, b, a) AS (owned_id, product_id)", "meetings")
+    rules = products.renamed(product_id="owned_id").join(both_ways)
+    rules = rules.selectExpr("owned_id", "product_id", f"meetings / (buyers + {PRIOR_BUYERS}) AS confidence")
+    return products.join(rules.where(F.col("confidence") >= LEAST_CONFIDENCE)).select(*rules.columns, "bonus")
