@@ -16,16 +16,28 @@ BROADCAST_ROWS = 500_000
 # The most rows of one key that a task should get.
 ROWS_PER_TASK = 200_000
 
+# Hot keys are found in a sample of the rows. Keys beyond the hottest are joined unsalted.
 _SAMPLE_FRACTION = 0.01
 _MOST_HOT_KEYS = 100_000
 
+# With this many salts per shuffle partition, a key is spread about as evenly as it can be.
+_SALTS_PER_PARTITION = 16
 
-def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
-    """Hash rows over all shuffle partitions ahead of a step that multiplies them.
 
-    The count is given explicitly, or adaptive execution would merge these still small partitions.
+def _shuffle_partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(frame: DataFrame, *keys: str | Column, row_count: int | None = None) -> DataFrame:
+    """Hash rows over all shuffle partitions or, given their `row_count`, over as many as they need.
+
+    Adaptive execution leaves an explicit number alone. It would otherwise merge partitions that are
+    still small ahead of a step that multiplies their rows.
     """
-    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    partitions = _shuffle_partitions(frame)
+    if row_count is not None:
+        partitions = min(partitions, row_count // ROWS_PER_TASK + 1)
+    return frame.repartition(partitions, *keys)
 
 
 def fill_cores(scan: DataFrame, key: str) -> DataFrame:
@@ -76,7 +88,8 @@ class Lookup:
     def _hot_keys(self, rows: DataFrame) -> DataFrame:
         """The number of salts for each hot key. The sample steers only where rows go, not the result."""
         counts = rows.select(*self.keys).sample(_SAMPLE_FRACTION, seed=0).groupBy(*self.keys).count()
-        salts = F.ceil(F.col("count") / (_SAMPLE_FRACTION * ROWS_PER_TASK)).alias("_salts")
+        tasks = F.ceil(F.col("count") / (_SAMPLE_FRACTION * ROWS_PER_TASK))
+        salts = F.least(tasks, F.lit(_SALTS_PER_PARTITION * _shuffle_partitions(rows))).alias("_salts")
         hot = counts.select(*self.keys, salts).where("_salts > 1")
         return checkpoint(hot.orderBy(F.desc("_salts")).limit(_MOST_HOT_KEYS))
 

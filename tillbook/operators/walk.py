@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillbook.operators import skew
 from tillbook.operators.baskets import Baskets, Blocks, take_next
 from tillbook.operators.skew import Lookup, spread
-from tillbook.scratch import checkpoint, checkpoint_and_measure
+from tillbook.scratch import checkpoint_and_measure
 
 MOST_STEPS = 500
 
@@ -28,7 +28,8 @@ def walk_scores(baskets: Baskets, damping: float = 0.85, tolerance: float = 0.00
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    pairs = checkpoint(take_next(take_next(baskets.small, "a"), "b").groupBy("a", "b").count())
+    pairs = take_next(take_next(baskets.small, "a"), "b").groupBy("a", "b").count()
+    pairs, listed = checkpoint_and_measure(pairs, edges=F.count("*") * 2)
     edges = pairs.selectExpr("stack(2, a, b, b, a) AS (item, partner)", "count")
     items = baskets.items().join(_partner_counts(baskets, edges), "item", "left").fillna(0)
     shards = F.greatest(F.ceil(F.col("partners") / skew.ROWS_PER_TASK), F.lit(1)).alias("shards")
@@ -37,7 +38,7 @@ def walk_scores(baskets: Baskets, damping: float = 0.85, tolerance: float = 0.00
     # Edges are laid out once, those of a hub in several shards, so that a step moves only the items.
     edges = Lookup(items.select("item", "shards"), ["item"], found["rows"]).join(edges)
     edges = edges.withColumn("shard", F.pmod(F.xxhash64("partner"), "shards")).drop("shards")
-    edges = spread(edges, "item", "shard").sortWithinPartitions("item", "shard").persist()
+    edges = spread(edges, "item", "shard", row_count=listed["edges"]).sortWithinPartitions("item", "shard").persist()
 
     def with_image(state: DataFrame) -> DataFrame:
         return _with_image(state, _flows(state, found["rows"], edges, baskets), damping)

@@ -51,3 +51,9 @@ class KeyedTable:
             self.store.append(self.name, changes.select(*columns, deleted.alias("deleted")))
             if len(self.store.folders(self.name)) > MERGES_PER_REWRITE:
                 self.store.replace(self.name, self.read().orderBy(*self.keys).withColumn("deleted", F.lit(False)))
+
+    def add_up(self, amounts: DataFrame) -> None:
+        """Add `amounts`, any number of rows per key, to the figures of a table that holds only sums."""
+        sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
+        both = amounts.withColumn("changed", F.lit(True)).unionByName(self.read(), allowMissingColumns=True)
+        self.merge(both.groupBy(*self.keys).agg(*sums, F.max("changed").alias("changed")).where("changed"))

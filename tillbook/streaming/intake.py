@@ -61,15 +61,14 @@ def reject_alerts(records: DataFrame, store: Store, every: str | None = None) ->
     """Keep the table `reject_alerts` current: each request date's counts and whether they are alarming."""
     days = KeyedTable(store, "reject_counts", _REJECT_COUNTS, ["request_date"])
 
-    def publish(changed_days: DataFrame) -> None:
-        days.merge(changed_days)
+    def publish(batch: DataFrame) -> None:
+        days.add_up(batch)
         alerts = store.replace("reject_alerts", with_alerts(days.read())).where("alert")
         count, latest = alerts.agg(F.count("*"), F.max("request_date")).first()
         if count:
             log.warning("The share of rejected records jumped on %d days, most recently on %s", count, latest)
 
-    counts = validate(records).groupBy("request_date")
-    counts = counts.agg(F.count("*").alias("read_count"), F.count_if(~F.col("accepted")).alias("rejected_count"))
+    counts = validate(records).selectExpr("request_date", "1 AS read_count", "INT(NOT accepted) AS rejected_count")
     return start(counts, store, "reject_alerts", publish, every)
 
 

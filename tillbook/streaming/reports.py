@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.analytics import assortment, rfm
 from tillbook.analytics.activity import product_periods
 from tillbook.functions.calendar import hour_start, purchase_date
-from tillbook.functions.money import money_sum
 from tillbook.incremental.client_summary import ClientSummary
 from tillbook.incremental.ltv_table import LtvTable
 from tillbook.incremental.sessions import SessionTable
@@ -48,10 +47,7 @@ def hourly_sales(records: DataFrame, store: Store, every: str | None = None, lat
             F.col("total_price").alias("revenue"),
             F.expr("discount_per_item * quantity").alias("discount_given"),
         )
-        both = arrived.unionByName(hours.read(matching=arrived.select("hour_start")))
-        counts = [F.sum(name).alias(name) for name in ("row_count", "quantity")]
-        amounts = [money_sum(name).alias(name) for name in ("revenue", "discount_given")]
-        hours.merge(both.groupBy("hour_start").agg(*counts, *amounts))
+        hours.add_up(arrived)
 
     return start(valid_purchases(records), store, "hourly_sales", update, every)
 
