@@ -19,6 +19,8 @@ from tillbook.sources.filesystem import Folder
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
+        # As on a cluster, a task that fails gets another attempt.
+        "spark.master": "local[8,2]",
         "spark.driver.memory": "6g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Purchases have no time zone, so a zone with clock changes must not alter any result.

@@ -16,10 +16,22 @@ def test_a_job_takes_its_options_and_writes_its_result(spark, tmp_path):
     assert_rows(spark.read.parquet(output).select("revenue_rank", "product_id"), [(1, 3), (2, 2)])
 
 
-def test_a_bad_selector_ends_with_a_message(spark, capsys):
+@pytest.mark.parametrize(
+    ("command", "message"),
+    [
+        ("abc_xyz --scale fortnight", "scale must be one of day, week"),
+        ("load_yesterday --run-date today", "run date must be a real date"),
+        ("top_products_by_month --top 0", "at least one product"),
+        ("entry_product_value --window-days 0", "at least one day"),
+        ("project_cohort_ltv --months 0", "at least one month"),
+        ("recency_chain_value --months 0", "at least one month"),
+        ("compact_purchase_table", "is not a store"),
+    ],
+)
+def test_a_bad_option_ends_with_a_message(spark, empty_dir, capsys, command, message):
     with pytest.raises(SystemExit, match="2"):
-        cli.main(["abc_xyz", "--data", "nowhere", "--scale", "fortnight"])
-    assert "scale must be one of day, week" in capsys.readouterr().err
+        cli.main([*command.split(), "--data", empty_dir])
+    assert message in capsys.readouterr().err
 
 
 def test_every_job_is_in_the_help_and_in_the_readme(capsys):

@@ -132,6 +132,8 @@ def entry_product_value(purchases: DataFrame, window_days: int = 180) -> DataFra
 
     Clients whose window isn't over by the last purchase date are left out.
     """
+    if window_days < 1:
+        raise ValueError("a client's window must be at least one day")
     first = F.min("day").over(Window.partitionBy("client_id"))
     in_window = F.datediff("day", "first") < window_days
     clients = orders(purchases).withColumn("first", first).groupBy("client_id", F.col("first").alias("entry_date"))

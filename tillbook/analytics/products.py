@@ -42,6 +42,8 @@ def top_by_month(purchases: DataFrame, top: int = 20) -> DataFrame:
     No month is sorted whole. Each task keeps its own best few before the shuffle, and a leader's
     earlier rank is found by counting the products that did at least as well.
     """
+    if top < 1:
+        raise ValueError("a month's list needs at least one product")
     sales = checkpoint(product_periods(purchases, "month").selectExpr("period_start AS month", "product_id", "revenue"))
     rank = F.row_number().over(Window.partitionBy("month").orderBy(F.desc("revenue"), "product_id"))
     leaders = sales.withColumn("revenue_rank", rank).where(F.col("revenue_rank") <= top)

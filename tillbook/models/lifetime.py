@@ -30,6 +30,8 @@ def chain_value(purchases: DataFrame, months: int = 12) -> DataFrame:
     clients. Idle months are never listed per client: an active month and the pause after it fix all
     moves up to the next one, so pauses are counted first and only those counts are unrolled.
     """
+    if months < 1:
+        raise ValueError("a projection must cover at least one month")
     in_order = Window.partitionBy("client_id").orderBy("month")
     active = client_months(purchases).withColumn("month", month_number("month"))
     active = active.select(
@@ -85,6 +87,8 @@ def project_cohorts(purchases: DataFrame, months: int = 36) -> DataFrame:
     One power law of age is fitted to all cohorts; `decay` is its exponent. With fewer than two ages
     to fit there is no projection.
     """
+    if months < 1:
+        raise ValueError("a projection must cover at least one month")
     cells = triangle(client_months(purchases)).withColumn("value", share("revenue", "cohort_size"))
     # The logarithm of 0 is null, which leaves the first month and empty months out of the fit.
     y, x = F.ln("value"), F.ln("month_offset")
