@@ -7,6 +7,8 @@ so a chain of any length takes a logarithmic number of passes, each cheaper than
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,14 +16,24 @@ from tillbook.operators.skew import Lookup
 from tillbook.scratch import scratch_table
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """For undirected `links` between `a` and `b`: each `node`, and one node that names its `component`."""
+def _join_first_neighbour(links: DataFrame, salt: int) -> DataFrame:
+    neighbours = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
+    first = F.min_by("neighbour", F.xxhash64("neighbour", F.lit(salt)))
+    return neighbours.groupBy("node").agg(first.alias("component"))
+
+
+def connected_components(
+    links: DataFrame, contract: Callable[[DataFrame, int], DataFrame] = _join_first_neighbour
+) -> DataFrame:
+    """For undirected `links` between `a` and `b`: each `node`, and one node that names its `component`.
+
+    `contract` makes one pass: given the links and the number of the pass, it returns each `node` with
+    the node that it joins, as `component`.
+    """
     passes: list[Lookup] = []
     while True:
         links = scratch_table(links)
-        neighbours = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-        first = F.min_by("neighbour", F.xxhash64("neighbour", F.lit(len(passes))))
-        groups = Lookup(neighbours.groupBy("node").agg(first.alias("component")), ["node"])
+        groups = Lookup(contract(links, len(passes)), ["node"])
         if groups.row_count == 0:
             break
         passes.append(groups)

@@ -24,7 +24,7 @@ _MOST_HOT_KEYS = 100_000
 _SALTS_PER_PARTITION = 16
 
 
-def _shuffle_partitions(frame: DataFrame) -> int:
+def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -34,7 +34,7 @@ def spread(frame: DataFrame, *keys: str | Column, row_count: int | None = None)
     Adaptive execution leaves an explicit number alone. It would otherwise merge partitions that are
     still small ahead of a step that multiplies their rows.
     """
-    partitions = _shuffle_partitions(frame)
+    partitions = shuffle_partitions(frame)
     if row_count is not None:
         partitions = min(partitions, row_count // ROWS_PER_TASK + 1)
     return frame.repartition(partitions, *keys)
@@ -69,14 +69,21 @@ class Lookup:
         return Lookup(frame, [names.get(key, key) for key in self.keys], self.row_count)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join the lookup to `rows`; `how` is inner, left, left_semi or left_anti.
+        """Join the lookup to `rows`; `how` is inner, left, left_semi or left_anti."""
+        if self.row_count <= BROADCAST_ROWS:
+            return rows.join(F.broadcast(self.frame), self.keys, how)
+        return self.join_salted(rows, how)
+
+    def join_unskewed(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the lookup to `rows` that have few rows per key too, and so need no search for hot keys."""
+        return rows.join(F.broadcast(self.frame) if self.row_count <= BROADCAST_ROWS else self.frame, self.keys, how)
+
+    def join_salted(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join by shuffling both sides.
 
         The salt is a hash of the whole row, so that a retried task salts alike. Rows that may be
         equal in great numbers should therefore carry their id.
         """
-        if self.row_count <= BROADCAST_ROWS:
-            return rows.join(F.broadcast(self.frame), self.keys, how)
-
         hot = F.broadcast(self._hot_keys(rows))
         salts = F.coalesce("_salts", F.lit(1))
         salted = rows.join(hot, self.keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
@@ -89,7 +96,7 @@ class Lookup:
         """The number of salts for each hot key. The sample steers only where rows go, not the result."""
         counts = rows.select(*self.keys).sample(_SAMPLE_FRACTION, seed=0).groupBy(*self.keys).count()
         tasks = F.ceil(F.col("count") / (_SAMPLE_FRACTION * ROWS_PER_TASK))
-        salts = F.least(tasks, F.lit(_SALTS_PER_PARTITION * _shuffle_partitions(rows))).alias("_salts")
+        salts = F.least(tasks, F.lit(_SALTS_PER_PARTITION * shuffle_partitions(rows))).alias("_salts")
         hot = counts.select(*self.keys, salts).where("_salts > 1")
         return checkpoint(hot.orderBy(F.desc("_salts")).limit(_MOST_HOT_KEYS))
 

@@ -36,6 +36,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tillbook-{label}-{uuid.uuid4().hex}"
 
 
+def lasting_folder(spark: SparkSession, label: str) -> Folder:
+    """Make a new folder inside the shared folder; it is removed when the application ends."""
+    with Folder(spark, shared_folder(spark)).temporary(f"tillbook-{label}", until_exit=True) as path:
+        return Folder(spark, path)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute `frame` now, once, for a plan that reads it several times."""
     shared_folder(frame.sparkSession)

@@ -21,6 +21,11 @@ class Folder:
     def _child(self, name: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelled out, for readers that don't know Hadoop's defaults."""
+        return self._system.makeQualified(self._child("")).toUri().toString()
+
     def has(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 
@@ -50,11 +55,14 @@ class Folder:
                 self._system.delete(self._child(name), True)
 
     def publish_text(self, name: str, text: str) -> None:
-        """Make a new file appear with all of its text at once; an existing file is an error."""
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
+        """Make a new file appear with all of its content at once; an existing file is an error."""
         draft = self._child(f".draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._system.rename(draft, self._child(name)):
