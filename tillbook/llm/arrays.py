@@ -66,6 +66,10 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[bounds[:-1]].astype(keys.dtype), places
 
 
+def sigmoid(margins: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(margins / 2)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers, one to one."""
     values = (values ^ values >> 30) * _MULTIPLIERS[0]

@@ -20,6 +20,15 @@ def create(uri: str) -> pa.NativeFile:
     return system.open_output_stream(path, compression=None, buffer_size=1 << 20)
 
 
+def publish(uri: str, content: bytes) -> None:
+    """Make a file appear at once. Every attempt of a task must give the same content for the same name."""
+    draft = unique_name(uri, ".draft")
+    with create(draft) as file:
+        file.write(content)
+    system, path = _locate(uri)
+    system.move(_locate(draft)[1], path)
+
+
 def open_mapped(uri: str) -> pa.NativeFile:
     """Open a file for random access. It is memory-mapped if its storage is mounted, and fetched otherwise."""
     system, path = _locate(uri)

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.skew import Lookup
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -42,6 +47,23 @@ def with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     return Lookup(ids.select("doc_id"), ["doc_id"]).join_unskewed(documents, "left_semi").select(documents["*"])
 
 
+def with_label(documents: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """The `doc_id` and `text` of the documents that have a `label`, with it; of several, the highest."""
+    known = labels.select("doc_id", label).dropna().groupBy("doc_id").agg(F.max(label).alias(label))
+    return Lookup(known, ["doc_id"]).join_unskewed(documents.select("doc_id", "text"))
+
+
 def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of `documents` whose `doc_id` is null or not in `ids`."""
     return Lookup(ids.select("doc_id"), ["doc_id"]).join_unskewed(documents, "left_anti").select(documents["*"])
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffles of the queries made in this block as each ends, not at some later time."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm import capture_index, packing, warc
-from tillbook.llm.frames import read_corpus_table
+from tillbook.llm import capture_index, decontamination, packing, warc
+from tillbook.llm.frames import in_fold, read_corpus_table, with_label
+from tillbook.llm.language_model import train_language_model
 from tillbook.llm.main_text import main_text
+from tillbook.llm.near_duplicates import near_duplicate_classes
+from tillbook.llm.quality import fit_quality
+from tillbook.llm.stages import END_ID, THRESHOLD
 from tillbook.llm.tokens import default_tokenizer_file
+from tillbook.llm.toxicity import fit_toxicity
 from tillbook.scratch import lasting_folder
 
 
@@ -53,14 +58,59 @@ def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def score_quality(spark: SparkSession, data_dir: str, *, threshold: float = THRESHOLD) -> DataFrame:
+    """Score how much each document resembles those labelled as good. The labels of a fifth are held out."""
+    documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(0, folds=5)
+    trusted = read_corpus_table(spark, data_dir, "labels").where(~held_out & (F.col("quality") == 1))
+    return _verdicts(documents, held_out, fit_quality(documents, trusted).score("text"), threshold)
+
+
+def score_toxicity(spark: SparkSession, data_dir: str, *, threshold: float = THRESHOLD) -> DataFrame:
+    """Score how likely each document is to be labelled toxic. The labels of a quarter are held out."""
+    documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(2, folds=4)
+    labelled = with_label(documents, read_corpus_table(spark, data_dir, "labels").where(~held_out), "toxic")
+    return _verdicts(documents, held_out, fit_toxicity(labelled).score("text"), threshold)
+
+
+def score_fluency(spark: SparkSession, data_dir: str, *, model: str | None = None, order: int = 3) -> DataFrame:
+    """Train an n-gram model on four fifths of the documents, and give the log10 probability of every document."""
+    documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(1, folds=5)
+    trained = train_language_model(documents.where(~held_out), model or lasting_folder(spark, "model").path, order)
+    return trained.score(documents).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(trained.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def find_near_duplicates(spark: SparkSession, data_dir: str, *, threshold: float = 0.8) -> DataFrame:
+    """Put every document into its class of near duplicates."""
+    return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"), threshold)
+
+
+def flag_contaminated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of every document whether it holds a benchmark item, as written or with other numbers, names or units."""
+    documents, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.flag_contaminated(documents, benchmark)
+
+
 def pack_documents(
     spark: SparkSession,
     data_dir: str,
     *,
     tokenizer_file: str | None = None,
-    end_id: int = 1,
+    end_id: int = END_ID,
     capacity: int = packing.SEQUENCE_TOKENS,
 ) -> DataFrame:
     """Pack the documents' tokens into training sequences, and say where each piece lies."""
     documents = read_corpus_table(spark, data_dir, "documents")
     return packing.packing_plan(documents, tokenizer_file or default_tokenizer_file(), end_id, capacity)
+
+
+def _verdicts(documents: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
+    scored = documents.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
