@@ -7,9 +7,11 @@ is linear, so a sentence's margin is a bias plus one number for each of its word
 
 from __future__ import annotations
 
+import string
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 
 from tillbook.llm.arrays import bounds_of, distinct, owners_of, portions, spans
@@ -20,10 +22,11 @@ from tillbook.llm.words import Words, to_strings
 _COST = 3.0
 _MINING_ROUNDS = 2
 _SENTENCES_PER_ROUND = 3000
+_DISGUISED_CUES = 500
 _NEWTON_STEPS = 25
 
 # Words are also judged by their first letters, so that the forms of one stem pool their evidence.
-_STEM_LENGTHS = (4, 6)
+_STEM_LENGTHS = range(3, 8)
 # A toxic word is taken to make a clean label this much rarer than it is overall.
 _CLEAN_RARITY = 20
 
@@ -62,7 +65,9 @@ def train_machine(sentences: Sentences, toxic: np.ndarray, landmark_count: int)
     clean = np.flatnonzero(is_clean)
     positives = random.permutation(np.unique(owners[cued]))[: 2 * _SENTENCES_PER_ROUND]
     negatives = random.permutation(clean)[:_SENTENCES_PER_ROUND]
-    machine = _solve(words, chosen, positives, negatives)
+    examples = _with_disguised(words, random.permutation(words.codes[cued])[:_DISGUISED_CUES], random)
+    positives = np.append(positives, np.arange(len(words.bounds), len(examples.bounds)) - 1)
+    machine = _solve(examples, chosen, positives, negatives)
     for _ in range(_MINING_ROUNDS):
         weights = machine.weigh(to_strings(words.vocabulary))
         hardest = _top(np.bincount(owners, weights[words.codes])[clean], _SENTENCES_PER_ROUND)
@@ -70,7 +75,7 @@ def train_machine(sentences: Sentences, toxic: np.ndarray, landmark_count: int)
         trouble = np.bincount(words.codes[is_clean[owners]], minlength=len(weights)) * np.maximum(weights, 0) ** 4
         trouble[chosen] = -1
         chosen = np.union1d(chosen, _top(trouble, landmark_count // 3 // _MINING_ROUNDS))
-        machine = _solve(words, chosen, positives, negatives)
+        machine = _solve(examples, chosen, positives, negatives)
     return machine
 
 
@@ -99,7 +104,8 @@ def _cues(sentences: Sentences, toxic: np.ndarray) -> np.ndarray:
     own = strength = _association(texts, words.codes, toxic, len(words.vocabulary))
     for length in _STEM_LENGTHS:
         stems = pc.utf8_slice_codeunits(words.vocabulary, 0, length).dictionary_encode().indices.to_numpy()
-        strength = np.maximum(strength, _association(texts, stems[words.codes], toxic, len(stems))[stems])
+        longer = pc.utf8_length(words.vocabulary).to_numpy() > length
+        strength = np.where(longer, np.maximum(strength, np.bincount(stems, own * longer)[stems]), strength)
     strength = np.where(own > 0, strength, own)[words.codes]
     best = np.full(len(toxic), -np.inf)
     np.maximum.at(best, texts, strength)
@@ -114,6 +120,20 @@ def _association(texts: np.ndarray, codes: np.ndarray, toxic: np.ndarray, size:
     return np.bincount(pairs % size, evidence[pairs // size], size)
 
 
+def _with_disguised(words: Words, cues: np.ndarray, random: np.random.Generator) -> Words:
+    """Add each of `cues` with a letter inserted, as a sentence of its own, so that the margin takes in such forms."""
+    disguised = []
+    for word in to_strings(words.vocabulary.take(cues)):
+        at = random.integers(1, max(len(word), 2))
+        disguised.append(word[:at] + random.choice(list(string.ascii_lowercase)) + word[at:])
+    added = np.arange(len(disguised))
+    return Words(
+        pa.concat_arrays([words.vocabulary, pa.array(disguised, words.vocabulary.type)]),
+        np.append(words.codes, len(words.vocabulary) + added),
+        np.append(words.bounds, len(words.codes) + added + 1),
+    )
+
+
 def _top(values: np.ndarray, count: int) -> np.ndarray:
     return np.argsort(-values, kind="stable")[:count]
 

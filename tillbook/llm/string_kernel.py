@@ -14,8 +14,8 @@ import numpy as np
 
 from tillbook.llm.arrays import GOLDEN, bounds_of, owners_of, portions, run_bounds, spans
 
-DECAY = 0.7
-MOST_SKIPPED = 3
+DECAY = 0.9
+MOST_SKIPPED = 4
 # The normalised kernel is raised to this power, which keeps it a kernel and silences faint likenesses.
 POWER = 3
 

@@ -57,27 +57,32 @@ def fit_toxicity(
     label or without words are left out, and other columns are ignored. Without toxic examples every
     text scores near 0, and with none but toxic ones near 1.
     """
-    texts, toxic = _drop_copies(*_sample(labelled, sample_rows, sample_bytes))
+    texts, toxic, toxic_share = _sample(labelled, sample_rows, sample_bytes)
+    texts, toxic = _drop_copies(texts, toxic)
     if toxic.all() or not toxic.any():
         constant = np.append(np.zeros(_SUMMARY_WIDTH - 1), 10 if toxic.any() else -10)
         return ToxicityModel(SentenceMachine(Landmarks([]), np.empty(0), -1.0), constant)
     sentences = split_sentences(texts)
     machine = train_machine(sentences, toxic, landmarks)
-    return ToxicityModel(machine, _fit_logistic(_summarise(sentences, machine.margins(sentences.words)), toxic))
+    pooling = _fit_logistic(_summarise(sentences, machine.margins(sentences.words)), toxic)
+    # The sample favours the rarer label; this restores the odds of all labelled texts.
+    pooling[-1] += _log_odds(toxic_share) - _log_odds(toxic.mean())
+    return ToxicityModel(machine, pooling)
 
 
-def _sample(labelled: DataFrame, rows: int, size: int) -> tuple[pa.Array, np.ndarray]:
-    """Choose on hashes and sizes first, so that only the chosen texts travel."""
+def _sample(labelled: DataFrame, rows: int, size: int) -> tuple[pa.Array, np.ndarray, float]:
+    """Sampled texts, their labels, and the toxic share of all texts. Hashes are drawn, so only chosen texts travel."""
     examples = labelled.select(whole_text("text").alias("text"), F.col("toxic").cast("boolean"))
     examples = examples.where(F.col("text").rlike(r"\S")).withColumn("key", F.xxhash64("text", "toxic"))
     chosen = []
     with temporary_table(examples.select("key", "toxic", F.octet_length("text").alias("size")).distinct()) as keys:
+        toxic_share = keys.agg(F.avg(keys.toxic.cast("int"))).first()[0]
         for label in (False, True):
             drawn = bounded_sample(keys.where((keys.toxic == label) & (keys.size <= size)), rows, "key").toArrow()
             chosen.append(drawn.select(["key"]).filter(bounds_of(drawn["size"].to_numpy())[1:] <= size))
     wanted = F.broadcast(labelled.sparkSession.createDataFrame(pa.concat_tables(chosen), "key long"))
     sample = examples.join(wanted, "key", "left_semi").dropDuplicates(["key"]).toArrow().sort_by("key")
-    return sample["text"].combine_chunks(), sample["toxic"].to_numpy()
+    return sample["text"].combine_chunks(), sample["toxic"].to_numpy(), toxic_share
 
 
 def _drop_copies(texts: pa.Array, toxic: np.ndarray) -> tuple[pa.Array, np.ndarray]:
@@ -96,10 +101,10 @@ def _summarise(sentences: Sentences, margins: np.ndarray) -> np.ndarray:
     Evidence runs from 0 at the clean edge of the machine's margin to 1 at the toxic edge.
     """
     owners, texts = owners_of(sentences.text_bounds), len(sentences.text_bounds) - 1
-    evidence = np.maximum(margins + 1, 0) / 2
+    evidence = np.clip((margins + 1) / 2, 0, 1)
     most = np.zeros(texts)
-    np.maximum.at(most, owners, np.minimum(evidence, 1))
-    total = np.bincount(owners, evidence * np.minimum(evidence, 1) ** 2, texts)
+    np.maximum.at(most, owners, evidence)
+    total = np.bincount(owners, evidence**2, texts)
     words = np.diff(sentences.words.bounds[sentences.text_bounds])
     return np.column_stack([most, np.log1p(total), np.log1p(200 * total / (words + 20)), np.ones(texts)])
 
@@ -113,6 +118,10 @@ def _fit_logistic(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return weights
 
 
+def _log_odds(share: float) -> float:
+    return np.log(share / (1 - share))
+
+
 def _weigh(machine: SentenceMachine, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return machine.weigh(words), np.ones(len(words), np.int64)
 
