@@ -31,6 +31,8 @@ _SHORT_CHARS = 25
 
 _SIBLING_SHARE = 0.2
 _SIBLING_POINTS = 10
+_SIBLING_LINK_DENSITY = 0.25
+_MENU_LINK_DENSITY = 0.7
 
 
 def main_text(html: Column | str) -> Column:
@@ -54,10 +56,9 @@ def extract(html: str) -> str:
 
     kept = {best}
     for element in page.elements:
-        beside = element.parent is best.parent and _continues(best, element)
-        if beside or (element.parent in kept and not _is_link_list(element)):
+        if element.parent in kept or (element.parent is best.parent and _continues(best, element)):
             kept.add(element)
-    return "\n".join(block.text for block in page.blocks if block.element in kept and not _is_link_list(best))
+    return "\n".join(block.text for block in page.blocks if block.element in kept and not _is_menu_entry(block))
 
 
 def _add_up(page: Page) -> None:
@@ -104,9 +105,11 @@ def _continues(best: Element, sibling: Element) -> bool:
         return sibling.tag == "h1"
     same_kind = bool(best.hints) and (sibling.tag, sibling.hints) == (best.tag, best.hints)
     if same_kind or sibling.tag in _RUNNING_TEXT or sibling.tag == best.tag == "section":
-        return _link_density(sibling) < 0.25
+        return _link_density(sibling) < _SIBLING_LINK_DENSITY
     return _score(sibling) >= max(_SIBLING_POINTS, _SIBLING_SHARE * _score(best))
 
 
-def _is_link_list(element: Element) -> bool:
-    return element.tag not in _PARAGRAPHS and element.tag not in ("article", "td") and _link_density(element) > 0.7
+def _is_menu_entry(block: Block) -> bool:
+    """Whether a block is a link among links. A title or a paragraph that is one link isn't."""
+    holder = block.element.parent if block.element.tag in _PARAGRAPHS else block.element
+    return min(block.link_chars / len(block.text), _link_density(holder)) > _MENU_LINK_DENSITY
