@@ -65,7 +65,7 @@ def train_machine(sentences: Sentences, toxic: np.ndarray, landmark_count: int)
     clean = np.flatnonzero(is_clean)
     positives = random.permutation(np.unique(owners[cued]))[: 2 * _SENTENCES_PER_ROUND]
     negatives = random.permutation(clean)[:_SENTENCES_PER_ROUND]
-    examples = _with_disguised(words, random.permutation(words.codes[cued])[:_DISGUISED_CUES], random)
+    examples = _with_disguised(words, random.choice(np.flatnonzero(cued), _DISGUISED_CUES), random)
     positives = np.append(positives, np.arange(len(words.bounds), len(examples.bounds)) - 1)
     machine = _solve(examples, chosen, positives, negatives)
     for _ in range(_MINING_ROUNDS):
@@ -120,18 +120,18 @@ def _association(texts: np.ndarray, codes: np.ndarray, toxic: np.ndarray, size:
     return np.bincount(pairs % size, evidence[pairs // size], size)
 
 
-def _with_disguised(words: Words, cues: np.ndarray, random: np.random.Generator) -> Words:
-    """Add each of `cues` with a letter inserted, as a sentence of its own, so that the margin takes in such forms."""
+def _with_disguised(words: Words, places: np.ndarray, random: np.random.Generator) -> Words:
+    """Repeat the sentence at each of `places` with a letter put into the word there, so that such forms are learned."""
     disguised = []
-    for word in to_strings(words.vocabulary.take(cues)):
+    for word in to_strings(words.vocabulary.take(words.codes[places])):
         at = random.integers(1, max(len(word), 2))
         disguised.append(word[:at] + random.choice(list(string.ascii_lowercase)) + word[at:])
-    added = np.arange(len(disguised))
-    return Words(
-        pa.concat_arrays([words.vocabulary, pa.array(disguised, words.vocabulary.type)]),
-        np.append(words.codes, len(words.vocabulary) + added),
-        np.append(words.bounds, len(words.codes) + added + 1),
-    )
+    sentences = np.searchsorted(words.bounds, places, "right") - 1
+    starts, lengths = words.bounds[sentences], np.diff(words.bounds)[sentences]
+    codes, bounds = words.codes[spans(starts, lengths)], bounds_of(lengths)
+    codes[bounds[:-1] + places - starts] = len(words.vocabulary) + np.arange(len(places))
+    vocabulary = pa.concat_arrays([words.vocabulary, pa.array(disguised, words.vocabulary.type)])
+    return Words(vocabulary, np.append(words.codes, codes), np.append(words.bounds, len(words.codes) + bounds[1:]))
 
 
 def _top(values: np.ndarray, count: int) -> np.ndarray:
