@@ -26,6 +26,7 @@ BODIES = [
     '[{"gender": {"a" : [1.0, "]"],"b":{}}, "quantity": [ ], "shop": {"client_id": 9, "x": [[{"y": 1e2}]]}}]',
     '[{"damaged": 1, "arrays": 2, "seal": 3, "": 4, "é": 5, "😀": 6, "\\uffff": 7}]',
     '[{"gender": ":1", "a": "b", ":2.0": 3.0, "quantity": ":[1.0]"}]',
+    '[{"gender": ' + '[ {"a\\"]": ' * 100 + "1.50" + "} ]" * 100 + ', "quantity": 2.0}]',
 ]
 UNREADABLE = [
     None,

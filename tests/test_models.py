@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, query
 from tests.rows import frame, purchase
 from tillbook.models import segments, unusual
+from tillbook.models.client_outlook import ClientOutlook
 from tillbook.models.offers import recommend
 from tillbook.plans import learning
 from tillbook.sources.store import Store
@@ -110,11 +111,32 @@ def test_offers_get_more_hits_than_the_most_popular_products(spark, sample_dir):
     assert hits > naive_hits
 
 
-def test_every_client_of_odd_tables_gets_all_the_offers_there_are(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr("tillbook.models.offers.LONGEST_HISTORY", 20)
+def test_every_client_of_odd_tables_gets_all_the_offers_there_are(spark, odd_dir):
     check_offers(spark, odd_dir)
 
 
+def test_offers_are_the_same_however_histories_are_split(spark, sample_dir, monkeypatch):
+    purchases, cutoff = read_purchases(spark, sample_dir), date(2022, 12, 31)
+    whole = recommend(purchases, cutoff).collect()
+    monkeypatch.setattr("tillbook.operators.skew.ROWS_PER_TASK", 7)
+    assert_rows(recommend(purchases, cutoff), whole)
+
+
+@pytest.mark.parametrize(("reach", "related"), [(1, [2]), (3, [2, 3, 4])])
+def test_the_reach_decides_which_products_are_related(spark, reach, related):
+    rows = [purchase(client=client, product=product) for client in range(30) for product in range(1, 7)]
+    offered = recommend(frame(spark, [*rows, purchase(client=99)]), date(2023, 12, 31), reach=reach).collect()
+    assert sorted(offer.product_id for offer in offered if offer.score > 1) == related
+
+
+def test_twenty_clients_with_mixed_outcomes_get_fitted_predictions(spark):
+    months = {client: range(1, 13) if client % 2 else range(1, 3 + client // 4) for client in range(20)}
+    rows = [purchase(f"2023-{month:02d}-10", client) for client in months for month in months[client]]
+    outlook = ClientOutlook(frame(spark, rows), date(2023, 12, 31))
+    assert all((row.churn_probability < 0.5) == (row.client_id % 2 == 1) for row in outlook.churn().collect())
+    assert all((row.predicted_revenue > 15) == (row.client_id % 2 == 1) for row in outlook.revenue().collect())
+
+
 def test_offers_follow_a_clients_taste_before_popularity(spark):
     tastes = {client: [1, 2] if client < 20 else [10 + client % 4] for client in range(200)} | {200: [1]}
     rows = [purchase(client=client, product=product) for client, products in tastes.items() for product in products]

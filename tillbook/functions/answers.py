@@ -24,8 +24,8 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _OPENING = rf"{_SPACE}[\[{{]"
 
-# An array or object that nests deeper than this inside a record comes back respelled.
-_DEEPEST_KEPT_AS_WRITTEN = 32
+# A record's values lie inside two brackets: the answer's and the record's own.
+_RECORD_DEPTH = 2
 
 
 def text_records(body: Column, fields: Sequence[str]) -> Column:
@@ -35,13 +35,9 @@ def text_records(body: Column, fields: Sequence[str]) -> Column:
     name gives null. Of a repeated name the last one counts.
     """
     record = f"struct<{', '.join(f'{name}: string' for name in fields)}>"
-
-    def parse(text: Column) -> Column:
-        return _objects(body, text, record, fields[0])
-
     # Quoting a nested value would hide a mistake inside it, so such a body is checked as it is first.
-    nested = F.when(parse(body).isNotNull(), _quote_nested_values(body))
-    return parse(_quote_numbers(F.when(body.rlike(f":{_OPENING}"), nested).otherwise(body)))
+    nested = F.when(_objects(body, body, "struct<seal: string>", "seal").isNotNull(), _quote_nested_values(body))
+    return _objects(body, _quote_numbers(F.when(body.rlike(f":{_OPENING}"), nested).otherwise(body)), record, fields[0])
 
 
 def record_names(body: Column) -> Column:
@@ -80,16 +76,33 @@ def _quote_numbers(text: Column) -> Column:
 
 
 def _quote_nested_values(text: Column) -> Column:
-    """Turn each array or object that is the value of a name into a string. `text` must be valid JSON."""
-    nested = ""
-    for _ in range(_DEEPEST_KEPT_AS_WRITTEN):
-        nested = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}{nested and "|" + nested})*+[\]}}]'
-    anything_else = rf'(?:[^":]++|{_STRING}|:(?!{_OPENING}))++'
-    pieces = F.regexp_extract_all(text, F.lit(f":{_SPACE}{nested}|{anything_else}|:"), 0)
-
-    def quote(piece: Column) -> Column:
-        in_brackets = F.to_json(F.array(F.regexp_replace(piece, rf"\A:{_SPACE}", "")))
-        quoted = F.concat(F.lit(":"), F.substring(in_brackets, 2, F.length(in_brackets) - 2))
-        return F.when(piece.rlike(rf"\A:{_OPENING}"), quoted).otherwise(piece)
-
-    return F.array_join(F.transform(pieces, quote), "")
+    """Turn each array or object inside a record into a string, at any depth. `text` must be valid JSON."""
+
+    def step(token: Column) -> Column:
+        return F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+
+    def quote(token: Column, depth: Column) -> Column:
+        in_brackets = F.to_json(F.array(token))
+        return (
+            F.when((depth == _RECORD_DEPTH + 1) & (step(token) == 1), F.concat(F.lit('"'), token))
+            .when((depth == _RECORD_DEPTH) & (step(token) == -1), F.concat(token, F.lit('"')))
+            .when(depth > _RECORD_DEPTH, F.substring(in_brackets, 3, F.length(in_brackets) - 4))
+            .otherwise(token)
+        )
+
+    def quote_all(tokens: Column) -> Column:
+        return F.array_join(F.zip_with(tokens, _running_sums(F.transform(tokens, step)), quote), "")
+
+    # A token is a bracket outside strings, or all that lies between two of those.
+    found = F.regexp_extract_all(text, F.lit(rf'[\[\]{{}}]|(?:[^"\[\]{{}}]++|{_STRING})++'), 0)
+    return F.transform(F.array(found), quote_all)[0]
+
+
+def _running_sums(numbers: Column) -> Column:
+    """The sums of an array up to each element. Each pass doubles the stretch summed, so there are few."""
+
+    def extend(sums: Column, stretch: Column) -> Column:
+        longer = F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - stretch), F.lit(0)))
+        return F.when(stretch < F.size(sums), longer).otherwise(sums)
+
+    return F.aggregate(F.expr(f"array{tuple(1 << bit for bit in range(31))}"), numbers, extend)

@@ -23,9 +23,6 @@ from tillbook.scratch import checkpoint_and_measure
 # A client's mean order value starts from that of all clients, with the weight of this many orders.
 _PRIOR_ORDERS = 2
 
-# With fewer clients to learn from, everyone gets their mean outcome.
-_LEAST_TO_FIT = 30
-
 
 def _view(name: str, age: str, horizon: int) -> Column:
     """Aggregate a client's orders into what was known on one day, and what came in the horizon after it.
@@ -101,12 +98,15 @@ class ClientOutlook:
         )
 
     def _learn_share(self, label: str) -> Column:
-        """Fit a logistic model of `label`, a share between 0 and 1, and return its prediction for now."""
+        """Fit a logistic model of `label`, a share between 0 and 1, and return its prediction for now.
+
+        If all examples have one label, that is the prediction; without examples it is a half.
+        """
         past = F.array(*map(F.expr, _features("past", self._horizon)))
         examples = self._clients.where("past.orders > 0")
         examples = examples.select(array_to_vector(past).alias("features"), F.expr(label).alias("label"))
-        count, mean, varies = examples.selectExpr("count(*)", "avg(label)", "min(label) < max(label)").first()
-        if count < _LEAST_TO_FIT or not varies:
+        mean, varies = examples.selectExpr("avg(label)", "min(label) < max(label)").first()
+        if not varies:
             return F.lit(0.5 if mean is None else mean)
         model = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-4).fit(examples)
         terms = [f"{weight:.9e}D * {x}" for weight, x in zip(model.coefficients, _features("now", self._horizon))]

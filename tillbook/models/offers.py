@@ -18,16 +18,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import purchase_date
+from tillbook.operators import skew
 from tillbook.operators.running import running_totals
 from tillbook.operators.skew import Lookup, count_up
 from tillbook.params import Period
-from tillbook.scratch import checkpoint, checkpoint_and_measure
-
-# Two products are near each other if they are at most this many places apart in a history.
-REACH = 4
-
-# A history with more products than this is dealt into several, so that no task has to sort it whole.
-LONGEST_HISTORY = 100_000
+from tillbook.scratch import checkpoint
 
 # A rule's confidence is discounted as if this many more buyers of its product hadn't taken the other.
 PRIOR_BUYERS = 10
@@ -41,21 +36,21 @@ POPULARITY_HALF_LIFE = 60
 POPULARITY_WEIGHT = 3.0
 
 
-def recommend(purchases: DataFrame, cutoff: date, offers: int = 10) -> DataFrame:
-    """Each client's `offers` best products among those they hadn't bought, from purchases up to `cutoff`."""
-    if offers < 1:
-        raise ValueError("a client must get at least one offer")
+def recommend(purchases: DataFrame, cutoff: date, offers: int = 10, reach: int = 4) -> DataFrame:
+    """Each client's `offers` best products among those they hadn't bought, from purchases up to `cutoff`.
+
+    Two products are near each other if they are at most `reach` places apart in a history, within
+    one checkout too. The work of finding rules grows in proportion to it.
+    """
+    if offers < 1 or reach < 1:
+        raise ValueError("a client must get at least one offer, and the reach must be at least one place")
     bought = Period.until(cutoff).filter(purchases).groupBy("client_id", "product_id")
     age = F.datediff(F.lit(cutoff), F.max(purchase_date())).alias("age")
     owned = checkpoint(bought.agg(F.min("purchase_datetime").alias("first_bought"), age))
-    clients, found = checkpoint_and_measure(
-        owned.groupBy("client_id").agg(F.count("*").alias("products")),
-        too_long=F.count_if(F.col("products") > LONGEST_HISTORY),
-    )
-    too_long = Lookup(clients.where(F.col("products") > LONGEST_HISTORY), ["client_id"], found["too_long"])
+    clients = owned.groupBy("client_id").agg(F.count("*").alias("products"))
     products = _popularity(owned)
 
-    rules = Lookup(_rules(_meetings(owned, too_long), products), ["owned_id"])
+    rules = Lookup(_rules(_meetings(owned, reach), products), ["owned_id"])
     by_rule = rules.join(owned.selectExpr("client_id", "product_id AS owned_id"))
     places = count_up(clients.withColumn("depth", F.col("products") + offers), "depth", "place")
     by_popularity = Lookup(products.frame, ["place"], products.row_count).join(places)
@@ -94,13 +89,20 @@ def _popularity(owned: DataFrame) -> Lookup:
     return Lookup(ranked, ["product_id"], totals["rows"])
 
 
-def _meetings(owned: DataFrame, too_long: Lookup) -> DataFrame:
-    """For products `a` below `b`, the number of `meetings`: histories in which they are near each other."""
-    part = F.pmod(F.xxhash64("product_id"), F.coalesce(F.ceil(F.col("products") / LONGEST_HISTORY), F.lit(1)))
-    history = Window.partitionBy("client_id", part).orderBy("first_bought", "product_id")
-    following = F.array(*(F.lead("product_id", places + 1).over(history) for places in range(REACH)))
-    steps = too_long.join(owned, "left").select("product_id", following.alias("following"))
-    near = steps.selectExpr("product_id", "explode(following) AS other").where("other IS NOT NULL")
+def _meetings(owned: DataFrame, reach: int) -> DataFrame:
+    """For products `a` below `b`, the number of `meetings`: histories in which they are near each other.
+
+    All histories are laid end to end and cut into stretches, so no task holds a long one whole. The
+    first rows of a stretch are also lent to the one before, whose last rows they follow.
+    """
+    length = max(skew.ROWS_PER_TASK, reach)
+    placed, _ = running_totals(owned.drop("age"), ["client_id", "first_bought", "product_id"], {"place": F.lit(1)})
+    placed = placed.withColumn("lent", F.expr(f"explode(IF(place % {length} < {reach}, array(0, 1), array(0)))"))
+    stretch = Window.partitionBy(F.expr(f"place div {length} - lent")).orderBy("place")
+    other = F.expr("struct(client_id AS owner, product_id AS other)")
+    following = F.array(*(F.lead("entry", places + 1).over(stretch) for places in range(reach)))
+    steps = placed.withColumn("entry", other).withColumn("following", following).where("lent = 0")
+    near = steps.selectExpr("client_id", "product_id", "inline(following)").where("owner = client_id")
     pairs = near.selectExpr("least(product_id, other) AS a", "greatest(product_id, other) AS b")
     return pairs.groupBy("a", "b").agg(F.count("*").alias("meetings"))
 

@@ -50,11 +50,20 @@ def forecast_product_demand(
 
 
 def recommend_products(
-    spark: SparkSession, data_dir: str, *, cutoff: DateLike = YEAR_END, offer_count: int = 10, store: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: DateLike = YEAR_END,
+    offer_count: int = 10,
+    reach: int = 4,
+    store: str | None = None,
 ) -> DataFrame:
-    """Choose the products to offer each client next, among those they hadn't bought by the cutoff."""
+    """Choose the products to offer each client next, among those they hadn't bought by the cutoff.
+
+    Products count as related if clients first bought them at most `reach` products apart.
+    """
     purchases, day = read_purchases(spark, data_dir), parse_date(cutoff, "cutoff")
-    chosen = offers.recommend(purchases, day, offer_count)
+    chosen = offers.recommend(purchases, day, offer_count, reach)
     return _publish(store, "offers", chosen, lambda stored: offers.offer_quality(stored, purchases, day))
 
 
