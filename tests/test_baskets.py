@@ -13,6 +13,7 @@ from tests.compare import assert_rows, query
 from tillbook.operators import baskets
 from tillbook.operators.components import connected_components
 from tillbook.operators.itemsets import frequent_sets
+from tillbook.operators.partners import partner_counts
 from tillbook.operators.walk import walk_scores
 from tillbook.plans import products
 
@@ -45,6 +46,17 @@ def test_a_basket_of_the_whole_catalogue_counts_without_being_paired(spark):
     assert_rows(walk_scores(catalogue).select("partners").distinct(), [(59_999,)])
 
 
+def test_partners_are_counted_exactly_over_many_overlapping_large_baskets(spark):
+    lines = spark.range(30 * 20_000).selectExpr("INT(id % 30) AS number", "id div 30 AS item")
+    lines = lines.where("pmod(xxhash64(number, item), 5) = 0")
+    masks = np.zeros(20_000, np.int64)
+    for number, item in lines.collect():
+        masks[item] |= 1 << number
+    expected = [(item, int(np.count_nonzero(masks & mask)) - 1) for item, mask in enumerate(masks) if mask]
+    no_edges = spark.createDataFrame([], "item long, partner long")
+    assert_rows(partner_counts(baskets.Baskets(lines, ["number"], "item"), no_edges), expected)
+
+
 def assert_true_walk(scores, contents):
     items = sorted({item for basket in contents for item in basket})
     index = {item: place for place, item in enumerate(items)}

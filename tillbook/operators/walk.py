@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators import skew
-from tillbook.operators.baskets import Baskets, Blocks, take_next
+from tillbook.operators.baskets import Baskets, take_next
+from tillbook.operators.partners import partner_counts
 from tillbook.operators.skew import Lookup, spread
 from tillbook.scratch import checkpoint_and_measure
 
@@ -31,7 +32,7 @@ def walk_scores(baskets: Baskets, damping: float = 0.85, tolerance: float = 0.00
     pairs = take_next(take_next(baskets.small, "a"), "b").groupBy("a", "b").count()
     pairs, listed = checkpoint_and_measure(pairs, edges=F.count("*") * 2)
     edges = pairs.selectExpr("stack(2, a, b, b, a) AS (item, partner)", "count")
-    items = baskets.items().join(_partner_counts(baskets, edges), "item", "left").fillna(0)
+    items = baskets.items().join(partner_counts(baskets, edges), "item", "left").fillna(0)
     shards = F.greatest(F.ceil(F.col("partners") / skew.ROWS_PER_TASK), F.lit(1)).alias("shards")
     items, found = checkpoint_and_measure(items.select("item", "partners", "weight", shards), rows=F.count("*"))
 
@@ -104,27 +105,3 @@ def _with_image(state: DataFrame, flows: DataFrame, damping: float) -> DataFrame
     carried = [F.expr(f"max({name}) AS {name}") for name in state.columns if name != "item"]
     image = F.expr(f"max(residual) - {damping}D * coalesce(sum(inflow), 0) AS image")
     return state.unionByName(flows, allowMissingColumns=True).groupBy("item").agg(*carried, image)
-
-
-def _partner_counts(baskets: Baskets, edges: DataFrame) -> DataFrame:
-    """Each item's number of distinct `partners`, given the `edges` of the small baskets.
-
-    Items that lie in exactly the same large baskets have the same partners there. They form one
-    kind, named by a 128-bit hash of those baskets, and only kinds are paired, not their items.
-    """
-    if baskets.large is None:
-        return edges.groupBy("item").agg(F.count("*").alias("partners"))
-    halves = [F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(half) for half in ("high", "low")]
-    kinds = Lookup(baskets.large.groupBy("item").agg(F.struct(*halves).alias("kind")), ["item"])
-    blocks = Blocks(kinds.join(baskets.large).selectExpr("basket", "kind AS item").distinct())
-    meeting = blocks.pair(blocks.lines, "other").selectExpr("item AS kind", "other").distinct()
-    meeting = Lookup(meeting, ["kind", "other"])
-
-    sizes = Lookup(kinds.frame.groupBy(F.col("kind").alias("other")).count(), ["other"])
-    reach = sizes.join(meeting.frame).groupBy("kind").agg(F.expr("sum(count) - 1 AS partners"))
-    in_large = Lookup(reach, ["kind"], sizes.row_count).join(kinds.frame).select("item", "partners")
-
-    partner_kinds = kinds.renamed(item="partner", kind="other")
-    only_in_small = meeting.join(partner_kinds.join(kinds.join(edges, "left"), "left"), "left_anti")
-    both = in_large.union(only_in_small.select("item", F.lit(1)))
-    return both.groupBy("item").agg(F.sum("partners").alias("partners"))
