@@ -19,6 +19,7 @@ def build() -> dict[str, list[Row]]:
         "raw_purchases": _raw_purchases(chance),
         "day_files": _day_files(chance),
         "report_selections": _selections(),
+        "unchecked_purchases": _unchecked_purchases(),
     }
 
 
@@ -148,3 +149,10 @@ def _selections() -> list[Row]:
     ]
     names = ("selection_id", "start_date", "end_date", "scale_xyz")
     return [dict(zip(names, (number, *values))) for number, values in enumerate(typed)]
+
+
+def _unchecked_purchases() -> list[Row]:
+    unfilled = [purchase() | {name: None} for name in ("id", *purchase())]
+    broken = [purchase(quantity=-1), purchase(discount=11), purchase(gender="male"), purchase(id=7), purchase(id=7)]
+    overflowing = purchase(price="99999999.99") | {"quantity": 2**31 - 1}
+    return [{"row_no": number, **row} for number, row in enumerate([*unfilled, *broken, overflowing])]

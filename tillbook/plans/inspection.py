@@ -63,6 +63,11 @@ def audit_purchase_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.table_audit(tables.read_purchases(spark, data_dir))
 
 
+def audit_unchecked_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check a table that other tools wrote without any constraint, month by month, before it is taken over."""
+    return monitoring.table_audit(tables.read_table(spark, data_dir, "unchecked_purchases"))
+
+
 def refetch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what the source changed in the days that were fetched again, before they are reloaded."""
     return monitoring.refetch_changes(tables.read_raw_purchases(spark, data_dir))

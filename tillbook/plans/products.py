@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.analytics import assortment, checkouts, cross_analysis, products, stock
+from tillbook.analytics import assortment, checkouts, cross_analysis, products, seasons, stock
 from tillbook.params import DateLike, Period, parse_scale
 from tillbook.plans.defaults import YEAR_END, YEAR_START
 from tillbook.sources.tables import read_purchases
@@ -71,6 +71,16 @@ def product_sales_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.sales_spikes(read_purchases(spark, data_dir))
 
 
+def product_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each product's seasonal profile and how well it repeats, to tell seasonal products from erratic ones."""
+    return seasons.seasonality(read_purchases(spark, data_dir))
+
+
+def promotion_payback(spark: SparkSession, data_dir: str, *, least_percent: int = 10) -> DataFrame:
+    """Find each product's runs of heavily discounted weeks, and measure what they added to its ordinary sales."""
+    return seasons.promotions(read_purchases(spark, data_dir), least_percent)
+
+
 def product_pair_affinity(spark: SparkSession, data_dir: str, *, least_together: int = 3) -> DataFrame:
     """Find the pairs of products that are bought together, with confidence and lift."""
     return checkouts.pair_affinity(read_purchases(spark, data_dir), least_together)

@@ -116,8 +116,13 @@ REPORT_SELECTIONS = T.StructType(
     ]
 )
 
+UNCHECKED_PURCHASES = T.StructType(
+    [_column("row_no", T.LongType(), "Unique number of the stored row", required=True), *PURCHASES.toNullable()]
+)
+
 INPUT_TABLES = {
     "purchases": PURCHASES,
+    "unchecked_purchases": UNCHECKED_PURCHASES,
     "day_files": DAY_FILES,
     "raw_purchases": RAW_PURCHASES,
     "report_selections": REPORT_SELECTIONS,
@@ -144,9 +149,8 @@ PURCHASE_CHECKS = {
 # A stored row also needs an id.
 ROW_CHECKS = {**PURCHASE_CHECKS, "null_id": "id IS NULL"}
 
+# A replay fills in a missing discount, so one that is still null could not be read.
+REPLAY_CHECKS = {**PURCHASE_CHECKS, "null_discount_per_item": "discount_per_item IS NULL"}
+
 # The loader is stricter than the table: the source must send a gender and a discount too.
-RECORD_CHECKS = {
-    **PURCHASE_CHECKS,
-    "gender_length": "gender IS NULL OR length(gender) > 1",
-    "null_discount_per_item": "discount_per_item IS NULL",
-}
+RECORD_CHECKS = {**REPLAY_CHECKS, "gender_length": "gender IS NULL OR length(gender) > 1"}
