@@ -7,7 +7,7 @@ import os
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests import odd_tables
 from tests.rows import write_tables
@@ -37,6 +37,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Tables of some 35,000 purchases."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -73,6 +75,19 @@ def many_partitions(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def plan(spark: SparkSession, capsys: pytest.CaptureFixture) -> Iterator[Callable[[DataFrame], str]]:
+    """A function that gives the physical plan of a DataFrame as text."""
+
+    def explain(result: DataFrame) -> str:
+        result.explain()
+        return capsys.readouterr().out
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    yield explain
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
 @pytest.fixture
 def stop_at_commit(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
     """A function that makes a job die, once, just before or just after a store publishes a given version."""

@@ -75,11 +75,12 @@ def frame(spark: SparkSession, rows: Sequence[Row], table: str = "purchases") ->
 
 
 def write_tables(folder: Path, **tables: Sequence[Row]) -> str:
-    """Add one file to each of the named tables of a data folder, and return the folder."""
+    """Add one file to each of the named tables of a data folder, and return the folder. Ids go on counting."""
     for name, rows in tables.items():
         files = folder / f"{name}.parquet"
         files.mkdir(parents=True, exist_ok=True)
-        pq.write_table(_arrow_table(name, rows), files / f"part-{len(list(files.iterdir()))}.parquet")
+        sizes = [pq.read_metadata(file).num_rows for file in files.iterdir()]
+        pq.write_table(_arrow_table(name, rows, sum(sizes)), files / f"part-{len(sizes)}.parquet")
     return str(folder)
 
 
@@ -87,6 +88,6 @@ def _fetch(day: str, days_later: int) -> Row:
     return {"request_date": date.fromisoformat(day), "fetched_at": datetime.fromisoformat(day) + timedelta(days_later)}
 
 
-def _arrow_table(table: str, rows: Sequence[Row]) -> pa.Table:
-    numbered = [{"id": number, **row} for number, row in enumerate(rows, start=1)]
+def _arrow_table(table: str, rows: Sequence[Row], last_id: int = 0) -> pa.Table:
+    numbered = [{"id": number, **row} for number, row in enumerate(rows, start=last_id + 1)]
     return pa.Table.from_pylist(numbered, to_arrow_schema(INPUT_TABLES[table].toNullable()))

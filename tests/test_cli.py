@@ -1,12 +1,15 @@
 from __future__ import annotations
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from tests.compare import assert_rows
-from tests.rows import purchase, write_tables
+from tests.rows import day_file, purchase, record, write_tables
 from tillbook import cli
+from tillbook.params import today
+from tillbook.sources.purchase_store import PurchaseStore
 
 
 def test_a_job_takes_its_options_and_writes_its_result(spark, tmp_path):
@@ -25,7 +28,9 @@ def test_a_job_takes_its_options_and_writes_its_result(spark, tmp_path):
         ("entry_product_value --window-days 0", "at least one day"),
         ("project_cohort_ltv --months 0", "at least one month"),
         ("recency_chain_value --months 0", "at least one month"),
-        ("compact_purchase_table", "is not a store"),
+        ("recommend_products --reach 0", "at least one place"),
+        ("compact_purchase_table --file-mib 0", "must be positive"),
+        ("expired_folders", "is not a store"),
     ],
 )
 def test_a_bad_option_ends_with_a_message(spark, empty_dir, capsys, command, message):
@@ -34,6 +39,14 @@ def test_a_bad_option_ends_with_a_message(spark, empty_dir, capsys, command, mes
     assert message in capsys.readouterr().err
 
 
+def test_without_a_run_date_the_command_loads_yesterday_by_the_clock(spark, tmp_path, store_dir):
+    days = [str(today() - timedelta(days)) for days in range(3)] + ["2024-04-01"]
+    files = [day_file(number, day, [record(day, client_id=str(number))]) for number, day in enumerate(days)]
+    data_dir = write_tables(tmp_path / "data", day_files=files, purchases=[])
+    cli.main(["load_yesterday", "--data", data_dir, "--store", store_dir])
+    assert_rows(PurchaseStore(spark, store_dir).purchases().select("client_id"), [(1,)])
+
+
 def test_every_job_is_in_the_help_and_in_the_readme(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

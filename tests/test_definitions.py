@@ -13,16 +13,18 @@ from tillbook.plans.definitions import job_definitions
 DEFINED = list(job_definitions())
 ORDERED = {"abc_xyz", "rfm_scores", "cohort_rows", "ltv_by_cohort"}
 
+# These jobs describe a store, and so return rows or need one whatever the tables hold.
+ABOUT_STORES = {"expired_folders", "publish_named_tables"}
+
 # Streams meet the odd tables in a test of their own, batch by batch.
 CASES = [
     *(("sample_dir", name) for name in DEFINED),
     *(("odd_dir", name) for name in DEFINED if not name.startswith("stream_")),
-    *(("empty_dir", name) for name in jobs() if name != "compact_purchase_table"),
+    *(("empty_dir", name) for name in jobs() if name not in ABOUT_STORES),
 ]
 
 # Jobs that join a table of clients, products or files to single rows.
 JOINING = [
-    "cohort_rows",
     "assign_purchase_ids",
     "remove_rerun_copies",
     "ltv_by_selection",

@@ -8,8 +8,10 @@ import pytest
 
 from tests.compare import assert_rows
 from tests.rows import answer, day_file, purchase, record, write_tables
-from tillbook.plans import dashboard, loading, streams
+from tillbook.ingest import loads
+from tillbook.plans import dashboard, inspection, loading, streams
 from tillbook.sources.purchase_store import PurchaseStore
+from tillbook.sources.tables import read_table
 
 # These answers, the error page among them, are made up for the tests.
 FILES = [
@@ -54,8 +56,12 @@ def test_a_load_accounts_for_every_file_and_record(spark, data_dir, store_dir):
     assert PurchaseStore(spark, store_dir).version == store.version
 
 
-def test_a_stopped_history_load_resumes_after_its_last_commit(spark, data_dir, store_dir, stop_at_commit):
-    options = {"first_day": "2024-03-31", "run_date": "2024-04-02", "days_per_commit": 2, "store": store_dir}
+@pytest.mark.parametrize("days", [2, None])
+def test_a_stopped_history_load_resumes_after_its_last_commit(
+    spark, data_dir, store_dir, stop_at_commit, monkeypatch, days
+):
+    monkeypatch.setattr(loads, "FILES_PER_COMMIT", 3)
+    options = {"first_day": "2024-03-31", "run_date": "2024-04-02", "days_per_commit": days, "store": store_dir}
     stop_at_commit(2)
     with pytest.raises(InterruptedError):
         loading.load_history(spark, data_dir, **options)
@@ -69,6 +75,19 @@ def test_a_stopped_history_load_resumes_after_its_last_commit(spark, data_dir, s
     assert loading.load_yesterday(spark, data_dir, run_date="2024-04-03", store=store_dir).count() == 4
 
 
+def test_new_files_are_picked_without_shuffling_any_body(
+    spark, data_dir, store_dir, plan, monkeypatch, no_broadcasts, many_partitions
+):
+    files, store = read_table(spark, data_dir, "day_files"), PurchaseStore(spark, store_dir)
+    loads.load_files(store, files.where("file_id IN (9, 1)"))
+    check_records, plans = loads.checked_records, []
+    monkeypatch.setattr(loads, "checked_records", lambda new: plans.append(plan(new)) or check_records(new))
+    monkeypatch.setattr(loads, "KEYS_PER_BROADCAST", 2)
+    loads.load_files(store, files)
+    assert "body" in plans[0] and "Exchange hash" not in plans[0]
+    assert_rows(store.loaded_files().select("file_id"), [(file["file_id"],) for file in FILES])
+
+
 def test_a_repeated_backfill_stores_nothing_twice(spark, tmp_path, store_dir):
     late = [record("2024-03-29", purchase_datetime="2024-03-30")]
     files = [day_file(1, "2024-03-29", late * 3), day_file(2, "2024-03-29", late, fetch=2), *FILES[:1]]
@@ -127,3 +146,19 @@ def test_answers_landed_as_json_files_are_loaded_once_by_job_or_stream(spark, tm
     assert_rows(loading.load_history(spark, data_dir, store=store_dir).select("client_id"), [(1,), (2,)])
     assert_rows(streams.stream_load_day_files(spark, data_dir, store=store_dir).select("client_id"), [(1,), (2,), (5,)])
     assert dashboard.cohort_rows(spark, store_dir, start="2024-04-02", end="2024-04-30").count() == 1
+
+
+def test_the_audit_reports_a_file_of_zero_bytes(spark, tmp_path, land):
+    land("2024-04-01", "a.json", answer([record()]))
+    land("2024-04-01", "b.json", "")
+    assert_rows(inspection.audit_day_files(spark, str(tmp_path / "data")).select("status"), [("ok",), ("unreadable",)])
+
+
+@pytest.mark.parametrize("job", [loading.load_history, loading.load_yesterday, streams.stream_load_day_files])
+def test_a_file_of_zero_bytes_is_set_aside_once(spark, tmp_path, store_dir, land, job):
+    data_dir = write_tables(tmp_path / "data", purchases=[])
+    for name, text in (("a.json", ""), ("b.json", answer([record()]))):
+        land("2024-04-01", name, text)
+        job(spark, data_dir, store=store_dir)
+        unreadable = PurchaseStore(spark, store_dir).loaded_files().where("status = 'unreadable'")
+        assert_rows(unreadable.select("unreadable_reason"), [("no_body",)])

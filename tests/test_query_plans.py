@@ -9,22 +9,12 @@ import pytest
 from tests.rows import frame, purchase
 from tillbook.analytics import cohorts
 from tillbook.cli import jobs
+from tillbook.operators.skew import Lookup
 from tillbook.params import Period
-from tillbook.plans import dashboard, inspection
+from tillbook.plans import dashboard, estimates, inspection
 from tillbook.sources.purchase_store import PurchaseStore
 
 
-@pytest.fixture
-def plan(spark, capsys):
-    def explain(result):
-        result.explain()
-        return capsys.readouterr().out
-
-    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
-    yield explain
-    spark.conf.unset("spark.sql.maxMetadataStringLength")
-
-
 def test_ltv_reads_three_columns_of_its_period_once(spark, sample_dir, plan):
     text = plan(dashboard.ltv_by_cohort(spark, sample_dir))
     assert text.count("FileScan") == 1 and "Join" not in text
@@ -58,6 +48,25 @@ def test_validation_needs_neither_a_shuffle_nor_python(spark, sample_dir, plan):
     assert not re.search("Exchange|Python", plan(inspection.validate_records(spark, sample_dir)))
 
 
-def test_first_purchases_are_not_broadcast_beyond_the_limit(spark, plan, no_broadcasts, many_partitions):
-    text = plan(cohorts.cohort_rows(frame(spark, [purchase(client=client) for client in range(5)])))
+def test_a_lookup_is_not_broadcast_beyond_the_limit(spark, plan, no_broadcasts, many_partitions):
+    purchases = frame(spark, [purchase(client=client) for client in range(5)])
+    text = plan(Lookup(purchases.groupBy("client_id").count(), ["client_id"]).join(purchases))
     assert re.search(r"SortMergeJoin \[client_id#\d+L, _salt", text)
+
+
+def test_cohort_rows_take_one_scan_and_no_join(spark, sample_dir, plan):
+    text = plan(dashboard.cohort_rows(spark, sample_dir))
+    assert text.count("FileScan") == 1 and "Join" not in text
+
+
+def test_one_huge_day_of_a_client_spans_several_tasks_in_order(spark):
+    time = "TIMESTAMP_NTZ '2023-06-15' AS purchase_datetime"
+    rows = cohorts.cohort_rows(spark.range(450_001).selectExpr("IF(id < 200, id, 100) AS client_id", time))
+    found = rows.selectExpr("client_id", "spark_partition_id() AS task").toPandas()
+    assert len(found) == 450_001 and found.client_id.is_monotonic_increasing
+    assert found.task.value_counts().max() < len(found) / 3
+
+
+def test_the_quick_ltv_shuffles_less_than_the_sorted_one(spark, sample_dir, plan):
+    quick, exact = plan(estimates.approx_ltv(spark, sample_dir)), plan(dashboard.ltv_by_cohort(spark, sample_dir))
+    assert quick.count("Exchange") < exact.count("Exchange")

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -50,6 +51,20 @@ def test_a_reader_keeps_its_rows_when_the_table_is_replaced(spark, store_dir):
     assert old.count() == 1
 
 
+def test_a_store_frees_only_expired_folders_that_it_wrote_itself(spark, store_dir):
+    Store(spark, store_dir).replace("a", spark.range(1))
+    store, folders = Store(spark, store_dir), []
+    for size in (2, 3):
+        folders += store.folders("a")
+        store.replace("a", spark.range(size))
+    store.free_own_folders(timedelta(hours=1))
+    assert store.expired_folders(timedelta(hours=1)) == [] and store.expired_folders(timedelta(0)) == folders
+
+    store.free_own_folders(timedelta(0))
+    assert [Path(folder).exists() for folder in folders] == [True, False]
+    assert store.read("a").count() == 3
+
+
 def test_an_unknown_table_is_an_error(spark, store_dir):
     with pytest.raises(LookupError):
         Store(spark, store_dir).read("a")

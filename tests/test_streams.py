@@ -6,14 +6,15 @@ import random
 from datetime import date, datetime
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
 
 from tests import odd_tables
 from tests.compare import assert_matches_definition, assert_rows
 from tests.rows import frame, purchase, record, write_tables
+from tillbook.incremental.client_summary import ClientSummary
 from tillbook.incremental.ltv_table import LtvTable
 from tillbook.incremental.sessions import SessionTable
-from tillbook.plans import clients, streams
+from tillbook.plans import clients, estimates, streams
 from tillbook.sources.store import Store
 from tillbook.sources.tables import stream_table
 from tillbook.streaming import reports
@@ -47,7 +48,18 @@ def test_shuffled_batches_and_stops_do_not_change_the_result(spark, tmp_path, st
     assert_matches_definition(run_with_more(2), str(data_dir), name)
 
     getattr(streams, name)(spark, str(data_dir), store=store_dir)
-    assert Store(spark, store_dir).version == 3
+    rankings_published = name in ("stream_abc_xyz", "stream_rfm")
+    assert Store(spark, store_dir).version == 3 + rankings_published
+
+
+def test_classes_of_free_sales_are_an_error_until_revenue_arrives(spark, tmp_path, store_dir):
+    def classes(price):
+        rows = [record(day, price_per_item=price, total_price=price) for day in ("2024-04-01", "2024-04-08")]
+        return streams.stream_abc_xyz(spark, write_tables(tmp_path / "data", raw_purchases=rows), store=store_dir)
+
+    with pytest.raises(PySparkException, match="grand total"):
+        classes("0")
+    assert_rows(classes("5").select("total_quantity", "abc_total_price"), [(4, "C")])
 
 
 def test_a_running_stream_sets_late_records_aside(spark, tmp_path, store_dir):
@@ -116,3 +128,20 @@ def test_ltv_is_restated_only_by_rows_that_came_after_its_first_build(spark, tmp
     assert_rows(restate(purchase()), [])
     assert_rows(restate(purchase(created_at=datetime(2024, 1, 1))), [("update", 10, 20)])
     assert_rows(restate(), [("update", 10, 20)])
+
+
+def test_rows_with_any_load_time_or_id_are_taken_by_a_later_run(spark, tmp_path, store_dir):
+    def run(*rows):
+        data_dir = write_tables(tmp_path / "data", purchases=rows, report_selections=[])
+        for job in (clients.upsert_client_summary, clients.restate_ltv, estimates.approx_clients_by_selection):
+            job(spark, data_dir, store=store_dir)
+        return Store(spark, store_dir)
+
+    loaded = datetime(2024, 2, 5)
+    run(purchase(id=100), purchase(id=101, created_at=loaded))
+    late = {102: None, 103: loaded, 104: datetime(2024, 1, 2), -70: datetime(2023, 7, 1)}
+    store = run(*(purchase("2023-05-01", id=number, created_at=time) for number, time in late.items()))
+    assert_rows(ClientSummary(store).read().select("frequency", "row_count", "monetary"), [(2, 6, 60)])
+    assert_rows(LtvTable(store).read().selectExpr("month(cohort)", "month(month)", "revenue"), [(5, 5, 40), (5, 6, 20)])
+    assert_rows(store.read("daily_summaries").select("row_count"), [(2,), (4,)])
+    assert run().version == store.version

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from tests.compare import assert_rows, query
+from tests.compare import assert_matches_definition, assert_rows, query
 from tests.rows import frame, purchase, record, write_tables
 from tillbook.ingest import upkeep
 from tillbook.plans import inspection, loading
@@ -38,7 +41,7 @@ def test_a_write_with_a_bad_row_stores_nothing(spark, store):
 
 def test_a_copy_that_lost_a_row_is_not_published(spark, store, monkeypatch):
     add_purchases = store.add_purchases
-    monkeypatch.setattr(store, "add_purchases", lambda rows: add_purchases(rows.where("id != 2")))
+    monkeypatch.setattr(store, "add_purchases", lambda rows, **options: add_purchases(rows.where("id != 2"), **options))
     with pytest.raises(RuntimeError, match="2023-06-15 differ"):
         upkeep.import_and_verify(store, frame(spark, [purchase()] * 3))
     assert not store.has("purchases")
@@ -64,16 +67,50 @@ def test_compaction_folds_recent_loads_and_changes_no_row(spark, store_dir):
         upkeep.reload_days(store, frame(spark, rows, "raw_purchases"))
     before = store.purchases().collect()
 
-    assert_rows(loading.compact_purchase_table(spark, store_dir).select("row_count"), [(1,), (1,)])
-    assert loading.compact_purchase_table(spark, store_dir).isEmpty()
+    folded = loading.compact_purchase_table(spark, store_dir).collect()
+    assert_rows(loading.compact_purchase_table(spark, store_dir), folded)
     compacted = PurchaseStore(spark, store_dir)
     assert_rows(compacted.purchases(), before)
-    assert compacted.folders("purchases")[:-1] == store.folders("purchases")[:1]
+    assert len(compacted.folders("purchases")) == 1 and compacted.version == store.version + 1
 
     upkeep.reload_days(compacted, frame(spark, [record(fetch=3, client_id="3")], "raw_purchases"))
     assert_rows(compacted.purchases().select("client_id"), [(1,), (1,), (3,)])
 
 
+def test_compaction_leaves_large_files_alone(spark, store):
+    upkeep.import_history(store, frame(spark, [purchase(client=n, product=n, price=n) for n in range(5000)]))
+    upkeep.reload_days(store, frame(spark, [record()], "raw_purchases"))
+    history, load = store.folders("purchases")
+    upkeep.compact(store, file_bytes=250_000)
+    assert history in store.folders("purchases") and load not in store.folders("purchases")
+    assert store.purchases().count() == 5001
+
+
+def test_a_table_of_many_loads_is_folded_into_a_file_per_month(spark, tmp_path, store_dir, stop_at_commit):
+    rows = [purchase(f"2023-0{1 + n % 2}-{10 + n % 7}") for n in range(30)] + [purchase(created_at=None)]
+    data_dir = write_tables(tmp_path / "data", purchases=rows)
+    stop_at_commit(2)
+    with pytest.raises(InterruptedError):
+        loading.compact_purchase_table(spark, data_dir, store=store_dir)
+    stopped = PurchaseStore(spark, store_dir).purchases(with_file=True)
+    assert_rows(
+        stopped.groupBy("data_file").agg(F.count_distinct(F.struct("created_at"))).drop("data_file"), [(1,)] * 15
+    )
+
+    folded = loading.compact_purchase_table(spark, data_dir, store=store_dir)
+    assert_rows(folded.drop("data_file"), frame(spark, rows).collect())
+    assert folded.select("data_file").distinct().count() == 3 and stopped.count() == len(rows)
+    assert loading.expired_folders(spark, store_dir).isEmpty()
+    assert loading.expired_folders(spark, store_dir, grace_hours=0).count() == 16
+
+
+def test_compacting_the_sample_keeps_every_purchase_and_frees_its_own_old_files(spark, sample_dir, store_dir):
+    folded = loading.compact_purchase_table(spark, sample_dir, grace_hours=0, store=store_dir)
+    assert_rows(folded.drop("data_file"), query(sample_dir, "SELECT * FROM purchases")[1])
+    months = folded.select(F.trunc("purchase_datetime", "month")).distinct().count()
+    assert len(list(Path(store_dir).rglob("*.parquet"))) == folded.select("data_file").distinct().count() == months
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_a_merge_inserts_what_the_table_lacks_once(spark, request, store_dir, tables):
     data_dir = request.getfixturevalue(tables)
@@ -93,11 +130,38 @@ def test_a_replay_moves_recovered_records_out_of_the_quarantine_once(spark, tmp_
     assert_rows(waiting, [(None, ["null_discount_per_item"]), ("0", ["gender_length"])])
 
 
+def test_a_replay_mends_no_unreadable_discount(spark, tmp_path, store_dir):
+    raw = [record(gender=gender, discount_per_item=text) for gender in ("F", None) for text in ("nan", "None", "")]
+    data_dir = write_tables(tmp_path / "data", raw_purchases=raw)
+    assert loading.replay_quarantine(spark, data_dir, store=store_dir).isEmpty()
+    store = PurchaseStore(spark, store_dir)
+    assert store.purchases().isEmpty() and store.quarantine().count() == len(raw)
+
+
+def test_a_replay_of_the_sample_stores_what_it_returns_and_leaves_the_rest(spark, sample_dir, store_dir):
+    returned = loading.replay_quarantine(spark, sample_dir, store=store_dir)
+    store = PurchaseStore(spark, store_dir)
+    assert_matches_definition(store.purchases().select(returned.columns), sample_dir, "replay_quarantine")
+    assert store.quarantine().count() + returned.count() == len(query(sample_dir, definition("quarantine_records"))[1])
+
+
+def test_each_run_quarantines_just_the_new_rejects(spark, tmp_path, store_dir):
+    def quarantine(*rows):
+        return loading.quarantine_records(spark, write_tables(tmp_path / "data", raw_purchases=rows), store=store_dir)
+
+    quarantine(record(), record(quantity="0"))
+    grown = quarantine(record(quantity="0"), record(gender=None), record("2024-03-01", quantity="x"))
+    assert_matches_definition(grown, str(tmp_path / "data"), "quarantine_records")
+    assert quarantine().count() == 4 and PurchaseStore(spark, store_dir).version == 2
+
+
 def test_each_removed_copy_names_the_row_that_was_kept(spark, store):
     unknown = purchase(gender=None, discount=None)
-    rows = frame(spark, [unknown, purchase(gender=""), unknown, purchase(gender=" "), unknown])
-    assert_rows(upkeep.remove_copies(rows, store).select("id", "copies"), [(1, 3), (2, 1), (4, 1)])
+    upkeep.remove_copies(store, frame(spark, [unknown, purchase(gender=""), unknown, purchase(gender=" "), unknown]))
+    upkeep.remove_copies(store)
+    assert_rows(upkeep.with_copy_counts(store).select("id", "copies"), [(1, 3), (2, 1), (4, 1)])
     assert_rows(store.read("removed_copies"), [(3, 1), (5, 1)])
+    assert (store.version, store.last_id) == (1, 5)
 
 
 def test_the_audit_finds_broken_constraints(spark, tmp_path):

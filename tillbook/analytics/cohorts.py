@@ -10,26 +10,19 @@ from pyspark.sql import functions as F
 from tillbook.analytics.activity import client_months
 from tillbook.functions.calendar import month_number, purchase_date
 from tillbook.functions.money import MONEY, average, money_or_zero, money_sum, or_zero, share
-from tillbook.operators.skew import Lookup
+from tillbook.operators.skew import repeat_in_order
 from tillbook.scratch import checkpoint_and_measure
 
 
-def first_purchases(purchases: DataFrame) -> DataFrame:
-    """Each client's first purchase date, as `purchase_min_date`."""
-    return purchases.groupBy("client_id").agg(F.min(purchase_date()).alias("purchase_min_date"))
+def cohort_rows(purchases: DataFrame) -> DataFrame:
+    """One row per purchase, by client and date: its client, that client's first purchase date, and its own date.
 
-
-def cohort_rows(purchases: DataFrame, firsts: DataFrame | None = None, ordered: bool = False) -> DataFrame:
-    """One row per purchase: its client, that client's first purchase date, and its own date.
-
-    `firsts` saves a scan if the caller has the `first_purchases` already. `ordered` sorts by client
-    and date. The id then ends the sort key, which lets one client's busy day span several tasks.
+    The purchases of one client and day give equal rows, so they are counted first and repeated last.
     """
-    rows = purchases.select("client_id", purchase_date().alias("purchase_date"), "id")
-    tagged = Lookup(first_purchases(purchases) if firsts is None else firsts, ["client_id"]).join(rows)
-    if ordered:
-        tagged = tagged.orderBy("client_id", "purchase_date", "id")
-    return tagged.select("client_id", "purchase_min_date", "purchase_date")
+    days = purchases.groupBy("client_id", purchase_date().alias("purchase_date")).count()
+    first = F.min("purchase_date").over(Window.partitionBy("client_id"))
+    tagged = days.select("client_id", first.alias("purchase_min_date"), "purchase_date", "count")
+    return repeat_in_order(tagged, "count", ["client_id", "purchase_date"])
 
 
 def with_cohort(months: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,37 +11,56 @@ from pyspark.sql import functions as F
 from tillbook.analytics import assortment, cohorts, rfm
 from tillbook.analytics.activity import client_months
 from tillbook.functions.money import MONEY, money_sum
-from tillbook.scratch import temporary_table
+from tillbook.scratch import checkpoint
 from tillbook.sources.store import Store
 
+COMMENTS = {
+    "abc_xyz": "Products by share of quantity and revenue (ABC) and by steadiness of revenue (XYZ)",
+    "rfm_scores": "Clients scored by recency, frequency and money; 1 is best",
+    "cohort_rows": "Each purchase with its client's first purchase date",
+    "ltv_by_cohort": "Revenue and active clients per first-purchase cohort and month",
+}
+
+_CLASSES = "concat(abc_quantity, abc_total_price, xyz_category)"
+_SEGMENT = "concat(R, F, M)"
+
 # For each dataset, the label under which its rows are totalled and its revenue column, as SQL.
 _CONTROLS = {
-    "abc_xyz": ("concat(abc_quantity, abc_total_price, xyz_category)", "total_revenue"),
-    "rfm_scores": ("concat(R, F, M)", f"CAST(NULL AS {MONEY})"),
+    "abc_xyz": (_CLASSES, "total_revenue"),
+    "rfm_scores": (_SEGMENT, f"CAST(NULL AS {MONEY})"),
     "cohort_rows": ("left(STRING(purchase_min_date), 7)", f"CAST(NULL AS {MONEY})"),
     "ltv_by_cohort": ("left(STRING(cohort), 7)", "revenue"),
 }
 
+# For each dataset with a key, what names an item and what a reader sees of it, as SQL.
+_LABELS = {
+    "abc_xyz": ("STRING(product_id)", _CLASSES),
+    "rfm_scores": ("STRING(client_id)", _SEGMENT),
+    "ltv_by_cohort": (
+        "concat(left(STRING(cohort), 7), '/', left(STRING(month), 7))",
+        "concat(revenue, '/', unique_clients_count)",
+    ),
+}
 
-def publish(store: Store, purchases: DataFrame, scale: str = "month") -> None:
-    """Rebuild the four datasets from `purchases`. Readers see the old ones until all four are complete.
 
-    The three datasets about clients share one aggregation of the purchases.
-    """
-    with store.transaction(), temporary_table(client_months(purchases)) as months:
-        store.replace("abc_xyz", assortment.abc_xyz(purchases, scale))
-        scores = store.replace("rfm_scores", rfm.scores_from_months(months))
-        firsts = scores.selectExpr("client_id", "first_order_date AS purchase_min_date")
-        store.replace("cohort_rows", cohorts.cohort_rows(purchases, firsts))
-        store.replace("ltv_by_cohort", cohorts.ltv_from_months(months))
+def datasets(purchases: DataFrame, scale: str = "month") -> dict[str, DataFrame]:
+    """The four datasets by name. Scores and LTV share one aggregation of the purchases."""
+    months = checkpoint(client_months(purchases))
+    return {
+        "abc_xyz": assortment.abc_xyz(purchases, scale),
+        "rfm_scores": rfm.scores_from_months(months),
+        "cohort_rows": cohorts.cohort_rows(purchases),
+        "ltv_by_cohort": cohorts.ltv_from_months(months),
+    }
 
 
-def create_views(store: Store, database: str) -> None:
-    """Point a view in the catalog's `database` at each published dataset, for BI tools to query by name."""
-    for name in _CONTROLS:
-        [folder] = store.folders(name)
-        view = f"{_quoted(database)}.{name}"
-        store.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{_quoted(folder)}")
+def publish(store: Store, purchases: DataFrame, scale: str = "month") -> dict[str, DataFrame]:
+    """Rebuild the `datasets` and return them as stored. Readers see the old ones until all four are complete."""
+    with store.transaction():
+        for name, rows in datasets(purchases, scale).items():
+            store.replace(name, rows)
+            store.describe(name, COMMENTS[name])
+    return {name: store.read(name) for name in COMMENTS}
 
 
 def control_totals(store: Store) -> DataFrame:
@@ -53,5 +73,16 @@ def control_totals(store: Store) -> DataFrame:
     return rows.groupBy("dataset", "label").agg(F.count("*").alias("row_count"), money_sum("revenue").alias("revenue"))
 
 
-def _quoted(identifier: str) -> str:
-    return f"`{identifier.replace('`', '``')}`"
+def labels(named: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per product, client and LTV cell of the `datasets`: its `dataset`, its `item` name and its `label`."""
+    labelled = [
+        named[name].selectExpr(f"'{name}' AS dataset", f"{item} AS item", f"{label} AS label")
+        for name, (item, label) in _LABELS.items()
+    ]
+    return reduce(DataFrame.union, labelled)
+
+
+def label_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The items whose `labels` differ, or that are on one side only."""
+    old, new = old.withColumnRenamed("label", "old_label"), new.withColumnRenamed("label", "new_label")
+    return old.join(new, ["dataset", "item"], "full").where("old_label IS DISTINCT FROM new_label")

@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.analytics import rfm
-from tillbook.analytics.activity import client_months, orders
-from tillbook.analytics.cohorts import with_cohort
+from tillbook.analytics.activity import orders
+from tillbook.analytics.cohorts import ltv_from_months
 from tillbook.analytics.selections import Selections
 from tillbook.functions.calendar import at_scales, period_start, purchase_date
-from tillbook.functions.money import average, money_sum
+from tillbook.functions.money import amount_sum
 from tillbook.scratch import checkpoint
 
 # 2^14 HyperLogLog registers take at most 16 KB and give a standard error of 0.8%.
@@ -38,6 +38,12 @@ def daily_summaries(purchases: DataFrame) -> DataFrame:
     )
 
 
+def merge_summaries(summaries: DataFrame) -> DataFrame:
+    """One summary per day from several `daily_summaries` of different purchases."""
+    sketches = (F.hll_union_agg(name).alias(name) for name in ("clients", "products"))
+    return summaries.groupBy("day").agg(F.sum("row_count").alias("row_count"), *sketches)
+
+
 def audience_by_selection(summaries: DataFrame, selections: Selections) -> DataFrame:
     """Each selection's purchases and estimated distinct clients and products, from `daily_summaries` alone."""
     totals = selections.tag_days(summaries).groupBy("period_id")
@@ -49,22 +55,15 @@ def audience_by_selection(summaries: DataFrame, selections: Selections) -> DataF
     return selections.label_all(totals).fillna(0)
 
 
-def ltv_summaries(purchases: DataFrame) -> DataFrame:
-    """Revenue and a sketch of the clients per cohort and month."""
-    cells = with_cohort(client_months(purchases)).groupBy("cohort", "month")
-    return cells.agg(money_sum("revenue").alias("revenue"), F.hll_sketch_agg("client_id", HLL_BITS).alias("clients"))
-
-
-def estimate_ltv(summaries: DataFrame, scale: str = "month") -> DataFrame:
-    """The LTV table by month, quarter or year from `ltv_summaries`.
+def quick_ltv(purchases: DataFrame, scale: str = "month") -> DataFrame:
+    """The LTV table with cohorts and periods of `scale`.
 
-    Exact client counts cannot be added up over months; sketches can, without reading a purchase again.
+    Finding cohorts takes one row per client and period. Counting those rows costs less than sketching
+    them, so here the estimate has no error.
     """
-    if scale not in ("month", "quarter", "year"):
-        raise ValueError(f"monthly summaries cannot be rolled up by {scale}")
-    cells = summaries.groupBy(*(period_start(F.col(name), scale).alias(name) for name in ("cohort", "month")))
-    cells = cells.agg(money_sum("revenue").alias("revenue"), _merged_count("clients").alias("approx_clients"))
-    return cells.withColumn("approx_avg_revenue", average("revenue", "approx_clients"))
+    periods = purchases.groupBy("client_id", period_start(purchase_date(), scale).alias("month"))
+    cells = ltv_from_months(periods.agg(amount_sum("total_price").alias("revenue")))
+    return cells.withColumnsRenamed({"unique_clients_count": "approx_clients", "avg_revenue": "approx_avg_revenue"})
 
 
 def rfm_scores(purchases: DataFrame) -> DataFrame:

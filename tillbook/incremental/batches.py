@@ -1,43 +1,87 @@
-"""Feeding a stored table with the purchases that were loaded since it last took any."""
+"""Feeding a stored table with the purchases that it hasn't taken yet.
+
+A load time may be null, and neither it nor the id need rise from one load to the next. So the ids that
+a table has taken are stored beside it, as one bit each, and commit with its changes.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import date
+import logging
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.skew import Lookup
+from tillbook.scratch import checkpoint_and_measure
+from tillbook.sources.keyed import MERGES_PER_REWRITE
 from tillbook.sources.store import Store
 
-# Stands for the load time of the last row taken while no row with a load time has been taken.
-_BEFORE_ALL = "-9999-01-01 00:00:00"
+log = logging.getLogger(__name__)
 
+_WORD = "shiftright(id, 6)"
+_BIT = "shiftleft(1L, INT(id & 63))"
 
-def catch_up(
-    store: Store, name: str, apply: Callable[[DataFrame], object], purchases: DataFrame, since: date, monthly: bool
-) -> None:
-    """Pass each of `purchases` to `apply` once, however often this is called for the table `name`.
 
-    The first batch of a new table is the rows that were loaded before `since` or at an unknown time.
-    The others follow in one batch, or one per month of loading. The latest load time of a batch
-    commits with its changes, and only rows loaded after it count as new from then on.
-    """
-    note = f"{name}_loaded_through"
-    loaded_at, loaded_on = F.col("created_at"), F.to_date("created_at")
+class DerivedTable(Protocol):
+    """A table of a `store` that is built from batches of purchases."""
+
+    name: str
+    store: Store
+
+    def add(self, purchases: DataFrame) -> None: ...
+
+    def clear(self) -> None: ...
 
-    def waiting() -> DataFrame:
-        return purchases.where(loaded_at > _local_time(store.notes[note])) if note in store.notes else purchases
 
-    later_batch = F.when(loaded_on >= since, F.trunc(loaded_on, "month") if monthly else F.lit(since))
-    ends = dict(waiting().groupBy(later_batch).agg(F.max(loaded_at).cast("string")).collect())
-    if note not in store.notes:
-        ends[None] = ends.get(None) or _BEFORE_ALL
-    for batch in sorted(ends, key=lambda start: start or date.min):
+def catch_up(table: DerivedTable, purchases: DataFrame, batch: Column | None = None) -> None:
+    """Add each of `purchases` to `table` once, however often this is called.
+
+    The new rows are committed in batches, one for each value of `batch`, in order. Those for which it
+    is null come first, and a new table starts with them even if there are none. If purchases that
+    the table took have been removed since, by a cleaning or a reload, it is built anew.
+    """
+    store, ledger = table.store, f"{table.name}_taken_ids"
+    batch = F.lit(None) if batch is None else batch
+    waiting = _not_taken(purchases, store.read(ledger)) if store.has(ledger) else None
+    starting = waiting is None
+    if starting:
+        waiting = purchases
+    values = [value for (value,) in waiting.select(batch).distinct().collect()]
+    first = [None] if starting or None in values else []
+
+    for value in first + sorted(value for value in values if value is not None):
         with store.transaction():
-            apply(waiting().where(loaded_at.isNull() | (loaded_at <= _local_time(ends[batch]))))
-            store.notes[note] = ends[batch]
+            if starting and value is None:
+                table.clear()
+                store.retire(ledger)
+            rows = waiting.where(batch.eqNullSafe(value))
+            table.add(rows)
+            store.append(ledger, _id_words(rows))
+            if len(store.folders(ledger)) > MERGES_PER_REWRITE:
+                store.replace(ledger, store.read(ledger).groupBy("word").agg(F.bit_or("bits").alias("bits")))
+
+
+def _id_words(purchases: DataFrame) -> DataFrame:
+    return purchases.groupBy(F.expr(_WORD).alias("word")).agg(F.bit_or(F.expr(_BIT)).alias("bits"))
 
 
-def _local_time(text: str) -> Column:
-    return F.lit(text).cast("timestamp_ntz")
+def _not_taken(purchases: DataFrame, taken: DataFrame) -> DataFrame | None:
+    """The purchases whose ids aren't in `taken`; None if some of those are no longer among the purchases."""
+    both = _id_words(purchases).selectExpr("*", "0L AS taken").union(taken.selectExpr("word", "0L", "bits"))
+    words = both.groupBy("word").agg(F.bit_or("bits").alias("present"), F.bit_or("taken").alias("taken"))
+    changed, found = checkpoint_and_measure(
+        words.where("present != taken"),
+        rows=F.count("*"),
+        lowest=F.min("word"),
+        lost=F.expr("bool_or(taken & ~present != 0)"),
+    )
+    if found["lost"]:
+        log.warning("Purchases were removed since they were taken, so the table that took them is built anew")
+        return None
+    if not found["rows"]:
+        return purchases.limit(0)
+    # Ids usually do rise, and then this bound lets the scan skip all older files.
+    recent = purchases.where(F.col("id") >= found["lowest"] << 6).withColumn("word", F.expr(_WORD))
+    marked = Lookup(changed, ["word"], found["rows"]).join_unskewed(recent)
+    return marked.where(f"taken & {_BIT} = 0").select(*purchases.columns)

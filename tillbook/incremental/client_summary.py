@@ -20,17 +20,24 @@ class ClientSummary:
     order dates, a set that the calendar bounds.
     """
 
+    name = "client_summary"
+
     def __init__(self, store: Store) -> None:
-        self._store = store
-        self._table = KeyedTable(store, "client_summary", _SCHEMA, ["client_id"])
+        self.store = store
+        self._table = KeyedTable(store, self.name, _SCHEMA, ["client_id"])
 
     def read(self) -> DataFrame:
         return self._table.read().drop("order_dates")
 
+    def clear(self) -> None:
+        with self.store.transaction():
+            self.store.retire(self.name)
+            self.store.notes["client_summary_batches"] = 0
+
     def add(self, purchases: DataFrame) -> None:
         """Upsert the clients of a batch of purchases. Other clients' rows aren't rewritten."""
-        with self._store.transaction():
-            number = self._store.notes.get("client_summary_batches", 0) + 1
+        with self.store.transaction():
+            number = self.store.notes.get("client_summary_batches", 0) + 1
             arrived = purchases.groupBy("client_id").agg(
                 F.collect_set(purchase_date()).alias("new_dates"),
                 F.count("*").alias("new_rows"),
@@ -51,4 +58,4 @@ class ClientSummary:
                     f"{number} AS last_batch",
                 )
             )
-            self._store.notes["client_summary_batches"] = number
+            self.store.notes["client_summary_batches"] = number

@@ -23,10 +23,12 @@ class LtvTable:
     clients of a batch, what they gave to their old cells is taken out and what they give now is put in.
     """
 
+    name = "ltv"
+
     def __init__(self, store: Store) -> None:
-        self._store = store
+        self.store = store
         self._months = KeyedTable(store, "client_months", _MONTHS, ["client_id", "month"])
-        self._cells = KeyedTable(store, "ltv", _CELLS, ["cohort", "month"])
+        self._cells = KeyedTable(store, self.name, _CELLS, ["cohort", "month"])
 
     def read(self) -> DataFrame:
         return self._cells.read()
@@ -36,15 +38,21 @@ class LtvTable:
 
         The first batch builds the table and restates nothing.
         """
-        changes = self._store.read("ltv_changes")
-        return changes if self._store.notes["ltv_batches"] > 1 else changes.limit(0)
+        changes = self.store.read("ltv_changes")
+        return changes if self.store.notes["ltv_batches"] > 1 else changes.limit(0)
+
+    def clear(self) -> None:
+        with self.store.transaction():
+            self.store.retire(self._cells.name)
+            self.store.retire(self._months.name)
+            self.store.notes["ltv_batches"] = 0
 
     def add(self, purchases: DataFrame) -> None:
         """Take in a batch of purchases. Only its clients' months and the cells that change are written."""
-        with self._store.transaction():
-            self._store.notes["ltv_batches"] = self._store.notes.get("ltv_batches", 0) + 1
+        with self.store.transaction():
+            self.store.notes["ltv_batches"] = self.store.notes.get("ltv_batches", 0) + 1
             touched = checkpoint(self._months_before_and_after(purchases))
-            changes = self._store.replace("ltv_changes", self._cell_changes(touched))
+            changes = self.store.replace("ltv_changes", self._cell_changes(touched))
             self._months.merge(touched.where("revenue IS DISTINCT FROM old_revenue"))
             cells = changes.withColumnsRenamed({"new_revenue": "revenue", "new_clients": "unique_clients_count"})
             cells = cells.withColumn("avg_revenue", average("revenue", "unique_clients_count"))

@@ -38,22 +38,29 @@ class SessionTable:
     tables that it can touch.
     """
 
+    name = "sessions"
+
     def __init__(self, store: Store) -> None:
-        self._store = store
-        self._sessions = KeyedTable(store, "sessions", _SESSIONS, _KEY)
+        self.store = store
+        self._sessions = KeyedTable(store, self.name, _SESSIONS, _KEY)
 
     def read(self) -> DataFrame:
         return self._sessions.read()
 
+    def clear(self) -> None:
+        with self.store.transaction():
+            self.store.retire(self.name)
+            self.store.retire("session_products")
+
     def add(self, purchases: DataFrame) -> None:
         """Take in a batch of purchases. Only the sessions that it opens, extends or joins are written."""
         slot = F.floor(minute_number(F.col("purchase_datetime")) / PAUSE_MINUTES)
         purchases = purchases.withColumn("slot", slot)
-        with self._store.transaction():
+        with self.store.transaction():
             spans, found = checkpoint_and_measure(self._changed_spans(purchases), rows=F.count("*"), since=_first_day())
             products = checkpoint(self._products(purchases, spans, found["rows"], found["since"]))
             listed = products.where("NOT listed").selectExpr("client_id", "merged_start AS session_start", "product_id")
-            self._store.append("session_products", listed)
+            self.store.append("session_products", listed)
 
             parts = spans.unionByName(products, allowMissingColumns=True)
             merged = parts.groupBy("client_id", F.col("merged_start").alias("session_start")).agg(
@@ -99,7 +106,7 @@ class SessionTable:
         arrived = Lookup(slots, ["client_id", "slot"], span_count).join(bought).selectExpr(*columns, "false AS listed")
 
         touched = Lookup(spans.where("slot IS NULL").select(*_KEY, "merged_start"), _KEY, span_count)
-        stored = self._store.read("session_products", T.StructType.fromDDL(_PRODUCTS))
+        stored = self.store.read("session_products", T.StructType.fromDDL(_PRODUCTS))
         known = touched.join(stored.where(F.to_date("session_start") >= date_literal(since)))
         known = known.selectExpr(*columns, "session_start = merged_start AS listed")
         return arrived.union(known).groupBy(*columns).agg(F.max("listed").alias("listed"))

@@ -104,12 +104,20 @@ def checked_records(day_files: DataFrame) -> DataFrame:
 
 def file_totals(checked: DataFrame) -> DataFrame:
     """One row per file of `checked_records`: its status, the records read and stored, and their revenue."""
-    totals = checked.groupBy(*_FILE_COLUMNS, "status", "missing_fields", "unreadable_body").agg(
+    return checked.groupBy(*_FILE_COLUMNS, "status", "missing_fields").agg(
         F.count("position").alias("read_count"),
         F.count_if("accepted").alias("stored_count"),
         money_or_zero(F.expr("sum(total_price) FILTER (WHERE accepted)")).alias("revenue"),
     )
-    return totals.selectExpr("*", _UNREADABLE_REASON)
+
+
+def with_unreadable_bodies(totals: DataFrame, checked: DataFrame) -> DataFrame:
+    """`file_totals` with the reason and body of each unreadable file, which come from `checked` without a shuffle."""
+    nothing = "0L AS read_count", "0L AS stored_count", "0.00 AS revenue"
+    unreadable = checked.where("status = 'unreadable'").selectExpr(
+        *_FILE_COLUMNS, "status", "missing_fields", *nothing, _UNREADABLE_REASON, "unreadable_body"
+    )
+    return totals.where("status != 'unreadable'").unionByName(unreadable, allowMissingColumns=True)
 
 
 class SerialNumbers:

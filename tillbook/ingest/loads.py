@@ -7,20 +7,27 @@ therefore be stopped, repeated or overlapped with another kind without storing a
 from __future__ import annotations
 
 import logging
+from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import money_or_zero, or_zero
-from tillbook.ingest.files import FILE_KEY, SerialNumbers, file_totals, checked_records
+from tillbook.ingest.files import FILE_KEY, SerialNumbers, checked_records, file_totals, with_unreadable_bodies
 from tillbook.ingest.records import accepted, latest_fetch, rejected
-from tillbook.operators.skew import Lookup
 from tillbook.params import Period
 from tillbook.scratch import checkpoint_and_measure, temporary_table
 from tillbook.sources.purchase_store import PurchaseStore
 
 log = logging.getLogger(__name__)
 
+# A long load commits whenever the days that it has taken hold this many files.
+FILES_PER_COMMIT = 20_000
+
+# The most keys of files, about, that one broadcast holds.
+KEYS_PER_BROADCAST = 400_000
+
 _REPORTED = ("file_count", "unreadable_files", "schema_errors", "read_count", "stored_count", "rejected_count")
 
 
@@ -40,7 +47,7 @@ def load_files(store: PurchaseStore, day_files: DataFrame) -> DataFrame:
         records = checked.where("position IS NOT NULL")
         store.add_purchases(numbers.assign(accepted(records)))
         store.add_to_quarantine(rejected(records))
-        store.add_loaded_files(numbers.files)
+        store.add_loaded_files(with_unreadable_bodies(numbers.files, checked))
         totals = Observation()
         store.append("load_report", report.observe(totals, *(F.sum(name).alias(name) for name in _REPORTED)))
         store.last_id = numbers.last_id
@@ -66,10 +73,10 @@ def daily_report(loaded_files: DataFrame) -> DataFrame:
 def load_period(store: PurchaseStore, day_files: DataFrame, period: Period, days_per_commit: int | None = None) -> None:
     """Load the files that were requested for the days of `period`.
 
-    With `days_per_commit` the period is committed in parts, oldest first, and a load that was
-    stopped resumes after the last complete part.
+    The period is committed in parts, oldest first, and a load that was stopped resumes after the last
+    complete part. A part has `days_per_commit` days, or else as many as make `FILES_PER_COMMIT`.
     """
-    for part in period.split(period.days if days_per_commit is None else days_per_commit):
+    for part in _parts_by_size(day_files, period) if days_per_commit is None else period.split(days_per_commit):
         load_files(store, day_files.where(part.holds(F.col("request_date"))))
 
 
@@ -99,9 +106,38 @@ def backfill(store: PurchaseStore, day_files: DataFrame, period: Period) -> Data
     )
 
 
+def _parts_by_size(day_files: DataFrame, period: Period) -> list[Period]:
+    days = day_files.where(period.holds(F.col("request_date"))).groupBy("request_date").count()
+    starts: list[date] = [period.start]
+    held = 0
+    for day, files in sorted(days.collect()):
+        if held >= FILES_PER_COMMIT:
+            starts.append(day)
+            held = 0
+        held += files
+    return list(map(Period, starts, [*(start - timedelta(days=1) for start in starts[1:]), period.end]))
+
+
 def _not_loaded(store: PurchaseStore, day_files: DataFrame) -> DataFrame:
-    """Drop the files that the store has taken. Only keys are matched, so the bodies stay where they are."""
+    """Drop the files that the store has taken. Only keys are matched, so the bodies stay where they are.
+
+    Days that are wholly loaded aren't read again. In a day that is partly loaded, the new files are
+    picked by their broadcast keys, in as many slices as keep each broadcast small.
+    """
     if not store.has("loaded_files"):
         return day_files
-    known = store.loaded_files().select(*FILE_KEY).join(day_files.select(*FILE_KEY), list(FILE_KEY), "left_semi")
-    return Lookup(known, FILE_KEY).join(day_files, "left_anti")
+    loaded = store.loaded_files().selectExpr(*FILE_KEY, "true AS loaded")
+    keys, found = checkpoint_and_measure(
+        day_files.select(*FILE_KEY).join(loaded, list(FILE_KEY), "left"),
+        begun=F.collect_set(F.expr("IF(loaded, request_date, NULL)")),
+        unfinished=F.collect_set(F.expr("IF(loaded, NULL, request_date)")),
+    )
+    day, partial = F.col("request_date"), set(found["begun"]) & set(found["unfinished"])
+    pieces = [day_files.where(day.isin(set(found["unfinished"]) - partial))]
+    if partial:
+        wanted = keys.where(day.isin(partial) & F.isnull("loaded"))
+        slices = wanted.count() // KEYS_PER_BROADCAST + 1
+        for number in range(slices):
+            some = F.broadcast(wanted.where(F.pmod(F.xxhash64(*FILE_KEY), slices) == number))
+            pieces.append(day_files.where(day.isin(partial)).join(some, list(FILE_KEY), "left_semi"))
+    return reduce(DataFrame.unionByName, pieces)

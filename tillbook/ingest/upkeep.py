@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillbook import schema
 from tillbook.functions.calendar import purchase_date
@@ -12,7 +15,11 @@ from tillbook.functions.money import amount_sum
 from tillbook.ingest import records
 from tillbook.operators.skew import Lookup, count_up
 from tillbook.scratch import checkpoint, checkpoint_and_measure, temporary_table
+from tillbook.sources.filesystem import Folder
 from tillbook.sources.purchase_store import PurchaseStore, checkpoint_with_months
+from tillbook.sources.store import version_of
+
+_REMOVED_COPIES = T.StructType().add("removed_id", T.LongType()).add("kept_id", T.LongType())
 
 
 def control_totals(purchases: DataFrame, *by: Column) -> DataFrame:
@@ -37,11 +44,12 @@ def verify_totals(written: DataFrame, expected: DataFrame) -> DataFrame:
     return totals
 
 
-def import_history(store: PurchaseStore, history: DataFrame) -> DataFrame:
+def import_history(store: PurchaseStore, history: DataFrame, by_load: bool = False) -> DataFrame:
     """Start the store's purchases as a copy of `history`, ids and nulls included.
 
     Rows that fail a check are refused and go to the table `refused_rows`. Returns the
-    `control_totals` of the others, as read from `history`.
+    `control_totals` of the others, as read from `history`. `by_load` stores the rows as their loads
+    left them, each day of loading in a folder of its own.
     """
     sound = passes(schema.ROW_CHECKS)
     with store.transaction():
@@ -50,7 +58,7 @@ def import_history(store: PurchaseStore, history: DataFrame) -> DataFrame:
         totals, found = checkpoint_and_measure(
             control_totals(history, sound.alias("sound")), last_id=F.max("max_id"), refused=~F.bool_and("sound")
         )
-        store.add_purchases(history.where(sound) if found["refused"] else history)
+        store.add_purchases(history.where(sound) if found["refused"] else history, by_load=by_load)
         if found["refused"]:
             store.append("refused_rows", history.where(~sound).withColumn("reasons", failed_checks(schema.ROW_CHECKS)))
         store.last_id = found["last_id"] or 0
@@ -69,24 +77,28 @@ def import_and_verify(store: PurchaseStore, history: DataFrame) -> DataFrame:
     return store.read("import_totals")
 
 
-def compact(store: PurchaseStore) -> DataFrame:
-    """Fold the folders that loads have added since the last compaction into one; return its `control_totals`.
+def compact(store: PurchaseStore, file_bytes: int = 128 << 20) -> None:
+    """Fold the table's small files into files of about `file_bytes`, and publish them if their totals agree.
 
     Each load leaves small files in every month that its late rows belong to, and a reload leaves
-    rows that readers must filter out. The table's first folder and those of earlier compactions
-    aren't rewritten, so the cost follows the loads, not the history. The list of loaded files, which
-    every load reads, is folded too.
+    rows that readers must filter out. Folders whose files have half that size on average aren't
+    rewritten, so the cost follows the loads, not the history; without a new load nothing is. The list
+    of loaded files, which every load reads, is folded too.
     """
+    if file_bytes < 1:
+        raise ValueError("the size of a file must be positive")
     with store.transaction():
-        settled = store.notes.get("settled_folders", 1)
-        recent = store.purchases(from_folder=settled)
-        if len(store.folders("purchases")) <= settled + 1:
-            return control_totals(recent.limit(0))
-        store.retire("purchases", from_folder=settled)
-        store.add_purchases(recent)
-        store.replace("loaded_files", store.loaded_files().hint("rebalance"))
-        store.notes["settled_folders"] = settled + 1
-        return verify_totals(store.purchases(from_folder=settled), control_totals(recent))
+        sizes = {folder: Folder(store.spark, folder).size() for folder in store.folders("purchases")}
+        small = [folder for folder, size in sizes.items() if size.bytes * 2 <= size.files * file_bytes]
+        if all(version_of(folder) == store.notes.get("compacted_in") for folder in small):
+            return
+        rows = store.purchases(small)
+        store.retire("purchases", keep=list(sizes.keys() - small))
+        store.add_purchases(rows, files=sum(sizes[folder].bytes for folder in small) // file_bytes + 1)
+        verify_totals(store.purchases(store.folders("purchases")[-1:]), control_totals(rows))
+        if store.has("loaded_files"):
+            store.replace("loaded_files", store.loaded_files().hint("rebalance"))
+        store.notes["compacted_in"] = store.version
 
 
 def reload_days(store: PurchaseStore, raw: DataFrame) -> int:
@@ -120,53 +132,81 @@ def merge_purchases(store: PurchaseStore, batch: DataFrame) -> DataFrame:
     batch, its_months = checkpoint_with_months(batch.select(*values))
     with store.transaction():
         last_id = store.last_id
-        stored = store.purchases().where(its_months)
-        signed = batch.withColumn("sign", F.lit(1)).union(stored.select(*values, F.lit(-1)))
-        lacking = signed.groupBy(*values).agg(F.sum("sign").alias("copies")).where("copies > 0")
+        lacking = _surplus(batch, store.purchases().where(its_months), values)
         store.add_new_purchases(count_up(lacking, "copies", "copy").select(*values))
     return store.purchases().where(F.col("id") > last_id)
 
 
-def start_quarantine(store: PurchaseStore, raw: DataFrame) -> None:
-    """Start the store's quarantine with the rejected records of `raw`. An existing one is left alone."""
+def quarantine_rejects(store: PurchaseStore, raw: DataFrame) -> None:
+    """Add those rejected records of `raw` to the quarantine that it neither holds nor has released in a replay.
+
+    Equal records are counted, not merged, so the result is the same however `raw` grew between runs.
+    """
+    columns = [*schema.RAW_PURCHASES.names, "reject_reasons"]
     with store.transaction():
+        rejects = records.rejected(records.validate(raw))
         if not store.has("quarantine"):
-            store.add_to_quarantine(records.rejected(records.validate(raw)))
+            store.add_to_quarantine(rejects)
+            return
+        known = store.quarantine().unionByName(store.read("released_records", schema.QUARANTINE))
+        lacking = _surplus(rejects, known.where("file_id IS NULL"), columns)
+        lacking, found = checkpoint_and_measure(lacking, rows=F.count("*"))
+        if found["rows"]:
+            store.add_to_quarantine(count_up(lacking, "copies", "copy"))
 
 
 def replay_quarantine(store: PurchaseStore) -> int:
     """Move the records that lack only gender or discount from the quarantine to the purchases.
 
     The table allows what the loader doesn't: a null gender stays null and a null discount is 0.
-    The column `repair` says which was missing. Returns the number of recovered records.
+    Texts such as 'nan' aren't null and aren't mended. The column `repair` says which was missing, and
+    the records as they were sent move to `released_records`. Returns the number of them.
     """
     repair = """CASE WHEN gender IS NULL AND discount_per_item IS NULL THEN 'both'
                      WHEN gender IS NULL THEN 'gender'
                      WHEN discount_per_item IS NULL THEN 'discount' END"""
     with store.transaction():
         waiting = store.quarantine().withColumn("repair", F.expr(repair))
-        retried = records.validate(waiting, schema.PURCHASE_CHECKS, defaults={"discount_per_item": "0"})
+        checks = {**schema.REPLAY_CHECKS, "nothing_to_mend": "repair IS NULL"}
+        retried = records.validate(waiting, checks, defaults={"discount_per_item": "0"})
         retried, found = checkpoint_and_measure(retried, recovered=F.count_if("accepted"))
         if found["recovered"]:
             store.add_new_purchases(records.accepted(retried))
+            store.append("released_records", records.as_sent(retried.where("accepted")).drop("repair"))
             store.replace_quarantine(records.as_sent(retried.where("NOT accepted")))
     return found["recovered"]
 
 
-def remove_copies(purchases: DataFrame, target: PurchaseStore) -> DataFrame:
-    """Keep the lowest id of all rows with the same eight values, and return those rows with their `copies`.
+def remove_copies(store: PurchaseStore, purchases: DataFrame | None = None) -> None:
+    """Keep only the lowest id of all purchases with the same eight values, with all its columns.
 
-    Publishes them in `target` as `cleaned_purchases`, together with `removed_copies`, which maps
-    every dropped id to the id that was kept.
+    The store's own table is cleaned, or else the given `purchases` become its table. The table
+    `removed_copies` gains each dropped id with the id that was kept.
     """
-    groups = purchases.groupBy(*schema.PURCHASE_VALUES).agg(
-        F.min("id").alias("id"), F.min_by("created_at", "id").alias("created_at"), F.count("*").alias("copies")
-    )
-    # Inside a struct, nulls are equal to each other.
-    purchase = F.struct(*schema.PURCHASE_VALUES).alias("purchase")
-    with target.transaction():
-        cleaned = target.replace("cleaned_purchases", groups.select(*schema.PURCHASES.names, "copies"))
-        kept = Lookup(cleaned.where("copies > 1").select(purchase, F.col("id").alias("kept_id")), ["purchase"])
-        copies = kept.join(purchases.select(purchase, F.col("id").alias("removed_id")))
-        target.replace("removed_copies", copies.where("removed_id != kept_id").select("removed_id", "kept_id"))
-    return cleaned
+    with store.transaction():
+        rows = store.purchases() if purchases is None else purchases
+        # Inside a struct, nulls are equal to each other.
+        keyed = rows.select(F.struct(*schema.PURCHASE_VALUES).alias("purchase"), "id")
+        groups = keyed.groupBy("purchase").agg(F.min("id").alias("kept_id"), F.max("id").alias("last_id"))
+        copies = Lookup(groups.where("kept_id < last_id").drop("last_id"), ["purchase"]).join(keyed)
+        removed = Lookup(copies.where("id != kept_id").select("id", "kept_id"), ["id"])
+        if purchases is not None:
+            store.last_id = max(store.last_id, purchases.agg(F.max("id")).first()[0] or 0)
+        elif not removed.row_count:
+            return
+        store.retire("purchases")
+        store.add_purchases(removed.join_unskewed(rows, "left_anti"))
+        store.append("removed_copies", removed.frame.toDF(*_REMOVED_COPIES.names))
+
+
+def with_copy_counts(store: PurchaseStore) -> DataFrame:
+    """The store's purchases, each with the number of `copies` that it stands for, itself included."""
+    removed = store.read("removed_copies", _REMOVED_COPIES).groupBy(F.col("kept_id").alias("id")).count()
+    counted = Lookup(removed, ["id"]).join_unskewed(store.purchases(), "left")
+    return counted.selectExpr(*schema.PURCHASES.names, "coalesce(count, 0) + 1 AS copies")
+
+
+def _surplus(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The values of `columns` that `rows` hold more often than `others` do, with the number of extra `copies`."""
+    signed = rows.select(*columns, F.lit(1).alias("sign")).union(others.select(*columns, F.lit(-1)))
+    return signed.groupBy(*columns).agg(F.sum("sign").alias("copies")).where("copies > 0")

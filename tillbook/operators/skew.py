@@ -23,6 +23,9 @@ _MOST_HOT_KEYS = 100_000
 # With this many salts per shuffle partition, a key is spread about as evenly as it can be.
 _SALTS_PER_PARTITION = 16
 
+# The most copies that one row stands for while it is sorted, and so the most by which ranges can be uneven.
+_COPIES_PER_ROW = 128
+
 
 def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -109,3 +112,17 @@ def count_up(frame: DataFrame, count: str, number: str) -> DataFrame:
     slices = frame.withColumn("_first", F.expr(f"explode(sequence(1L, {count}, {ROWS_PER_TASK}L))"))
     numbers = F.expr(f"explode(sequence(_first, least(_first + {ROWS_PER_TASK - 1}, {count})))")
     return spread(slices, *slices.columns).withColumn(number, numbers).drop("_first")
+
+
+def repeat_in_order(frame: DataFrame, count: str, order: Sequence[str]) -> DataFrame:
+    """Sort by `order` and repeat each row `count` times, at least once.
+
+    A large count is cut into bundles before the sort, so that its copies span several tasks. It is
+    cut twice, to keep the arrays short.
+    """
+    slices = frame.withColumn("_first", F.expr(f"explode(sequence(1L, {count}, {ROWS_PER_TASK}L))"))
+    last = f"least(_first + {ROWS_PER_TASK - 1}, {count})"
+    bundles = slices.withColumn("_bundle", F.expr(f"explode(sequence(_first, {last}, {_COPIES_PER_ROW}L))"))
+    bundles = bundles.withColumn(count, F.expr(f"INT(least({last} - _bundle + 1, {_COPIES_PER_ROW}))")).drop("_first")
+    ranged = bundles.repartitionByRange(shuffle_partitions(frame), *order, "_bundle").sortWithinPartitions(*order)
+    return ranged.withColumn("_bundle", F.expr(f"explode(array_repeat(0, {count}))")).drop(count, "_bundle")

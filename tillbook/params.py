@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,13 @@ from tillbook.functions.calendar import SCALES, date_literal, purchase_date
 
 DateLike = date | str
 
+# The zone in which the shop's days begin and end.
+SHOP_ZONE = "Europe/Moscow"
+
+
+def today() -> date:
+    return datetime.now(ZoneInfo(SHOP_ZONE)).date()
+
 
 def parse_date(value: DateLike, name: str = "date") -> date:
     """Return `value` as a date. Text must be a real date written exactly as YYYY-MM-DD."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.analytics import clients, cohorts, cross_analysis, rfm
@@ -107,10 +107,9 @@ def upsert_client_summary(
     A new table is first built from the rows that were loaded before `since`. `change` compares each
     client with that first build.
     """
-    since = parse_date(since, "since")
-    target = open_store(spark, store)
-    summary = ClientSummary(target)
-    catch_up(target, "client_summary", summary.add, read_purchases(spark, data_dir), since, monthly=True)
+    month_of_loading = F.when(_loaded_since(since), F.trunc(F.to_date("created_at"), "month"))
+    summary = ClientSummary(open_store(spark, store))
+    catch_up(summary, read_purchases(spark, data_dir), month_of_loading)
     change = F.expr("CASE WHEN first_batch > 1 THEN 'inserted' WHEN last_batch > 1 THEN 'updated' ELSE 'unchanged' END")
     return summary.read().withColumn("change", change).drop("first_batch", "last_batch")
 
@@ -122,8 +121,11 @@ def restate_ltv(
 
     A new table is first built from the rows that were loaded before `since`.
     """
-    since = parse_date(since, "since")
-    target = open_store(spark, store)
-    table = LtvTable(target)
-    catch_up(target, "ltv", table.add, read_purchases(spark, data_dir), since, monthly=False)
+    later = F.when(_loaded_since(since), True)
+    table = LtvTable(open_store(spark, store))
+    catch_up(table, read_purchases(spark, data_dir), None if table.store.has(table.name) else later)
     return table.last_restatement()
+
+
+def _loaded_since(day: DateLike) -> Column:
+    return F.to_date("created_at") >= parse_date(day, "since")

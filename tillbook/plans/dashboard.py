@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +9,29 @@ from pyspark.sql import functions as F
 
 from tillbook.analytics import assortment, cohorts, dashboard, rfm, selections, study
 from tillbook.analytics.selections import Selections
-from tillbook.ingest import loads
-from tillbook.params import DateLike, Period, parse_date, parse_scale
-from tillbook.plans.defaults import HISTORY_START, RUN_DATE, YEAR, YEAR_END, YEAR_START, open_filled_store, open_store
+from tillbook.ingest import loads, upkeep
+from tillbook.params import DateLike, Period, parse_date, parse_scale, today
+from tillbook.plans.defaults import (
+    HISTORY_START,
+    LAST_MONTH_END,
+    RUN_DATE,
+    YEAR,
+    YEAR_END,
+    YEAR_START,
+    open_filled_store,
+    open_store,
+)
+from tillbook.sources import catalog
+from tillbook.sources.store import Store
 from tillbook.sources.tables import read_day_files, read_purchases, read_table
 
+# For each table of the selections, what builds it and which dataset it repeats.
+_BY_SELECTION = {
+    "abc_xyz_by_selection": (selections.abc_xyz, "abc_xyz"),
+    "rfm_by_selection": (selections.rfm_scores, "rfm_scores"),
+    "ltv_by_selection": (selections.ltv, "ltv_by_cohort"),
+}
+
 
 def abc_xyz(
     spark: SparkSession, data_dir: str, *, start: DateLike = YEAR_START, end: DateLike = YEAR_END, scale: str = "month"
@@ -37,7 +54,7 @@ def cohort_rows(
     spark: SparkSession, data_dir: str, *, start: DateLike = YEAR_START, end: DateLike = YEAR_END
 ) -> DataFrame:
     """Tag each purchase of the period with its client's first purchase date in the period."""
-    return cohorts.cohort_rows(Period.of(start, end).filter(read_purchases(spark, data_dir)), ordered=True)
+    return cohorts.cohort_rows(Period.of(start, end).filter(read_purchases(spark, data_dir)))
 
 
 def ltv_by_cohort(
@@ -65,25 +82,69 @@ def morning_refresh(
     period, scale = Period.of(start, yesterday), parse_scale(scale)
     target = open_filled_store(spark, data_dir, store)
     loads.load_files(target, read_day_files(spark, data_dir, yesterday))
-    dashboard.publish(target, period.filter(target.purchases()), scale)
-    if database is not None:
-        dashboard.create_views(target, database)
+    with target.transaction():
+        dashboard.publish(target, period.filter(target.purchases()), scale)
+        if database is not None:
+            target.name_tables(database, ["purchases", *dashboard.COMMENTS])
     return dashboard.control_totals(target)
 
 
+def repair_and_republish(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: DateLike | None = LAST_MONTH_END + timedelta(days=1),
+    start: DateLike = HISTORY_START,
+    store: str | None = None,
+) -> DataFrame:
+    """Fill the table's missing days, remove its copies, republish the datasets, and list what changed in them.
+
+    The period ends the day before the run date, which is today if it is None. Each step commits on its
+    own. The labels from before the repair are stored first, so a stopped repair goes on where it was.
+    """
+    period = Period.of(start, parse_date(run_date or today(), "run date") - timedelta(days=1))
+    target = open_filled_store(spark, data_dir, store)
+    with target.transaction():
+        if target.notes.get("repairing") != str(period):
+            unrepaired = dashboard.datasets(period.filter(target.purchases()))
+            target.replace("labels_before_repair", dashboard.labels(unrepaired))
+            target.notes["repairing"] = str(period)
+    loads.backfill(target, read_day_files(spark, data_dir), period)
+    upkeep.remove_copies(target)
+    with target.transaction():
+        del target.notes["repairing"]
+        repaired = dashboard.labels(dashboard.publish(target, period.filter(target.purchases())))
+        return target.replace("repair_changes", dashboard.label_changes(target.read("labels_before_repair"), repaired))
+
+
+def publish_named_tables(
+    spark: SparkSession, data_dir: str, *, database: str = "tillbook", store: str | None = None
+) -> DataFrame:
+    """Publish the purchases and the selection datasets under lasting names, and describe what a reader finds there."""
+    target = open_filled_store(spark, data_dir, store)
+    with target.transaction():
+        for name in _BY_SELECTION:
+            _publish_for_selections(target, target.purchases(), data_dir, name)
+        target.name_tables(database, ["purchases", *_BY_SELECTION])
+    return catalog.profile(spark, database, ["purchases", *_BY_SELECTION])
+
+
 def abc_xyz_by_selection(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Publish the ABC/XYZ dataset for every selected period and scale."""
-    return _publish_for_selections(spark, data_dir, store, "abc_xyz", selections.abc_xyz, with_scale=True)
+    purchases = read_purchases(spark, data_dir)
+    return _publish_for_selections(open_store(spark, store), purchases, data_dir, "abc_xyz_by_selection")
 
 
 def rfm_by_selection(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Publish the RFM dataset for every selected period."""
-    return _publish_for_selections(spark, data_dir, store, "rfm", selections.rfm_scores)
+    purchases = read_purchases(spark, data_dir)
+    return _publish_for_selections(open_store(spark, store), purchases, data_dir, "rfm_by_selection")
 
 
 def ltv_by_selection(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Publish the cohort LTV dataset for every selected period."""
-    return _publish_for_selections(spark, data_dir, store, "ltv", selections.ltv)
+    purchases = read_purchases(spark, data_dir)
+    return _publish_for_selections(open_store(spark, store), purchases, data_dir, "ltv_by_selection")
 
 
 def sales_kpis_by_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,17 +162,12 @@ def yearly_sales_study(spark: SparkSession, data_dir: str, *, year: int = YEAR,
     return charts.union(findings).orderBy("section", "chart", "label", "metric")
 
 
-def _publish_for_selections(
-    spark: SparkSession,
-    data_dir: str,
-    store: str | None,
-    name: str,
-    build: Callable[[DataFrame, Selections], DataFrame],
-    with_scale: bool = False,
-) -> DataFrame:
+def _publish_for_selections(target: Store, purchases: DataFrame, data_dir: str, name: str) -> DataFrame:
     """Publish a dataset for all usable selections, together with the list of the unusable ones."""
-    chosen = Selections(read_table(spark, data_dir, "report_selections"), with_scale)
-    target = open_store(spark, store)
+    build, dataset = _BY_SELECTION[name]
+    chosen = Selections(read_table(target.spark, data_dir, "report_selections"), dataset == "abc_xyz")
     with target.transaction():
-        target.replace(f"{name}_unusable_selections", chosen.unusable)
-        return target.replace(f"{name}_by_selection", build(read_purchases(spark, data_dir), chosen))
+        target.replace(name.replace("by_selection", "unusable_selections"), chosen.unusable)
+        target.replace(name, build(purchases, chosen))
+        target.describe(name, f"{dashboard.COMMENTS[dataset]}, for each selection of the dashboard")
+    return target.read(name)

@@ -1,4 +1,7 @@
-"""What jobs use when they aren't told otherwise. Dates are fixed, so that a bare call is repeatable."""
+"""What jobs use when they aren't told otherwise.
+
+Dates are fixed, so that a bare call from Python is repeatable. On the command line the run date is today.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +13,7 @@ from pyspark.sql import SparkSession
 from tillbook.ingest.upkeep import import_history
 from tillbook.scratch import new_folder
 from tillbook.sources.purchase_store import PurchaseStore
-from tillbook.sources.tables import read_purchases
+from tillbook.sources.tables import is_store, read_purchases
 
 log = logging.getLogger(__name__)
 
@@ -36,9 +39,20 @@ def open_store(spark: SparkSession, folder: str | None) -> PurchaseStore:
     return PurchaseStore(spark, folder)
 
 
+def open_existing_store(spark: SparkSession, folder: str) -> PurchaseStore:
+    if not is_store(spark, folder):
+        raise ValueError(f"{folder} is not a store")
+    return PurchaseStore(spark, folder)
+
+
+def open_table_store(spark: SparkSession, data_dir: str, folder: str | None) -> PurchaseStore:
+    """`open_store`; without a `folder`, a data folder that is a store is itself the one."""
+    return open_store(spark, data_dir if folder is None and is_store(spark, data_dir) else folder)
+
+
 def open_filled_store(spark: SparkSession, data_dir: str, folder: str | None) -> PurchaseStore:
-    """`open_store`; a store that has no purchases table yet starts with a copy of the data folder's."""
-    store = open_store(spark, folder)
+    """`open_table_store`; a store that has no purchases table yet starts with a copy of the data folder's."""
+    store = open_table_store(spark, data_dir, folder)
     if not store.has("purchases"):
         import_history(store, read_purchases(spark, data_dir))
     return store

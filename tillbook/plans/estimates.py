@@ -6,21 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.analytics import sketches
 from tillbook.analytics.selections import Selections
+from tillbook.incremental.batches import catch_up
+from tillbook.incremental.daily_summaries import DailySummaries
 from tillbook.params import parse_scale
 from tillbook.plans.defaults import open_store
 from tillbook.sources.tables import read_purchases, read_table
 
 
 def approx_clients_by_selection(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Publish one small summary per day, and estimate each selection's clients and products from them."""
-    summaries = sketches.daily_summaries(read_purchases(spark, data_dir))
-    stored = open_store(spark, store).replace("daily_summaries", summaries)
+    """Keep one small summary per day up to date, and estimate each selection's clients and products from them."""
+    summaries = DailySummaries(open_store(spark, store))
+    catch_up(summaries, read_purchases(spark, data_dir))
+    stored = summaries.read()
     return sketches.audience_by_selection(stored, Selections(read_table(spark, data_dir, "report_selections")))
 
 
 def approx_ltv(spark: SparkSession, data_dir: str, *, scale: str = "month") -> DataFrame:
-    """Give the cohort LTV table of the whole history by month, quarter or year, with estimated clients."""
-    return sketches.estimate_ltv(sketches.ltv_summaries(read_purchases(spark, data_dir)), parse_scale(scale))
+    """Give a quick, unsorted cohort LTV table of the whole history, at any calendar scale."""
+    return sketches.quick_ltv(read_purchases(spark, data_dir), parse_scale(scale))
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs that fill and maintain the purchases table.
 
 Those that add to an existing table start an empty store as a copy of the data folder's purchases.
+Cleaning and compaction work in place if the data folder is a store and no other is named.
 """
 
 from __future__ import annotations
@@ -12,8 +13,17 @@ from pyspark.sql import functions as F
 
 from tillbook.ingest import loads, records, upkeep
 from tillbook.params import DateLike, Period, parse_date
-from tillbook.plans.defaults import HISTORY_START, LAST_MONTH_END, RUN_DATE, open_filled_store, open_store
-from tillbook.schema import PURCHASE_VALUES, RAW_PURCHASES
+from tillbook.plans.defaults import (
+    HISTORY_START,
+    LAST_MONTH_END,
+    RUN_DATE,
+    open_existing_store,
+    open_filled_store,
+    open_store,
+    open_table_store,
+)
+from tillbook.schema import PURCHASE_VALUES, PURCHASES, RAW_PURCHASES
+from tillbook.sources.filesystem import Folder
 from tillbook.sources.tables import read_day_files, read_purchases, read_raw_purchases
 
 
@@ -31,7 +41,11 @@ def load_history(
     days_per_commit: int | None = None,
     store: str | None = None,
 ) -> DataFrame:
-    """Load the day files from the first day through the run date, and return the stored table."""
+    """Load the day files from the first day through the run date, and return the stored table.
+
+    The load commits in parts and resumes after the last one. Parts are sized by their number of files,
+    unless `days_per_commit` is given.
+    """
     period = Period.of(first_day, run_date)
     target = open_store(spark, store)
     loads.load_period(target, read_day_files(spark, data_dir), period, days_per_commit)
@@ -81,27 +95,45 @@ def merge_new_purchases(spark: SparkSession, data_dir: str, *, store: str | None
 def quarantine_records(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Put every rejected raw record into the quarantine, with all its reasons, and return the quarantine."""
     target = open_store(spark, store)
-    upkeep.start_quarantine(target, read_raw_purchases(spark, data_dir))
+    upkeep.quarantine_rejects(target, read_raw_purchases(spark, data_dir))
     return target.quarantine().select(*RAW_PURCHASES.names, "reject_reasons")
 
 
 def replay_quarantine(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Recover the rejected records that lack only gender or discount, and return the recovered rows."""
     target = open_store(spark, store)
-    upkeep.start_quarantine(target, read_raw_purchases(spark, data_dir))
+    upkeep.quarantine_rejects(target, read_raw_purchases(spark, data_dir))
     upkeep.replay_quarantine(target)
     recovered = target.purchases().where("repair IS NOT NULL")
     return recovered.select("request_date", "fetched_at", *PURCHASE_VALUES, "repair")
 
 
 def remove_rerun_copies(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Write the purchases without the copies that repeated loads left, and return the cleaned table."""
-    return upkeep.remove_copies(read_purchases(spark, data_dir), open_store(spark, store))
+    """Clean the table of the copies that repeated loads left, and return it with each row's number of copies."""
+    target = open_table_store(spark, data_dir, store)
+    upkeep.remove_copies(target, None if target.has("purchases") else read_purchases(spark, data_dir))
+    return upkeep.with_copy_counts(target)
+
 
+def compact_purchase_table(
+    spark: SparkSession, data_dir: str, *, file_mib: int = 128, grace_hours: float = 24, store: str | None = None
+) -> DataFrame:
+    """Fold the small files that loads have left into large ones, and return the table with each row's file.
 
-def compact_purchase_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold the small files of recent loads into large ones. The data folder must be a store."""
-    target = open_store(spark, data_dir)
+    Replaced files that this run wrote itself are removed if the grace period is over, or if the store
+    is a new, unnamed one that nobody else can be reading. `expired_folders` lists the others later.
+    """
+    target = open_table_store(spark, data_dir, store)
+    unshared = store is None and not target.version
     if not target.has("purchases"):
-        raise ValueError(f"{data_dir} is not a store with a purchases table")
-    return upkeep.compact(target)
+        upkeep.import_history(target, read_purchases(spark, data_dir), by_load=True)
+    upkeep.compact(target, file_mib << 20)
+    target.free_own_folders(timedelta(hours=0 if unshared else grace_hours))
+    return target.purchases(with_file=True).select(*PURCHASES.names, "data_file")
+
+
+def expired_folders(spark: SparkSession, data_dir: str, *, grace_hours: float = 24) -> DataFrame:
+    """List the folders of a store that no table has used for the grace period, and that can be deleted."""
+    folders = open_existing_store(spark, data_dir).expired_folders(timedelta(hours=grace_hours))
+    sized = [(folder, *Folder(spark, folder).size()) for folder in folders]
+    return spark.createDataFrame(sized, "folder string, files long, bytes long")

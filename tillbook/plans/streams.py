@@ -6,6 +6,7 @@ To keep one running, start its function in `tillbook.streaming` with an interval
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +16,7 @@ from tillbook.incremental.sessions import SessionTable
 from tillbook.plans.defaults import open_store
 from tillbook.schema import PURCHASE_VALUES
 from tillbook.sources.purchase_store import PurchaseStore
-from tillbook.sources.tables import stream_table
+from tillbook.sources.tables import empty_day_files, stream_purchases, stream_table
 from tillbook.streaming import intake, reports
 
 
@@ -23,7 +24,8 @@ def stream_load_day_files(
     spark: SparkSession, data_dir: str, *, store: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Load day files as they land, each exactly once, and return the stored table."""
-    target = _catch_up(spark, data_dir, "day_files", intake.load_day_files, store, files_per_batch)
+    load = partial(intake.load_day_files, empty_files=lambda: empty_day_files(spark, data_dir))
+    target = _catch_up(spark, data_dir, "day_files", load, store, files_per_batch)
     return target.purchases().select("file_id", "position", "request_date", *PURCHASE_VALUES, "purchase_date")
 
 
@@ -55,14 +57,14 @@ def stream_abc_xyz(
     spark: SparkSession, data_dir: str, *, store: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep weekly product sales current as records arrive, and publish fresh ABC/XYZ classes."""
-    return _catch_up(spark, data_dir, "raw_purchases", reports.abc_xyz, store, files_per_batch).read("weekly_abc_xyz")
+    return reports.publish_classes(_catch_up(spark, data_dir, "raw_purchases", reports.abc_xyz, store, files_per_batch))
 
 
 def stream_rfm(
     spark: SparkSession, data_dir: str, *, store: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep each client's recency, frequency and money current, and publish their scores."""
-    return _catch_up(spark, data_dir, "purchases", reports.rfm_scores, store, files_per_batch).read("client_scores")
+    return reports.publish_scores(_catch_up(spark, data_dir, "purchases", reports.rfm_scores, store, files_per_batch))
 
 
 def stream_ltv(
@@ -89,5 +91,9 @@ def _catch_up(
 ) -> PurchaseStore:
     """Run a stream over `table` until it has taken every file, and return the store that it wrote."""
     target = open_store(spark, store)
-    start(stream_table(spark, data_dir, table, files_per_batch), target).awaitTermination()
+    if table == "purchases":
+        rows = stream_purchases(spark, data_dir, files_per_batch)
+    else:
+        rows = stream_table(spark, data_dir, table, files_per_batch)
+    start(rows, target).awaitTermination()
     return target

@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class Size(NamedTuple):
+    files: int
+    bytes: int
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store."""
 
@@ -29,6 +35,17 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 
+    def names(self, pattern: str) -> list[str]:
+        """The paths below the folder that match the glob `pattern`, in order."""
+        depth = pattern.count("/") + 1
+        found = self._system.globStatus(self._child(pattern)) or []
+        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
+
+    def size(self) -> Size:
+        """The number and the total size of the files below the folder, apart from Spark's mark of success."""
+        summary = self._system.getContentSummary(self._child(""))
+        return Size(summary.getFileCount() - self.has("_SUCCESS"), summary.getLength())
+
     def last_name(self, pattern: str) -> str | None:
         """Of the names in the folder that match the glob `pattern`, the one that sorts last, if any."""
         in_order = self._system.globStatus(self._child(pattern))
@@ -54,6 +71,13 @@ class Folder:
             else:
                 self._system.delete(self._child(name), True)
 
+    def claim(self, name: str) -> Callable[[], object]:
+        """Make a new folder, which must not exist yet, and return the function that removes it."""
+        if self.has(name):
+            raise FileExistsError(f"{self.path}/{name} exists already")
+        self._system.mkdirs(self._child(name))
+        return lambda: self._system.delete(self._child(name), True)
+
     def publish_text(self, name: str, text: str) -> None:
         self.publish_bytes(name, text.encode())
 

@@ -30,7 +30,7 @@ class KeyedTable:
         a key, it must therefore hold for the later ones too.
         """
         stored = T.StructType([*self.schema]).add("deleted", T.BooleanType())
-        rows = self.store.read(self.name, stored, with_version=True)
+        rows = self.store.read(self.name, stored, with_origin=True)
         if where is not None:
             rows = rows.where(where)
         if matching is not None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,7 +12,7 @@ from tillbook import schema
 from tillbook.functions.calendar import month_number, purchase_date, purchase_month
 from tillbook.functions.checks import passes
 from tillbook.scratch import checkpoint_and_measure
-from tillbook.sources.store import Store
+from tillbook.sources.store import Store, version_of
 
 # Rows are in date and client order, which serves those lookups. Products get a Bloom filter.
 _WRITE_OPTIONS = {
@@ -44,13 +46,14 @@ class PurchaseStore(Store):
     def last_id(self, value: int) -> None:
         self.notes["last_id"] = value
 
-    def purchases(self, from_folder: int = 0) -> DataFrame:
-        """The stored purchases, without those of the table's oldest `from_folder` folders."""
-        return self._current("purchases", schema.STORED_PURCHASES, from_folder)
+    def purchases(self, folders: Sequence[str] | None = None, with_file: bool = False) -> DataFrame:
+        """The stored purchases, or those of some of the table's `folders`; `with_file` adds each one's `data_file`."""
+        rows = self._current("purchases", schema.STORED_PURCHASES, folders)
+        return rows if with_file else rows.drop("data_file")
 
     def quarantine(self) -> DataFrame:
         """The rejected records as they were sent, with their reasons."""
-        return self._current("quarantine", schema.QUARANTINE)
+        return self._current("quarantine", schema.QUARANTINE).drop("data_file")
 
     def loaded_files(self) -> DataFrame:
         """One row per file that a load has taken. Unreadable files are kept here, body and all."""
@@ -61,24 +64,27 @@ class PurchaseStore(Store):
         fetches = self.loaded_files().select(*_RELOADED_DAYS.names).union(self.read("reloaded_days", _RELOADED_DAYS))
         return fetches.groupBy("request_date").agg(F.max("fetched_at").alias("fetched_at"))
 
-    def add_purchases(self, rows: DataFrame) -> None:
+    def add_purchases(self, rows: DataFrame, files: int | None = None, by_load: bool = False) -> None:
         """Append rows that have ids. A row that fails a check stops the write, and nothing is stored.
 
         The table has one folder per month, and its files cover ranges of date and client. The id
-        ends the range key, so that a very busy day or client is shared among tasks.
+        ends the range key, so that a very busy day or client is shared among tasks. There are about
+        so many `files`, if given. `by_load` keeps the rows of each day of loading apart.
         """
         derived = {"purchase_date": purchase_date(), "purchase_month": purchase_month()}
         if "created_at" not in rows.columns:
             derived["created_at"] = F.localtimestamp()
         # Finding the ranges reads the rows once more, so the checks come after the shuffle.
-        ranged = rows.repartitionByRange(purchase_date(), "client_id", "id").withColumns(derived)
+        ranged = rows.repartitionByRange(*([files] if files else []), purchase_date(), "client_id", "id")
+        ranged = ranged.withColumns(derived)
         refusal = F.raise_error(F.concat_ws(" ", F.lit("a check of the purchases table fails for id"), "id"))
         checked = ranged.withColumn("id", F.when(passes(schema.ROW_CHECKS), F.col("id")).otherwise(refusal))
         clustered = _conform(checked, schema.STORED_PURCHASES).sortWithinPartitions(
             "purchase_month", "purchase_date", "client_id", "product_id"
         )
+        load = F.expr("concat('-', coalesce(STRING(to_date(created_at)), 'undated'))") if by_load else None
         with self.transaction():
-            self.append("purchases", clustered, ["purchase_month"], _WRITE_OPTIONS)
+            self.append("purchases", clustered, ["purchase_month"], _WRITE_OPTIONS, load)
             self.describe("purchases", schema.STORED_PURCHASES_COMMENT)
 
     def add_new_purchases(self, rows: DataFrame) -> None:
@@ -111,11 +117,28 @@ class PurchaseStore(Store):
         """Retire all that earlier versions stored for the request dates of `fetches`."""
         self.append("reloaded_days", _conform(fetches, _RELOADED_DAYS))
 
-    def _current(self, table: str, shape: T.StructType, from_folder: int = 0) -> DataFrame:
+    def _current(self, table: str, shape: T.StructType, folders: Sequence[str] | None = None) -> DataFrame:
         """The rows of `table` without those of days that were reloaded after they were written."""
-        rows = self.read(table, shape, with_version=True, from_folder=from_folder)
+        rows = self.read(table, shape, with_origin=True, folders=folders)
         if self.has("reloaded_days"):
-            reloads = self.read("reloaded_days", with_version=True).groupBy(F.col("request_date").alias("day"))
-            one_per_day = F.broadcast(reloads.agg(F.max("version").alias("reloaded_in")))
-            rows = rows.join(one_per_day, F.expr("request_date = day AND version < reloaded_in"), "left_anti")
+            superseded = F.expr("request_date = day AND version < reloaded_in")
+            rows = rows.join(F.broadcast(self._reloads()), superseded, "left_anti")
         return rows.drop("version")
+
+    def _reloads(self) -> DataFrame:
+        """One row per reloaded `day`, with the version that it was last `reloaded_in`."""
+        days = self.read("reloaded_days", with_origin=True).groupBy(F.col("request_date").alias("day"))
+        return days.agg(F.max("version").alias("reloaded_in"))
+
+    def _shown(self, table: str) -> tuple[T.StructType, dict[str, str]]:
+        if table != "purchases":
+            return super()._shown(table)
+        reloads = self._reloads().collect() if self.has("reloaded_days") else []
+        conditions = {}
+        for folder in self.folders(table):
+            days = ", ".join(f"DATE '{day}'" for day, reloaded_in in reloads if version_of(folder) < reloaded_in)
+            conditions[folder] = f"(request_date IN ({days})) IS NOT TRUE" if days else "true"
+        return schema.PURCHASES, conditions
+
+    def _named_state(self) -> list[object]:
+        return [*super()._named_state(), self.folders("reloaded_days")]

@@ -7,27 +7,36 @@ a new folder, and one small manifest, published last, lists the folders that mak
     <root>/_manifests/0000000002.json
     <root>/<table>/version=2/attempt=<random>/...parquet
 
-Files are never changed or removed. Folders that the last manifest doesn't list, superseded ones and
-those of stopped jobs, are invisible and can be expired by whoever runs the storage. A store takes
-one writing job at a time.
+Files are never changed. Folders that the last manifest doesn't list, superseded ones and those of
+stopped jobs, are invisible. After a grace period a job may free those that it wrote itself; the others
+are listed for whoever runs the storage. A store takes one writing job at a time.
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import timedelta
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillbook.sources import catalog
 from tillbook.sources.filesystem import Folder
 
 MANIFESTS = "_manifests"
 
 
+def version_of(folder: str) -> int:
+    """The version of the store for which a table's folder was written."""
+    return int(folder.split("/")[-2].removeprefix("version="))
+
+
 class Store:
     """The tables under `root`, as they were when the store was opened or last changed through it.
 
@@ -39,6 +48,7 @@ class Store:
         self.root = root.rstrip("/")
         self._manifests = Folder(spark, f"{self.root}/{MANIFESTS}")
         self._writing = False
+        self._own_folders: dict[str, Callable[[], object]] = {}
         self._load()
 
     def _load(self) -> None:
@@ -48,8 +58,8 @@ class Store:
         self.notes: dict[str, Any] = manifest.get("notes", {})
         self._tables: dict[str, Any] = manifest.get("tables", {})
 
-    def _manifest(self) -> str:
-        return json.dumps({"version": self.version, "notes": self.notes, "tables": self._tables})
+    def _manifest(self, **more: Any) -> str:
+        return json.dumps({"version": self.version, "notes": self.notes, "tables": self._tables, **more})
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -63,11 +73,13 @@ class Store:
         self._load()
         self.version += 1
         self._writing = True
-        untouched = self._manifest()
+        untouched, named = self._manifest(), self._named_state()
         try:
             yield
             if self._manifest() != untouched:
-                self._manifests.publish_text(f"{self.version:010d}.json", self._manifest())
+                self._manifests.publish_text(f"{self.version:010d}.json", self._manifest(time=time.time()))
+            if self._named_state() != named:
+                self.attach_names()
         finally:
             self._writing = False
             self._load()
@@ -80,12 +92,15 @@ class Store:
         return [f"{self.root}/{table}/{part}" for part in self._tables.get(table, {}).get("parts", [])]
 
     def read(
-        self, table: str, schema: T.StructType | None = None, with_version: bool = False, from_folder: int = 0
+        self,
+        table: str,
+        schema: T.StructType | None = None,
+        with_origin: bool = False,
+        folders: Sequence[str] | None = None,
     ) -> DataFrame:
-        """The rows of `table`. One that was never written is empty if its `schema` is given.
+        """The rows of `table`, or of some of its `folders`. One that was never written is empty if it has a `schema`.
 
-        `with_version` adds the column `version`, the version of the store that wrote the row.
-        `from_folder` skips so many of the table's oldest `folders`.
+        `with_origin` adds the `version` of the store that wrote each row, and its `data_file`.
         """
         if self.has(table):
             schema = T.StructType.fromJson(self._tables[table]["schema"])
@@ -93,24 +108,40 @@ class Store:
             raise LookupError(f"the store at {self.root} has no table {table}")
         stored = T.StructType([*schema]).add("version", T.IntegerType()).add("attempt", T.StringType())
         reader = self.spark.read.schema(stored)
-        if folders := self.folders(table)[from_folder:]:
+        if folders := self.folders(table) if folders is None else folders:
             rows = reader.option("basePath", f"{self.root}/{table}").parquet(*folders)
         else:
             rows = reader.parquet().limit(0)
         # A reader moves partition columns to the end and drops their comments; `to` undoes both.
-        return rows.to(stored.toNullable()).drop("attempt", *([] if with_version else ["version"]))
+        if not with_origin:
+            return rows.to(schema.toNullable())
+        located = rows.withColumn("data_file", F.col("_metadata.file_path"))
+        return located.to(stored.toNullable().add("data_file", T.StringType())).drop("attempt")
 
     def append(
-        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        options: Mapping[str, str] | None = None,
+        apart_by: Column | None = None,
     ) -> None:
-        """Add `rows` to `table`. `options` go to the Parquet writer."""
+        """Add `rows` to `table` as one folder, or as one for each text in `apart_by`. `options` go to the writer."""
         with self.transaction():
-            part = f"version={self.version}/attempt={uuid.uuid4().hex}"
-            writer = rows.write.options(**(options or {})).partitionBy(*partition_by)
-            writer.parquet(f"{self.root}/{table}/{part}")
+            version, attempt = f"version={self.version}", uuid.uuid4().hex
+            parent = Folder(self.spark, f"{self.root}/{table}/{version}")
+            if apart_by is None:
+                names = [f"attempt={attempt}"]
+                writer, path = rows.write.partitionBy(*partition_by), f"{parent.path}/{names[0]}"
+            else:
+                labelled = rows.withColumn("attempt", F.concat(F.lit(attempt), apart_by))
+                names = sorted(f"attempt={label}" for (label,) in labelled.select("attempt").distinct().collect())
+                writer, path = labelled.write.partitionBy("attempt", *partition_by), parent.path
+            self._own_folders |= {f"{parent.path}/{name}": parent.claim(name) for name in names}
+            writer.options(**(options or {})).mode("append").parquet(path)
             entry = self._tables.setdefault(table, {"parts": []})
             entry["schema"] = rows.schema.jsonValue()
-            entry["parts"].append(part)
+            entry["parts"] += [f"{version}/{name}" for name in names]
 
     def replace(self, table: str, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
         """Make `rows` the whole of `table` once they are all written, and return them as stored."""
@@ -119,11 +150,27 @@ class Store:
             self.append(table, rows, options=options)
         return self.read(table)
 
-    def retire(self, table: str, from_folder: int = 0) -> None:
-        """Take all but the oldest `from_folder` folders out of `table`. Their files stay where they are."""
+    def retire(self, table: str, keep: Sequence[str] = ()) -> None:
+        """Take all of its folders but those to `keep` out of `table`. Their files stay where they are."""
         with self.transaction():
             if self.has(table):
-                self._tables[table]["parts"] = self._tables[table]["parts"][:from_folder]
+                listed = zip(self._tables[table]["parts"], self.folders(table), strict=True)
+                self._tables[table]["parts"] = [part for part, folder in listed if folder in keep]
+
+    def expired_folders(self, grace: timedelta) -> list[str]:
+        """The folders that have belonged to no table for `grace`, so that no reader who began since needs them."""
+        for version in range(self.version, 0, -1):
+            manifest = json.loads(self._manifests.read_text(f"{version:010d}.json"))
+            if manifest.get("time", 0) <= time.time() - grace.total_seconds():
+                listed = {f"{table}/{part}" for table, entry in manifest["tables"].items() for part in entry["parts"]}
+                unlisted = set(Folder(self.spark, self.root).names("*/version=*/attempt=*")) - listed
+                return sorted(f"{self.root}/{name}" for name in unlisted if version_of(name) <= version)
+        return []
+
+    def free_own_folders(self, grace: timedelta) -> None:
+        """Remove those `expired_folders` that were written through this very object."""
+        for folder in self._own_folders.keys() & self.expired_folders(grace):
+            self._own_folders.pop(folder)()
 
     def describe(self, table: str, comment: str) -> None:
         """Say what `table` holds. Column comments travel with its schema."""
@@ -132,3 +179,21 @@ class Store:
 
     def comment(self, table: str) -> str | None:
         return self._tables.get(table, {}).get("comment")
+
+    def name_tables(self, database: str, tables: Sequence[str]) -> None:
+        """Give `tables` their names in the catalog's `database`, now and after each later change."""
+        with self.transaction():
+            self.notes["names"] = self.notes.get("names", {}) | dict.fromkeys(tables, database)
+
+    def attach_names(self) -> None:
+        """Point the names at the current data. A session whose catalog doesn't persist gets them this way."""
+        for table, database in self.notes.get("names", {}).items():
+            columns, folders = self._shown(table)
+            catalog.create_view(self.spark, database, table, columns, self.comment(table), folders)
+
+    def _shown(self, table: str) -> tuple[T.StructType, dict[str, str]]:
+        """The columns that a name shows, and for each folder the SQL condition on its rows."""
+        return T.StructType.fromJson(self._tables[table]["schema"]), dict.fromkeys(self.folders(table), "true")
+
+    def _named_state(self) -> list[object]:
+        return [(table, database, self.folders(table)) for table, database in self.notes.get("names", {}).items()]

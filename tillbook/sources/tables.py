@@ -9,19 +9,21 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from tillbook import schema
 from tillbook.operators.skew import fill_cores
+from tillbook.sources import landing
 from tillbook.sources.filesystem import Folder
 from tillbook.sources.purchase_store import PurchaseStore
 from tillbook.sources.store import MANIFESTS
 
 LANDING = "landing"
 
-_FETCH_STAMP = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)"
+
+def is_store(spark: SparkSession, data_dir: str) -> bool:
+    return Folder(spark, data_dir).has(MANIFESTS)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,7 +32,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name == "purchases" and folder.has(MANIFESTS):
         return PurchaseStore(spark, data_dir).purchases()
     if name == "day_files" and folder.has(LANDING):
-        return _landed_files(spark.read, f"{folder.path}/{LANDING}")
+        return landing.read_landed(spark, f"{folder.path}/{LANDING}")
     names = schema.INPUT_TABLES[name].names
     return schema.require_columns(spark.read.parquet(f"{folder.path}/{name}.parquet"), names, name).selectExpr(*names)
 
@@ -44,9 +46,8 @@ def read_day_files(spark: SparkSession, data_dir: str, day: date | None = None)
 
     One row is a whole file to parse, so even a few are shared among the cores.
     """
-    landing = Folder(spark, f"{data_dir}/{LANDING}")
-    if day is not None and landing.has(f"date={day}"):
-        files = _landed_files(spark.read.option("basePath", landing.path), f"{landing.path}/date={day}")
+    if Folder(spark, data_dir).has(LANDING):
+        files = landing.read_landed(spark, f"{data_dir}/{LANDING}", day)
     else:
         files = read_table(spark, data_dir, "day_files")
     return fill_cores(files if day is None else files.where(F.col("request_date") == day), "file_id")
@@ -59,34 +60,27 @@ def read_raw_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read one of the input tables as a stream of arriving files, with its declared schema."""
     folder = Folder(spark, data_dir)
+    if folder.has(MANIFESTS) and not folder.has(f"{name}.parquet") and not folder.has(LANDING):
+        raise ValueError(f"{data_dir} is a store, which has no arriving files of {name}")
     # By default Spark skips files that are a week older than the newest; here late files count.
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if name == "day_files" and folder.has(LANDING):
-        return _landed_files(reader, f"{folder.path}/{LANDING}")
+        return landing.nonempty_files(reader, f"{folder.path}/{LANDING}")
     # A file stream takes a folder or a pattern. The braces make a pattern that fits a lone file too.
     return reader.schema(schema.INPUT_TABLES[name]).parquet(f"{folder.path}/{{{name}.parquet}}")
 
 
-def _landed_files(reader: DataFrameReader | DataStreamReader, landing: str) -> DataFrame:
-    """One row per landed answer, identified by its day and name.
+def stream_purchases(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None
+) -> DataFrame | PurchaseStore:
+    """The purchases as a stream of arriving files or, if the data folder is a store, as that store to follow."""
+    if is_store(spark, data_dir):
+        return PurchaseStore(spark, data_dir)
+    return stream_table(spark, data_dir, "purchases", files_per_batch)
 
-    The files of one fetch begin with its start, as in `20240402T070000-page7.json`. A file with any
-    other name is a fetch of its own, made when it was written. The request date is a partition
-    column, so a filter on it skips the other days' folders.
-    """
-    stamp = F.regexp_extract("_metadata.file_name", _FETCH_STAMP, 0)
-    named_start = F.regexp_replace(stamp, _FETCH_STAMP, "$1-$2-$3 $4:$5:$6").try_cast("timestamp_ntz")
-    written_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    files = reader.schema("value string, date date").options(wholetext=True, pathGlobFilter="*.json")
-    return (
-        files.format("text")
-        .load(landing)
-        .select(
-            F.shiftrightunsigned(F.xxhash64("date", "_metadata.file_name"), 1).alias("file_id"),
-            F.col("date").alias("request_date"),
-            F.coalesce(named_start, written_at).alias("fetched_at"),
-            F.col("value").alias("body"),
-        )
-    )
+
+def empty_day_files(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The landed files of zero bytes, which a stream doesn't deliver; None if the day files come as a table."""
+    return landing.empty_files(spark, f"{data_dir}/{LANDING}") if Folder(spark, data_dir).has(LANDING) else None

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,9 +31,22 @@ _DISTINCT = T.StructType([STORED_PURCHASES[name] for name in (*PURCHASE_VALUES,
 _REJECT_COUNTS = "request_date date, read_count long, rejected_count long"
 
 
-def load_day_files(day_files: DataFrame, store: PurchaseStore, every: str | None = None) -> StreamingQuery:
-    """Load each arriving day file once, exactly as the scheduled loads do."""
-    return start(day_files, store, "day_files", lambda batch: load_files(store, fill_cores(batch, "file_id")), every)
+def load_day_files(
+    day_files: DataFrame,
+    store: PurchaseStore,
+    every: str | None = None,
+    empty_files: Callable[[], DataFrame | None] = lambda: None,
+) -> StreamingQuery:
+    """Load each arriving day file once, exactly as the scheduled loads do.
+
+    A file of zero bytes starts a micro-batch but gives it no row; `empty_files` lists those.
+    """
+
+    def load(batch: DataFrame) -> None:
+        empty = empty_files()
+        load_files(store, fill_cores(batch if empty is None else batch.unionByName(empty), "file_id"))
+
+    return start(day_files, store, "day_files", load, every)
 
 
 def distinct_table(store: Store) -> DataFrame:

@@ -17,8 +17,9 @@ from tillbook.ingest.records import valid_purchases
 from tillbook.operators.skew import fill_cores
 from tillbook.scratch import checkpoint
 from tillbook.sources.keyed import KeyedTable
+from tillbook.sources.purchase_store import PurchaseStore
 from tillbook.sources.store import Store
-from tillbook.streaming.runner import start
+from tillbook.streaming.runner import feed, start
 
 _HOURS = "hour_start timestamp_ntz, row_count long, quantity long, revenue decimal(20,2), discount_given decimal(20,2)"
 _WEEKS = "product_id long, period_start date, quantity long, discount decimal(20,2), revenue decimal(20,2)"
@@ -53,26 +54,33 @@ def hourly_sales(records: DataFrame, store: Store, every: str | None = None, lat
 
 
 def abc_xyz(records: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep the table `product_weeks` current, and publish weekly classes from it as `weekly_abc_xyz`."""
-    weeks = KeyedTable(store, "product_weeks", _WEEKS, ["product_id", "period_start"])
+    """Keep the table `weekly_product_sales` current. A stream with an interval also publishes classes each time."""
 
-    def publish(changed_weeks: DataFrame) -> None:
-        weeks.merge(changed_weeks)
-        # Early on all sales may be free ones. Classes are null until there is revenue, and the stream goes on.
-        store.replace("weekly_abc_xyz", assortment.classify(weeks.read(), require_total=False))
+    def update(batch: DataFrame) -> None:
+        _weeks(store).add_up(product_periods(batch, "week"))
+        if every:
+            # Early on all sales may be free ones. Classes are null until there is revenue, and the stream goes on.
+            publish_classes(store, require_total=False)
 
-    return start(product_periods(valid_purchases(records), "week"), store, "abc_xyz", publish, every)
+    return start(valid_purchases(records), store, "weekly_product_sales", update, every)
 
 
-def rfm_scores(purchases: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep the `ClientSummary` current, and publish all clients' figures and scores as `client_scores`."""
-    summary = ClientSummary(store)
+def publish_classes(store: Store, require_total: bool = True) -> DataFrame:
+    """Class all products by their weeks, as the table `weekly_abc_xyz`. A zero grand total is an error if required."""
+    weeks = _weeks(store)
+    return _publish(store, "weekly_abc_xyz", weeks.name, lambda: assortment.classify(weeks.read(), (), require_total))
+
 
-    def publish(batch: DataFrame) -> None:
-        summary.add(batch)
-        store.replace("client_scores", rfm.score(summary.read().drop("row_count", "first_batch", "last_batch")))
+def rfm_scores(purchases: DataFrame | PurchaseStore, store: Store, every: str | None = None) -> StreamingQuery:
+    """Keep the `ClientSummary` current. A stream with an interval also calls `publish_scores` each time."""
+    return feed(purchases, ClientSummary(store), "rfm", every, then=lambda: every and publish_scores(store))
 
-    return start(purchases, store, "rfm", publish, every)
+
+def publish_scores(store: Store) -> DataFrame:
+    """Score all clients by their summary, as the table `client_scores`."""
+    summary = ClientSummary(store)
+    figures = summary.read().drop("row_count", "first_batch", "last_batch")
+    return _publish(store, "client_scores", summary.name, lambda: rfm.score(figures))
 
 
 def ltv(day_files: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -86,6 +94,19 @@ def ltv(day_files: DataFrame, store: Store, every: str | None = None) -> Streami
     return start(day_files, store, "ltv", update, every)
 
 
-def client_sessions(purchases: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def client_sessions(purchases: DataFrame | PurchaseStore, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the `SessionTable` current."""
-    return start(purchases, store, "sessions", SessionTable(store).add, every)
+    return feed(purchases, SessionTable(store), "sessions", every)
+
+
+def _weeks(store: Store) -> KeyedTable:
+    return KeyedTable(store, "weekly_product_sales", _WEEKS, ["product_id", "period_start"])
+
+
+def _publish(store: Store, name: str, source: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Rebuild the table `name`, unless the table `source` is as it was at the last build."""
+    with store.transaction():
+        if store.notes.get(f"{name}_built_from") != store.folders(source):
+            store.replace(name, build())
+            store.notes[f"{name}_built_from"] = store.folders(source)
+    return store.read(name)

@@ -3,25 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.sources.store import Store
+from tillbook.incremental.batches import DerivedTable, catch_up
+from tillbook.sources.purchase_store import PurchaseStore
+from tillbook.sources.store import MANIFESTS, Store
 
-# Late rows always count, so state has no watermark to expire it and must be able to live on disk.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+# How long readers may still use a table that a running stream has replaced.
+GRACE = timedelta(hours=1)
 
 
 def start(
     rows: DataFrame, store: Store, name: str, handle: Callable[[DataFrame], object], every: str | None = None
 ) -> StreamingQuery:
-    """Start passing the new or changed `rows` of each micro-batch to `handle`, in one transaction.
+    """Start passing the `rows` of each micro-batch to `handle`, in one transaction.
 
     The stream stops once it has caught up, unless `every` gives an interval such as '5 minutes' at
     which to look for more. Its checkpoint lies in the store, so a new start resumes where the last
@@ -32,26 +30,47 @@ def start(
 
     def commit(batch: DataFrame, number: int) -> None:
         with store.transaction():
-            if number <= store.notes.get(note, -1):
-                # Stateful operators save their state only when their output has been read.
-                batch.write.format("noop").mode("append").save()
-                return
-            handle(batch)
-            store.notes[note] = number
-
-    writer = (
-        rows.writeStream.outputMode("update")
-        .foreachBatch(commit)
-        .option("checkpointLocation", f"{store.root}/_streams/{name}")
-        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-    )
-    # A stream copies the session's settings when it starts, so they need to hold only until then.
-    conf = rows.sparkSession.conf
-    unset = [key for key in _STATE_SETTINGS if conf.get(key, None) is None]
-    for key in unset:
-        conf.set(key, _STATE_SETTINGS[key])
-    try:
-        return writer.start()
-    finally:
-        for key in unset:
-            conf.unset(key)
+            if number > store.notes.get(note, -1):
+                handle(batch)
+                store.notes[note] = number
+
+    return _start(rows, store, name, commit, every)
+
+
+def feed(
+    purchases: DataFrame | PurchaseStore,
+    table: DerivedTable,
+    name: str,
+    every: str | None = None,
+    then: Callable[[], object] = lambda: None,
+) -> StreamingQuery:
+    """Start adding `purchases`, a stream or a store, to `table`; `then` follows each micro-batch.
+
+    A store's files may be uncommitted, or copies made by a compaction. So the stream watches its
+    manifests, and at each new one takes the committed purchases that the table lacks.
+    """
+
+    def add(batch: DataFrame) -> None:
+        table.add(batch)
+        then()
+
+    def add_committed(manifests: DataFrame, number: int) -> None:
+        catch_up(table, PurchaseStore(purchases.spark, purchases.root).purchases())
+        then()
+
+    if isinstance(purchases, DataFrame):
+        return start(purchases, table.store, name, add, every)
+    commits = purchases.spark.readStream.option("pathGlobFilter", "*.json").text(f"{purchases.root}/{MANIFESTS}")
+    return _start(commits, table.store, f"{name}_commits", add_committed, every)
+
+
+def _start(
+    rows: DataFrame, store: Store, name: str, commit: Callable[[DataFrame, int], None], every: str | None
+) -> StreamingQuery:
+    def commit_and_tidy(batch: DataFrame, number: int) -> None:
+        commit(batch, number)
+        if every:
+            store.free_own_folders(GRACE)
+
+    writer = rows.writeStream.trigger(**({"processingTime": every} if every else {"availableNow": True}))
+    return writer.foreachBatch(commit_and_tidy).option("checkpointLocation", f"{store.root}/_streams/{name}").start()
