@@ -1,4 +1,4 @@
-"""Load, check and analyse marketplace purchases on Spark. Every job of `tillbook.plans` is a command."""
+"""Run a Tillbook job on Spark. Every job is a command, and its keyword arguments are the options."""
 
 from __future__ import annotations
 
@@ -7,9 +7,11 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+from tillbook.params import today
 from tillbook.plans import clients, dashboard, estimates, inspection, learning, loading, products, sales, streams
 from tillbook.session import build_session
 
@@ -18,24 +20,24 @@ Job = Callable[..., DataFrame]
 _JOB_MODULES = (loading, inspection, dashboard, clients, products, sales, estimates, learning, streams)
 
 
-def jobs() -> dict[str, Job]:
-    """All jobs by name."""
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Job]:
+    """The jobs of `modules` by name."""
     return {
         name: member
-        for module in _JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
     """Run the job that `arguments` name, and write its result or show its first rows."""
-    parser = _parser()
+    parser = _parser(jobs(modules))
     given = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillbook").setLevel(logging.INFO)
 
-    job = jobs()[given.job]
+    job = jobs(modules)[given.job]
     spark = build_session(f"tillbook {given.job}", given.cores, dict(given.conf))
     try:
         result = job(spark, given.data, **{option.name: getattr(given, option.name) for option in _options(job)})
@@ -58,7 +60,7 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: dict[str, Job]) -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--data", required=True, help="folder with the input tables, or a store")
     common.add_argument("--output", help="new folder to write the result to, as Parquet")
@@ -68,16 +70,17 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="tillbook", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, parents=[common], help=purpose.splitlines()[0], description=purpose)
         hints = typing.get_type_hints(job)
         for option in _options(job):
             allowed = typing.get_args(hints[option.name]) or (hints[option.name],)
+            default = today() if option.name == "run_date" else option.default
             command.add_argument(
                 f"--{option.name.replace('_', '-')}",
                 type=next((number for number in (int, float) if number in allowed), str),
-                default=option.default,
-                help="optional" if option.default is None else f"default: {option.default}",
+                default=default,
+                help="optional" if default is None else f"default: {default}",
             )
     return parser
