@@ -10,7 +10,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-VOCABULARY = ["".join(syllables) for size in (1, 2, 3) for syllables in product(*["ka ne ru vo ly sha pem tu zo we".split()] * size)]
+SYLLABLES = "ka ne ru vo ly sha pem tu zo we".split()
+VOCABULARY = ["".join(syllables) for size in (1, 2, 3) for syllables in product(SYLLABLES, repeat=size)]
 
 # Names of the operators' working and result columns, which an input may have as well.
 CLASHING = """id group key score start length offset size weight digest payload part side count class_id item_id

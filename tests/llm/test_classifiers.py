@@ -52,7 +52,9 @@ def test_quality_is_learned_from_trusted_and_unlabelled_texts_alone(spark, good,
 
 def test_quality_of_odd_documents(spark):
     corpus = documents(spark, [*ODD_TEXTS, prose(1), prose(1), prose(2)], [*range(len(ODD_TEXTS)), 20, 20, None])
-    found = scores(spark, fit_quality(corpus, corpus.where("doc_id IS NULL OR doc_id = 20")), [*ODD_TEXTS, *[prose(1)] * 2])
+    found = scores(
+        spark, fit_quality(corpus, corpus.where("doc_id IS NULL OR doc_id = 20")), [*ODD_TEXTS, *[prose(1)] * 2]
+    )
     assert found[:3] == [0, 0, 0] and found[-1] == found[-2] and all(0 <= score <= 1 for score in found)
 
 
@@ -70,9 +72,11 @@ def test_the_string_kernel_counts_every_gapped_subsequence():
         return {feature: weight / math.hypot(*weights.values()) for feature, weight in weights.items()}
 
     def kernel(one, other):
-        return sum(weight * profile(other).get(feature, 0) for feature, weight in profile(one).items()) ** string_kernel.POWER
+        cosine = sum(weight * profile(other).get(feature, 0) for feature, weight in profile(one).items())
+        return cosine**string_kernel.POWER
 
-    landmarks, words = string_kernel.Landmarks(["nitwit", "banana", "ñu"]), ["", "a", "nixtwit", "nananana", "ñu", "twin"]
+    landmarks = string_kernel.Landmarks(["nitwit", "banana", "ñu"])
+    words = ["", "a", "nixtwit", "nananana", "ñu", "twin"]
     expected = [[kernel(word, landmark) for landmark in landmarks.words] for word in words]
     assert landmarks.kernel(words) == pytest.approx(np.array(expected))
     mapped = landmarks.kernel(landmarks.words) @ landmarks.whitening()
@@ -104,11 +108,14 @@ def test_insults_are_found_through_gaps_and_inserted_characters_anywhere_in_a_te
 @pytest.mark.parametrize(("labels", "expected"), [([], 0), ([0, 0], 0), ([1], 1)])
 def test_toxicity_with_one_label_or_none(spark, labels, expected):
     model = fit_toxicity(spark.createDataFrame([(prose(1), label) for label in labels], "text string, toxic int"))
-    assert scores(spark, model, ["you nitwit"]) == [pytest.approx(expected, abs=1e-3)] and scores(spark, model, []) == []
+    assert scores(spark, model, ["you nitwit"]) == [pytest.approx(expected, abs=1e-3)]
+    assert scores(spark, model, []) == []
 
 
 @pytest.mark.parametrize(
-    ("job", "label", "folds", "remainder"), [(jobs.score_quality, "quality", 5, 0), (jobs.score_toxicity, "toxic", 4, 2)]
+    ("job", "label", "folds", "remainder"), [
+        (jobs.score_quality, "quality", 5, 0), (jobs.score_toxicity, "toxic", 4, 2)
+    ]
 )
 def test_held_out_labels_are_predicted_and_never_used(spark, sample_dir, tmp_path, job, label, folds, remainder):
     found = {row.doc_id: row for row in job(spark, sample_dir).collect()}
@@ -119,7 +126,8 @@ def test_held_out_labels_are_predicted_and_never_used(spark, sample_dir, tmp_pat
         assert np.mean([found[row["doc_id"]].predicted == value for row in held_out if row[label] == value]) >= 0.85
 
     flipped = F.when(in_fold(remainder, folds), 1 - F.col(label)).otherwise(F.col(label))
-    read_corpus_table(spark, sample_dir, "labels").withColumn(label, flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = read_corpus_table(spark, sample_dir, "labels").withColumn(label, flipped)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
     texts = read_corpus_table(spark, sample_dir, "documents").select("doc_id", "text")
     texts.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     assert_rows(job(spark, str(tmp_path)), found.values())

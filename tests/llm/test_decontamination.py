@@ -43,7 +43,9 @@ def test_copies_and_consistent_variants_are_caught_and_nothing_else(spark, reque
         ORIGINAL[40:85],
     ]
     leaks = decontamination.find_leaks(documents(spark, texts), items(spark, [(7, ORIGINAL)]))
-    assert_rows(leaks.drop("matched_tokens"), [(0, 7, 1.0, False), (1, 7, 1.0, False), (2, 7, 1.0, True), (3, 7, 1.0, True)])
+    assert_rows(
+        leaks.drop("matched_tokens"), [(0, 7, 1.0, False), (1, 7, 1.0, False), (2, 7, 1.0, True), (3, 7, 1.0, True)]
+    )
 
 
 def test_short_items_and_parts_of_long_ones(spark):
@@ -55,11 +57,15 @@ def test_short_items_and_parts_of_long_ones(spark):
 
 
 def test_odd_rows_on_both_sides(spark):
-    benchmark = items(spark, [(9, ORIGINAL), (4, ORIGINAL), (4, ORIGINAL), (None, prose(3)), *enumerate(ODD_TEXTS[:5], 10)])
+    benchmark = items(
+        spark, [(9, ORIGINAL), (4, ORIGINAL), (4, ORIGINAL), (None, prose(3)), *enumerate(ODD_TEXTS[:5], 10)]
+    )
     texts = [*ODD_TEXTS, prose(3), *[f"{prose(4, 60_000)} {ORIGINAL}"] * 2, ORIGINAL]
     clean = range(len(ODD_TEXTS) + 1)
     flags = decontamination.flag_contaminated(documents(spark, texts, [*clean, 50, 50, None]), benchmark)
-    assert_rows(flags, [*((number, False, None, 0.0, False) for number in (*clean, None)), *[(50, True, 4, 1.0, False)] * 2])
+    assert_rows(
+        flags, [*((number, False, None, 0.0, False) for number in (*clean, None)), *[(50, True, 4, 1.0, False)] * 2]
+    )
 
 
 def test_empty_tables(spark):

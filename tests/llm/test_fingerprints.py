@@ -29,13 +29,17 @@ def test_at_scale_one_the_measures_are_exact(spark):
 def test_a_short_text_is_found_in_a_very_long_one(spark):
     passage, book = prose(1, 1500), " ".join([prose(2, 90_000), prose(1, 1500), prose(3, 60_000)])
     pairs = sketches(spark, 8, passage=passage, half=f"{passage} {prose(4, 1500)}", other=prose(5, 1500), book=book)
-    found = pairs.select(F.size("book"), *(fingerprints.containment(name, "book") for name in ("passage", "half", "other")))
+    found = pairs.select(
+        F.size("book"), *(fingerprints.containment(name, "book") for name in ("passage", "half", "other"))
+    )
     assert found.first() == (pytest.approx(len(shingles(book)) / 8, rel=0.03), 1, pytest.approx(0.5, abs=0.08), 0)
 
 
 def test_sketches_merge_coarsen_and_survive_as_text(spark):
     words = prose(1, 400).split()
-    texts = spark.createDataFrame([(" ".join(words[:204]), " ".join(words[200:]), " ".join(words))], ["a", "b", "whole"])
+    texts = spark.createDataFrame(
+        [(" ".join(words[:204]), " ".join(words[200:]), " ".join(words))], ["a", "b", "whole"]
+    )
     checks = texts.select(
         fingerprints.merge(sketch("a"), sketch("b")) == sketch("whole"),
         fingerprints.coarsen(sketch("whole", 2), 16) == sketch("whole", 16),

@@ -60,7 +60,8 @@ def test_elias_fano_reads_back_and_finds_successors(values, wanted):
     coded = elias_fano.EliasFano(elias_fano.encode(values))
     places, equal = coded.successor(wanted)
     assert coded[np.arange(len(coded))].tolist() == values.tolist()
-    assert places.tolist() == np.searchsorted(values, wanted).tolist() and equal.tolist() == np.isin(wanted, values).tolist()
+    assert places.tolist() == np.searchsorted(values, wanted).tolist()
+    assert equal.tolist() == np.isin(wanted, values).tolist()
 
 
 def test_elias_fano_is_compact():
@@ -92,7 +93,9 @@ def test_scores_equal_those_of_the_plain_model(spark, tmp_path, order, discount,
     trained = train_language_model(documents(spark, training), str(tmp_path), order, discount, shard_bytes)
     plain, loaded = PlainModel(training, order, discount), LanguageModel.load(spark, str(tmp_path))
     assert loaded == trained and (trained.words, trained.tokens) == (len(plain.words), sum(plain.words.values()))
-    assert_rows(loaded.score(documents(spark, texts, ids)), [(own, *plain.score(text)) for own, text in zip(ids, texts)])
+    assert_rows(
+        loaded.score(documents(spark, texts, ids)), [(own, *plain.score(text)) for own, text in zip(ids, texts)]
+    )
 
 
 def test_empty_tables(spark, tmp_path):

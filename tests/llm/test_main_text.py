@@ -16,26 +16,30 @@ from tillbook.llm.main_text import extract, main_text
 
 FIRST, SECOND, NOISE = prose(1, 60), prose(2, 50), prose(3, 200)
 LINKS = "".join(f'<li><a href="/{number}">{prose(number, 12)}</a>' for number in range(10, 30))
+FRAGMENTS = "<p> </p> <div> </div> <li> <a href=x> <article> <td> <nav> < > & ' x".split()
 
 LAYOUTS = [
     f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article><header><h1>Title</h1></header><p>{FIRST}<p>Ok."
     f"<aside>{NOISE}</aside><p>{SECOND}</p><footer>{NOISE}</footer></article><form><p>{NOISE}</form>",
     f'<div class="page has-sidebar"><div id="cookieNotice">{NOISE}</div><div class="post"><h1>Title</h1><p>{FIRST}</p>'
-    f'<div class="ad">Buy</div><p>Ok.</p><p>{SECOND}</p></div><div id="comments"><article><p>{NOISE}</article></div></div>',
+    f'<div class="ad">Buy</div><p>Ok.</p><p>{SECOND}</p></div>'
+    f'<div id="comments"><article><p>{NOISE}</article></div></div>',
     f"<div><div><ul>{LINKS}</ul></div><div><h1>Title</h1><div><p>{FIRST}</p><p>Ok.</p><ul>{LINKS}</ul></div>"
     f"<p>{SECOND}</p></div><div>All rights reserved, for now.</div></div>",
     f"<table><tr><td><ul>{LINKS}</ul><td><h2>Title</h2>{FIRST}<br><br>Ok.<br>{SECOND}<tr><td>Imprint</table>",
     f"<article><h1>Title</h1><section><p>{FIRST}</section><section><p>Ok.</section><div><div>{SECOND}</div></div>",
     f"<form><main><h1>Title</h1><ul><li>{FIRST}<li>Ok.</ul><p hidden>{NOISE}<p style='display: none'>{NOISE}"
     f"<blockquote><p>{SECOND}</blockquote></main><p>{NOISE}</form>",
-    f"<div><h1>Title</h1><div><p>{FIRST}</p></div><div><p>Ok.</p></div><div><p>{SECOND}</p></div></div><ul>{LINKS}</ul>",
+    f"<div><h1>Title</h1><div><p>{FIRST}</p></div><div><p>Ok.</p></div><div><p>{SECOND}</p></div></div>"
+    f"<ul>{LINKS}</ul>",
     f"<div><h1>Title</h1><div>{FIRST}</div><div>Ok.</div><div>{SECOND}</div></div><div><ul>{LINKS}</ul></div>",
 ]
 
 
 @pytest.mark.parametrize("page", LAYOUTS, ids=range(len(LAYOUTS)))
 def test_the_article_is_found_in_any_layout(page):
-    assert extract(f"<!DOCTYPE html><html><head><title>Site</title></head><body>{page}") == f"Title\n{FIRST}\nOk.\n{SECOND}"
+    head = "<!DOCTYPE html><html><head><title>Site</title></head><body>"
+    assert extract(head + page) == f"Title\n{FIRST}\nOk.\n{SECOND}"
 
 
 @pytest.mark.parametrize(
@@ -56,11 +60,11 @@ def test_markup_references_and_white_space(page, text):
 
 @pytest.mark.parametrize("piece", ["<div>", "<b>", "</p>", "<li><i>", "<a b='", "<", "<!--", "&#1", "9", "<a "])
 def test_a_very_long_broken_page_takes_linear_time(piece):
-    assert extract(f"<article><p>{FIRST}</p></article>&#" + piece * 60_000) == FIRST or piece in "<9&#1"
+    assert extract(f"<article><p>{FIRST}</p></article>&#" + piece * 60_000) == FIRST
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <a href=x> <article> <td> <nav> < > & ' x".split(" ")) | st.text()))
+@given(st.lists(st.sampled_from(FRAGMENTS) | st.text()))
 def test_any_text_gives_trimmed_blocks(pieces):
     text = extract("".join(pieces))
     assert all(line == " ".join(line.split()) for line in text.split("\n"))
@@ -76,6 +80,8 @@ def test_the_sample_pages_give_their_whole_article(spark, sample_dir):
     expected = []
     for page in sample_rows(sample_dir, "pages"):
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
-        text = "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article))))
+        text = "\n".join(
+            filter(None, (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article)))
+        )
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert_rows(jobs.extract_main_text(spark, sample_dir), expected)

@@ -35,7 +35,9 @@ def true_classes(texts):
     return [(number, min(members), number != min(members)) for number, members in classes.items()]
 
 
-@pytest.mark.parametrize(("one", "other"), [([1, 1, 0], [1, 1, 1]), ([3, 100], [7, 70]), ([5], [6]), ([1] * 300, [2] * 300)])
+@pytest.mark.parametrize(
+    ("one", "other"), [([1, 1, 0], [1, 1, 1]), ([3, 100], [7, 70]), ([5], [6]), ([1] * 300, [2] * 300)]
+)
 def test_signatures_estimate_the_weighted_similarity_without_bias(one, other):
     def signatures(weights):
         texts = ["".join(f"{trial}-{word} " * weight for word, weight in enumerate(weights)) for trial in range(200)]

@@ -58,7 +58,9 @@ def test_sequences_hold_every_token_of_odd_documents_once(spark):
         assert len(sequence.ids) == 64 * 4 and set(padding) <= {70_000}
         found += [(doc_id, part.tobytes()) for doc_id, part in zip(sequence.doc_ids, parts)]
     whole = zip(ids, plain_ids(texts))
-    assert_rows(found, [(doc_id, own[at : at + 64].tobytes()) for doc_id, own in whole for at in range(0, len(own), 64)])
+    assert_rows(
+        found, [(doc_id, own[at : at + 64].tobytes()) for doc_id, own in whole for at in range(0, len(own), 64)]
+    )
     assert_rows(packing.place_pieces(pieces.repartition(5), 64, group_pieces=40), placed.collect())
 
 

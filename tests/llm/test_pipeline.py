@@ -25,7 +25,9 @@ def data_dir(spark, tmp_path_factory):
     labels = [(number, int(number not in JUNK), int(number in TOXIC)) for number in range(0, 340, 2) if number in texts]
     tables = {
         "documents": documents(spark, list(texts.values()), texts),
-        "labels": spark.createDataFrame([*labels, (1, None, None), (None, 1, 1)], "doc_id long, quality int, toxic int"),
+        "labels": spark.createDataFrame(
+            [*labels, (1, None, None), (None, 1, 1)], "doc_id long, quality int, toxic int"
+        ),
         "benchmark": spark.createDataFrame([(1, QUESTION)], "item_id long, text string"),
     }
     for name, table in tables.items():

@@ -47,7 +47,9 @@ def test_long_conversations_come_in_parts_that_add_up_to_the_whole(spark):
     chance, rows, expected = random.Random(3), ([], []), {}
     for number in range(60):
         base = [(chance.choice("ua"), "x" * chance.randrange(3)) for _ in range(14)]
-        sides = [[("a", "y") if chance.random() < 0.1 else turn for turn in base[: chance.randint(9, 14)]] for _ in rows]
+        sides = [
+            [("a", "y") if chance.random() < 0.1 else turn for turn in base[: chance.randint(9, 14)]] for _ in rows
+        ]
         for own, side in zip(rows, sides):
             own += [(number, place, *turn) for place, turn in enumerate(side)]
         shared = len(commonprefix(sides))

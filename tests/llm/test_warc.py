@@ -91,10 +91,7 @@ def test_no_captures_make_an_empty_archive(spark, tmp_path):
 
 
 def test_the_index_is_in_order_and_a_hot_url_spans_parts(spark, tmp_path):
-    rows = [
-        (number, f"http://example.org/{number % 2 and number % 37}", NOON + timedelta(days=number * 7 % 5), b"%d" % number)
-        for number in range(600)
-    ]
+    rows = [(n, f"http://example.org/{n % 2 and n % 37}", NOON + timedelta(n * 7 % 5), b"%d" % n) for n in range(600)]
     runs = warc.write_archive(captures(spark, rows), str(tmp_path), file_records=25)
     index = merge_runs(runs, part_entries=50).orderBy("part", "position").collect()
     expected = sorted((url_key(url), f"{time:%Y%m%d%H%M%S}", number) for number, url, time, _ in rows)
@@ -117,8 +114,8 @@ def test_files_are_plain_warc_and_damage_is_noticed(spark, tmp_path):
 def test_the_sample_pages(spark, sample_dir):
     payloads = {page["page_id"]: (page["html"] or "").encode() for page in sample_rows(sample_dir, "pages")}
     last = {payloads[number]: number for number in sorted(payloads)}
-    expected = [
-        (number, len(payload), digest(payload), *(("response", None) if last[payload] == number else ("revisit", last[payload])))
-        for number, payload in payloads.items()
-    ]
+    expected = []
+    for number, payload in payloads.items():
+        kind = ("response", None) if last[payload] == number else ("revisit", last[payload])
+        expected.append((number, len(payload), digest(payload), *kind))
     assert_rows([row[:5] for row in jobs.archive_pages(spark, sample_dir).collect()], expected)

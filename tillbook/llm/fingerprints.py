@@ -64,7 +64,8 @@ def to_text(hashes: Column | str) -> Column:
 
 def from_text(fingerprint: Column | str) -> Column:
     """The sketch that `to_text` wrote."""
-    return F.transform(F.array_remove(F.split(fingerprint, " "), ""), lambda digits: F.conv(digits, 16, -10).cast("long"))
+    numbers = F.array_remove(F.split(fingerprint, " "), "")
+    return F.transform(numbers, lambda digits: F.conv(digits, 16, -10).cast("long"))
 
 
 def _below_threshold(scale: int) -> Callable[[Column], Column]:

@@ -34,7 +34,7 @@ from tillbook.sources.filesystem import Folder
 _DESCRIPTION = "model.json"
 _SCORE_COLUMNS = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 _SCORES = pa.schema(
-    {"doc_id": pa.int64(), "n_tokens": pa.int64(), "n_known": pa.int64(), "base_score": pa.float64(), "score": pa.float64()}
+    dict.fromkeys(("doc_id", "n_tokens", "n_known"), pa.int64()) | dict.fromkeys(("base_score", "score"), pa.float64())
 )
 
 
@@ -63,11 +63,12 @@ class LanguageModel:
         """
         # Sorted, a partition falls into the same blocks in every attempt, so old answers fit new questions.
         texts = ids_and_texts(documents).sortWithinPartitions("doc_id", "text")
-        asked = map_batches(texts, partial(_loaded, self._ask), parcels.COLUMNS).repartition(self.layout.shards, "address")
+        asked = map_batches(texts, partial(_loaded, self._ask), parcels.COLUMNS)
+        asked = asked.repartition(self.layout.shards, "address")
 
         # Both branches read the one shuffle. A filter would be pushed below it and make two of it.
-        is_block = F.col("kind") == "block"
-        blocks, questions = (asked.withColumn("content", F.when(own, F.col("content"))) for own in (is_block, ~is_block))
+        blocks = asked.withColumn("content", F.expr("IF(kind = 'block', content, NULL)"))
+        questions = asked.withColumn("content", F.expr("IF(kind = 'block', NULL, content)"))
         answers = map_batches(questions, partial(_loaded, self._answer), parcels.COLUMNS)
         answered = blocks.groupBy("address").cogroup(answers.groupBy("address"))
         return answered.applyInArrow(lambda sent, replies: self._add_up(sent, replies), _SCORE_COLUMNS)

@@ -81,7 +81,8 @@ def weigh_contexts(layout: Layout, inbox: Inbox) -> Iterator[Parcel]:
         *contexts, totals = _table(inbox, length - 1)
         *claimed, counts, continuations = inbox.joined(f"claims {length}", length + 1)
         places = locate(contexts, claimed)
-        left = totals - sum_by(places, counts, len(totals)) + layout.discount * sum_by(places, continuations, len(totals))
+        left = totals - sum_by(places, counts, len(totals))
+        left = left + layout.discount * sum_by(places, continuations, len(totals))
         yield Parcel.of(shard, f"backoffs {length - 1}", shard, [quantise(left / totals)])
 
         start = 0
@@ -104,7 +105,8 @@ def write_shard(layout: Layout, inbox: Inbox) -> pa.RecordBatch:
         contexts, places = distinct_rows(ngrams[1:])
         totals = route(contexts, layout.shards).restore(*inbox.joined(f"totals {length}", 1))
         probabilities = quantise((counts - layout.discount) / totals[places])
-        levels.append(Level(locate(above, ngrams[:-1]), ngrams[-1], probabilities, *inbox.joined(f"backoffs {length}", 1)))
+        [backoffs] = inbox.joined(f"backoffs {length}", 1)
+        levels.append(Level(locate(above, ngrams[:-1]), ngrams[-1], probabilities, backoffs))
         above = ngrams
 
     hashes, counts = inbox.joined("words", 2)

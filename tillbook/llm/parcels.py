@@ -18,7 +18,9 @@ from tillbook.llm.arrays import run_bounds
 from tillbook.llm.tasks import SLICE_BYTES, Batches
 
 COLUMNS = "address long, kind string, sender long, content array<binary>"
-_SCHEMA = pa.schema({"address": pa.int64(), "kind": pa.string(), "sender": pa.int64(), "content": pa.list_(pa.binary())})
+_SCHEMA = pa.schema(
+    {"address": pa.int64(), "kind": pa.string(), "sender": pa.int64(), "content": pa.list_(pa.binary())}
+)
 
 # Matches as short as one 4-byte key are worth coding.
 _PARAMETERS = zstandard.ZstdCompressionParameters.from_level(1, min_match=4)

@@ -18,7 +18,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import from_binary, sigmoid, to_binary
 from tillbook.llm.frames import bounded_sample, with_ids

@@ -19,11 +19,11 @@ _KIND = np.uint64(3)
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
     seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion
     dozen""".split()
-_UNIT_SYMBOLS = "% $ € £ ¥ ° mm cm m km ft yd mi mg g kg lb lbs oz ml l s sec min h hr hrs mph percent feet inches".split()
+_UNIT_SYMBOLS = "% $ € £ ¥ ° mm cm m km ft yd mi mg g kg lb lbs oz ml l s sec min h hr hrs mph".split()
 _UNIT_NOUNS = """cent dollar euro pound millimeter centimeter meter kilometer millimetre centimetre metre kilometre inch
     foot yard mile gram kilogram ounce ton tonne liter litre gallon cup second minute hour day week month year
     degree""".split()
-UNITS = [*_UNIT_SYMBOLS, *_UNIT_NOUNS, *(f"{noun}s" for noun in _UNIT_NOUNS)]
+UNITS = [*_UNIT_SYMBOLS, *_UNIT_NOUNS, *(f"{noun}s" for noun in _UNIT_NOUNS), "feet", "inches", "percent"]
 
 # A line break stands between words and is a token while they are split.
 _TOKEN = re.compile(r"\n|[^\W\d_]+|\d+(?:[.,]\d+)*|[%$€£¥°]")
@@ -66,7 +66,8 @@ def _typed_hashes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     breaks = pc.equal(found, "\n").to_numpy(zero_copy_only=False)
     tokens = found.filter(~breaks)
     lowered = pc.utf8_lower(tokens)
-    number = pc.or_(pc.utf8_is_decimal(pc.utf8_slice_codeunits(tokens, 0, 1)), pc.is_in(lowered, pa.array(NUMBER_WORDS)))
+    in_digits = pc.utf8_is_decimal(pc.utf8_slice_codeunits(tokens, 0, 1))
+    number = pc.or_(in_digits, pc.is_in(lowered, pa.array(NUMBER_WORDS)))
     tests = number, pc.is_in(lowered, pa.array(UNITS)), pc.utf8_is_title(tokens)
     kinds = np.select([test.to_numpy(zero_copy_only=False) for test in tests], [NUMBER, UNIT, NAME], WORD)
     return hash_strings(lowered) & ~_KIND | kinds.astype(np.uint64), np.diff(np.flatnonzero(breaks), prepend=-1) - 1

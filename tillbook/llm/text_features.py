@@ -12,7 +12,8 @@ from tillbook.llm.arrays import from_binary, owners_of, run_bounds, window_hashe
 from tillbook.llm.words import Words, split_words
 
 # Classes of ASCII characters. The bytes of all other characters are letters for the most part.
-_SYMBOL_CLASSES = (string.ascii_uppercase, string.digits, " \t", "\n", ".", ",;:", "!?", "\"'()-", "#$%&*+=@^_`~", "/<>[\\]{|}")
+_SIGNS = (".", ",;:", "!?", "\"'()-", "#$%&*+=@^_`~", "/<>[\\]{|}")
+_SYMBOL_CLASSES = (string.ascii_uppercase, string.digits, " \t", "\n", *_SIGNS)
 _PUNCTUATION = ".,;:!?\"'()"
 
 # The shortest word of each class of length, after the first.

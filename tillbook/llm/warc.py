@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tillbook.llm import files
 from tillbook.llm.arrays import portions, run_bounds
 from tillbook.llm.capture_index import ENTRY, RUN_COLUMNS, Entry, sort_key, url_key
-from tillbook.llm.tasks import SLICE_BYTES, Batches, map_batches
+from tillbook.llm.tasks import SLICE_BYTES, Batches, map_batches, text_slices
 from tillbook.llm.words import to_strings
 from tillbook.operators.skew import Lookup, spread
 from tillbook.scratch import checkpoint_and_measure
@@ -119,7 +119,8 @@ def _with_originals(rows: DataFrame, least_bytes: int) -> DataFrame:
 
 
 def _write_files(folder: str, file_bytes: int, file_records: int, batches: Batches) -> Batches:
-    captures = (row for batch in batches for at in range(0, len(batch), 500) for row in batch[at : at + 500].to_pylist())
+    some = (batch[rows].to_pylist() for batch in batches for rows in text_slices(batch["payload"]))
+    captures = chain.from_iterable(some)
     for first in captures:
         filename, entries, offset = files.unique_name("captures", ".warc.gz"), [], 0
         with files.create(f"{folder}/{filename}") as file:
