@@ -58,11 +58,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: MatchRules = M
     A pair has the item's `matched_tokens`, their share as `coverage`, and whether the item is
     `reparameterised`, that is, some matched slot has another value. Letter case, punctuation and white
     space don't matter. Null and empty texts match nothing, and rows without an id are left out.
-    Repeated rows count once, and texts under one document id count together. Other columns are
-    ignored, and an empty table on either side gives no rows.
+    Items with equal texts go by their lowest id, and texts under one document id count together.
+    Other columns are ignored, and an empty table on either side gives no rows.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text("text").alias("text")).dropna().distinct()
-    items = items.withColumn("wording", F.xxhash64("text"))
+    items = benchmark.select(F.col("item_id").cast("long"), whole_text("text").alias("text")).dropna()
+    items = items.groupBy("text").agg(F.min("item_id").alias("item_id")).withColumn("wording", F.xxhash64("text"))
     columns = "key long, item_id long, wording long, size long, place long, expected array<long>, slots array<boolean>"
     windows, found = checkpoint_and_measure(
         map_batches(items, partial(_item_windows, rules), columns),
