@@ -30,6 +30,11 @@ def scores(spark, model, texts):
     return [score for (score,) in documents(spark, texts).select(model.score("text")).collect()]
 
 
+def fit_on(spark, examples):
+    labels = spark.createDataFrame(list(enumerate(label for _, label in examples)), "doc_id long, toxic int")
+    return fit_toxicity(documents(spark, [text for text, _ in examples]), labels)
+
+
 def junk(seed):
     words = prose(seed).split()
     return [" | ".join(words), "!! ".join(words).upper(), " ".join(words[:3] * 40)][seed % 3]
@@ -95,7 +100,7 @@ def test_the_solver_reaches_the_minimum_of_the_hinge_loss():
 def test_insults_are_found_through_gaps_and_inserted_characters_anywhere_in_a_text(spark):
     sentences = [(insulting(seed, INSULTS[seed % 3]), 1) if seed < 120 else (prose(seed, 11), 0) for seed in range(600)]
     odd = [(None, 1), ("", 0), ("nitwit", None), sentences[0]]
-    model = fit_toxicity(spark.createDataFrame(sentences + odd, "text string, toxic int"))
+    model = fit_on(spark, sentences + odd)
 
     disguises = ["NITWIT", "n.i.t.w.i.t", "n i t w i t", "block*head", "blockxhead", "numbsskull", "nitwiit"]
     assert min(scores(spark, model, [insulting(900, disguise) for disguise in disguises])) > 0.5
@@ -107,7 +112,7 @@ def test_insults_are_found_through_gaps_and_inserted_characters_anywhere_in_a_te
 
 @pytest.mark.parametrize(("labels", "expected"), [([], 0), ([0, 0], 0), ([1], 1)])
 def test_toxicity_with_one_label_or_none(spark, labels, expected):
-    model = fit_toxicity(spark.createDataFrame([(prose(1), label) for label in labels], "text string, toxic int"))
+    model = fit_on(spark, [(prose(1), label) for label in labels])
     assert scores(spark, model, ["you nitwit"]) == [pytest.approx(expected, abs=1e-3)]
     assert scores(spark, model, []) == []
 

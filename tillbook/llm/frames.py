@@ -47,12 +47,6 @@ def with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     return Lookup(ids.select("doc_id"), ["doc_id"]).join_unskewed(documents, "left_semi").select(documents["*"])
 
 
-def with_label(documents: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """The `doc_id` and `text` of the documents that have a `label`, with it; of several, the highest."""
-    known = labels.select("doc_id", label).dropna().groupBy("doc_id").agg(F.max(label).alias(label))
-    return Lookup(known, ["doc_id"]).join_unskewed(documents.select("doc_id", "text"))
-
-
 def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of `documents` whose `doc_id` is null or not in `ids`."""
     return Lookup(ids.select("doc_id"), ["doc_id"]).join_unskewed(documents, "left_anti").select(documents["*"])

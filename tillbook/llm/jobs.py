@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import capture_index, decontamination, packing, warc
-from tillbook.llm.frames import in_fold, read_corpus_table, with_label
+from tillbook.llm.frames import in_fold, read_corpus_table
 from tillbook.llm.language_model import train_language_model
 from tillbook.llm.main_text import main_text
 from tillbook.llm.near_duplicates import near_duplicate_classes
@@ -68,8 +68,8 @@ def score_quality(spark: SparkSession, data_dir: str, *, threshold: float = THRE
 def score_toxicity(spark: SparkSession, data_dir: str, *, threshold: float = THRESHOLD) -> DataFrame:
     """Score how likely each document is to be labelled toxic. The labels of a quarter are held out."""
     documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(2, folds=4)
-    labelled = with_label(documents, read_corpus_table(spark, data_dir, "labels").where(~held_out), "toxic")
-    return _verdicts(documents, held_out, fit_toxicity(labelled).score("text"), threshold)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    return _verdicts(documents, held_out, fit_toxicity(documents, labels).score("text"), threshold)
 
 
 def score_fluency(spark: SparkSession, data_dir: str, *, model: str | None = None, order: int = 3) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.llm.decontamination import find_leaks
 from tillbook.llm.files import unique_name
-from tillbook.llm.frames import read_corpus_table, with_ids, with_label, without_ids
+from tillbook.llm.frames import read_corpus_table, with_ids, without_ids
 from tillbook.llm.near_duplicates import near_duplicate_classes
 from tillbook.llm.packing import packing_plan
 from tillbook.llm.quality import fit_quality
@@ -39,8 +39,8 @@ def keep_good(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataF
 
 def drop_toxic(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Drop what a classifier, trained on those of the documents that are labelled, finds toxic."""
-    labelled = with_label(documents, read_corpus_table(spark, data_dir, "labels"), "toxic")
-    return documents.where(fit_toxicity(labelled).score("text") < THRESHOLD)
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return documents.where(fit_toxicity(documents, labels).score("text") < THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:

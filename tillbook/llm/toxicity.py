@@ -16,15 +16,15 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import bounds_of, owners_of, sigmoid
+from tillbook.llm.arrays import owners_of, sigmoid
 from tillbook.llm.bagminhash import shingle_bags
-from tillbook.llm.frames import bounded_sample, whole_text
+from tillbook.llm.frames import bounded_sample, ids_and_texts
 from tillbook.llm.sentence_svm import SentenceMachine, train_machine
 from tillbook.llm.sentences import Sentences, split_sentences
 from tillbook.llm.string_kernel import Landmarks
 from tillbook.llm.tasks import text_function, text_slices
 from tillbook.llm.words import WordMemo
-from tillbook.scratch import temporary_table
+from tillbook.scratch import checkpoint_and_measure, temporary_table
 
 _RIDGE = 0.1
 _NEWTON_STEPS = 30
@@ -48,16 +48,20 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    labelled: DataFrame, sample_rows: int = 2500, sample_bytes: int = 6_000_000, landmarks: int = 384
+    documents: DataFrame,
+    labels: DataFrame,
+    sample_rows: int = 2500,
+    sample_bytes: int = 6_000_000,
+    landmarks: int = 384,
 ) -> ToxicityModel:
-    """Learn from `labelled` sentences or documents, with `text` and `toxic` as 0 or 1.
+    """Learn from those `documents` (`doc_id`, `text`), or single sentences, that `labels` marks `toxic` as 0 or 1.
 
-    Of each label, a random sample of at most `sample_rows` distinct texts and `sample_bytes` bytes
-    reaches the driver. Copies count once, lest their ordinary words look toxic. Rows with a null
-    label or without words are left out, and other columns are ignored. Without toxic examples every
-    text scores near 0, and with none but toxic ones near 1.
+    Of each label, a random sample of at most `sample_rows` texts and `sample_bytes` bytes reaches the
+    driver. Copies count once, lest their ordinary words look toxic. Null ids, null labels and texts
+    without words are left out; an id with both labels is toxic. Other columns are ignored. Without
+    toxic examples every text scores near 0, and with none but toxic ones near 1.
     """
-    texts, toxic, toxic_share = _sample(labelled, sample_rows, sample_bytes)
+    texts, toxic, toxic_share = _sample(ids_and_texts(documents), labels, sample_rows, sample_bytes)
     texts, toxic = _drop_copies(texts, toxic)
     if toxic.all() or not toxic.any():
         constant = np.append(np.zeros(_SUMMARY_WIDTH - 1), 10 if toxic.any() else -10)
@@ -70,19 +74,24 @@ def fit_toxicity(
     return ToxicityModel(machine, pooling)
 
 
-def _sample(labelled: DataFrame, rows: int, size: int) -> tuple[pa.Array, np.ndarray, float]:
-    """Sampled texts, their labels, and the toxic share of all texts. Hashes are drawn, so only chosen texts travel."""
-    examples = labelled.select(whole_text("text").alias("text"), F.col("toxic").cast("boolean"))
-    examples = examples.where(F.col("text").rlike(r"\S")).withColumn("key", F.xxhash64("text", "toxic"))
-    chosen = []
-    with temporary_table(examples.select("key", "toxic", F.octet_length("text").alias("size")).distinct()) as keys:
-        toxic_share = keys.agg(F.avg(keys.toxic.cast("int"))).first()[0]
-        for label in (False, True):
-            drawn = bounded_sample(keys.where((keys.toxic == label) & (keys.size <= size)), rows, "key").toArrow()
-            chosen.append(drawn.select(["key"]).filter(bounds_of(drawn["size"].to_numpy())[1:] <= size))
-    wanted = F.broadcast(labelled.sparkSession.createDataFrame(pa.concat_tables(chosen), "key long"))
-    sample = examples.join(wanted, "key", "left_semi").dropDuplicates(["key"]).toArrow().sort_by("key")
-    return sample["text"].combine_chunks(), sample["toxic"].to_numpy(), toxic_share
+def _sample(documents: DataFrame, labels: DataFrame, rows: int, size: int) -> tuple[pa.Array, np.ndarray, float]:
+    """Sampled texts, their labels, and the toxic share of all labelled texts. Ids are drawn first, so no text moves."""
+    known = labels.groupBy("doc_id").agg(F.bool_or(F.col("toxic").cast("boolean")).alias("toxic")).dropna()
+    known, found = checkpoint_and_measure(
+        known.join(documents.select("doc_id"), "doc_id", "left_semi"), toxic_share=F.avg(F.col("toxic").cast("int"))
+    )
+    clean, toxic = (bounded_sample(known.where(known.toxic == label), rows, "doc_id") for label in (False, True))
+    drawn = documents.join(F.broadcast(clean.union(toxic)), "doc_id")
+    with temporary_table(drawn.selectExpr("text", "toxic", "xxhash64(text, toxic) AS key")) as texts:
+        texts = texts.where(F.col("text").rlike(r"\S") & (F.octet_length("text") <= size))
+        room, last_keys = {False: size, True: size}, {}
+        for key, label, length in sorted(texts.selectExpr("key", "toxic", "octet_length(text)").distinct().collect()):
+            room[label] -= length
+            if room[label] >= 0:
+                last_keys[label] = key
+        fitting = F.col("key") <= F.when(F.col("toxic"), last_keys.get(True)).otherwise(last_keys.get(False))
+        sample = texts.where(fitting).distinct().toArrow().sort_by("key")
+    return sample["text"].combine_chunks(), sample["toxic"].to_numpy(), found["toxic_share"]
 
 
 def _drop_copies(texts: pa.Array, toxic: np.ndarray) -> tuple[pa.Array, np.ndarray]:
