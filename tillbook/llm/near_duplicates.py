@@ -3,8 +3,8 @@
 1. One pass over the texts gives each a BagMinHash signature and a digest of its bag. Equal bags are
    linked at once, and only one of them goes on.
 2. Signatures that share a band, and agree in enough components, are connected into candidate classes.
-3. Only the texts of candidates are shuffled, to their class, where the overlap of their bags is
-   counted exactly. The classes returned rest on those verified links alone.
+3. The texts of the candidates are fetched by id and meet in their class, where the overlap of their
+   bags is counted exactly. The classes returned rest on those verified links alone.
 """
 
 from __future__ import annotations

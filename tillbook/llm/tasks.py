@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import portions, run_bounds
+from tillbook.llm.files import unique_name
 from tillbook.llm.frames import whole_text
 from tillbook.operators.skew import spread
 from tillbook.scratch import lasting_folder
@@ -38,9 +39,9 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in package.rglob("*.py"):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        folder = lasting_folder(spark, "code")
-        folder.publish_bytes("tillbook-library.zip", content.getvalue())
-        spark.sparkContext.addPyFile(f"{folder.uri}/tillbook-library.zip")
+        folder, name = lasting_folder(spark, "code"), unique_name("tillbook", ".zip")
+        folder.publish_bytes(name, content.getvalue())
+        spark.sparkContext.addPyFile(f"{folder.uri}/{name}")
     _supplied.add(spark.sparkContext)
 
 
