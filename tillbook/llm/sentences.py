@@ -27,7 +27,7 @@ class Sentences(NamedTuple):
 
 def split_sentences(texts: pa.Array) -> Sentences:
     """Split texts at end marks and line breaks. Words are lower-cased and lose all that isn't a letter."""
-    words = split_words(pc.replace_substring(texts, "\n", ".\n"))
+    words = split_words(pc.replace_substring(pc.ascii_trim_whitespace(texts), "\n", ".\n"))
     end_mark = pc.is_in(pc.utf8_slice_codeunits(words.vocabulary, -1), pa.array(list(".!?"), words.vocabulary.type))
     begins = np.append(True, end_mark.to_numpy(zero_copy_only=False)[words.codes])
     begins[words.bounds] = True
