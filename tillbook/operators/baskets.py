@@ -18,8 +18,8 @@ SMALL_BASKET = 64
 class Baskets:
     """The sets of distinct items of `lines` that share the `basket` columns.
 
-    `small` has one row per small basket, with its sorted `items`. `large` has one row per `basket`
-    and `item` of the others, with the basket's `size`; it is None if there are none.
+    `small` has one row for all small baskets with the same sorted `items`, with their `count`. `large`
+    has one row per `basket` and `item` of the others, with the basket's `size`; it is None if there are none.
     """
 
     def __init__(self, lines: DataFrame, basket: Sequence[str], item: str) -> None:
@@ -32,16 +32,16 @@ class Baskets:
             sizes = large.groupBy("basket").agg(F.count("*").alias("size"))
             self.large = checkpoint(Lookup(sizes, ["basket"], self.large_count).join(large))
             lines = oversized.join(lines, "left_anti")
-        small = lines.groupBy(*basket).agg(F.sort_array(F.collect_set(item)).alias("items")).select("items")
-        self.small, found = checkpoint_and_measure(small, baskets=F.count("*"))
-        self.count: int = found["baskets"] + self.large_count
+        small = lines.groupBy(*basket).agg(F.sort_array(F.collect_set(item)).alias("items"))
+        self.small, found = checkpoint_and_measure(small.groupBy("items").count(), baskets=F.sum("count"))
+        self.count: int = (found["baskets"] or 0) + self.large_count
 
     def items(self) -> DataFrame:
         """Per `item`: the `baskets` that hold it, and its `weight`, the other items of those baskets in all."""
-        lines = self.small.selectExpr("explode(items) AS item", "BIGINT(size(items)) AS size")
+        lines = self.small.selectExpr("explode(items) AS item", "BIGINT(size(items)) AS size", "count")
         if self.large is not None:
-            lines = lines.union(self.large.select("item", "size"))
-        return lines.groupBy("item").agg(F.count("*").alias("baskets"), F.expr("sum(size - 1)").alias("weight"))
+            lines = lines.union(self.large.select("item", "size", F.lit(1)))
+        return lines.groupBy("item").agg(F.sum("count").alias("baskets"), F.expr("sum((size - 1) * count) AS weight"))
 
 
 def take_next(rows: DataFrame, name: str) -> DataFrame:

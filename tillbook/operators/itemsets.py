@@ -35,7 +35,7 @@ def frequent_sets(baskets: Baskets, least_baskets: int, most_items: int | None =
     while True:
         keys = [*keys, f"item_{len(keys) + 1}"]
         in_small = take_next(in_small, keys[-1])
-        counts = in_small.groupBy(*keys).count() if large is None else large.count_with(in_small, keys)
+        counts = _add_up(in_small, keys) if large is None else large.count_with(in_small, keys)
         frequent = Lookup(counts.where(F.col("count") >= least_baskets), keys)
         levels.append(frequent.frame.select(F.array(*keys).alias("items"), F.col("count").alias("baskets")))
         # A set of one more item needs as many frequent subsets as it has items.
@@ -46,6 +46,10 @@ def frequent_sets(baskets: Baskets, least_baskets: int, most_items: int | None =
             large.keep(frequent)
 
 
+def _add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum("count").alias("count"))
+
+
 class _LargeBaskets:
     """The occurrences of the current sets in large baskets, and the lines that sit out."""
 
@@ -60,13 +64,14 @@ class _LargeBaskets:
     def count_with(self, in_small: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Grow the sets by the last of `keys`, and count those met here or `in_small` over all baskets."""
         self._occurrences = self._blocks.pair(self._occurrences, keys[-1]).where(f"{keys[-1]} > {keys[-2]}")
-        met = checkpoint(in_small.select(*keys).union(self._occurrences.select(*keys)).groupBy(*keys).count())
+        met = in_small.select(*keys, "count").union(self._occurrences.select(*keys, F.lit(1)))
+        met = checkpoint(_add_up(met, keys))
 
         members = F.explode(F.array(*keys)).alias("item")
         to_check = checkpoint(self._resting.join(met.select(*keys, members)).select(*keys, "basket").distinct())
         found = self._lines.join(to_check.select("*", members), "left_semi").groupBy(*keys, "basket").count()
         missed = found.where(F.col("count") == len(keys)).select(*keys, F.lit(1))
-        return met.union(missed).groupBy(*keys).agg(F.sum("count").alias("count"))
+        return _add_up(met.union(missed), keys)
 
     def keep(self, frequent: Lookup) -> None:
         """Forget the occurrences of all sets but the `frequent` ones."""

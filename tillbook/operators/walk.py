@@ -29,7 +29,7 @@ def walk_scores(baskets: Baskets, damping: float = 0.85, tolerance: float = 0.00
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    pairs = take_next(take_next(baskets.small, "a"), "b").groupBy("a", "b").count()
+    pairs = take_next(take_next(baskets.small, "a"), "b").groupBy("a", "b").agg(F.sum("count").alias("count"))
     pairs, listed = checkpoint_and_measure(pairs, edges=F.count("*") * 2)
     edges = pairs.selectExpr("stack(2, a, b, b, a) AS (item, partner)", "count")
     items = baskets.items().join(partner_counts(baskets, edges), "item", "left").fillna(0)
