@@ -143,3 +143,10 @@ def test_staging_sets_unreadable_files_aside_and_says_why(spark, store_dir):
     store = Store(spark, store_dir)
     assert files.stage_records(landed(spark, ["[{}]", "[]", *reasons]), store).count() == 1
     assert_rows(store.read("unreadable_files").select("unreadable_body", "unreadable_reason"), reasons.items())
+
+
+def test_no_depth_of_nesting_is_too_much(spark):
+    value = "[ " * 5000 + "1.50" + "]" * 5000
+    deep = frame(spark, [day_file(1, "2024-04-01", f'[{{"gender": {value}}}]')], "day_files")
+    assert_rows(files.file_records(deep).select("gender"), [(value,)])
+    assert_rows(files.audit_files(deep).select("record_count"), [(1,)])

@@ -35,14 +35,18 @@ def text_records(body: Column, fields: Sequence[str]) -> Column:
     name gives null. Of a repeated name the last one counts.
     """
     record = f"struct<{', '.join(f'{name}: string' for name in fields)}>"
-    # Quoting a nested value would hide a mistake inside it, so such a body is checked as it is first.
-    nested = F.when(_objects(body, body, "struct<seal: string>", "seal").isNotNull(), _quote_nested_values(body))
-    return _objects(body, _quote_numbers(F.when(body.rlike(f":{_OPENING}"), nested).otherwise(body)), record, fields[0])
+    return _objects(body, _quote_numbers(_flattened(body)), record, fields[0])
 
 
 def record_names(body: Column) -> Column:
     """The top-level names of each object of the answer `body`; null if it is unreadable."""
-    return F.transform(_objects(body, body, "map<string, string>", "seal"), F.map_keys)
+    return F.transform(_objects(body, _flattened(body), "map<string, string>", "seal"), F.map_keys)
+
+
+def _flattened(body: Column) -> Column:
+    """`body` with its nested values as strings. Quoting would hide a mistake in one, so it is checked first."""
+    quoted = F.when(_objects(body, body, "struct<seal: string>", "seal").isNotNull(), _quote_nested_values(body))
+    return F.when(body.rlike(f":{_OPENING}"), quoted).otherwise(body)
 
 
 def _objects(body: Column, text: Column, object_type: str, name: str) -> Column:
