@@ -33,6 +33,7 @@ LAYOUTS = [
     f"<div><h1>Title</h1><div><p>{FIRST}</p></div><div><p>Ok.</p></div><div><p>{SECOND}</p></div></div>"
     f"<ul>{LINKS}</ul>",
     f"<div><h1>Title</h1><div>{FIRST}</div><div>Ok.</div><div>{SECOND}</div></div><div><ul>{LINKS}</ul></div>",
+    f"<div><h1>Title</h1><p>{FIRST}<p>Ok.<p>{SECOND}</div><h2>Replies</h2><div>{f'<div><p>{SECOND}</div>' * 3}</div>",
 ]
 
 

@@ -61,6 +61,7 @@ class Element:
     hints: frozenset[str] = frozenset()
     in_article: bool = False
     points: float = 0.0
+    own_points: float = 0.0
     chars: int = 0
     link_chars: int = 0
 

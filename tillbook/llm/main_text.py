@@ -58,7 +58,11 @@ def extract(html: str) -> str:
     for element in page.elements:
         if element.parent in kept or (element.parent is best.parent and _continues(best, element)):
             kept.add(element)
-    return "\n".join(block.text for block in page.blocks if block.element in kept and not _is_menu_entry(block))
+    blocks = [block for block in page.blocks if block.element in kept and not _is_menu_entry(block)]
+    # A heading after the article introduces something that was left out.
+    while blocks and blocks[-1].element.tag in _HEADINGS and blocks[-1].element.parent is best.parent:
+        blocks.pop()
+    return "\n".join(block.text for block in blocks)
 
 
 def _add_up(page: Page) -> None:
@@ -67,6 +71,7 @@ def _add_up(page: Page) -> None:
         block.element.link_chars += block.link_chars
         points = _points(block)
         ancestor = block.element.parent if block.element.tag in _PARAGRAPHS else block.element
+        ancestor.own_points += points
         for share in _SHARES:
             ancestor.points += share * points
             if (ancestor := ancestor.parent) is None:
@@ -106,6 +111,9 @@ def _continues(best: Element, sibling: Element) -> bool:
     same_kind = bool(best.hints) and (sibling.tag, sibling.hints) == (best.tag, best.hints)
     if same_kind or sibling.tag in _RUNNING_TEXT or sibling.tag == best.tag == "section":
         return _link_density(sibling) < _SIBLING_LINK_DENSITY
+    # Beside an element that holds its paragraphs itself, one that boxes each is a thread of comments or teasers.
+    if best.own_points > best.points / 2 and sibling.own_points < sibling.points / 2:
+        return False
     return _score(sibling) >= max(_SIBLING_POINTS, _SIBLING_SHARE * _score(best))
 
 
