@@ -25,8 +25,8 @@ from tillbook.llm.tasks import Batches, map_batches, text_function
 from tillbook.llm.text_features import describe
 from tillbook.scratch import temporary_table
 
-_SAMPLE_ROUNDS = 4
-_CORPUS_ROUNDS = 2
+_SAMPLE_PASSES = 4
+_CORPUS_PASSES = 2
 _STEPS = 150
 _STEP_SIZE = 0.03
 _RIDGE = 1e-3
@@ -60,7 +60,7 @@ class QualityModel:
         return pa.array(sigmoid((self.inputs(figures) * self.weights).sum(axis=1)) * (figures[:, -1] > 0))
 
 
-class _Survey(NamedTuple):
+class _Tally(NamedTuple):
     """A model's mean score on some texts, the gradient of that mean, and the histogram of its margins."""
 
     score: float
@@ -71,7 +71,7 @@ class _Survey(NamedTuple):
 def fit_quality(documents: DataFrame, trusted: DataFrame, sample_rows: int = 10_000) -> QualityModel:
     """Learn from all `documents` (`doc_id`, `text`), of which those whose `doc_id` is in `trusted` are good.
 
-    At most `sample_rows` trusted documents, and as many others, reach the driver, as a few dozen
+    At most `sample_rows` trusted documents, and as many others, are collected, as a few dozen
     figures each. A null text is empty, a null id is never trusted, and repeated rows count each time.
     Other columns are ignored. Without a trusted document, every text with words scores 0.5.
     """
@@ -88,13 +88,13 @@ def fit_quality(documents: DataFrame, trusted: DataFrame, sample_rows: int = 10_
         model = replace(model, centre=np.median(good, axis=0), spread=np.maximum(good.std(axis=0), _LEAST_SPREAD))
         good, unlabelled = model.inputs(good), model.inputs(unlabelled)
 
-        for _ in range(_SAMPLE_ROUNDS):
+        for _ in range(_SAMPLE_PASSES):
             weights = _minimise_risk(model, good, unlabelled)
-            prior = estimate_prior(_survey(weights, good).histogram, _survey(weights, unlabelled).histogram)
+            prior = estimate_prior(_tally(weights, good).histogram, _tally(weights, unlabelled).histogram)
             model = replace(model, weights=weights, prior=prior)
-        for _ in range(_CORPUS_ROUNDS):
-            whole = _survey_corpus(model, corpus)
-            model = replace(model, prior=estimate_prior(_survey(model.weights, good).histogram, whole.histogram))
+        for _ in range(_CORPUS_PASSES):
+            whole = _tally_corpus(model, corpus)
+            model = replace(model, prior=estimate_prior(_tally(model.weights, good).histogram, whole.histogram))
             model = replace(model, weights=_minimise_risk(model, good, unlabelled, whole))
         return model
 
@@ -112,7 +112,7 @@ def estimate_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
 
 
 def _minimise_risk(
-    model: QualityModel, good: np.ndarray, unlabelled: np.ndarray, whole: _Survey | None = None
+    model: QualityModel, good: np.ndarray, unlabelled: np.ndarray, whole: _Tally | None = None
 ) -> np.ndarray:
     """Minimise prior * (1 - P) + max(0, U - prior * P) by Adam, where P and U are the two sets' mean scores."""
     score_gap, gradient_gap, anchoring = 0.0, np.zeros_like(model.weights), 0.0
@@ -139,21 +139,21 @@ def _mean_score(weights: np.ndarray, inputs: np.ndarray) -> tuple[float, np.ndar
     return scores.mean(), (scores * (1 - scores)) @ inputs / len(inputs)
 
 
-def _survey(weights: np.ndarray, inputs: np.ndarray) -> _Survey:
+def _tally(weights: np.ndarray, inputs: np.ndarray) -> _Tally:
     bins = np.searchsorted(_MARGIN_EDGES, inputs @ weights)
-    return _Survey(*_mean_score(weights, inputs), np.bincount(bins, minlength=len(_MARGIN_EDGES) + 1))
+    return _Tally(*_mean_score(weights, inputs), np.bincount(bins, minlength=len(_MARGIN_EDGES) + 1))
 
 
-def _survey_corpus(model: QualityModel, corpus: DataFrame) -> _Survey:
-    sums = map_batches(corpus.select("figures"), partial(_survey_sums, model), "place long, amount double")
+def _tally_corpus(model: QualityModel, corpus: DataFrame) -> _Tally:
+    sums = map_batches(corpus.select("figures"), partial(_tally_sums, model), "place long, amount double")
     totals = np.array([amount for _, amount in sorted(sums.groupBy("place").sum("amount").collect())])
     (score,), gradient, histogram = np.split(totals, [1, 1 + len(model.weights)])
-    return _Survey(score / histogram.sum(), gradient / histogram.sum(), histogram)
+    return _Tally(score / histogram.sum(), gradient / histogram.sum(), histogram)
 
 
-def _survey_sums(model: QualityModel, batches: Batches) -> Batches:
+def _tally_sums(model: QualityModel, batches: Batches) -> Batches:
     for batch in batches:
-        found = _survey(model.weights, model.inputs(_figures(batch["figures"])))
+        found = _tally(model.weights, model.inputs(_figures(batch["figures"])))
         sums = np.hstack([found.score * len(batch), found.gradient * len(batch), found.histogram])
         yield pa.record_batch({"place": np.arange(len(sums)), "amount": sums})
 

@@ -20,8 +20,8 @@ from tillbook.llm.string_kernel import Landmarks
 from tillbook.llm.words import Words, to_strings
 
 _COST = 3.0
-_MINING_ROUNDS = 2
-_SENTENCES_PER_ROUND = 3000
+_MINING_PASSES = 2
+_SENTENCES_PER_PASS = 3000
 _DISGUISED_CUES = 500
 _NEWTON_STEPS = 25
 
@@ -53,7 +53,7 @@ def train_machine(sentences: Sentences, toxic: np.ndarray, landmark_count: int)
     Every sentence of a clean text is clean. Of a toxic text, the sentences that hold a cue word are
     toxic and the others are left out; a text of one sentence thus keeps its label. Two thirds of the
     landmarks may be cue words. The rest are the clean words that the machine comes nearest to
-    mistaking, whose sentences join the training set round by round.
+    mistaking, whose sentences join the training set pass by pass.
     """
     words = sentences.words
     cued = _cues(sentences, toxic)
@@ -63,18 +63,18 @@ def train_machine(sentences: Sentences, toxic: np.ndarray, landmark_count: int)
     random, owners = np.random.default_rng(0), owners_of(words.bounds)
     is_clean = ~toxic[owners_of(sentences.text_bounds)]
     clean = np.flatnonzero(is_clean)
-    positives = random.permutation(np.unique(owners[cued]))[: 2 * _SENTENCES_PER_ROUND]
-    negatives = random.permutation(clean)[:_SENTENCES_PER_ROUND]
+    positives = random.permutation(np.unique(owners[cued]))[: 2 * _SENTENCES_PER_PASS]
+    negatives = random.permutation(clean)[:_SENTENCES_PER_PASS]
     examples = _with_disguised(words, random.choice(np.flatnonzero(cued), _DISGUISED_CUES), random)
     positives = np.append(positives, np.arange(len(words.bounds), len(examples.bounds)) - 1)
     machine = _solve(examples, chosen, positives, negatives)
-    for _ in range(_MINING_ROUNDS):
+    for _ in range(_MINING_PASSES):
         weights = machine.weigh(to_strings(words.vocabulary))
-        hardest = _top(np.bincount(owners, weights[words.codes])[clean], _SENTENCES_PER_ROUND)
+        hardest = _top(np.bincount(owners, weights[words.codes])[clean], _SENTENCES_PER_PASS)
         negatives = np.union1d(negatives, clean[hardest])
         trouble = np.bincount(words.codes[is_clean[owners]], minlength=len(weights)) * np.maximum(weights, 0) ** 4
         trouble[chosen] = -1
-        chosen = np.union1d(chosen, _top(trouble, landmark_count // 3 // _MINING_ROUNDS))
+        chosen = np.union1d(chosen, _top(trouble, landmark_count // 3 // _MINING_PASSES))
         machine = _solve(examples, chosen, positives, negatives)
     return machine
 

@@ -56,8 +56,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from those `documents` (`doc_id`, `text`), or single sentences, that `labels` marks `toxic` as 0 or 1.
 
-    Of each label, a random sample of at most `sample_rows` texts and `sample_bytes` bytes reaches the
-    driver. Copies count once, lest their ordinary words look toxic. Null ids, null labels and texts
+    Of each label, a random sample of at most `sample_rows` texts and `sample_bytes` bytes is
+    collected. Copies count once, lest their ordinary words look toxic. Null ids, null labels and texts
     without words are left out; an id with both labels is toxic. Other columns are ignored. Without
     toxic examples every text scores near 0, and with none but toxic ones near 1.
     """
