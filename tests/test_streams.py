@@ -145,3 +145,7 @@ def test_rows_with_any_load_time_or_id_are_taken_by_a_later_run(spark, tmp_path,
     assert_rows(LtvTable(store).read().selectExpr("month(cohort)", "month(month)", "revenue"), [(5, 5, 40), (5, 6, 20)])
     assert_rows(store.read("daily_summaries").select("row_count"), [(2,), (4,)])
     assert run().version == store.version
+
+    run(purchase(client=2, id=5, created_at=None))
+    kept_current = clients.upsert_client_summary(spark, str(tmp_path / "data"), store=store_dir)
+    assert_matches_definition(kept_current, str(tmp_path / "data"), "upsert_client_summary")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,14 +12,17 @@ from tillbook.sources.keyed import KeyedTable
 from tillbook.sources.store import Store
 
 _SCHEMA = """client_id bigint, first_order_date date, last_order_date date, frequency bigint, row_count bigint,
-             monetary decimal(20,2), order_dates array<date>, first_batch int, last_batch int"""
+             monetary decimal(20,2), order_dates array<date>, first_load date, last_load date"""
+
+# Earlier than any load, yet late enough for Parquet to store without a question of calendars.
+_UNKNOWN_LOAD = date(1600, 1, 1)
 
 
 class ClientSummary:
-    """One row per client, with the numbers of the first and last batch that touched it, from 1.
+    """One row per client, with the first and last day on which a purchase of theirs was loaded.
 
     Frequency counts distinct dates, so it cannot be added up. Each row therefore keeps the client's
-    order dates, a set that the calendar bounds.
+    order dates, a set that the calendar bounds. An unknown load time counts as earlier than any other.
     """
 
     name = "client_summary"
@@ -30,19 +35,19 @@ class ClientSummary:
         return self._table.read().drop("order_dates")
 
     def clear(self) -> None:
-        with self.store.transaction():
-            self.store.retire(self.name)
-            self.store.notes["client_summary_batches"] = 0
+        self.store.retire(self.name)
 
     def add(self, purchases: DataFrame) -> None:
         """Upsert the clients of a batch of purchases. Other clients' rows aren't rewritten."""
+        loaded = F.coalesce(F.to_date("created_at"), F.lit(_UNKNOWN_LOAD))
+        arrived = purchases.groupBy("client_id").agg(
+            F.collect_set(purchase_date()).alias("new_dates"),
+            F.count("*").alias("new_rows"),
+            F.sum("total_price").alias("new_money"),
+            F.min(loaded).alias("new_first_load"),
+            F.max(loaded).alias("new_last_load"),
+        )
         with self.store.transaction():
-            number = self.store.notes.get("client_summary_batches", 0) + 1
-            arrived = purchases.groupBy("client_id").agg(
-                F.collect_set(purchase_date()).alias("new_dates"),
-                F.count("*").alias("new_rows"),
-                F.sum("total_price").alias("new_money"),
-            )
             both = arrived.join(self._table.read(matching=purchases.select("client_id")), "client_id", "left")
             both = both.withColumn("dates", F.expr("array_union(new_dates, coalesce(order_dates, array()))"))
             self._table.merge(
@@ -54,8 +59,7 @@ class ClientSummary:
                     "coalesce(row_count, 0) + new_rows AS row_count",
                     "coalesce(monetary, 0) + new_money AS monetary",
                     "dates AS order_dates",
-                    f"coalesce(first_batch, {number}) AS first_batch",
-                    f"{number} AS last_batch",
+                    "least(first_load, new_first_load) AS first_load",
+                    "greatest(last_load, new_last_load) AS last_load",
                 )
             )
-            self.store.notes["client_summary_batches"] = number

@@ -105,13 +105,13 @@ def upsert_client_summary(
     """Keep a table of each client's figures up to date, upserting the new rows one month of loads at a time.
 
     A new table is first built from the rows that were loaded before `since`. `change` compares each
-    client with that first build.
+    client with those rows, whichever run took them.
     """
     month_of_loading = F.when(_loaded_since(since), F.trunc(F.to_date("created_at"), "month"))
     summary = ClientSummary(open_store(spark, store))
     catch_up(summary, read_purchases(spark, data_dir), month_of_loading)
-    change = F.expr("CASE WHEN first_batch > 1 THEN 'inserted' WHEN last_batch > 1 THEN 'updated' ELSE 'unchanged' END")
-    return summary.read().withColumn("change", change).drop("first_batch", "last_batch")
+    change = F.when(_loaded_since(since, "first_load"), "inserted").when(_loaded_since(since, "last_load"), "updated")
+    return summary.read().withColumn("change", change.otherwise("unchanged")).drop("first_load", "last_load")
 
 
 def restate_ltv(
@@ -127,5 +127,5 @@ def restate_ltv(
     return table.last_restatement()
 
 
-def _loaded_since(day: DateLike) -> Column:
-    return F.to_date("created_at") >= parse_date(day, "since")
+def _loaded_since(day: DateLike, load_time: str = "created_at") -> Column:
+    return F.to_date(load_time) >= parse_date(day, "since")

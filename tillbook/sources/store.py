@@ -102,13 +102,13 @@ class Store:
 
         `with_origin` adds the `version` of the store that wrote each row, and its `data_file`.
         """
-        if self.has(table):
-            schema = T.StructType.fromJson(self._tables[table]["schema"])
-        elif schema is None:
+        if schema is None and not self.has(table):
             raise LookupError(f"the store at {self.root} has no table {table}")
+        schema = schema or T.StructType.fromJson(self._tables[table]["schema"])
         stored = T.StructType([*schema]).add("version", T.IntegerType()).add("attempt", T.StringType())
         reader = self.spark.read.schema(stored)
-        if folders := self.folders(table) if folders is None else folders:
+        folders = self.folders(table) if folders is None else folders
+        if folders:
             rows = reader.option("basePath", f"{self.root}/{table}").parquet(*folders)
         else:
             rows = reader.parquet().limit(0)

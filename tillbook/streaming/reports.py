@@ -79,7 +79,7 @@ def rfm_scores(purchases: DataFrame | PurchaseStore, store: Store, every: str |
 def publish_scores(store: Store) -> DataFrame:
     """Score all clients by their summary, as the table `client_scores`."""
     summary = ClientSummary(store)
-    figures = summary.read().drop("row_count", "first_batch", "last_batch")
+    figures = summary.read().drop("row_count", "first_load", "last_load")
     return _publish(store, "client_scores", summary.name, lambda: rfm.score(figures))
 
 
