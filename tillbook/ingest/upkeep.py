@@ -13,7 +13,7 @@ from tillbook.functions.calendar import purchase_date
 from tillbook.functions.checks import failed_checks, passes
 from tillbook.functions.money import amount_sum
 from tillbook.ingest import records
-from tillbook.operators.skew import Lookup, count_up
+from tillbook.operators.skew import Lookup, count_up, shuffle_partitions
 from tillbook.scratch import checkpoint, checkpoint_and_measure, temporary_table
 from tillbook.sources.filesystem import Folder
 from tillbook.sources.purchase_store import PurchaseStore, checkpoint_with_months
@@ -58,7 +58,9 @@ def import_history(store: PurchaseStore, history: DataFrame, by_load: bool = Fal
         totals, found = checkpoint_and_measure(
             control_totals(history, sound.alias("sound")), last_id=F.max("max_id"), refused=~F.bool_and("sound")
         )
-        store.add_purchases(history.where(sound) if found["refused"] else history, by_load=by_load)
+        # Many small files cost more than their bytes, so Spark mustn't merge the tasks that write them.
+        tasks = shuffle_partitions(history) if by_load else None
+        store.add_purchases(history.where(sound) if found["refused"] else history, tasks=tasks, by_load=by_load)
         if found["refused"]:
             store.append("refused_rows", history.where(~sound).withColumn("reasons", failed_checks(schema.ROW_CHECKS)))
         store.last_id = found["last_id"] or 0
@@ -94,7 +96,7 @@ def compact(store: PurchaseStore, file_bytes: int = 128 << 20) -> None:
             return
         rows = store.purchases(small)
         store.retire("purchases", keep=list(sizes.keys() - small))
-        store.add_purchases(rows, files=sum(sizes[folder].bytes for folder in small) // file_bytes + 1)
+        store.add_purchases(rows, tasks=sum(sizes[folder].bytes for folder in small) // file_bytes + 1)
         verify_totals(store.purchases(store.folders("purchases")[-1:]), control_totals(rows))
         if store.has("loaded_files"):
             store.replace("loaded_files", store.loaded_files().hint("rebalance"))

@@ -1,7 +1,7 @@
 """Jobs that fill and maintain the purchases table.
 
 Those that add to an existing table start an empty store as a copy of the data folder's purchases.
-Cleaning and compaction work in place if the data folder is a store and no other is named.
+They work in place if the data folder is a store and no other is named.
 """
 
 from __future__ import annotations

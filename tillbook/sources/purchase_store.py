@@ -64,18 +64,18 @@ class PurchaseStore(Store):
         fetches = self.loaded_files().select(*_RELOADED_DAYS.names).union(self.read("reloaded_days", _RELOADED_DAYS))
         return fetches.groupBy("request_date").agg(F.max("fetched_at").alias("fetched_at"))
 
-    def add_purchases(self, rows: DataFrame, files: int | None = None, by_load: bool = False) -> None:
+    def add_purchases(self, rows: DataFrame, tasks: int | None = None, by_load: bool = False) -> None:
         """Append rows that have ids. A row that fails a check stops the write, and nothing is stored.
 
         The table has one folder per month, and its files cover ranges of date and client. The id
-        ends the range key, so that a very busy day or client is shared among tasks. There are about
-        so many `files`, if given. `by_load` keeps the rows of each day of loading apart.
+        ends the range key, so that a very busy day or client is shared among tasks. Spark chooses the
+        number of `tasks` unless it is given. `by_load` keeps the rows of each day of loading apart.
         """
         derived = {"purchase_date": purchase_date(), "purchase_month": purchase_month()}
         if "created_at" not in rows.columns:
             derived["created_at"] = F.localtimestamp()
         # Finding the ranges reads the rows once more, so the checks come after the shuffle.
-        ranged = rows.repartitionByRange(*([files] if files else []), purchase_date(), "client_id", "id")
+        ranged = rows.repartitionByRange(*([tasks] if tasks else []), purchase_date(), "client_id", "id")
         ranged = ranged.withColumns(derived)
         refusal = F.raise_error(F.concat_ws(" ", F.lit("a check of the purchases table fails for id"), "id"))
         checked = ranged.withColumn("id", F.when(passes(schema.ROW_CHECKS), F.col("id")).otherwise(refusal))
