@@ -26,7 +26,7 @@ from tillbook.llm import ngram_training, parcels
 from tillbook.llm.frames import freeing_shuffles, ids_and_texts, whole_text
 from tillbook.llm.ngram_training import Layout
 from tillbook.llm.ngram_trie import CODEBOOK, Trie
-from tillbook.llm.ngrams import Block, keys_of, route, tokenize
+from tillbook.llm.ngrams import BLOCK_BYTES, Block, keys_of, route, tokenize
 from tillbook.llm.parcels import Inbox, Parcel
 from tillbook.llm.tasks import Batches, map_batches, map_groups, sliced
 from tillbook.sources.filesystem import Folder
@@ -74,7 +74,7 @@ class LanguageModel:
         return answered.applyInArrow(lambda sent, replies: self._add_up(sent, replies), _SCORE_COLUMNS)
 
     def _ask(self, batches: Batches) -> Iterator[Parcel]:
-        for number, batch in enumerate(sliced(batches)):
+        for number, batch in enumerate(sliced(batches, BLOCK_BYTES)):
             # Blocks have negative addresses, and shards the others.
             address = ~(TaskContext.get().partitionId() << 32 | number)
             hashes, block = tokenize(batch["text"])

@@ -17,7 +17,7 @@ import pyarrow as pa
 from tillbook.llm import files
 from tillbook.llm.arrays import distinct
 from tillbook.llm.ngram_trie import CERTAIN, Level, encode_trie, quantise
-from tillbook.llm.ngrams import PADDING, Columns, distinct_rows, keys_of, locate, route, sum_by, tokenize
+from tillbook.llm.ngrams import BLOCK_BYTES, PADDING, Columns, distinct_rows, keys_of, locate, route, sum_by, tokenize
 from tillbook.llm.parcels import Inbox, Parcel
 from tillbook.llm.tasks import Batches, sliced
 
@@ -45,7 +45,7 @@ class Layout:
 
 
 def count_blocks(layout: Layout, batches: Batches) -> Iterator[Parcel]:
-    for batch in sliced(batches):
+    for batch in sliced(batches, BLOCK_BYTES):
         hashes, block = tokenize(batch["text"])
         yield from route([block.keys], layout.shards).send("words", 0, [hashes, np.bincount(block.codes)])
         ngrams, places = block.ngrams(layout.order)

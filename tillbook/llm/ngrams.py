@@ -21,6 +21,9 @@ from tillbook.llm.words import hash_strings, split_words
 
 Columns = Sequence[np.ndarray]
 
+# The text in one block. The larger it is, the more of its words and n-grams repeat and are sent only once.
+BLOCK_BYTES = 8_000_000
+
 # The end token also stands before a text's first word; anything earlier is padding, which is never counted.
 _END_HASH = 0
 PADDING = (1 << KEY_BITS) - 1
