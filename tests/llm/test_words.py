@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tillbook.llm.arrays import distinct, portions
 from tillbook.llm.frames import bounded_sample
-from tillbook.llm.tasks import whole_groups
+from tillbook.llm.tasks import sliced, whole_groups
 from tillbook.llm.words import WordMemo, split_words
 
 TEXTS = st.lists(st.none() | st.text("ab é\t\n\x0b\x0c\r\xa0"), min_size=1)
@@ -60,6 +60,12 @@ def test_recut_batches_divide_no_group(keys, size):
     assert sum(recut, []) == keys and sum(len(set(batch)) for batch in recut) == len(set(keys))
 
 
+def test_slices_do_not_depend_on_the_size_of_the_batches():
+    texts = pa.table({"text": ["x" * (number * 37 % 900) for number in range(50)]})
+    one, other = ([batch["text"].to_pylist() for batch in sliced(texts.to_batches(size), 3000)] for size in (3, 50))
+    assert one == other and sum(one, []) == texts["text"].to_pylist()
+
+
 def test_a_sample_has_its_size_and_ignores_the_partitioning(spark):
     one, other = (bounded_sample(spark.range(5000, numPartitions=count), 40, "id").collect() for count in (1, 7))
     assert one == other and len(one) == 40

@@ -22,15 +22,21 @@ from tillbook.operators.skew import spread
 from tillbook.scratch import lasting_folder
 
 # Texts are handled in slices of this size, which bounds a task's arrays whatever the size of its batches.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 3_000_000
+
+# An executor holds each batch several times over, outside its heap. At Spark's default size that is too much for texts.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 5_000_000
 
 Batches = Iterable[pa.RecordBatch]
 
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make the library importable on the executors, whether or not it is installed there."""
+def prepare_session(spark: SparkSession) -> None:
+    """Keep Arrow batches small, unless their size was set, and make the library importable on the executors."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     if spark.sparkContext in _supplied:
         return
     package = Path(__file__).parents[1]
@@ -47,7 +53,7 @@ def ship_library(spark: SparkSession) -> None:
 
 def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Pass the Arrow batches of each partition through `function`."""
-    ship_library(frame.sparkSession)
+    prepare_session(frame.sparkSession)
     return frame.mapInArrow(function, schema)
 
 
@@ -82,13 +88,21 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 
 
 def sliced(batches: Batches, limit: int = SLICE_BYTES) -> Batches:
-    """Batches with a `text` column, recut by `text_slices`."""
-    return (batch[rows] for batch in batches for rows in text_slices(batch["text"], limit))
+    """Batches with a `text` column, recut by `text_slices`. The last slice of a batch is filled up from the next."""
+    rest = []
+    for batch in filter(len, batches):
+        joined = pa.concat_batches([*rest, batch])
+        *full, last = (joined[rows] for rows in text_slices(joined["text"], limit))
+        yield from full
+        rest = [last]
+    yield from rest
+    # The worker lives on, and its next task may need the memory for numpy instead.
+    pa.default_memory_pool().release_unused()
 
 
 def text_function(function: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str) -> Column:
     """The column that `function` makes of slices of `text`, in which null counts as empty."""
-    ship_library(SparkSession.active())
+    prepare_session(SparkSession.active())
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[rows]) for rows in text_slices(texts)])
