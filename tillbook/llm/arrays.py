@@ -107,3 +107,9 @@ def from_binary(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, content = (wide := column.cast(pa.large_binary())).buffers()
     bounds = np.frombuffer(offsets, np.int64)[wide.offset : wide.offset + len(wide) + 1]
     return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Arrow and numpy would each keep theirs from the other."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

@@ -25,6 +25,9 @@ _SENTENCES_PER_PASS = 3000
 _DISGUISED_CUES = 500
 _NEWTON_STEPS = 25
 
+# The most rows of a temporary matrix with a column per landmark.
+_CHUNK_ROWS = 2000
+
 # Words are also judged by their first letters, so that the forms of one stem pool their evidence.
 _STEM_LENGTHS = range(3, 8)
 # A toxic word is taken to make a clean label this much rarer than it is overall.
@@ -88,9 +91,11 @@ def minimise_hinge(inputs: np.ndarray, signs: np.ndarray, cost: float) -> np.nda
     weights = np.zeros(inputs.shape[1])
     for _ in range(_NEWTON_STEPS):
         supports = signs * (inputs @ weights) < 1
-        vectors = inputs[supports]
-        curvature = vectors.T @ vectors + np.eye(len(weights)) / (2 * cost)
-        step = np.linalg.solve(curvature, signs[supports] @ vectors) - weights
+        curvature = np.eye(len(weights)) / (2 * cost)
+        for rows in portions(supports, _CHUNK_ROWS):
+            vectors = inputs[rows][supports[rows]]
+            curvature += vectors.T @ vectors
+        step = np.linalg.solve(curvature, (signs * supports) @ inputs) - weights
         if np.abs(step).max() < 1e-6:
             break
         weights = min((weights + step / 2**halvings for halvings in range(6)), key=objective)
@@ -100,24 +105,28 @@ def minimise_hinge(inputs: np.ndarray, signs: np.ndarray, cost: float) -> np.nda
 def _cues(sentences: Sentences, toxic: np.ndarray) -> np.ndarray:
     """Which words of the sentences are cues: in a toxic text, significantly tied to such texts or else its best."""
     words = sentences.words
-    texts = owners_of(words.bounds[sentences.text_bounds])
-    own = strength = _association(texts, words.codes, toxic, len(words.vocabulary))
+    texts = np.split(words.codes, words.bounds[sentences.text_bounds[1:-1]])
+    own = strength = _association(texts, toxic, len(words.vocabulary))
     for length in _STEM_LENGTHS:
         stems = pc.utf8_slice_codeunits(words.vocabulary, 0, length).dictionary_encode().indices.to_numpy()
         longer = pc.utf8_length(words.vocabulary).to_numpy() > length
         strength = np.where(longer, np.maximum(strength, np.bincount(stems, own * longer)[stems]), strength)
-    strength = np.where(own > 0, strength, own)[words.codes]
-    best = np.full(len(toxic), -np.inf)
-    np.maximum.at(best, texts, strength)
-    return toxic[texts] & (strength >= np.minimum(best[texts], np.log(len(own))))
+    strength, significant = np.where(own > 0, strength, own), np.log(len(own))
+    found = (strength[codes] for codes in texts)
+    return np.concatenate(
+        [label & (some >= min(some.max(initial=-np.inf), significant)) for label, some in zip(toxic, found)]
+    )
 
 
-def _association(texts: np.ndarray, codes: np.ndarray, toxic: np.ndarray, size: int) -> np.ndarray:
+def _association(texts: list[np.ndarray], toxic: np.ndarray, size: int) -> np.ndarray:
     """For each code, the log-likelihood ratio of its texts' labels under a toxic word against a neutral one."""
-    pairs, _ = distinct(texts * size + codes)
     clean_share = 1 - toxic.mean()
     evidence = np.where(toxic, np.log((1 - clean_share / _CLEAN_RARITY) / (1 - clean_share)), -np.log(_CLEAN_RARITY))
-    return np.bincount(pairs % size, evidence[pairs // size], size)
+    sums = np.zeros(size)
+    for codes, amount in zip(texts, evidence):
+        # An index that is repeated is still added to only once.
+        sums[codes] += amount
+    return sums
 
 
 def _with_disguised(words: Words, places: np.ndarray, random: np.random.Generator) -> Words:
@@ -142,7 +151,7 @@ def _solve(words: Words, chosen: np.ndarray, positives: np.ndarray, negatives: n
     landmarks = Landmarks(to_strings(words.vocabulary.take(chosen)))
     whitening, examples = landmarks.whitening(), np.concatenate([positives, negatives])
     inputs, lengths = np.ones((len(examples), whitening.shape[1] + 1)), np.diff(words.bounds)[examples]
-    for rows in portions(lengths, 10_000):
+    for rows in portions(lengths, _CHUNK_ROWS):
         used, places = distinct(words.codes[spans(words.bounds[examples[rows]], lengths[rows])])
         kernel = landmarks.kernel(to_strings(words.vocabulary.take(used)))
         sums = [kernel[members].sum(axis=0) for members in np.split(places, bounds_of(lengths[rows])[1:-1])]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -43,6 +44,16 @@ def split_sentences(texts: pa.Array) -> Sentences:
     return Sentences(Words(spellings.dictionary, pairs & 0xFFFFFFFF, run_bounds(pairs >> 32)), begun[words.bounds])
 
 
+def join_sentences(parts: Sequence[Sentences]) -> Sentences:
+    """The sentences of several slices of texts, with one vocabulary."""
+    spellings = pa.concat_arrays([part.words.vocabulary for part in parts]).dictionary_encode()
+    recodings = np.split(spellings.indices.to_numpy(), bounds_of([len(part.words.vocabulary) for part in parts])[1:-1])
+    codes = np.concatenate([recoding[part.words.codes] for recoding, part in zip(recodings, parts)])
+    bounds = bounds_of(np.concatenate([np.diff(part.words.bounds) for part in parts]))
+    text_bounds = bounds_of(np.concatenate([np.diff(part.text_bounds) for part in parts]))
+    return Sentences(Words(spellings.dictionary, codes, bounds), text_bounds)
+
+
 def _letters(vocabulary: pa.Array) -> pa.Array:
     lowered = pc.ascii_rtrim(pc.utf8_lower(vocabulary), ".,")
     mixed = pc.invert(pc.utf8_is_alpha(lowered))

@@ -16,11 +16,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import owners_of, sigmoid
+from tillbook.llm.arrays import owners_of, release_memory, sigmoid
 from tillbook.llm.bagminhash import shingle_bags
 from tillbook.llm.frames import bounded_sample, ids_and_texts
 from tillbook.llm.sentence_svm import SentenceMachine, train_machine
-from tillbook.llm.sentences import Sentences, split_sentences
+from tillbook.llm.sentences import Sentences, join_sentences, split_sentences
 from tillbook.llm.string_kernel import Landmarks
 from tillbook.llm.tasks import text_function, text_slices
 from tillbook.llm.words import WordMemo
@@ -29,6 +29,7 @@ from tillbook.scratch import checkpoint_and_measure, temporary_table
 _RIDGE = 0.1
 _NEWTON_STEPS = 30
 _SUMMARY_WIDTH = 4
+_FIT_SLICE_BYTES = 1_000_000
 
 # Texts that agree in their lowest few shingle hashes are taken for copies.
 _COPY_HASHES = 2
@@ -66,11 +67,14 @@ def fit_toxicity(
     if toxic.all() or not toxic.any():
         constant = np.append(np.zeros(_SUMMARY_WIDTH - 1), 10 if toxic.any() else -10)
         return ToxicityModel(SentenceMachine(Landmarks([]), np.empty(0), -1.0), constant)
-    sentences = split_sentences(texts)
+    sentences = join_sentences([split_sentences(texts[rows]) for rows in text_slices(texts, _FIT_SLICE_BYTES)])
+    release_memory()
     machine = train_machine(sentences, toxic, landmarks)
     pooling = _fit_logistic(_summarise(sentences, machine.margins(sentences.words)), toxic)
     # The sample favours the rarer label; this restores the odds of all labelled texts.
     pooling[-1] += _log_odds(toxic_share) - _log_odds(toxic.mean())
+    del texts, sentences
+    release_memory()
     return ToxicityModel(machine, pooling)
 
 
@@ -96,7 +100,7 @@ def _sample(documents: DataFrame, labels: DataFrame, rows: int, size: int) -> tu
 
 def _drop_copies(texts: pa.Array, toxic: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     firsts = {}
-    for rows in text_slices(texts):
+    for rows in text_slices(texts, _FIT_SLICE_BYTES):
         bags = shingle_bags(texts[rows], 5)
         for row, bag in enumerate(np.split(bags.shingles, bags.bounds[1:-1]), rows.start):
             firsts.setdefault((toxic[row], bag[:_COPY_HASHES].tobytes()), row)
