@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
@@ -64,6 +64,15 @@ def test_sequences_hold_every_token_of_odd_documents_once(spark):
     assert_rows(packing.place_pieces(pieces.repartition(5), 64, group_pieces=40), placed.collect())
 
 
+@pytest.mark.parametrize("hot_id", ["NULL", "7"])
+def test_pieces_that_share_an_id_do_not_crowd_into_one_group(spark, hot_id):
+    pieces = spark.range(2999).selectExpr(f"IF(id % 3 = 0, {hot_id}, id) AS doc_id", "0L AS start", "16L AS length")
+    placed = packing.place_pieces(pieces, 64, group_pieces=100).collect()
+    assert_rows([piece[:3] for piece in placed], pieces.collect())
+    assert len({(piece.sequence_id, piece.offset) for piece in placed}) == len(placed)
+    assert max(Counter(piece.sequence_id % 30 for piece in placed).values()) < 200
+
+
 def test_no_documents_give_no_pieces(spark):
     assert packing.packing_plan(documents(spark, []), default_tokenizer_file(), 1).isEmpty()
 

@@ -21,6 +21,7 @@ from tillbook.llm.arrays import bounds_of, owners_of, to_binary
 from tillbook.llm.frames import ids_and_texts
 from tillbook.llm.tasks import Batches, map_batches, map_groups, sliced
 from tillbook.llm.tokens import TextEncoder
+from tillbook.operators.skew import Lookup
 from tillbook.scratch import scratch_table
 
 SEQUENCE_TOKENS = 2048
@@ -49,13 +50,14 @@ def place_pieces(
 
     Offsets run without gaps from 0; sequence ids are unique but not consecutive. A group has about
     `group_pieces` pieces, drawn by a hash of `seed`, document and start. Equal lengths are placed in
-    the order of id and start, so the result doesn't depend on partitions or retries. Other columns
-    are carried along, but for any with the names of the two new ones or `packing_group`. No pieces
-    give no rows.
+    the order of id and start, so the result doesn't depend on partitions or retries. Only where a null
+    or repeated id gives more than a group's worth of pieces one hash are those dealt by where they are
+    stored. Other columns are carried along, but for any with the names of the two new ones,
+    `packing_group` or `packing_draw`. No pieces give no rows.
     """
-    pieces = scratch_table(pieces.drop("sequence_id", "offset", "packing_group"))
+    pieces = scratch_table(pieces.drop("sequence_id", "offset", "packing_group", "packing_draw"))
     groups = pieces.count() // group_pieces + 1
-    dealt = pieces.withColumn("packing_group", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", "length"), groups))
+    dealt = _deal(pieces, groups, group_pieces, seed)
     columns = f"{pieces.schema.toDDL()}, sequence_id long, offset long"
     return map_groups(dealt, "packing_group", partial(_place, capacity, groups), columns)
 
@@ -105,6 +107,16 @@ def first_fit(lengths: Sequence[int], capacity: int) -> tuple[list[int], list[in
     return bins, offsets
 
 
+def _deal(stored: DataFrame, groups: int, group_pieces: int, seed: int) -> DataFrame:
+    """Add a `packing_group` to the pieces of a written table, in which a retried task finds each at the same place."""
+    draw = F.xxhash64(F.lit(seed), "doc_id", "start", "length").alias("packing_draw")
+    place = F.xxhash64(*(stored.metadataColumn("_metadata")[field] for field in ("file_name", "row_index")))
+    crowded = Lookup(stored.groupBy(draw).count().where(F.col("count") > group_pieces), ["packing_draw"])
+    drawn = crowded.join(stored.select("*", draw, place.alias("packing_group")), "left")
+    lot = F.when(crowded.frame["count"].isNull(), F.col("packing_draw")).otherwise(F.col("packing_group"))
+    return drawn.select(stored["*"], F.pmod(lot, groups).alias("packing_group"))
+
+
 def _cut(encoder: Broadcast, end_id: int, capacity: int, batches: Batches) -> Batches:
     for batch in sliced(batches):
         ids, bounds = encoder.value.encode(batch["text"])
