@@ -34,6 +34,10 @@ LAYOUTS = [
     f"<ul>{LINKS}</ul>",
     f"<div><h1>Title</h1><div>{FIRST}</div><div>Ok.</div><div>{SECOND}</div></div><div><ul>{LINKS}</ul></div>",
     f"<div><h1>Title</h1><p>{FIRST}<p>Ok.<p>{SECOND}</div><h2>Replies</h2><div>{f'<div><p>{SECOND}</div>' * 3}</div>",
+    f"<form><p>{NOISE}</p><article><h1>Title</h1><p>{FIRST}<p>Ok.<form><p>{NOISE}</form><p>{SECOND}</article>"
+    f"<div class=comments><article><p>{NOISE}</article></div></form>",
+    f'<div class="content-sidebar-wrap"><div role="main" class="beside-sidebar"><h1>Title</h1><p>{FIRST}<p>Ok.'
+    f'<p>{SECOND}</div><div data-role="main"><p>{NOISE}</div></div>',
 ]
 
 

@@ -16,7 +16,7 @@ _BLOCKS = frozenset(
     th thead tr ul""".split()
 )
 _FURNITURE = frozenset(
-    "aside audio button canvas dialog footer form header label menu nav object select svg template video".split()
+    "aside audio button canvas dialog footer header label menu nav object select svg template video".split()
 )
 
 # The open elements that a start tag ends, innermost first. Every block also ends an open paragraph.
@@ -48,6 +48,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 # Class names like "has-sidebar" or "tag-social" describe the page, not the element.
 _PAGE_TRAIT = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
+_MAIN_ROLE = re.compile(r"""\srole\s*=\s*["']?main(?![\w-])""", re.IGNORECASE)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_NUMBER = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
@@ -79,8 +80,9 @@ class _Open(NamedTuple):
 
     tag: str
     element: Element
-    furniture: bool
-    link: bool
+    furniture: bool = False
+    form: bool = False
+    link: bool = False
 
 
 class Page:
@@ -89,7 +91,7 @@ class Page:
     def __init__(self, html: str) -> None:
         self.elements = [Element("", None)]
         self.blocks: list[Block] = []
-        self._stack = [_Open("", self.elements[0], False, False)]
+        self._stack = [_Open("", self.elements[0])]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
@@ -109,7 +111,7 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         inner = self._stack[-1]
-        if not inner.furniture:
+        if not (inner.furniture or inner.form):
             text = unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
             self._pieces.append(text)
             self._link_chars += len(text.strip()) if inner.link else 0
@@ -128,17 +130,20 @@ class Page:
                     self._close(ended)
         if tag in _VOID or (tag == "svg" and attributes.endswith("/")):
             return
-        _, element, furniture, link = self._stack[-1]
+        _, element, furniture, form, link = self._stack[-1]
         # Some sites wrap the whole page in a form, or in a block named after its sidebar.
-        furniture = furniture and tag != "main"
+        main = tag == "main" or _MAIN_ROLE.search(attributes) is not None
+        furniture = furniture and not main
+        form = (form or tag == "form") and not (main or tag == "article")
         hints = frozenset()
         if not furniture:
             hints, hidden = _read_attributes(attributes) if attributes else (hints, False)
-            furniture = hidden or _is_furniture(tag, hints, element.in_article)
+            furniture = hidden or (not main and _is_furniture(tag, hints, element.in_article))
         if tag in _BLOCKS:
             element = Element(tag, element, hints, element.in_article or tag == "article")
             self.elements.append(element)
-        self._stack.append(_Open(tag, element, furniture, link or (tag == "a" and "href" in attributes.lower())))
+        link = link or (tag == "a" and "href" in attributes.lower())
+        self._stack.append(_Open(tag, element, furniture, form, link))
         self._open_tags[tag] += 1
 
     def _close(self, tag: str) -> None:
@@ -162,7 +167,7 @@ def _read_attributes(text: str) -> tuple[frozenset[str], bool]:
 
 
 def _is_furniture(tag: str, hints: frozenset[str], in_article: bool) -> bool:
-    if tag in ("html", "body", "main"):
+    if tag in ("html", "body"):
         return False
     if not hints.isdisjoint(_FURNITURE_WORDS):
         return True
