@@ -6,6 +6,7 @@ import io
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import portions, run_bounds
+from tillbook.llm.arrays import portions, release_memory, run_bounds
 from tillbook.llm.files import unique_name
 from tillbook.llm.frames import whole_text
 from tillbook.operators.skew import spread
@@ -54,7 +55,7 @@ def prepare_session(spark: SparkSession) -> None:
 def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Pass the Arrow batches of each partition through `function`."""
     prepare_session(frame.sparkSession)
-    return frame.mapInArrow(function, schema)
+    return frame.mapInArrow(partial(_run_and_release, function), schema)
 
 
 def map_groups(frame: DataFrame, key: str, function: Callable[[pa.RecordBatch], Batches], schema: str) -> DataFrame:
@@ -96,15 +97,23 @@ def sliced(batches: Batches, limit: int = SLICE_BYTES) -> Batches:
         yield from full
         rest = [last]
     yield from rest
-    # The worker lives on, and its next task may need the memory for numpy instead.
-    pa.default_memory_pool().release_unused()
 
 
 def text_function(function: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str) -> Column:
     """The column that `function` makes of slices of `text`, in which null counts as empty."""
     prepare_session(SparkSession.active())
 
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in text_slices(texts)])
+    def each_batch(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.concat_arrays([function(texts[rows]) for rows in text_slices(texts)])
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _run_and_release(each_batch, batches)
 
     return F.arrow_udf(apply, result_type)(whole_text(text))
+
+
+def _run_and_release(function: Callable[[Iterable], Iterable], batches: Iterable) -> Iterator:
+    """Workers outlive their tasks and an executor keeps several, so each hands back what its task has freed."""
+    yield from function(batches)
+    release_memory()
