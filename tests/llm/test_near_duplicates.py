@@ -75,6 +75,19 @@ def test_groups_larger_than_a_block_lose_no_link(spark, monkeypatch, no_broadcas
     assert_rows(near_duplicate_classes(documents(spark, texts)), expected)
 
 
+def test_a_star_of_links_is_merged_in_one_pass_without_being_shuffled(spark, monkeypatch, plan):
+    map_batches, passes = linking.map_batches, []
+
+    def record_pass(shares, *arguments):
+        passes.append(plan(shares))
+        return map_batches(shares, *arguments)
+
+    monkeypatch.setattr(linking, "map_batches", record_pass)
+    classes = linking.classes_of(spark.range(1, 3000).selectExpr("0L AS a", "id AS b"))
+    assert_rows(classes.groupBy("group").count().select("count"), [(3000,)])
+    assert len(passes) == 1 and "Exchange" not in passes[0]
+
+
 def test_null_and_repeated_ids(spark):
     found = near_duplicate_classes(documents(spark, [prose(1)] * 3 + [prose(2)] * 2, [None, 5, 5, 5, -3]))
     assert_rows(found, [(-3, -3, False), (5, -3, True)])

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import mix, run_bounds
 from tillbook.llm.tasks import Batches, map_batches, whole_groups
+from tillbook.operators import skew
 from tillbook.operators.components import connected_components
 from tillbook.operators.skew import Lookup, spread
 from tillbook.scratch import scratch_table
@@ -64,11 +65,12 @@ def classes_of(links: DataFrame) -> DataFrame:
     """Each linked `id` with its `group`, one id of its connected component.
 
     Each task merges whatever its share of the links connects, so stars and chains of copies collapse
-    in a pass or two.
+    in a pass or two. Any share will do, so the links stay where they are, and the tasks get fewer
+    as the links do.
     """
 
     def contract(remaining: DataFrame, salt: int) -> DataFrame:
-        shares = spread(remaining, "a", "b", row_count=remaining.count())
+        shares = remaining.coalesce(remaining.count() // skew.ROWS_PER_TASK + 1)
         merged = map_batches(shares, partial(_contract, salt), "node long, root long, rank long")
         return merged.groupBy("node").agg(F.min_by("root", "rank").alias("component"))
 

@@ -31,17 +31,15 @@ def connected_components(
     the node that it joins, as `component`.
     """
     passes: list[Lookup] = []
-    while True:
-        links = scratch_table(links)
+    links = scratch_table(links)
+    while not passes or not links.isEmpty():
         groups = Lookup(contract(links, len(passes)), ["node"])
-        if groups.row_count == 0:
-            break
         passes.append(groups)
         between = _relabel(_relabel(links, "a", groups), "b", groups).where("a != b")
-        links = between.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+        links = scratch_table(between.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
     # Going back from the smallest graph, each group takes the name that it ended up with.
-    resolved = passes.pop() if passes else groups
+    resolved = passes.pop()
     for earlier in reversed(passes):
         resolved = Lookup(_relabel(earlier.frame, "component", resolved), ["node"], earlier.row_count)
     return resolved.frame
