@@ -122,6 +122,21 @@ def test_offers_are_the_same_however_histories_are_split(spark, sample_dir, monk
     assert_rows(recommend(purchases, cutoff), whole)
 
 
+def test_offers_are_the_same_whether_one_task_scores_a_client_or_several(spark, monkeypatch):
+    bought = [(client, (client + 3 * step) % 41) for client in range(40) for step in range(client % 9 + 1)]
+    purchases, cutoff = frame(spark, [purchase(client=c, product=p) for c, p in bought]), date(2023, 12, 31)
+    together = recommend(purchases, cutoff).collect()
+    monkeypatch.setattr("tillbook.models.offers.LONG_HISTORY", 14)
+    assert len(together) == 400
+    assert_rows(recommend(purchases, cutoff), together)
+
+
+def test_offers_are_summed_and_ranked_without_shuffling_their_evidence(spark, plan):
+    purchases = frame(spark, [purchase(client=n % 3, product=n) for n in range(9)])
+    above, unpacking, _ = plan(recommend(purchases, date(2023, 12, 31))).partition("Generate")
+    assert unpacking and "Exchange" not in above
+
+
 @pytest.mark.parametrize(("reach", "related"), [(1, [2]), (3, [2, 3, 4])])
 def test_the_reach_decides_which_products_are_related(spark, reach, related):
     rows = [purchase(client=client, product=product) for client in range(30) for product in range(1, 7)]

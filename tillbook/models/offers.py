@@ -8,6 +8,10 @@ lead to it from the client's products, plus a bonus for being popular lately.
 Scoring every client against every product is not needed to find the best: a product that no rule
 leads to has only its bonus, so a client who owns n products needs just the rules' products and the
 n + 10 most popular ones.
+
+That evidence has many times the rows of the purchases. It therefore travels to its client packed, one
+row per owned product, and is unpacked, summed and ranked in one task. Only the evidence of very long
+histories is unpacked first and shared among tasks.
 """
 
 from __future__ import annotations
@@ -20,9 +24,9 @@ from pyspark.sql import functions as F
 from tillbook.functions.calendar import purchase_date
 from tillbook.operators import skew
 from tillbook.operators.running import running_totals
-from tillbook.operators.skew import Lookup, count_up
+from tillbook.operators.skew import Lookup, count_up, tasks_to_expand
 from tillbook.params import Period
-from tillbook.scratch import checkpoint
+from tillbook.scratch import checkpoint, checkpoint_and_measure
 
 # A rule's confidence is discounted as if this many more buyers of its product hadn't taken the other.
 PRIOR_BUYERS = 10
@@ -35,6 +39,13 @@ LEAST_CONFIDENCE = 0.05
 POPULARITY_HALF_LIFE = 60
 POPULARITY_WEIGHT = 3.0
 
+# A client whose products and offers are more than this is scored by several tasks.
+LONG_HISTORY = 2000
+
+# Evidence for a product is the confidence of a rule, if one leads to it, and the product's weight of popularity.
+# Evidence without a weight says that the client has the product already.
+_EVIDENCE = "struct({} AS product_id, CAST({} AS DECIMAL(8,7)) AS confidence, BIGINT({}) AS weight)"
+
 
 def recommend(purchases: DataFrame, cutoff: date, offers: int = 10, reach: int = 4) -> DataFrame:
     """Each client's `offers` best products among those they hadn't bought, from purchases up to `cutoff`.
@@ -47,26 +58,23 @@ def recommend(purchases: DataFrame, cutoff: date, offers: int = 10, reach: int =
     bought = Period.until(cutoff).filter(purchases).groupBy("client_id", "product_id")
     age = F.datediff(F.lit(cutoff), F.max(purchase_date())).alias("age")
     owned = checkpoint(bought.agg(F.min("purchase_datetime").alias("first_bought"), age))
-    clients = owned.groupBy("client_id").agg(F.count("*").alias("products"))
-    products = _popularity(owned)
-
-    rules = Lookup(_rules(_meetings(owned, reach), products), ["owned_id"])
-    by_rule = rules.join(owned.selectExpr("client_id", "product_id AS owned_id"))
-    places = count_up(clients.withColumn("depth", F.col("products") + offers), "depth", "place")
-    by_popularity = Lookup(products.frame, ["place"], products.row_count).join(places)
-
-    # One aggregation adds up each product's evidence and finds out whether the client has it already.
-    evidence = (
-        by_rule.selectExpr("client_id", "product_id", "CAST(confidence AS DECIMAL(8,7))", "bonus", "false AS owned")
-        .union(by_popularity.selectExpr("client_id", "product_id", "NULL", "bonus", "false"))
-        .union(owned.selectExpr("client_id", "product_id", "NULL", "NULL", "true"))
+    products, bonus_per_weight = _popularity(owned)
+    leads, evidence_rows = _leads(_rules(_meetings(owned, reach), products), products)
+    clients, found = checkpoint_and_measure(
+        owned.groupBy("client_id").agg((F.count("*") + offers).alias("depth")),
+        places=F.sum("depth"),
+        long=F.count_if(F.col("depth") > LONG_HISTORY),
     )
-    scored = evidence.groupBy("client_id", "product_id").agg(
-        F.expr("DOUBLE(coalesce(sum(confidence), 0)) + max(bonus) AS score"), F.max("owned").alias("owned")
-    )
-    rank = F.row_number().over(Window.partitionBy("client_id").orderBy(F.desc("score"), "product_id"))
-    ranked = scored.where("NOT owned").select("client_id", rank.alias("offer_rank"), "product_id", "score")
-    return ranked.where(F.col("offer_rank") <= offers)
+    tasks = tasks_to_expand(owned, evidence_rows + (found["places"] or 0))
+    histories = owned.selectExpr("client_id", "product_id AS owned_id")
+    if not found["long"]:
+        return _best(_gathered_evidence(histories, clients, leads, products, tasks), bonus_per_weight, offers)
+
+    long = Lookup(clients.where(F.col("depth") > LONG_HISTORY), ["client_id"], found["long"])
+    short = clients.where(F.col("depth") <= LONG_HISTORY)
+    gathered = _gathered_evidence(long.join(histories, "left_anti"), short, leads, products, tasks)
+    scattered = _scattered_evidence(long.join(histories, "left_semi"), long.frame, leads, products, tasks)
+    return _best(gathered, bonus_per_weight, offers).union(_best(scattered, bonus_per_weight, offers))
 
 
 def offer_quality(offers: DataFrame, purchases: DataFrame, cutoff: date) -> DataFrame:
@@ -77,16 +85,15 @@ def offer_quality(offers: DataFrame, purchases: DataFrame, cutoff: date) -> Data
     )
 
 
-def _popularity(owned: DataFrame) -> Lookup:
-    """Each product's `buyers`, its `bonus`, and its `place` by that bonus, from 1."""
+def _popularity(owned: DataFrame) -> tuple[Lookup, float]:
+    """Each product's `buyers`, `weight` and `place` by that weight, from 1; and the bonus for a weight of 1."""
     # Whole millionths add up to the same total in any order, which keeps ties the same on every run.
     weight = F.expr(f"ceil(1e6 * pow(0.5, age / {POPULARITY_HALF_LIFE}))")
     products = owned.groupBy("product_id").agg(F.count("*").alias("buyers"), F.sum(weight).alias("weight"))
     order = [F.desc("weight"), "product_id"]
     ranked, totals = running_totals(products, order, {"place": F.lit(1), "all_weight": F.col("weight")})
-    bonus = F.col("weight") * (POPULARITY_WEIGHT / max(totals["all_weight"], 1))
-    ranked = checkpoint(ranked.select("product_id", "buyers", "place", bonus.alias("bonus")))
-    return Lookup(ranked, ["product_id"], totals["rows"])
+    ranked = checkpoint(ranked.select("product_id", "buyers", "place", "weight"))
+    return Lookup(ranked, ["product_id"], totals["rows"]), POPULARITY_WEIGHT / max(totals["all_weight"], 1)
 
 
 def _meetings(owned: DataFrame, reach: int) -> DataFrame:
@@ -108,9 +115,58 @@ def _meetings(owned: DataFrame, reach: int) -> DataFrame:
 
 
 def _rules(meetings: DataFrame, products: Lookup) -> DataFrame:
-    """The `confidence` with which a buyer of `owned_id` also takes `product_id`, and that product's `bonus`."""
+    """The `confidence` with which a buyer of `owned_id` also takes `product_id`, and that product's `weight`."""
     frequent = meetings.where(F.col("meetings") >= LEAST_MEETINGS)
     both_ways = frequent.selectExpr("stack(2, a, b, b, a) AS (owned_id, product_id)", "meetings")
     rules = products.renamed(product_id="owned_id").join(both_ways)
     rules = rules.selectExpr("owned_id", "product_id", f"meetings / (buyers + {PRIOR_BUYERS}) AS confidence")
-    return products.join(rules.where(F.col("confidence") >= LEAST_CONFIDENCE)).select(*rules.columns, "bonus")
+    return products.join(rules.where(F.col("confidence") >= LEAST_CONFIDENCE)).select(*rules.columns, "weight")
+
+
+def _leads(rules: DataFrame, products: Lookup) -> tuple[Lookup, int]:
+    """The array of `evidence` that owning `owned_id` gives, and the number of entries that all owners get.
+
+    An array is short: a buyer adds at most two meetings per place of reach, and a rule takes a fixed share of buyers.
+    """
+    by_rule = rules.selectExpr("owned_id", f"{_EVIDENCE.format('product_id', 'confidence', 'weight')} AS entry")
+    itself = products.frame.selectExpr("product_id", _EVIDENCE.format("product_id", "NULL", "NULL"))
+    packed = by_rule.union(itself).groupBy("owned_id").agg(F.collect_list("entry").alias("evidence"))
+    packed, found = checkpoint_and_measure(
+        products.renamed(product_id="owned_id").join_unskewed(packed), entries=F.expr("sum(buyers * size(evidence))")
+    )
+    return Lookup(packed.select("owned_id", "evidence"), ["owned_id"], products.row_count), found["entries"] or 0
+
+
+def _gathered_evidence(
+    histories: DataFrame, clients: DataFrame, leads: Lookup, products: Lookup, tasks: int
+) -> DataFrame:
+    """The evidence for `clients` whose `depth` is at most `LONG_HISTORY`, partitioned by client."""
+    popular = products.frame.where(F.col("place") <= LONG_HISTORY).selectExpr(
+        f"struct(place, {_EVIDENCE.format('product_id', 'NULL', 'weight')} AS entry) AS placed"
+    )
+    popular = popular.selectExpr("sort_array(collect_list(placed)).entry AS popular")
+    packed = leads.join_salted(histories, tasks=tasks).select("client_id", "evidence")
+    packed = packed.unionByName(clients, allowMissingColumns=True).repartition(tasks, "client_id")
+    return packed.crossJoin(F.broadcast(popular)).selectExpr(
+        "client_id", "inline(coalesce(evidence, slice(popular, 1, INT(depth))))"
+    )
+
+
+def _scattered_evidence(
+    histories: DataFrame, clients: DataFrame, leads: Lookup, products: Lookup, tasks: int
+) -> DataFrame:
+    """The evidence for `clients` of any `depth`, with no client's in one task."""
+    by_rule = leads.join_salted(histories, tasks=tasks).selectExpr("client_id", "inline(evidence)")
+    by_popularity = Lookup(products.frame, ["place"], products.row_count).join(count_up(clients, "depth", "place"))
+    return by_rule.union(by_popularity.selectExpr("client_id", "product_id", "NULL", "weight"))
+
+
+def _best(evidence: DataFrame, bonus_per_weight: float, offers: int) -> DataFrame:
+    """Add up the `evidence` for each client and product, and keep the client's best of those they don't have."""
+    score = F.expr("DOUBLE(coalesce(sum(confidence), 0))") + F.max("weight") * bonus_per_weight
+    scored = evidence.groupBy("client_id", "product_id").agg(
+        score.alias("score"), F.max(F.isnull("weight")).alias("owned")
+    )
+    rank = F.row_number().over(Window.partitionBy("client_id").orderBy(F.desc("score"), "product_id"))
+    ranked = scored.where("NOT owned").select("client_id", rank.alias("offer_rank"), "product_id", "score")
+    return ranked.where(F.col("offer_rank") <= offers)

@@ -16,6 +16,9 @@ BROADCAST_ROWS = 500_000
 # The most rows of one key that a task should get.
 ROWS_PER_TASK = 200_000
 
+# The most rows, about, that a task should make of its own. They fit in a few hundred megabytes.
+EXPANDED_ROWS_PER_TASK = 2_000_000
+
 # Hot keys are found in a sample of the rows. Keys beyond the hottest are joined unsalted.
 _SAMPLE_FRACTION = 0.01
 _MOST_HOT_KEYS = 100_000
@@ -43,6 +46,11 @@ def spread(frame: DataFrame, *keys: str | Column, row_count: int | None = None)
     return frame.repartition(partitions, *keys)
 
 
+def tasks_to_expand(frame: DataFrame, expanded_rows: int) -> int:
+    """The number of tasks for a step that makes `expanded_rows` of `frame`: more rows get more tasks, not larger."""
+    return max(frame.sparkSession.sparkContext.defaultParallelism, expanded_rows // EXPANDED_ROWS_PER_TASK + 1)
+
+
 def fill_cores(scan: DataFrame, key: str) -> DataFrame:
     """Share a scan of costly rows among all cores if it has too few splits to occupy them."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
@@ -81,8 +89,8 @@ class Lookup:
         """Join the lookup to `rows` that have few rows per key too, and so need no search for hot keys."""
         return rows.join(F.broadcast(self.frame) if self.row_count <= BROADCAST_ROWS else self.frame, self.keys, how)
 
-    def join_salted(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join by shuffling both sides.
+    def join_salted(self, rows: DataFrame, how: str = "inner", tasks: int | None = None) -> DataFrame:
+        """Join by shuffling both sides. Spark chooses the number of `tasks` unless it is given.
 
         The salt is a hash of the whole row, so that a retried task salts alike. Rows that may be
         equal in great numbers should therefore carry their id.
@@ -93,6 +101,8 @@ class Lookup:
         copied = self.frame.join(hot, self.keys, "left").withColumn(
             "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
         )
+        if tasks:
+            salted, copied = (side.repartition(tasks, *self.keys, "_salt") for side in (salted, copied))
         return salted.drop("_salts").join(copied.drop("_salts"), [*self.keys, "_salt"], how).drop("_salt")
 
     def _hot_keys(self, rows: DataFrame) -> DataFrame:
