@@ -37,3 +37,10 @@ def test_a_huge_count_is_expanded_by_several_tasks(spark, monkeypatch):
     numbered = count_up(spark.createDataFrame([(count,) for count in counts], "n long"), "n", "number")
     assert_rows(numbered, [(count, number + 1) for count in counts for number in range(count)])
     assert largest_share(numbered) < 0.3
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sparse_join_equals_a_plain_one_even_if_its_filter_is_crowded(spark, rows, monkeypatch, how):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 2)
+    lookup = spark.range(0, 600, 3).selectExpr("INT(nullif(id, 9)) AS key", "-id AS value")
+    assert_rows(Lookup(lookup, ["key"]).join_sparse(rows, how), rows.join(lookup, "key", how).collect())

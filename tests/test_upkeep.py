@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_definition, assert_rows, query
 from tests.rows import frame, purchase, record, write_tables
 from tillbook.ingest import upkeep
+from tillbook.operators import skew
 from tillbook.plans import inspection, loading
 from tillbook.plans.definitions import definition
 from tillbook.sources.purchase_store import PurchaseStore
@@ -163,6 +164,22 @@ def test_each_removed_copy_names_the_row_that_was_kept(spark, store):
     assert (store.version, store.last_id) == (1, 5)
 
 
+def test_cleaning_compares_only_the_purchases_that_may_be_copies(spark, store, monkeypatch):
+    join, compared = skew.Lookup.join, []
+
+    def record_join(lookup, rows):
+        compared.append(rows.count())
+        return join(lookup, rows)
+
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 10)
+    monkeypatch.setattr(skew.Lookup, "join", record_join)
+    upkeep.import_history(store, frame(spark, [purchase(client=n % 1000) for n in range(1040)]))
+    upkeep.remove_copies(store)
+    assert_rows(store.purchases().select("id"), [(n,) for n in range(1, 1001)])
+    assert_rows(store.read("removed_copies"), [(n + 1000, n) for n in range(1, 41)])
+    assert 80 <= max(compared) < 120
+
+
 def test_the_audit_finds_broken_constraints(spark, tmp_path):
     data_dir = write_tables(tmp_path, purchases=[purchase(id=5), purchase(id=5), purchase(quantity=0), purchase()])
     flagged = inspection.audit_purchase_table(spark, data_dir).where("severity = 'error' AND flagged_rows > 0")

@@ -188,7 +188,7 @@ def remove_copies(store: PurchaseStore, purchases: DataFrame | None = None) -> N
     with store.transaction():
         rows = store.purchases() if purchases is None else purchases
         # Inside a struct, nulls are equal to each other.
-        keyed = rows.select(F.struct(*schema.PURCHASE_VALUES).alias("purchase"), "id")
+        keyed = _likely_copies(rows.select(F.struct(*schema.PURCHASE_VALUES).alias("purchase"), "id"))
         groups = keyed.groupBy("purchase").agg(F.min("id").alias("kept_id"), F.max("id").alias("last_id"))
         copies = Lookup(groups.where("kept_id < last_id").drop("last_id"), ["purchase"]).join(keyed)
         removed = Lookup(copies.where("id != kept_id").select("id", "kept_id"), ["id"])
@@ -197,7 +197,7 @@ def remove_copies(store: PurchaseStore, purchases: DataFrame | None = None) -> N
         elif not removed.row_count:
             return
         store.retire("purchases")
-        store.add_purchases(removed.join_unskewed(rows, "left_anti"))
+        store.add_purchases(removed.join_sparse(rows, "left_anti"))
         store.append("removed_copies", removed.frame.toDF(*_REMOVED_COPIES.names))
 
 
@@ -208,6 +208,14 @@ def with_copy_counts(store: PurchaseStore) -> DataFrame:
     return counted.selectExpr(*schema.PURCHASES.names, "coalesce(count, 0) + 1 AS copies")
 
 
+def _likely_copies(keyed: DataFrame) -> DataFrame:
+    """All rows whose `purchase` occurs more than once, and a few others. Only a hash of each is shuffled."""
+    hashed = keyed.withColumn("hash", F.xxhash64("purchase"))
+    repeated = Lookup(hashed.groupBy("hash").count().where("count > 1").select("hash"), ["hash"])
+    likely, _ = repeated.sift(hashed)
+    return checkpoint(likely.drop("hash"))
+
+
 def _surplus(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The values of `columns` that `rows` hold more often than `others` do, with the number of extra `copies`."""
     signed = rows.select(*columns, F.lit(1).alias("sign")).union(others.select(*columns, F.lit(-1)))

@@ -26,6 +26,10 @@ _MOST_HOT_KEYS = 100_000
 # With this many salts per shuffle partition, a key is spread about as evenly as it can be.
 _SALTS_PER_PARTITION = 16
 
+# A row of a Bloom filter has this many words of 64 bits and stands for this many keys. Under 1% of other keys pass.
+_FILTER_WORDS = 4
+_KEYS_PER_FILTER_ROW = 16
+
 # The most copies that one row stands for while it is sorted, and so the most by which ranges can be uneven.
 _COPIES_PER_ROW = 128
 
@@ -89,6 +93,30 @@ class Lookup:
         """Join the lookup to `rows` that have few rows per key too, and so need no search for hot keys."""
         return rows.join(F.broadcast(self.frame) if self.row_count <= BROADCAST_ROWS else self.frame, self.keys, how)
 
+    def join_sparse(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """`join_unskewed` for `rows` of which few have a match. Only those that pass `sift` are shuffled."""
+        if self.row_count <= BROADCAST_ROWS:
+            return self.join_unskewed(rows, how)
+        likely, unmatched = self.sift(rows)
+        joined = self.join_unskewed(likely, how)
+        return joined.unionByName(unmatched, allowMissingColumns=True) if how in ("left", "left_anti") else joined
+
+    def sift(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Split `rows`, without moving them, into those that may have a match and those that surely have none.
+
+        A Bloom filter of the keys is broadcast as a table. Its size is bounded like that of any
+        broadcast, so beyond some ten million keys the first part has more rows without a match.
+        """
+        size = min(self.row_count // _KEYS_PER_FILTER_ROW, BROADCAST_ROWS) or 1
+        code = F.xxhash64(*(F.col(key).cast(self.frame.schema[key].dataType) for key in self.keys))
+        place = F.pmod(F.shiftright(code, 6 * _FILTER_WORDS), size)
+        shifts = (F.shiftright(code, 6 * word).bitwiseAND(63).cast("int") for word in range(_FILTER_WORDS))
+        bits = [F.call_function("shiftleft", F.lit(1).cast("long"), shift) for shift in shifts]
+        words = self.frame.groupBy(place.alias("_place")).agg(F.array(*map(F.bit_or, bits)).alias("_words"))
+        marked = rows.withColumn("_place", place).join(F.broadcast(checkpoint(words)), "_place", "left")
+        passes = F.least(*(F.col("_words")[word].bitwiseAND(bit).eqNullSafe(bit) for word, bit in enumerate(bits)))
+        return marked.where(passes).select(*rows.columns), marked.where(~passes).select(*rows.columns)
+
     def join_salted(self, rows: DataFrame, how: str = "inner", tasks: int | None = None) -> DataFrame:
         """Join by shuffling both sides. Spark chooses the number of `tasks` unless it is given.
 
