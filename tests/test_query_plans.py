@@ -7,7 +7,7 @@ import re
 import pytest
 
 from tests.rows import frame, purchase
-from tillbook.analytics import cohorts
+from tillbook.analytics import assortment, cohorts
 from tillbook.cli import jobs
 from tillbook.operators.skew import Lookup
 from tillbook.params import Period
@@ -70,3 +70,11 @@ def test_one_huge_day_of_a_client_spans_several_tasks_in_order(spark):
 def test_the_quick_ltv_shuffles_less_than_the_sorted_one(spark, sample_dir, plan):
     quick, exact = plan(estimates.approx_ltv(spark, sample_dir)), plan(dashboard.ltv_by_cohort(spark, sample_dir))
     assert quick.count("Exchange") < exact.count("Exchange")
+
+
+def test_more_sales_get_more_tasks_for_their_periods_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr("tillbook.operators.skew.EXPANDED_ROWS_PER_TASK", 500)
+    for count in (1000, 4000):
+        sales = assortment.sales_at_all_scales(frame(spark, [purchase(product=n) for n in range(count)]))
+        held = sales.selectExpr("spark_partition_id() AS task").toPandas().task.value_counts()
+        assert held.sum() == 5 * count and held.max() < 750

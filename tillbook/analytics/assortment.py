@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.analytics.activity import product_periods
-from tillbook.functions.calendar import at_scales, date_literal, month_number, purchase_date
+from tillbook.functions.calendar import SCALES, at_scales, date_literal, month_number, purchase_date
 from tillbook.functions.money import cents, from_cents, money_or_zero, money_sum, or_zero, share
 from tillbook.functions.variation import UNSTEADY_CLASS, XYZ_LIMITS, sums_of_squares, variation, xyz_class
 from tillbook.operators.ranking import pareto_classes
 from tillbook.operators.running import with_cumulative_share
+from tillbook.operators.skew import tasks_to_expand
 from tillbook.params import Period
 from tillbook.scratch import checkpoint, checkpoint_and_measure
 
@@ -79,7 +80,9 @@ def sales_at_all_scales(purchases: DataFrame) -> DataFrame:
         F.sum("quantity").alias("quantity"), *(F.sum(amount).alias(name) for name, amount in amounts.items())
     )
     # Shuffling by product first lets its days be repeated for each scale without moving again.
-    periods = days.repartition("product_id").select("*", at_scales(F.col("day")))
+    # A task holds all periods of its products, so the number of tasks follows the number of purchases.
+    tasks = tasks_to_expand(days, purchases.count() * len(SCALES))
+    periods = days.repartition(tasks, "product_id").select("*", at_scales(F.col("day")))
     return periods.groupBy("scale", "product_id", "period_start").agg(
         F.sum("quantity").alias("quantity"), *(from_cents(F.sum(name)).alias(name) for name in amounts)
     )
