@@ -180,6 +180,20 @@ def test_cleaning_compares_only_the_purchases_that_may_be_copies(spark, store, m
     assert 80 <= max(compared) < 120
 
 
+def test_counting_many_copies_shuffles_only_the_purchases_that_may_have_some(spark, store, monkeypatch):
+    upkeep.remove_copies(store, frame(spark, [purchase(client=n % 1000) for n in range(1040)]))
+    join, shuffled = skew.Lookup.join_unskewed, []
+
+    def record_join(lookup, rows, how):
+        shuffled.append(rows.count())
+        return join(lookup, rows, how)
+
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 10)
+    monkeypatch.setattr(skew.Lookup, "join_unskewed", record_join)
+    assert_rows(upkeep.with_copy_counts(store).select("id", "copies"), [(n, 1 + (n <= 40)) for n in range(1, 1001)])
+    assert 40 <= max(shuffled) < 80
+
+
 def test_the_audit_finds_broken_constraints(spark, tmp_path):
     data_dir = write_tables(tmp_path, purchases=[purchase(id=5), purchase(id=5), purchase(quantity=0), purchase()])
     flagged = inspection.audit_purchase_table(spark, data_dir).where("severity = 'error' AND flagged_rows > 0")

@@ -204,7 +204,7 @@ def remove_copies(store: PurchaseStore, purchases: DataFrame | None = None) -> N
 def with_copy_counts(store: PurchaseStore) -> DataFrame:
     """The store's purchases, each with the number of `copies` that it stands for, itself included."""
     removed = store.read("removed_copies", _REMOVED_COPIES).groupBy(F.col("kept_id").alias("id")).count()
-    counted = Lookup(removed, ["id"]).join_unskewed(store.purchases(), "left")
+    counted = Lookup(removed, ["id"]).join_sparse(store.purchases(), "left")
     return counted.selectExpr(*schema.PURCHASES.names, "coalesce(count, 0) + 1 AS copies")
 
 
